@@ -18,13 +18,8 @@ def constant_array(values: Iterable, element_type: str) -> Column:
 
 
 def array_of(columns: Sequence[str]) -> Column:
-    """Gather integer columns into an array with one call, however many they are."""
-    return array_of_expressions([quoted(name) for name in columns])
-
-
-def array_of_expressions(expressions: Sequence[str]) -> Column:
-    """Gather SQL expressions into an array; without any, it is an empty array of integers."""
-    return F.expr(f"array({', '.join(expressions)})" if expressions else "CAST(array() AS array<int>)")
+    """Gather columns into an array with one call, however many they are; none give an empty integer array."""
+    return F.expr(f"array({', '.join(map(quoted, columns))})" if columns else "CAST(array() AS array<int>)")
 
 
 def place_spans(spans: Column) -> Column:

@@ -36,6 +36,14 @@ def missing_to_null(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
+def parse_number(cell: Column, kind: str, origin: Column) -> Column:
+    """Read a cell as a number of type ``kind``, or as null. Other text fails the job, naming ``origin``."""
+    # Tools that hold integers with gaps as floats write 3 as 3.0.
+    digits = cell if kind == "double" else F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell)
+    unreadable = F.raise_error(F.concat(origin, F.lit(f" has a cell that is no {kind}: "), cell))
+    return F.when(~cell.isin(*MISSING_TOKENS), F.coalesce(digits.try_cast(kind), unreadable))
+
+
 def parse_json_object(text: Column, fields: str) -> Column:
     """Read the named ``fields`` of a text that is exactly one JSON object; anything else gives null.
 

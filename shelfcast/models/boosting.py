@@ -4,9 +4,8 @@ This is the step that a task runs once Spark has grouped a series' rows. It foll
 of Chen and Guestrin (2016): start from the mean, grow each tree level by level on a sample of rows and
 columns, and give a leaf the sum of its residuals divided by its row count plus the L2 penalty.
 
-On so few rows NumPy's cost per call outweighs its cost per row, so the training sets of one series,
-such as its folds, are stacked and grown side by side. They share no numbers: each model is exactly what
-fitting its set alone gives.
+On so few rows NumPy's cost per call outweighs its cost per row, so several training sets are stacked
+and grown side by side. They share no numbers: each model is exactly what fitting its set alone gives.
 """
 
 from __future__ import annotations
@@ -24,24 +23,34 @@ from shelfcast.models.ensemble import LEAF, Ensemble
 _RESIDUAL_BITS = 20
 _COUNT_BITS = 16
 
+# More sets than this no longer fit the processor's cache together.
+_SETS_PER_STACK = 12
+
 _MIN_SPLIT_GAIN = 1e-6
+# Keeps a divisor above zero for an empty node or a perfect fit.
+_TINY = 1e-30
 # Inputs that differ beyond this many decimals differ by floating-point noise, and share a bin.
 _INPUT_DECIMALS = 9
 
 
 class _Nodes(NamedTuple):
-    """Nodes of several training sets' trees. A row goes to ``below + 1`` if its bin exceeds ``cut``."""
+    """Nodes of several sets' trees. A row takes the second of ``children`` if its bin exceeds ``cut``."""
 
     owner: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
-    below: np.ndarray
+    children: np.ndarray
     gain: np.ndarray
     leaf: np.ndarray
 
 
 def fit_ensembles(sets: Sequence[tuple[np.ndarray, np.ndarray]], settings: TreeSettings) -> list[Ensemble]:
     """Fit one model to each non-empty ``(inputs, labels)`` pair."""
+    stacks = [sets[start : start + _SETS_PER_STACK] for start in range(0, len(sets), _SETS_PER_STACK)]
+    return [model for stack in stacks for model in _fit_stack(stack, settings)]
+
+
+def _fit_stack(sets: Sequence[tuple[np.ndarray, np.ndarray]], settings: TreeSettings) -> list[Ensemble]:
     bins, thresholds = zip(*[_bin_inputs(inputs, settings.max_bin) for inputs, _ in sets])
     bins = np.hstack(bins)
     n_bins = bins.max(axis=1) + 1
@@ -57,15 +66,15 @@ def fit_ensembles(sets: Sequence[tuple[np.ndarray, np.ndarray]], settings: TreeS
 
     trees = []
     for in_sample, columns in zip(row_samples, np.sort(column_samples)):
-        nodes, leaf_of_row = _grow(bins, n_bins, columns, residual, in_sample, sizes, settings)
+        nodes, leaf_of_row = _grow(bins[columns], n_bins[columns], residual, in_sample, sizes, settings)
         residual -= nodes.leaf[leaf_of_row]
-        trees.append(nodes)
+        trees.append(nodes._replace(feature=columns[nodes.feature]))
     return _separate(trees, base_scores, thresholds)
 
 
 def _bin_inputs(inputs: np.ndarray, max_bin: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut each feature between its distinct values, or at quantiles if there are too many."""
-    bins = np.empty(inputs.T.shape, np.intp)
+    bins = np.empty(inputs.T.shape, np.int32)
     thresholds = np.zeros((inputs.shape[1], max_bin))
     quantile_rows = np.arange(1, max_bin) * len(inputs) // max_bin
     for feature, ordered in enumerate(np.sort(inputs.T.round(_INPUT_DECIMALS))):
@@ -81,69 +90,86 @@ def _bin_inputs(inputs: np.ndarray, max_bin: int) -> tuple[np.ndarray, np.ndarra
 def _grow(
     bins: np.ndarray,
     n_bins: np.ndarray,
-    columns: np.ndarray,
     residual: np.ndarray,
     in_sample: np.ndarray,
     sizes: np.ndarray,
     settings: TreeSettings,
 ) -> tuple[_Nodes, np.ndarray]:
-    """Grow one tree for each training set, and say which leaf every row ends in."""
-    widths = n_bins[columns]
-    first_cell = widths.cumsum() - widths
-    column_of_cell = np.arange(len(columns)).repeat(widths)
-    n_cells = len(column_of_cell)
-    cells = bins[columns] + first_cell[:, None]
-
-    node = np.arange(len(sizes)).repeat(sizes)
-    largest = np.maximum.reduceat(np.abs(residual), sizes.cumsum() - sizes)
-    unit = np.maximum(largest, np.finfo(np.float32).tiny) / 2**_RESIDUAL_BITS
-    weights = np.tile((np.rint(residual / unit[node]) * 2**_COUNT_BITS + 1) * in_sample, len(columns))
-
-    capacity = min(2 * len(node), len(sizes) << (settings.max_depth + 1))
-    owner, below = np.arange(capacity), np.arange(capacity)
-    feature, cut, gain = np.full(capacity, LEAF), np.full(capacity, settings.max_bin - 1), np.zeros(capacity)
-    rows = np.arange(len(node))
+    """Grow one tree for each training set, and say which leaf every row ends in.
+
+    The bins of all features, laid end to end, are the cells of a node's histogram.
+    """
+    first_cell = n_bins.cumsum(dtype=np.int32) - n_bins
+    feature_of_cell = np.arange(len(n_bins)).repeat(n_bins)
+    n_cells = len(feature_of_cell)
+    cells = bins + first_cell[:, None]
+    node, rows = np.arange(len(sizes)).repeat(sizes), np.arange(len(residual))
+    unit = (np.maximum.reduceat(np.abs(residual), sizes.cumsum() - sizes) + _TINY) / 2**_RESIDUAL_BITS
+    packed = (np.rint(residual / unit[node]) * 2**_COUNT_BITS + 1) * in_sample
+
+    def running_totals(places: np.ndarray, weights: np.ndarray, n_nodes: int) -> np.ndarray:
+        totals = np.bincount(places.ravel(), weights[None].repeat(len(places), axis=0).ravel(), n_nodes * n_cells)
+        totals = totals.astype(np.int64).reshape(n_nodes, n_cells)
+        # Every feature's cells add up to the whole node; taking that off restarts the running total.
+        totals[:, first_cell[1:]] -= totals[:, : n_bins[0]].sum(axis=1, keepdims=True)
+        return totals.cumsum(axis=1)
+
+    capacity = min(2 * len(rows), len(sizes) << (settings.max_depth + 1))
+    owner, children = np.arange(capacity), np.arange(capacity).repeat(2).reshape(-1, 2)
+    split_cell, gain = np.zeros(capacity, np.intp), np.zeros(capacity)
     start, end = 0, len(sizes)
-    for _ in range(settings.max_depth):
-        # Rows whose node stopped splitting on an earlier level fall into slot 0, which is ignored.
-        slots = np.maximum(node - (start - 1), 0) * n_cells
-        totals = np.bincount((cells + slots).ravel(), weights, (end - start + 1) * n_cells)[n_cells:]
-        best, best_gain = _best_cells(totals.reshape(-1, n_cells), first_cell, settings.reg_lambda)
+    totals = running_totals(cells + node * n_cells, packed, end)
+    for levels_left in reversed(range(settings.max_depth)):
+        best, best_gain, below_is_larger = _best_splits(totals, settings.reg_lambda + _TINY)
         best_gain *= unit[owner[start:end]] ** 2
         splits = (best_gain > _MIN_SPLIT_GAIN).nonzero()[0]
         if len(splits) == 0:
             break
-        parents, best = start + splits, best[splits]
-        start, end = end, end + 2 * len(splits)
-        feature[parents] = columns[column_of_cell[best]]
-        cut[parents] = best - first_cell[column_of_cell[best]]
-        gain[parents] = best_gain[splits]
-        below[parents] = np.arange(start, end, 2)
-        owner[start:end] = owner[parents].repeat(2)
-        node = below[node] + (bins.ravel()[feature[node] * len(rows) + rows] > cut[node])
-
-    counts = np.maximum(np.bincount(node, in_sample, end), 1)
-    leaf = settings.learning_rate * np.bincount(node, residual * in_sample, end) / (counts + settings.reg_lambda)
-    return _Nodes(owner[:end], feature[:end], cut[:end], below[:end], gain[:end], leaf), node
-
-
-def _best_cells(totals: np.ndarray, first_cell: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each node's histogram, find the last cell below the best split, and that split's gain."""
-    left = totals.astype(np.int64)
-    whole = left.sum(axis=1, keepdims=True) // len(first_cell)
-    # Every feature's cells add up to the whole node; taking it off restarts the running sum there.
-    left[:, first_cell[1:]] -= whole
-    left.cumsum(axis=1, out=left)
-    score = _score(left, penalty) + _score(whole - left, penalty)
-    best = score.argmax(axis=1)
-    return best, score[np.arange(len(best)), best] - score[:, -1]
-
-
-def _score(packed: np.ndarray, penalty: float) -> np.ndarray:
-    total = (packed >> _COUNT_BITS).astype(np.float64)
-    total *= total
-    total /= packed.astype(np.uint16) + max(penalty, np.finfo(np.float64).tiny)
-    return total
+        # The next level lists the smaller child of every split, then the larger ones.
+        parents = start + splits
+        start, middle, end = end, end + len(splits), end + 2 * len(splits)
+        pairs = np.arange(start, end).reshape(2, -1)
+        children[parents] = np.where(below_is_larger[splits], pairs[::-1], pairs).T
+        split_cell[parents], gain[parents], owner[pairs] = best[splits], best_gain[splits], owner[parents]
+        limit = split_cell[node]
+        node = children.ravel()[2 * node + (cells.ravel()[feature_of_cell[limit] * len(rows) + rows] > limit)]
+        if levels_left:
+            # Only the smaller children are counted; a larger one is its parent less its sibling.
+            few = ((node >= start) & (node < middle) & in_sample).nonzero()[0]
+            smaller = running_totals(cells.take(few, axis=1) + (node[few] - start) * n_cells, packed[few], len(splits))
+            totals = np.concatenate([smaller, totals[splits] - smaller])
+
+    counts = np.bincount(node, in_sample, end) + settings.reg_lambda + _TINY
+    leaf = settings.learning_rate * np.bincount(node, residual * in_sample, end) / counts
+    feature = feature_of_cell[split_cell[:end]]
+    return _Nodes(owner[:end], feature, split_cell[:end] - first_cell[feature], children[:end], gain[:end], leaf), node
+
+
+def _best_splits(totals: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node, find the last cell below its best split, the gain, and whether most rows go below.
+
+    With residual sums ``L`` and ``R`` and penalised counts ``l`` and ``r``, a split is worth
+    ``L*L/l + R*R/r``. Within a node that rises with ``(L - l * mean)**2 / (l * r)``, which is cheaper.
+    """
+    whole = totals[:, -1:]
+    weight = whole.astype(np.uint16).astype(np.float32)
+    mean = whole.astype(np.float32) / (weight + 2 * penalty)
+    excess, left = totals.astype(np.float32), totals.astype(np.uint16).astype(np.float32)
+    right = weight - left
+    left += penalty
+    right += penalty
+    right *= left
+    left *= mean
+    excess -= left
+    excess *= excess
+    excess /= np.maximum(right, 1, out=right)
+    best = excess.argmax(axis=1)
+
+    below = totals[np.arange(len(best)), best]
+    sides = np.stack([below, whole[:, 0] - below, whole[:, 0]])
+    counts = sides.astype(np.uint16)
+    worth = (sides >> _COUNT_BITS).astype(np.float64) ** 2 / (counts + penalty)
+    return best, worth[0] + worth[1] - worth[2], counts[0] > counts[1]
 
 
 def _separate(trees: list[_Nodes], base_scores: list[float], thresholds: Sequence[np.ndarray]) -> list[Ensemble]:
@@ -151,20 +177,20 @@ def _separate(trees: list[_Nodes], base_scores: list[float], thresholds: Sequenc
     sizes = np.array([len(tree.owner) for tree in trees])
     starts = sizes.cumsum() - sizes
     nodes = _Nodes(*[np.concatenate(field) for field in zip(*trees)])
-    below_overall = nodes.below + starts.repeat(sizes)
+    children = nodes.children + starts.repeat(sizes)[:, None]
     models = []
     for owner, (base_score, cuts) in enumerate(zip(base_scores, thresholds)):
         own = nodes.owner == owner
         place = own.cumsum() - 1
-        feature, below = nodes.feature[own], place[below_overall[own]]
+        below, above = place[children[own].T]
         models.append(
             Ensemble(
                 base_score=base_score,
                 roots=place[starts + owner],
-                feature=feature,
-                threshold=cuts[feature, nodes.cut[own]],
+                feature=np.where(below == above, LEAF, nodes.feature[own]),
+                threshold=cuts[nodes.feature[own], nodes.cut[own]],
                 below=below,
-                above=below + (feature != LEAF),
+                above=above,
                 leaf=nodes.leaf[own],
                 gain=nodes.gain[own],
             )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import WARMUP_DAYS, FoldSettings
@@ -14,32 +14,37 @@ def series_dates(panel: DataFrame) -> DataFrame:
     return panel.groupBy("id").agg(F.sort_array(F.collect_set("date")).alias("dates"))
 
 
-def walk_forward_folds(
-    dates: DataFrame, settings: FoldSettings = FoldSettings(), warmup_days: int = WARMUP_DAYS
-) -> DataFrame:
-    """Count test windows back from the end of each series' sorted ``dates``.
+def fold_list(settings: FoldSettings = FoldSettings(), warmup_days: int = WARMUP_DAYS) -> Column:
+    """The folds of the sorted array ``dates``, whose test windows are counted back from its end.
 
     Windows and steps count the dates that are present. The first ``warmup_days`` have no features, so
     training starts after them, and a fold is kept if it spans ``min_train_days`` calendar days. Folds
     are numbered from 1 in date order, and ``train_rows`` is the size of their training set.
     """
-    horizon = settings.horizon_days
-    rows_after_training = [horizon + k * settings.step_days for k in reversed(range(settings.n_folds))]
-    train_ends = F.expr(
-        f"""filter(
-            array({", ".join(f"size(dates) - 1 - {rows}" for rows in rows_after_training)}),
-            place -> place >= {warmup_days}
-                AND datediff(get(dates, place), get(dates, {warmup_days})) >= {settings.min_train_days}
+    rows_after = [settings.horizon_days + k * settings.step_days for k in reversed(range(settings.n_folds))]
+    train_ends = ", ".join(f"size(dates) - 1 - {rows}" for rows in rows_after)
+    return F.expr(
+        f"""transform(
+            filter(
+                array({train_ends}),
+                place -> datediff(get(dates, place), get(dates, {warmup_days})) >= {settings.min_train_days}
+            ),
+            (place, index) -> struct(
+                index + 1 AS fold,
+                get(dates, place) AS train_end,
+                get(dates, place + 1) AS test_start,
+                get(dates, place + {settings.horizon_days}) AS test_end,
+                bigint(place + 1 - {warmup_days}) AS train_rows
+            )
         )"""
     )
-    return dates.select("id", "dates", F.posexplode(train_ends).alias("index", "place")).selectExpr(
-        "id",
-        "index + 1 AS fold",
-        "get(dates, place) AS train_end",
-        "get(dates, place + 1) AS test_start",
-        f"get(dates, place + {horizon}) AS test_end",
-        f"bigint(place + 1 - {warmup_days}) AS train_rows",
-    )
+
+
+def walk_forward_folds(
+    dates: DataFrame, settings: FoldSettings = FoldSettings(), warmup_days: int = WARMUP_DAYS
+) -> DataFrame:
+    """Give each row ``(id, dates)`` one row per fold. Pass no warm-up for the dates of a feature table."""
+    return dates.select("id", F.inline(fold_list(settings, warmup_days)))
 
 
 def fold_rows(panel: DataFrame, folds: DataFrame) -> DataFrame:

@@ -8,18 +8,20 @@ only in the partition where their windows, aggregates and model fits then run.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import MIN_TOTAL_SALES, FoldSettings
-from shelfcast.functions.arrays import array_of_expressions, constant_array, unzip_rows
+from shelfcast.functions.arrays import array_of, constant_array, unzip_rows
 from shelfcast.operators.calendar import Calendar, Day
 from shelfcast.operators.features import build_features
 from shelfcast.operators.folds import walk_forward_folds
 from shelfcast.operators.partitioning import by_series
 from shelfcast.operators.prices import filled_prices, own_prices, with_price_spans
-from shelfcast.schemas import ID_COLUMNS, day_columns, quoted
+from shelfcast.operators.wide import pack_cells
+from shelfcast.schemas import ID_COLUMNS, day_columns
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,10 @@ class History:
         """
         days = calendar.dates(day_columns(wide.columns))
         first_day = 0 if last_days is None else max(len(days) - last_days, 0)
-        cells = array_of_expressions([_cell(day) for day in days[first_day:]])
         details = (*ID_COLUMNS[1:], "cells")
         conflict = F.raise_error(F.concat(F.lit("These sales rows share an id but differ: "), "id"))
         series = (
-            wide.select(*ID_COLUMNS, cells.alias("cells"))
+            _pack_dates(wide, days[first_day:])
             .withColumn("digest", F.xxhash64(*details))
             .groupBy("id")
             .agg(
@@ -86,7 +87,7 @@ class History:
 
     def without_sales(self) -> History:
         """Blank the sales, so that a job about dates and prices reads none of the day columns."""
-        blank = self.without_copies().series.withColumn("cells", array_of_expressions([]))
+        blank = self.without_copies().series.withColumn("cells", array_of([]))
         return self.with_series(blank)
 
     def extended(self, n_days: int) -> History:
@@ -140,10 +141,16 @@ class History:
         return {name: build() for name, build in builders.items() if name in names}
 
 
-def _cell(day: Day) -> str:
-    """The SQL for a date's cell: its column, or the sum of the filled ones if it has several."""
-    columns = [quoted(label) for label in day.labels]
-    if len(columns) == 1:
-        return columns[0]
-    total = " + ".join(f"coalesce({column}, 0L)" for column in columns)
-    return f"if(coalesce({', '.join(columns)}) IS NULL, NULL, {total})"
+def _pack_dates(wide: DataFrame, days: list[Day]) -> DataFrame:
+    """Pack one cell per date. Where labels share a date, it is the sum of their filled cells."""
+    packed = pack_cells(wide, [label for day in days for label in day.labels])
+    counts = [len(day.labels) for day in days]
+    if all(count == 1 for count in counts):
+        return packed
+
+    def added(first: Column, count: Column) -> Column:
+        nothing = F.lit(None).cast("bigint")
+        return F.aggregate(F.slice("cells", first, count), nothing, lambda total, cell: F.coalesce(total + cell, total, cell))
+
+    firsts = constant_array(accumulate(counts[:-1], initial=1), "int")
+    return packed.withColumn("cells", F.zip_with(firsts, constant_array(counts, "int"), added))

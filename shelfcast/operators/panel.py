@@ -6,38 +6,20 @@ already go through ``panel_from_long``, whose steps can also be used one by one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_of, constant_array, unzip_rows
+from shelfcast.functions.arrays import constant_array, unzip_rows
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.partitioning import by_series, series_task_count
 from shelfcast.operators.prices import filled_prices, mean_weekly_prices, prices_of, with_price_spans
+from shelfcast.operators.wide import count_copies, pack_cells
 from shelfcast.schemas import CALENDAR_COLUMNS, ID_COLUMNS, PANEL_COLUMNS, PRICE_KEY, day_columns
 
 # The copies of a repeated row are restored this many to a task.
 _COPIES_PER_BLOCK = 1024
 
 
-def pack_cells(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Keep the id columns and gather the named day columns into the array ``cells``."""
-    return wide.select(*ID_COLUMNS, array_of(labels).alias("cells"))
-
-
-def count_copies(packed: DataFrame) -> DataFrame:
-    """Fold equal rows into one, with their number in ``copies``."""
-    return packed.groupBy(*packed.columns).agg(F.count("*").alias("copies"))
-
-
-def unpivot_sales(wide: DataFrame) -> DataFrame:
-    """Give each day column of each row a row ``(id columns, d, sales)``; null cells are kept."""
-    labels = day_columns(wide.columns)
-    packed = pack_cells(wide, labels).repartition(series_task_count(wide.sparkSession))
-    return packed.select(*ID_COLUMNS, unzip_rows(d=constant_array(labels, "string"), sales=F.col("cells")))
-
-
 def build_panel(wide: DataFrame, calendar: Calendar, prices: DataFrame) -> DataFrame:
     """Build the panel of all rows, ordered by id and date, with undated labels last.
 

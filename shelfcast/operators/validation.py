@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import constant_array, unzip_rows
 from shelfcast.functions.numbers import nan_to_null
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.panel import count_copies, pack_cells
+from shelfcast.operators.wide import count_copies, pack_cells
 from shelfcast.schemas import PRICE_KEY, SHELF_KEY, SNAP_STATES, day_columns
 from shelfcast.storage.workspace import checkpoint
 

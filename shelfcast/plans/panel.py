@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import MIN_TOTAL_SALES, TOP_N_SERIES
-from shelfcast.operators import compaction, panel, selection, validation
+from shelfcast.operators import compaction, panel, selection, validation, wide
 from shelfcast.schemas import CALENDAR_COLUMNS
 from shelfcast.sources.csv_files import InputFiles
 from shelfcast.sources.tables import Tables
@@ -25,7 +25,7 @@ def build_panel(spark: SparkSession, inputs: InputFiles, out_dir: str | None = N
 
 def unpivot_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the wide sales as the table ``sales_long``, one row per series and day label."""
-    rows = panel.unpivot_sales(Tables(spark, data_dir).sales_wide)
+    rows = wide.unpivot_sales(Tables(spark, data_dir).sales_wide)
     return Outputs(spark, out_dir).table("sales_long").replace(rows).read()
 
 

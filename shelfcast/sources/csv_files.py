@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.functions.arrays import array_of
-from shelfcast.functions.text import missing_to_null
+from shelfcast.functions.text import missing_to_null, parse_number
 from shelfcast.operators.calendar import MAX_CALENDAR_DAYS, Calendar
 from shelfcast.operators.reports import lowest_error_first
 from shelfcast.storage.workspace import path_exists
@@ -52,14 +51,13 @@ class InputFiles:
 
 
 def read_sales(spark: SparkSession, path: str, exact_text: bool = False) -> DataFrame:
-    """Read wide sales: the id columns, and as integers whichever day columns the header has."""
+    """Read wide sales: the id columns and whichever day columns the header has.
+
+    The day columns stay text. The operators on wide sales parse those that they use.
+    """
     cells = _read_cells(spark, path, schemas.ID_COLUMNS, exact_text)
-    days = schemas.day_columns(cells.columns)
-    ids = [_typed(F.col(name), "string", path, exact_text).alias(name) for name in schemas.ID_COLUMNS]
-    units = F.transform(array_of(days).cast("array<string>"), lambda cell: _typed(cell, "int", path))
-    return cells.select(*ids, units.alias("units")).selectExpr(
-        *schemas.ID_COLUMNS, *[f"get(units, {place}) AS {schemas.quoted(day)}" for place, day in enumerate(days)]
-    )
+    kept = cells.drop(*set(cells.columns) - {*schemas.ID_COLUMNS, *schemas.day_columns(cells.columns)})
+    return kept if exact_text else kept.withColumns({name: missing_to_null(F.col(name)) for name in schemas.ID_COLUMNS})
 
 
 def read_calendar(spark: SparkSession, path: str, exact_text: bool = False) -> DataFrame:
@@ -120,10 +118,7 @@ def _read_typed(
     return cells.select(*[_typed(F.col(name), kind, path, exact_text).alias(name) for name, kind in present.items()])
 
 
-def _typed(cell: Column, kind: str, path: str, exact_text: bool = False) -> Column:
+def _typed(cell: Column, kind: str, path: str, exact_text: bool) -> Column:
     if kind == "string":
         return cell if exact_text else missing_to_null(cell)
-    # Tools that hold integers with gaps as floats write 3 as 3.0.
-    digits = cell if kind == "double" else F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell)
-    unreadable = F.raise_error(F.concat(F.lit(f"{path} has a cell that is no {kind}: "), cell))
-    return F.when(missing_to_null(cell).isNotNull(), F.coalesce(digits.try_cast(kind), unreadable))
+    return parse_number(cell, kind, F.lit(path))
