@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.partitioning import per_series
+from shelfcast.functions.arrays import constant_array
+from shelfcast.operators.features import feature_vector
 from shelfcast.schemas import MODEL_FEATURES
 
 # A training deviation below this counts as none, and a value this close to a bound is not outside it.
@@ -21,26 +22,36 @@ def compare_features(training: DataFrame, recent: DataFrame, names: Sequence[str
     ``shift`` is the change of the mean in training deviations; ``n_outside`` counts the recent values
     beyond the training range, where trees cannot extrapolate.
     """
-    profiles = ", ".join(
-        f"struct('{name}' AS feature, avg({name}) AS train_mean, stddev_samp({name}) AS train_std,"
-        f" double(min({name})) AS lowest, double(max({name})) AS highest)"
-        for name in names
-    )
     known = (
-        training.groupBy("id")
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({profiles}) AS profiles"))
-        .where("n_rows >= 2")
-        .selectExpr("id", "inline(profiles)")
+        _values(training, names)
+        .groupBy("id", "place")
+        .agg(
+            F.avg("value").alias("train_mean"),
+            F.stddev_samp("value").alias("train_std"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
+        .where("train_std IS NOT NULL")
     )
-    values = ", ".join(f"'{name}', double({name})" for name in names)
+    latest = recent.select("id", feature_vector(names)).groupBy("id").agg(F.collect_list("features").alias("rows"))
     outside = f"value < lowest - {RANGE_TOLERANCE} OR value > highest + {RANGE_TOLERANCE}"
     return (
-        recent.selectExpr("id", f"stack({len(names)}, {values}) AS (feature, value)")
-        .join(per_series(known), ["id", "feature"])
-        .groupBy("id", "feature", "train_mean", "train_std")
-        .agg(
-            F.expr("avg(value) AS recent_mean"),
-            F.expr(f"if(train_std >= {MIN_DEVIATION}, (avg(value) - train_mean) / train_std, NULL) AS shift"),
-            F.expr(f"count_if({outside}) AS n_outside"),
+        known.join(latest.hint("merge"), "id")
+        .withColumn("feature", F.get(constant_array(names, "string"), "place"))
+        .selectExpr("*", "transform(rows, row -> row[place]) AS recent")
+        .selectExpr("*", "aggregate(recent, 0D, (total, value) -> total + value) / size(recent) AS recent_mean")
+        .selectExpr(
+            "id",
+            "feature",
+            "train_mean",
+            "train_std",
+            "recent_mean",
+            f"if(train_std >= {MIN_DEVIATION}, (recent_mean - train_mean) / train_std, NULL) AS shift",
+            f"bigint(size(filter(recent, value -> {outside}))) AS n_outside",
         )
     )
+
+
+def _values(features: DataFrame, names: Sequence[str]) -> DataFrame:
+    vectors = features.select("id", feature_vector(names))
+    return vectors.selectExpr("id", "posexplode_outer(features) AS (place, value)")

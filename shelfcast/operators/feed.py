@@ -6,20 +6,14 @@ A posting may be delivered many times, and counts once. The postings of a series
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.config import WARMUP_DAYS, FoldSettings
-from shelfcast.functions.arrays import constant_array, place_spans
-from shelfcast.operators.calendar import Calendar, Day
-from shelfcast.operators.features import add_sales_features
-from shelfcast.operators.folds import walk_forward_folds
+from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.history import History
-from shelfcast.operators.partitioning import by_series
-from shelfcast.schemas import ID_COLUMNS, SALES_FEATURES
+from shelfcast.schemas import ID_COLUMNS
 from shelfcast.storage.table import Table
+from shelfcast.storage.workspace import checkpoint
 
 DAY_KEY = ("id", "date")
 
@@ -68,83 +62,13 @@ def upsert_feed_days(table: Table, days: DataFrame) -> None:
     """Write feed days into a history table.
 
     ``source`` and ``previous_sales`` always compare a day with the wide sales, so merging the same feed
-    again leaves every column as it is.
+    again leaves every column as it is. Days before the earliest feed day are not looked at.
     """
-    wide_sales = table.read().selectExpr(*DAY_KEY, "if(source = 'wide', sales, previous_sales) AS previous_sales")
+    days = checkpoint(days)
+    in_reach = table.read().where(F.col("date") >= days.agg(F.min("date")).first()[0])
+    wide_sales = in_reach.selectExpr(*DAY_KEY, "if(source = 'wide', sales, previous_sales) AS previous_sales")
     table.upsert(
         days.join(wide_sales, list(DAY_KEY), "left").selectExpr(
             *DAY_KEY, "sales", "if(previous_sales IS NULL, 'new', 'restated') AS source", "previous_sales"
         )
     )
-
-
-@dataclass(frozen=True)
-class MergedHistory:
-    """The history with feed days laid over it, still one row per series.
-
-    ``series`` has ``id`` and ``days``, a ``(date, sales, is_posted)`` for each date of ``axis``, the whole
-    calendar. Sales are null on the dates that the series lacks; these are not rows of the series.
-    """
-
-    series: DataFrame
-    axis: list[Day]
-
-    @classmethod
-    def of(cls, history: History, feed: DataFrame) -> MergedHistory:
-        """Merge with one join of packed series. Postings are summed first, so lists fit the calendar."""
-        axis = history.calendar.dates()
-        span = F.expr("struct(date_place AS start, date_place + 1 AS end, sales AS value)")
-        posted = (
-            feed_days(feed, history.calendar)
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list(span)).alias("spans"))
-            .select("id", place_spans(F.col("spans")).alias("posted"))
-        )
-        cell_of_date = {day.date: place for place, day in enumerate(history.days[history.first_day :])}
-        dates = constant_array((day.date for day in axis), "date")
-
-        def merged_day(cell: Column, place: Column) -> Column:
-            from_feed = F.get("posted", place)
-            from_wide = F.when(cell.isNotNull(), F.coalesce(F.get("cells", cell), F.lit(0)) * F.col("copies"))
-            return F.struct(
-                F.get(dates, place).alias("date"),
-                F.coalesce(from_feed, from_wide).alias("sales"),
-                from_feed.isNotNull().alias("is_posted"),
-            )
-
-        both = history.series.select("id", "cells", "copies").join(posted.hint("merge"), "id", "full")
-        cells = constant_array((cell_of_date.get(day.date) for day in axis), "int")
-        return cls(by_series(both).select("id", F.transform(cells, merged_day).alias("days")), axis)
-
-    def daily(self, last_days: int | None = None) -> DataFrame:
-        """Unfold into ``(id, date, sales, is_posted)``, all rows or each series' last."""
-        rows = "rows" if last_days is None else f"slice(rows, greatest(size(rows) - {last_days}, 0) + 1, {last_days})"
-        return self._rows().selectExpr("id", f"inline({rows})")
-
-    def sizes(self) -> DataFrame:
-        """Count each series' rows in ``n_days``."""
-        return self._rows().selectExpr("id", "bigint(size(rows)) AS n_days")
-
-    def folds(self, settings: FoldSettings = FoldSettings()) -> DataFrame:
-        """Return the walk-forward folds, counted back from each series' own last day."""
-        return walk_forward_folds(self._rows().selectExpr("id", "rows.date AS dates"), settings)
-
-    def touched_features(self) -> DataFrame:
-        """Compute the lag and rolling features of the rows that are a feed day or look back at one.
-
-        A series is unfolded only from the warm-up before its first feed day.
-        """
-        start = f"greatest(int(array_position(rows.is_posted, true)) - {WARMUP_DAYS}, 1)"
-        recent = self._rows().selectExpr(
-            "id", f"posexplode(if(array_contains(rows.is_posted, true), slice(rows, {start}, size(rows)), NULL)) AS (place, day)"
-        )
-        last_posted = "max(if(is_posted, place, NULL)) OVER (PARTITION BY id ORDER BY date ROWS UNBOUNDED PRECEDING)"
-        marked = recent.selectExpr("id", "place", "day.*").selectExpr("*", f"place - {last_posted} AS since_posted")
-        return (
-            add_sales_features(marked)
-            .where(f"since_posted <= {WARMUP_DAYS} AND place >= {WARMUP_DAYS}")
-            .select(*DAY_KEY, "sales", *SALES_FEATURES)
-        )
-
-    def _rows(self) -> DataFrame:
-        return self.series.selectExpr("id", "filter(days, day -> day.sales IS NOT NULL) AS rows")

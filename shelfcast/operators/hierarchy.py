@@ -33,20 +33,20 @@ def node_sales(daily: DataFrame, levels: Sequence[str]) -> DataFrame:
     return summed.selectExpr("struct(level, node) AS id", "date", "sales")
 
 
-def weekly_rollup(daily: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Total units, revenue and selling series per node and week. Needs ``wm_yr_wk`` and ``sell_price``."""
-    series_weeks = daily.groupBy("id", *levels, "wm_yr_wk").agg(
+def weekly_rollup(weekly: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Total units, revenue and selling series per node and week, from ``History.weekly`` rows with prices."""
+    lowest_nodes = weekly.groupBy(*levels, "wm_yr_wk").agg(
         F.sum("sales").alias("units"),
-        exact_amount(F.expr("sum(sales * sell_price)")).alias("revenue"),
-        F.expr("max(sales) > 0 AS is_selling"),
+        F.sum(exact_amount(F.expr("sales * sell_price"))).alias("revenue"),
+        F.count_if("has_selling_day").alias("selling_series"),
     )
     return (
-        series_weeks.select(hierarchy_nodes(levels), "wm_yr_wk", "units", "revenue", "is_selling")
+        lowest_nodes.select("*", hierarchy_nodes(levels))
         .groupBy("level", "node", "wm_yr_wk")
         .agg(
             F.expr("sum(units) AS units"),
             F.expr("double(sum(revenue)) AS revenue"),
-            F.expr("count_if(is_selling) AS selling_series"),
+            F.expr("sum(selling_series) AS selling_series"),
         )
     )
 

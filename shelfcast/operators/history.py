@@ -19,7 +19,7 @@ from shelfcast.operators.calendar import Calendar, Day
 from shelfcast.operators.features import build_features
 from shelfcast.operators.folds import walk_forward_folds
 from shelfcast.operators.partitioning import by_series
-from shelfcast.operators.prices import filled_prices, own_prices, with_price_spans
+from shelfcast.operators.prices import filled_prices, own_prices, week_spans, with_price_spans
 from shelfcast.operators.wide import pack_cells
 from shelfcast.schemas import ID_COLUMNS, day_columns
 
@@ -66,8 +66,7 @@ class History:
 
     def with_totals(self) -> History:
         """Add ``total_sales`` to each series."""
-        total = F.expr("copies * aggregate(cells, 0L, (total, cell) -> total + coalesce(cell, 0))")
-        return self.with_series(self.series.withColumn("total_sales", total))
+        return self.with_series(self.series.withColumn("total_sales", _total_sales()))
 
     def with_volume(self, min_total_sales: int = MIN_TOTAL_SALES) -> History:
         """Keep the series that sold enough to be worth a model."""
@@ -104,7 +103,7 @@ class History:
         """Unfold into ``id``, ``date``, ``sales`` and the named columns, partitioned by series.
 
         On offer are the columns of ``series``, ``day`` (the place on the time axis, from 0),
-        ``wm_yr_wk``, the raw ``cell`` and, with prices attached, ``sell_price`` (gaps filled) and
+        the raw ``cell`` and, with prices attached, ``sell_price`` (gaps filled) and
         ``own_price`` (null in the gaps).
         """
         per_day = self._per_day_arrays({"date", "cell", *columns})
@@ -115,6 +114,28 @@ class History:
             .select("id", "date", F.expr("coalesce(cell, 0) * copies AS sales"), *columns)
         )
 
+    def weekly(self, *columns: str) -> DataFrame:
+        """Unfold into one row per series and week, without going through daily rows.
+
+        The columns are ``id``, ``wm_yr_wk``, ``n_days``, ``sales``, ``has_selling_day`` and those named:
+        any of ``series`` and, with prices attached, ``sell_price`` and ``own_price``.
+        """
+        weeks, starts, ends = week_spans([day.week for day in self.days[self.first_day :]]).to_pydict().values()
+        spans = unzip_rows(wm_yr_wk=constant_array(weeks, "bigint"), start=constant_array(starts, "int"), end=constant_array(ends, "int"))
+        prices = self._per_day_arrays(set(columns))
+        return (
+            by_series(self.series)
+            .withColumns(prices)
+            .select("*", spans)
+            .withColumns({"cells": F.expr("slice(cells, start + 1, end - start)"), **{name: F.get(name, "start") for name in prices}})
+            .groupBy("id", "wm_yr_wk", *columns)
+            .agg(
+                F.expr("sum(end - start) AS n_days"),
+                F.sum(_total_sales()).alias("sales"),
+                F.expr("coalesce(max(array_max(cells)) > 0, false) AS has_selling_day"),
+            )
+        )
+
     def features(self) -> DataFrame:
         """Return the supervised table: sales and model features of each day after the warm-up."""
         return build_features(self.daily("state_id", "sell_price"), self.calendar_by_date())
@@ -133,7 +154,6 @@ class History:
         builders = {
             "day": lambda: constant_array(range(self.first_day, len(self.days)), "int"),
             "date": lambda: constant_array((day.date for day in shown), "date"),
-            "wm_yr_wk": lambda: constant_array((day.week for day in shown), "bigint"),
             "cell": lambda: F.col("cells"),
             "sell_price": lambda: F.slice(filled_prices(len(self.days)), self.first_day + 1, len(shown)),
             "own_price": lambda: F.slice(own_prices(), self.first_day + 1, len(shown)),
@@ -141,6 +161,10 @@ class History:
         return {name: build() for name, build in builders.items() if name in names}
 
 
+def _total_sales() -> Column:
+    return F.expr("copies * aggregate(cells, 0L, (total, cell) -> total + coalesce(cell, 0))")
+
+
 def _pack_dates(wide: DataFrame, days: list[Day]) -> DataFrame:
     """Pack one cell per date. Where labels share a date, it is the sum of their filled cells."""
     packed = pack_cells(wide, [label for day in days for label in day.labels])

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import place_spans, stretch_spans
@@ -33,7 +33,7 @@ def price_spans(prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:
     on_axis = (
         mean_weekly_prices(prices)
         .where("sell_price IS NOT NULL")
-        .join(F.broadcast(_week_spans(prices.sparkSession, weeks)), "wm_yr_wk")
+        .join(F.broadcast(prices.sparkSession.createDataFrame(week_spans(weeks))), "wm_yr_wk")
     )
     span = F.struct("start", "end", F.col("sell_price").alias("value"))
     return on_axis.groupBy(*SHELF_KEY).agg(F.sort_array(F.collect_list(span)).alias("price_spans"))
@@ -54,11 +54,12 @@ def own_prices() -> Column:
     return F.coalesce(place_spans(F.col("price_spans")), F.array())
 
 
-def _week_spans(spark: SparkSession, weeks: Sequence[int | None]) -> DataFrame:
+def week_spans(weeks: Sequence[int | None]) -> pa.Table:
+    """Cut a time axis into its runs ``(wm_yr_wk, start, end)`` of positions in one week."""
     spans, start = [], 0
     for week, positions in groupby(weeks):
         end = start + len(list(positions))
         spans.append({"wm_yr_wk": week, "start": start, "end": end})
         start = end
     schema = pa.schema({"wm_yr_wk": pa.int64(), "start": pa.int32(), "end": pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist(spans, schema))
+    return pa.Table.from_pylist(spans, schema)

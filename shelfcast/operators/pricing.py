@@ -31,13 +31,12 @@ def audit_price_gaps(daily: DataFrame) -> DataFrame:
     )
 
 
-def estimate_elasticity(daily: DataFrame, min_weeks: int = 8, min_price_range: float = 0.001) -> DataFrame:
-    """Regress each series' log weekly demand on its log price. ``daily`` has ``wm_yr_wk`` and ``own_price``.
+def estimate_elasticity(weekly: DataFrame, min_weeks: int = 8, min_price_range: float = 0.001) -> DataFrame:
+    """Regress each series' log weekly demand on its log price. ``weekly`` comes from ``History.weekly``.
 
     Only weeks with sales and a real price count. Too few of them, or a price that never moved, give null.
     """
-    weeks = daily.groupBy("id", "wm_yr_wk").agg(F.avg("sales").alias("demand"), F.max("own_price").alias("price"))
-    usable = weeks.selectExpr("id", "demand", "if(demand > 0 AND price > 0, price, NULL) AS price")
+    usable = weekly.selectExpr("id", "sales / n_days AS demand", "if(sales > 0 AND own_price > 0, own_price, NULL) AS price")
     enough = f"count(price) >= {min_weeks} AND max(price) - min(price) >= double({min_price_range})"
     return usable.groupBy("id").agg(
         F.expr("count(price) AS n_weeks"),

@@ -11,32 +11,32 @@ from shelfcast.functions.arrays import constant_array, unzip_rows
 from shelfcast.operators.calendar import Calendar
 from shelfcast.schemas import UNKNOWN
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# The size of a KLL quantile sketch, at which a quantile's rank is off by about 0.04% at most.
+KLL_SIZE = 8192
 # A distinct count's summary has two to this power registers, for a standard error under 1%.
 HLL_LOG_REGISTERS = 14
 
 
 def selling_day_quantiles(daily: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimate quantiles of the sales on selling days per store and category."""
-    shares = constant_array((percent / 100 for percent in percents), "double")
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", constant_array((percent / 100 for percent in percents), "double"))
     return (
         daily.where("sales > 0")
         .groupBy("store_id", F.expr(f"coalesce(cat_id, '{UNKNOWN}') AS cat_id"))
-        .agg(F.count("*").alias("n"), F.percentile_approx("sales", shares, QUANTILE_ACCURACY).alias("values"))
-        .select("*", unzip_rows(percent=constant_array(percents, "int"), value=F.col("values")))
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint("sales", KLL_SIZE).alias("sketch"))
+        .select("*", unzip_rows(percent=constant_array(percents, "int"), value=quantiles))
         .select("store_id", "cat_id", "percent", "n", "value")
     )
 
 
 def equal_frequency_cuts(features: DataFrame, names: Sequence[str], n_bins: int = 64) -> DataFrame:
     """Estimate, in one pass, the points that cut each named column into equally full bins."""
-    shares = constant_array((cut / n_bins for cut in range(1, n_bins)), "double")
-    cuts = [F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias(name) for name in names]
+    cuts = F.kll_sketch_get_quantile_double("sketch", constant_array((cut / n_bins for cut in range(1, n_bins)), "double"))
     return (
-        features.agg(F.count("*").alias("n"), *cuts)
-        .unpivot("n", list(names), "feature", "cuts")
-        .selectExpr("feature", "n", "posexplode(cuts) AS (place, value)")
+        features.agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name, KLL_SIZE).alias(name) for name in names])
+        .where("n > 0")
+        .unpivot("n", list(names), "feature", "sketch")
+        .select("feature", "n", F.posexplode(cuts).alias("place", "value"))
         .selectExpr("feature", "place + 1 AS cut", "n", "value")
     )
 

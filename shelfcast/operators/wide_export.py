@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
-from shelfcast.operators.feed import MergedHistory, feed_series, usable_postings
+from shelfcast.operators.feed import feed_series, usable_postings
 from shelfcast.operators.history import History
+from shelfcast.operators.merged import MergedHistory
 from shelfcast.operators.partitioning import per_series
 from shelfcast.schemas import ID_COLUMNS, quoted
 from shelfcast.storage.workspace import checkpoint
@@ -38,7 +39,7 @@ class WideExport:
         }
         known = history.series.select(*ID_COLUMNS)
         described = known.unionByName(feed_series(feed).join(known, "id", "left_anti"))
-        cells = F.transform(constant_array(places.values(), "int"), lambda place: F.get("days", place)["sales"])
+        cells = F.transform(constant_array(places.values(), "int"), merged.sales_at)
         series = merged.series.join(per_series(described), "id").select(*ID_COLUMNS, cells.alias("cells"))
         return cls(checkpoint(series), list(places))
 

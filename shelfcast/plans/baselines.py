@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import WARMUP_DAYS, FoldSettings
 from shelfcast.models import statistics
 from shelfcast.operators import baselines, hierarchy, scoring
-from shelfcast.operators.feed import MergedHistory
+from shelfcast.operators.merged import MergedHistory
 from shelfcast.operators.partitioning import per_series
 from shelfcast.schemas import ID_COLUMNS, NAIVE
 from shelfcast.sources.tables import Tables

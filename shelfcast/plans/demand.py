@@ -45,14 +45,14 @@ def price_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per series how strongly weekly sales respond to price."""
     tables = Tables(spark, data_dir)
-    return pricing.estimate_elasticity(tables.history().with_prices(tables.weekly_prices).daily("wm_yr_wk", "own_price"))
+    return pricing.estimate_elasticity(tables.history().with_prices(tables.weekly_prices).weekly("own_price"))
 
 
 def weekly_hierarchy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll sales up to weekly units and revenue by department, category, store, state and chain."""
     tables, levels = Tables(spark, data_dir), ("dept_id", "cat_id", "store_id", "state_id")
-    daily = tables.history().with_prices(tables.weekly_prices).daily(*levels, "wm_yr_wk", "sell_price")
-    return hierarchy.weekly_rollup(daily, levels)
+    weekly = tables.history().with_prices(tables.weekly_prices).weekly(*levels, "sell_price")
+    return hierarchy.weekly_rollup(weekly, levels)
 
 
 def event_and_snap_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,11 @@ def ingest_calendar_files(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def upsert_weekly_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the uploaded price files into the table ``prices``, leaving one per store, item and week."""
-    tables = Tables(spark, data_dir)
-    stored = Outputs(spark, out_dir).table("prices", PRICE_KEY)
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
+    lines = _quarantine(uploads.read_price_lines(tables.csv_uploads), outputs, "rejected_prices")
+    stored = outputs.table("prices", PRICE_KEY)
     price_updates.start_price_table(stored, tables.weekly_prices)
-    price_updates.apply_price_lines(stored, uploads.read_price_lines(tables.csv_uploads))
+    price_updates.apply_price_lines(stored, lines)
     return stored.read().select(*PRICE_TYPES, "action", "file_id")
 
 

@@ -72,13 +72,19 @@ class Table:
         changed = self._latest_rows(upserts)
         if not others:
             return changed
-        changed_keys = self._scan(upserts).select(self.keys)
-        return changed.unionByName(self._scan(others).join(changed_keys, self.keys, "left_anti"))
+        return changed.unionByName(self._without_keys(self._scan(others), self._scan(upserts).select(self.keys)))
 
     def last_write(self) -> DataFrame:
         """Return just the rows that the last finished write brought."""
         return self._scan(self._current_writes()[-1:])
 
+    def _without_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        if "date" not in self.keys:
+            return rows.join(keys, self.keys, "left_anti")
+        # Changes to a daily table gather at its recent end; the years before them need no join.
+        is_in_reach = F.coalesce(F.col("date") >= keys.agg(F.min("date")).first()[0], F.lit(False))
+        return rows.where(~is_in_reach).unionByName(rows.where(is_in_reach).join(keys, self.keys, "left_anti"))
+
     def _latest_rows(self, upserts: list[str]) -> DataFrame:
         if not self.keys:
             raise ValueError(f"The table at {self.path} has upserts; name its keys to read it.")
