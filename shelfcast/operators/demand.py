@@ -111,3 +111,26 @@ def find_zero_runs(daily: DataFrame, min_days: int = 7, prior_days: int = 28) ->
         .where(F.col("n_days") >= min_days)
         .drop("run")
     )
+
+
+def croston_rates(daily: DataFrame, alpha: float = 0.1) -> DataFrame:
+    """Estimate the daily demand of each series that ever sold, by Croston's method. Needs ``day``.
+
+    The sizes of demands and the intervals between them are smoothed apart, and their ratio gets the
+    correction of Syntetos and Boylan (2005). Smoothing is written as the weighted sum that it equals.
+    """
+    in_order = Window.partitionBy("id").orderBy("date")
+    number = F.row_number().over(in_order)
+    n_later = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - number
+    demands = daily.where("sales > 0").withColumns(
+        {
+            "wait": F.col("day") - F.lag("day", 1, -1).over(in_order),
+            "weight": F.when(number == 1, 1.0).otherwise(alpha) * F.pow(1 - alpha, n_later),
+        }
+    )
+    smoothed = demands.groupBy("id").agg(
+        F.expr("count(*) AS n_demands"),
+        F.expr("sum(weight * sales) AS demand_size"),
+        F.expr("sum(weight * wait) AS demand_interval"),
+    )
+    return smoothed.withColumn("daily_rate", F.expr("demand_size / demand_interval") * (1 - alpha / 2))

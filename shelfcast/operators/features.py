@@ -55,11 +55,16 @@ def drop_warmup_rows(features: DataFrame) -> DataFrame:
     return features.dropna(subset=["id", "date", "sales", *MODEL_FEATURES])
 
 
-def build_features(panel: DataFrame, calendar_by_date: DataFrame | None = None) -> DataFrame:
-    """Turn a priced panel into the supervised table, keeping its columns."""
+def add_model_features(panel: DataFrame, calendar_by_date: DataFrame | None = None) -> DataFrame:
+    """Add all model features to a priced panel; price and sales features share their window passes."""
     past = Lookback()
     features = {**_price_features(past, (1,), WINDOWS), **_sales_features(past, LAGS, WINDOWS)}
-    return drop_warmup_rows(add_calendar_features(past.add_to(panel, features), calendar_by_date))
+    return add_calendar_features(past.add_to(panel, features), calendar_by_date)
+
+
+def build_features(panel: DataFrame, calendar_by_date: DataFrame | None = None) -> DataFrame:
+    """Turn a priced panel into the supervised table, keeping its columns."""
+    return drop_warmup_rows(add_model_features(panel, calendar_by_date))
 
 
 def feature_vector(names: Sequence[str] = MODEL_FEATURES) -> Column:

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import constant_array
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.history import History
+from shelfcast.operators.partitioning import per_series
 from shelfcast.schemas import ID_COLUMNS
 from shelfcast.storage.table import Table
 from shelfcast.storage.workspace import checkpoint
@@ -52,6 +54,12 @@ def feed_series(feed: DataFrame) -> DataFrame:
     return variants.groupBy("id").agg(*map(F.expr, latest))
 
 
+def feed_as_long_sales(feed: DataFrame, calendar: Calendar) -> DataFrame:
+    """Return the feed days in the layout of unpivoted sales: ``(id columns, d, sales)``."""
+    label = F.get(constant_array((day.label for day in calendar.dates()), "string"), "date_place")
+    return feed_days(feed, calendar).join(per_series(feed_series(feed)), "id").select(*ID_COLUMNS, label.alias("d"), "sales")
+
+
 def start_history_table(table: Table, history: History) -> None:
     """Fill a history table from the wide sales, unless an earlier run has."""
     if not table.exists():

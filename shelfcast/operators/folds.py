@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import WARMUP_DAYS, FoldSettings
@@ -64,3 +66,11 @@ def fold_train_rows(panel: DataFrame, folds: DataFrame) -> DataFrame:
 def fold_test_rows(panel: DataFrame, folds: DataFrame) -> DataFrame:
     """Pair each fold with the rows of its test window."""
     return panel.join(per_series(folds), "id").where("date BETWEEN test_start AND test_end")
+
+
+def keep_complete_windows(test_rows: DataFrame, horizon_days: int, keys: Sequence[str] = ("id", "fold")) -> DataFrame:
+    """Skip the test windows with fewer than ``horizon_days`` rows, and cut longer ones to their last."""
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("date"))
+    size = F.count("*").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_kept = (size >= horizon_days) & (F.row_number().over(latest_first) <= horizon_days)
+    return test_rows.withColumn("_is_kept", is_kept).where("_is_kept").drop("_is_kept")

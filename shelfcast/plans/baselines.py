@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import WARMUP_DAYS, FoldSettings
 from shelfcast.models import statistics
-from shelfcast.operators import baselines, hierarchy, scoring
+from shelfcast.operators import baselines, hierarchy, planned_folds, scoring
 from shelfcast.operators.merged import MergedHistory
 from shelfcast.operators.partitioning import per_series
 from shelfcast.schemas import ID_COLUMNS, NAIVE
@@ -65,6 +65,12 @@ def backtest_scaled_errors(spark: SparkSession, data_dir: str, folds: FoldSettin
     return baselines.scaled_errors(history.daily(), history.folds(folds))
 
 
+def backtest_planned_folds(spark: SparkSession, data_dir: str, horizon_days: int = FoldSettings.horizon_days) -> DataFrame:
+    """Check the backtest windows that planners entered, and score the baseline on the sound ones."""
+    tables = Tables(spark, data_dir)
+    return planned_folds.score_planned_folds(tables.history(), tables.fold_plans, horizon_days)
+
+
 def fit_exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a smoothed level with weekday offsets to every series, as a stronger baseline."""
     return statistics.fit_smoothing(Tables(spark, data_dir).history())

@@ -15,6 +15,11 @@ def flag_hard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.classify_demand(Tables(spark, data_dir).history().daily("day"))
 
 
+def estimate_intermittent_demand(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
+    """Estimate each series' daily demand by Croston's method, which suits those that rarely sell."""
+    return demand.croston_rates(Tables(spark, data_dir).history().daily("day"), alpha)
+
+
 def safety_stock(spark: SparkSession, data_dir: str, lead_days: int = 7, service_percent: int = 95) -> DataFrame:
     """Size each series' safety stock from its own history of demand over the lead time."""
     return demand.size_safety_stock(Tables(spark, data_dir).history().daily(), lead_days, service_percent)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import MIN_TOTAL_SALES, TOP_N_SERIES
-from shelfcast.operators import compaction, panel, selection, validation, wide
+from shelfcast.operators import compaction, feed, panel, selection, validation, wide
 from shelfcast.schemas import CALENDAR_COLUMNS
 from shelfcast.sources.csv_files import InputFiles
 from shelfcast.sources.tables import Tables
@@ -23,6 +23,13 @@ def build_panel(spark: SparkSession, inputs: InputFiles, out_dir: str | None = N
     return Outputs(spark, out_dir).table("panel").replace(rows).read()
 
 
+def build_feed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the priced daily panel of the posted sales, which includes series too new for the wide file."""
+    tables = Tables(spark, data_dir)
+    posted = feed.feed_as_long_sales(tables.sales_feed, tables.calendar)
+    return panel.panel_from_long(posted, tables.calendar, tables.weekly_prices)
+
+
 def unpivot_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the wide sales as the table ``sales_long``, one row per series and day label."""
     rows = wide.unpivot_sales(Tables(spark, data_dir).sales_wide)

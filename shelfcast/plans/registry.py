@@ -1,10 +1,9 @@
-"""Jobs that serve from and look after the model registry that earlier runs left."""
+"""Jobs that load from and look after the model registry that earlier runs left."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.per_series import predict
 from shelfcast.operators import registry
 from shelfcast.schemas import day_columns
 from shelfcast.sources.registry_files import pointers
@@ -28,19 +27,6 @@ def load_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.load_statuses(ids, tables.registry_files, tables.saved_models)
 
 
-def predict_with_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every feature row with its series' latest model, into the table ``predictions``.
-
-    Series that cannot be scored are listed, with the reason, in ``series_without_model``.
-    """
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    found = checkpoint(registry.latest_models(tables.sales_wide, tables.registry_files, tables.saved_models))
-    outputs.table("series_without_model").replace(found.where("fault IS NOT NULL").select("id", "fault"))
-    models = found.where("fault IS NULL")
-    features = tables.history().only(models).with_prices(tables.weekly_prices).features()
-    return outputs.table("predictions").replace(predict(features, models)).read()
-
-
 def repair_latest_pointers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Point every folder at its newest loadable version, and say what that changed.
 

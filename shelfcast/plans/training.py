@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ASSORTMENT_TREES, TrainingSettings
 from shelfcast.functions.metrics import rmse
-from shelfcast.models.per_series import predict
+from shelfcast.models.inference import predict
 from shelfcast.models.training import register_evaluated, train
 from shelfcast.operators.history import History
 from shelfcast.operators.partitioning import per_series
