@@ -73,15 +73,19 @@ class FoldSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Which series a run trains, and how. ``top_n_series=None`` takes all with enough sales."""
+    """Which series a run trains, and how.
+
+    ``top_n_series=None`` takes all with enough sales. ``series_per_save`` is how much work a stop can
+    cost; by default it grows with the cluster.
+    """
 
     top_n_series: int | None = TOP_N_SERIES
     min_total_sales: int = MIN_TOTAL_SALES
     folds: FoldSettings = FoldSettings()
     trees: TreeSettings = TreeSettings()
     skip_short_series: bool = False
-    series_per_core_and_save: int = 128
+    series_per_save: int | None = None
 
     def __post_init__(self) -> None:
         _require(self.top_n_series is None or self.top_n_series >= 1, "top_n_series must be at least 1")
-        _require(self.series_per_core_and_save >= 1, "series_per_core_and_save must be at least 1")
+        _require(self.series_per_save is None or self.series_per_save >= 1, "series_per_save must be at least 1")

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # However many series there are, a run saves at most this many times, so its tables stay quick to list.
 _MAX_SAVES = 200
+_SERIES_PER_CORE_AND_SAVE = 256
 _IDS_IN_MESSAGE = 20
 
 
@@ -83,7 +84,7 @@ def _register(
 def _portions(pending: DataFrame, settings: TrainingSettings) -> Iterator[DataFrame]:
     """Deal all pending series into portions that are saved one by one, so a stop costs at most one."""
     spark, n_series = pending.sparkSession, pending.count()
-    portion_size = settings.series_per_core_and_save * spark.sparkContext.defaultParallelism
+    portion_size = settings.series_per_save or _SERIES_PER_CORE_AND_SAVE * spark.sparkContext.defaultParallelism
     n_portions = min(math.ceil(n_series / portion_size), _MAX_SAVES)
     log.info("Training %d series in %d portions", n_series, n_portions)
     if n_portions == 1:

@@ -167,7 +167,7 @@ def _total_sales() -> Column:
 
 def _pack_dates(wide: DataFrame, days: list[Day]) -> DataFrame:
     """Pack one cell per date. Where labels share a date, it is the sum of their filled cells."""
-    packed = pack_cells(wide, [label for day in days for label in day.labels])
+    packed = pack_cells(wide, [label for day in days for label in day.labels], text_as="bigint")
     counts = [len(day.labels) for day in days]
     if all(count == 1 for count in counts):
         return packed

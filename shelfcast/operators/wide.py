@@ -14,16 +14,16 @@ from shelfcast.operators.partitioning import series_task_count
 from shelfcast.schemas import ID_COLUMNS, day_columns
 
 
-def pack_cells(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
+def pack_cells(wide: DataFrame, labels: Sequence[str], text_as: str = "int") -> DataFrame:
     """Keep the id columns and gather the named day columns into the integer array ``cells``.
 
-    Text is parsed after packing, with one expression where the columns would need thousands.
+    Text is parsed to ``text_as`` after packing, with one expression where the columns would need thousands.
     """
     packed = wide.select(*ID_COLUMNS, array_of(labels).alias("cells"))
     if not isinstance(packed.schema["cells"].dataType.elementType, StringType):
         return packed
     origin = F.expr("concat_ws(' ', 'The sales row', id)")
-    return packed.withColumn("cells", F.transform("cells", lambda cell: parse_number(cell, "int", origin)))
+    return packed.withColumn("cells", F.transform("cells", lambda cell: parse_number(cell, text_as, origin)))
 
 
 def count_copies(packed: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def read_registry_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(inside != "").select(
         F.concat(F.lit(FOLDER_PREFIX), inside).alias("path"),
         F.col("content").cast("string"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
+        _utc("modificationTime").alias("modified_at"),
     )
 
 
@@ -83,3 +83,30 @@ def documents(files: DataFrame) -> DataFrame:
     return metadata_files(files).select("series_key", model_dir().alias("model_dir"), "document").select(
         "series_key", "model_dir", readable
     )
+
+
+def as_registry_files(latest: DataFrame) -> DataFrame:
+    """Render ``ModelRegistry.load_latest`` rows as metadata and pointer files, for the jobs that read such."""
+    scores = [f"struct(naive_{score} AS naive, xgb_{score} AS xgb) AS {score}" for score in ("cv_mape", "cv_rmse")]
+    fields = ["series_id", "version", "best_model", "note", *scores, "horizon_days", "features"]
+    document = F.expr(f"to_json(struct({', '.join(fields)}, parse_json(tree_settings) AS xgb_params))")
+    files = F.stack(
+        F.lit(2),
+        F.concat(model_dir(), F.lit("/metadata.json")),
+        document,
+        F.concat(F.lit(FOLDER_PREFIX), "series_key", F.lit("/latest.json")),
+        F.to_json(F.struct("version")),
+    )
+    return latest.withColumn("series_key", series_key("series_id")).select(
+        files.alias("path", "content"), _utc("current_timestamp()").alias("modified_at")
+    )
+
+
+def as_saved_models(latest: DataFrame) -> DataFrame:
+    """Render ``ModelRegistry.load_latest`` rows as the trees that go with ``as_registry_files``."""
+    keyed = latest.withColumn("series_key", series_key("series_id"))
+    return keyed.select(model_dir().alias("model_dir"), "base_score", "trees")
+
+
+def _utc(timestamp: str) -> Column:
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')")
