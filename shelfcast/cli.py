@@ -27,7 +27,7 @@ from shelfcast.plans import (
 from shelfcast.session import session_builder
 from shelfcast.sources.csv_files import InputFiles
 from shelfcast.sources.tables import Tables
-from shelfcast.storage.table import Outputs
+from shelfcast.storage.table import Outputs, Table
 from shelfcast.streaming import postings, runner
 from shelfcast.streaming.registry import keep_newest_models
 
@@ -43,7 +43,7 @@ POSTING_STREAMS = {
     "store_lateness": postings.keep_store_lateness,
     "top_series": postings.keep_top_series,
 }
-ROWS_SHOWN = 10
+ROWS_SHOWN = 20
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -54,8 +54,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "jobs":
         for name, job in BATCH_JOBS.items():
             print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
-    else:
-        options.run(spark or session_builder().getOrCreate(), options).show(ROWS_SHOWN, truncate=48)
+        return
+    spark = spark or session_builder().getOrCreate()
+    result = options.run(spark, options)
+    if options.result:
+        result = Table(spark, options.result).replace(result).read()
+    result.show(ROWS_SHOWN, truncate=48)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -76,33 +80,29 @@ def _panel(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _chart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _keep(reports.comparison_chart_data(spark, options.report), options.out, "comparison_chart_data")
+    return reports.comparison_chart_data(spark, options.report).orderBy("run_id", "position")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[options.job]
-    parameters = inspect.signature(job).parameters
-    extra = {"out_dir": options.out} if "out_dir" in parameters else {}
-    if options.version:
-        if "version" not in parameters:
-            raise SystemExit(f"{options.job} saves no models, so it takes no --version.")
-        extra["version"] = options.version
-    return _keep(job(spark, options.data, **extra), options.out, options.job)
+    given = {name: value for name, value in (("out_dir", options.out), ("version", options.version)) if value}
+    unwanted = [name for name in given if name not in inspect.signature(job).parameters]
+    if unwanted:
+        raise SystemExit(f"{options.job} takes no {' and no '.join(unwanted)}. To keep its rows, use --result.")
+    return job(spark, options.data, **given)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     outputs, tables = Outputs(spark, options.out), Tables(spark, options.data)
+    read = runner.read_registry_files if options.job == "newest_models" else runner.read_postings
+    rows = read(spark, options.landing, options.files_per_batch)
     if options.job == "newest_models":
-        files = runner.read_registry_files(spark, options.landing, options.files_per_batch)
-        return keep_newest_models(files, outputs, options.interval).wait()
-    feed = runner.read_postings(spark, options.landing, options.files_per_batch)
-    if options.job == "store_revenue":
-        return postings.keep_store_revenue(feed, tables.calendar, tables.weekly_prices, outputs, options.interval).wait()
-    return POSTING_STREAMS[options.job](feed, tables.calendar, outputs, options.interval).wait()
-
-
-def _keep(result: DataFrame, out_dir: str, name: str) -> DataFrame:
-    return Outputs(result.sparkSession, out_dir).table(f"results/{name}").replace(result).read()
+        job = keep_newest_models(rows, outputs, options.interval)
+    elif options.job == "store_revenue":
+        job = postings.keep_store_revenue(rows, tables.calendar, tables.weekly_prices, outputs, options.interval)
+    else:
+        job = POSTING_STREAMS[options.job](rows, tables.calendar, outputs, options.interval)
+    return job.wait()
 
 
 def _settings(kind: type) -> Callable[[str], object]:
@@ -125,14 +125,13 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         for option, meaning in paths.items():
             own.add_argument(f"--{option}", required=True, metavar="PATH", help=meaning)
+        own.add_argument("--result", metavar="PATH", help="also store all result rows as a table there")
         return own
 
     csv, data, out = "folder with the three CSV inputs", "folder with the Parquet tables", "output folder"
     version = "model version to save under, or to go on with after a stop"
 
-    train = command(
-        "train", _train, "backtest, refit and register models", csv=csv, models="model registry", reports="report folder"
-    )
+    train = command("train", _train, "backtest and save models", csv=csv, models="registry", reports="report folder")
     how_many = train.add_mutually_exclusive_group()
     how_many.add_argument("--top", type=int, default=TOP_N_SERIES, help="number of best sellers to train")
     how_many.add_argument("--all", action="store_true", help="train every series with enough sales")
@@ -143,10 +142,11 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--folds", type=_settings(FoldSettings), default="{}", help='JSON, like {"n_folds": 5}')
 
     command("panel", _panel, "build the daily panel", csv=csv, out=out)
-    command("chart", _chart, "derive the data of a comparison chart", report="report CSV", out=out)
+    command("chart", _chart, "derive the data of a comparison chart", report="report CSV")
 
-    run = command("run", _run, "run a batch job and keep its result in OUT/results", data=data, out=out)
+    run = command("run", _run, "run a batch job", data=data)
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB", help="see the command 'jobs'")
+    run.add_argument("--out", metavar="PATH", help="output folder, for a job that stores tables")
     run.add_argument("--version", help=version)
 
     stream = command("stream", _stream, "keep a table current", landing="folder that files land in", data=data, out=out)

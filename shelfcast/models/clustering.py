@@ -24,27 +24,44 @@ def weekday_shapes(daily: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, n_clusters: int = 4, n_starts: int = 3) -> DataFrame:
     """Split shapes by k-means, adding ``cluster`` (from 1) and the ``distance`` to the cluster's mean.
 
-    The best of ``n_starts`` runs is kept, since one can end in a poor local optimum.
+    No cluster is empty. There are fewer than ``n_clusters`` only if fewer shapes differ.
     """
     shapes = checkpoint(shapes)
-    # With no more distinct shapes than clusters, each is a cluster of its own.
     centres = [row["shape"] for row in shapes.select("shape").distinct().take(n_clusters + 1)]
     if len(centres) > n_clusters:
-        vectors = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-        starts = [KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-5) for seed in range(n_starts)]
-        with ThreadPoolExecutor(n_starts) as pool:
-            best = min(pool.map(lambda start: start.fit(vectors), starts), key=lambda model: model.summary.trainingCost)
-        centres = [centre.tolist() for centre in best.clusterCenters()]
-    distances = F.transform(F.lit(sorted(centres)).cast("array<array<double>>"), _distance_to)
-    assigned = shapes.withColumn("distances", distances).selectExpr(
-        "id", "shape", "int(array_position(distances, array_min(distances))) AS cluster"
-    )
+        centres = _without_empty_clusters(shapes, _k_means(shapes, n_clusters, n_starts), n_clusters)
+    assigned = _assign(shapes, sorted(centres))
     means = assigned.groupBy("cluster").agg(F.array([F.avg(F.get("shape", day)) for day in WEEKDAYS]).alias("mean"))
     return assigned.join(F.broadcast(means), "cluster").select(
         "id", "shape", "cluster", _distance_to(F.col("mean")).alias("distance")
     )
 
 
+def _k_means(shapes: DataFrame, n_clusters: int, n_starts: int) -> list[list[float]]:
+    """Return the centres of the best of several runs, since one can end in a poor local optimum."""
+    vectors = shapes.select(array_to_vector(F.col("shape")).alias("features"))
+    starts = [KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-5) for seed in range(n_starts)]
+    with ThreadPoolExecutor(n_starts) as pool:
+        best = min(pool.map(lambda start: start.fit(vectors), starts), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def _without_empty_clusters(shapes: DataFrame, centres: list[list[float]], n_clusters: int) -> list[list[float]]:
+    """MLlib may leave a cluster out or empty. Give its place to the shape farthest from any centre."""
+    while True:
+        farthest = _assign(shapes, centres).groupBy("cluster").agg(F.max(F.struct("distance", "shape"))).collect()
+        if len(farthest) == n_clusters:
+            return centres
+        centres = [centres[cluster - 1] for cluster, _ in farthest] + [max(point for _, point in farthest)["shape"]]
+
+
+def _assign(shapes: DataFrame, centres: list[list[float]]) -> DataFrame:
+    distances = F.transform(F.lit(centres).cast("array<array<double>>"), _distance_to)
+    return shapes.withColumn("distances", distances).selectExpr(
+        "id", "shape", "array_min(distances) AS distance", "int(array_position(distances, distance)) AS cluster"
+    )
+
+
 def _distance_to(centre: Column) -> Column:
     squares = F.zip_with("shape", centre, lambda own, other: (own - other) * (own - other))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -75,7 +75,7 @@ def _register(
         raise ValueError(f"{len(chosen.days)} days leave no feature rows after the warm-up, as for: {ids}")
     for series in _portions(pending, settings):
         part = chosen.with_series(series)
-        fitted = fit_models(part.features(), settings.trees).join(per_series(evaluation_of(part)), "id")
+        fitted = evaluation_of(part).join(per_series(fit_models(part.features(), settings.trees)), "id")
         registry.save(version, fitted, settings.trees, settings.folds.horizon_days)
     registry.publish(version)
     return TrainingRun(registry.report(version), _unsaved(pending.select("id"), registry, version))

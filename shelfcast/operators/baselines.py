@@ -55,16 +55,17 @@ def scaled_errors(daily: DataFrame, folds: DataFrame) -> DataFrame:
     return (
         rows.groupBy("id", "fold", "n_changes", "absolute", "squared")
         .agg(mae().alias("mae"), rmse().alias("rmse"))
-        .selectExpr(
-            "id", "fold", "n_changes", "mae", "try_divide(mae, absolute) AS mase", "try_divide(rmse, sqrt(squared)) AS rmsse"
-        )
+        .withColumns({"mase": F.try_divide("mae", "absolute"), "rmsse": F.try_divide("rmse", F.sqrt("squared"))})
+        .select("id", "fold", "n_changes", "mae", "mase", "rmsse")
     )
 
 
 def _test_rows(daily: DataFrame, folds: DataFrame, **frozen: str) -> DataFrame:
     """Return each fold's test rows; every keyword adds the named column as it stood on ``train_end``."""
     in_fold = Window.partitionBy("id", "fold")
-    at_train_end = {name: F.expr(f"max(if(date = train_end, {column}, NULL))").over(in_fold) for name, column in frozen.items()}
+    at_train_end = {
+        name: F.expr(f"max(if(date = train_end, {column}, NULL))").over(in_fold) for name, column in frozen.items()
+    }
     return (
         daily.join(per_series(folds), "id")
         .where("date = train_end OR date BETWEEN test_start AND test_end")

@@ -46,7 +46,8 @@ class Calendar:
             for name in (*EVENT_COLUMNS, *SNAP_COLUMNS)
         ]
         text = F.col("date").cast("string")
-        typed = days.select("d", try_parse_date(text).alias("date"), "wm_yr_wk", *DATE_PARTS, *optional, text.alias("text"))
+        parsed = days.withColumns({"date": try_parse_date(text), "text": text})
+        typed = parsed.select("d", "date", "wm_yr_wk", *DATE_PARTS, *optional, "text")
         rows = typed.limit(MAX_CALENDAR_DAYS + 1).toArrow()
         labels, dates, weeks, texts = rows.select(["d", "date", "wm_yr_wk", "text"]).to_pydict().values()
         _check(labels, dates, texts)

@@ -57,7 +57,8 @@ def feed_series(feed: DataFrame) -> DataFrame:
 def feed_as_long_sales(feed: DataFrame, calendar: Calendar) -> DataFrame:
     """Return the feed days in the layout of unpivoted sales: ``(id columns, d, sales)``."""
     label = F.get(constant_array((day.label for day in calendar.dates()), "string"), "date_place")
-    return feed_days(feed, calendar).join(per_series(feed_series(feed)), "id").select(*ID_COLUMNS, label.alias("d"), "sales")
+    described = feed_days(feed, calendar).join(per_series(feed_series(feed)), "id")
+    return described.select(*ID_COLUMNS, label.alias("d"), "sales")
 
 
 def start_history_table(table: Table, history: History) -> None:

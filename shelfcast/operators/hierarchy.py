@@ -29,8 +29,12 @@ def node_sizes(series: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 def node_sales(daily: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Sum daily sales per node, giving ``(id, date, sales)`` rows that any series operator accepts."""
-    summed = daily.select("date", "sales", hierarchy_nodes(levels)).groupBy("level", "node", "date").agg(F.sum("sales").alias("sales"))
-    return summed.selectExpr("struct(level, node) AS id", "date", "sales")
+    return (
+        daily.select("date", "sales", hierarchy_nodes(levels))
+        .groupBy("level", "node", "date")
+        .agg(F.sum("sales").alias("sales"))
+        .selectExpr("struct(level, node) AS id", "date", "sales")
+    )
 
 
 def weekly_rollup(weekly: DataFrame, levels: Sequence[str]) -> DataFrame:

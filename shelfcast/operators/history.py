@@ -121,13 +121,18 @@ class History:
         any of ``series`` and, with prices attached, ``sell_price`` and ``own_price``.
         """
         weeks, starts, ends = week_spans([day.week for day in self.days[self.first_day :]]).to_pydict().values()
-        spans = unzip_rows(wm_yr_wk=constant_array(weeks, "bigint"), start=constant_array(starts, "int"), end=constant_array(ends, "int"))
+        spans = unzip_rows(
+            wm_yr_wk=constant_array(weeks, "bigint"),
+            start=constant_array(starts, "int"),
+            end=constant_array(ends, "int"),
+        )
         prices = self._per_day_arrays(set(columns))
         return (
             by_series(self.series)
             .withColumns(prices)
             .select("*", spans)
-            .withColumns({"cells": F.expr("slice(cells, start + 1, end - start)"), **{name: F.get(name, "start") for name in prices}})
+            .withColumn("cells", F.expr("slice(cells, start + 1, end - start)"))
+            .withColumns({name: F.get(name, "start") for name in prices})
             .groupBy("id", "wm_yr_wk", *columns)
             .agg(
                 F.expr("sum(end - start) AS n_days"),
@@ -173,8 +178,8 @@ def _pack_dates(wide: DataFrame, days: list[Day]) -> DataFrame:
         return packed
 
     def added(first: Column, count: Column) -> Column:
-        nothing = F.lit(None).cast("bigint")
-        return F.aggregate(F.slice("cells", first, count), nothing, lambda total, cell: F.coalesce(total + cell, total, cell))
+        cells, nothing = F.slice("cells", first, count), F.lit(None).cast("bigint")
+        return F.aggregate(cells, nothing, lambda total, cell: F.coalesce(total + cell, total, cell))
 
     firsts = constant_array(accumulate(counts[:-1], initial=1), "int")
     return packed.withColumn("cells", F.zip_with(firsts, constant_array(counts, "int"), added))

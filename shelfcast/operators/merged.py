@@ -14,7 +14,7 @@ from shelfcast.operators.features import add_sales_features
 from shelfcast.operators.feed import DAY_KEY, feed_days
 from shelfcast.operators.folds import walk_forward_folds
 from shelfcast.operators.history import History
-from shelfcast.operators.partitioning import by_series
+from shelfcast.operators.partitioning import by_series, per_series
 from shelfcast.schemas import SALES_FEATURES
 
 
@@ -37,10 +37,10 @@ class MergedHistory:
         span = F.expr("struct(date_place AS start, date_place + 1 AS end, sales AS value, date)")
         posted = feed_days(feed, history.calendar).groupBy("id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
         cell_of_date = {day.date: place for place, day in enumerate(history.days[history.first_day :])}
-        wide_dates = F.when(F.col("copies").isNotNull(), constant_array(cell_of_date, "date"))
+        wide_dates = F.when(F.col("in_wide"), constant_array(cell_of_date, "date"))
         dates = F.coalesce(F.sort_array(F.array_union(wide_dates, "spans.date")), wide_dates, "spans.date")
-        both = history.series.select("id", "cells", "copies").join(posted.hint("merge"), "id", "full")
-        series = by_series(both).select(
+        wide = history.series.selectExpr("id", "cells", "copies", "true AS in_wide")
+        series = by_series(wide.join(per_series(posted), "id", "full")).select(
             "id",
             "cells",
             "copies",

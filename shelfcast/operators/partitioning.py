@@ -23,11 +23,11 @@ def by_series(rows: DataFrame) -> DataFrame:
 
 
 def per_series(rows: DataFrame) -> DataFrame:
-    """Mark the smaller side of a join whose sides both grow with the number of series.
+    """Mark a side of a join whose sides both grow with the number of series, so that it is sort-merged.
 
-    Spark's size estimates ignore unfolding, so it might otherwise broadcast millions of daily rows.
+    Spark's size estimates ignore arrays and unfolding, so it might otherwise broadcast millions of days.
     """
-    return rows.hint("shuffle_hash")
+    return rows.hint("merge")
 
 
 def salted_lookup(many: DataFrame, one: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -37,4 +37,4 @@ def salted_lookup(many: DataFrame, one: DataFrame, key: str, row_id: str) -> Dat
     """
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(row_id), series_task_count(many.sparkSession)))
     partners = one.join(per_series(salted.select(key, "_salt").distinct()), key)
-    return salted.join(partners.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    return salted.join(per_series(partners), [key, "_salt"], "left").drop("_salt")

@@ -20,8 +20,8 @@ def score_planned_folds(history: History, plans: DataFrame, horizon_days: int =
     """
     dates = constant_array((day.date for day in history.days[history.first_day :]), "date")
 
-    def rows_up_to(last: Column) -> Column:
-        return F.size(F.filter(dates, lambda date: date <= last))
+    def rows_before(date: Column) -> Column:
+        return (F.array_position(F.sort_array(F.array_append(dates, date)), date) - 1).cast("int")
 
     status = f"""CASE
         WHEN id IS NULL OR train_end IS NULL OR test_start IS NULL OR test_end IS NULL THEN 'incomplete'
@@ -36,9 +36,9 @@ def score_planned_folds(history: History, plans: DataFrame, horizon_days: int =
         salted_lookup(plans, history.series.select("id", "cells", "copies"), "id", "plan_id")
         .withColumns(
             {
-                "train_rows": rows_up_to(F.col("train_end")),
-                "rows_before_test": rows_up_to(F.date_sub("test_start", 1)),
-                "test_stop": rows_up_to(F.col("test_end")),
+                "train_rows": rows_before(F.date_add("train_end", 1)),
+                "rows_before_test": rows_before(F.col("test_start")),
+                "test_stop": rows_before(F.date_add("test_end", 1)),
             }
         )
         .selectExpr("*", status)

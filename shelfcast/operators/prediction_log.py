@@ -47,7 +47,9 @@ def score_windows(matched: DataFrame) -> DataFrame:
     )
 
 
-def compare_issued_models(matched: DataFrame, series: DataFrame, horizon_days: int = FoldSettings.horizon_days) -> DataFrame:
+def compare_issued_models(
+    matched: DataFrame, series: DataFrame, horizon_days: int = FoldSettings.horizon_days
+) -> DataFrame:
     """Compare baseline and trees on the complete windows of each of ``series``, as a training report does."""
     windows = matched.where(F.col("model").isin(NAIVE, TREES)).withColumnRenamed("train_end", "fold")
     complete = keep_complete_windows(windows, horizon_days, ("id", "model", "fold"))

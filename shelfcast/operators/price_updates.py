@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.operators.prices import mean_weekly_prices
 from shelfcast.schemas import PRICE_KEY
@@ -29,7 +30,6 @@ def apply_price_lines(table: Table, lines: DataFrame) -> None:
         newest_per_key(lines.where("sell_price IS NOT NULL"), PRICE_KEY)
         .join(stored, list(PRICE_KEY), "left")
         .where(f"last_origin.file_id IS NULL OR {origin} > last_origin")
-        .selectExpr(
-            *PRICE_KEY, "sell_price", "if(last_action IN ('kept', 'updated'), 'updated', 'inserted') AS action", *UPLOAD_ORDER
-        )
+        .withColumn("action", F.expr("if(last_action IN ('kept', 'updated'), 'updated', 'inserted')"))
+        .select(*PRICE_KEY, "sell_price", "action", *UPLOAD_ORDER)
     )

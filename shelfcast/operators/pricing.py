@@ -36,7 +36,9 @@ def estimate_elasticity(weekly: DataFrame, min_weeks: int = 8, min_price_range:
 
     Only weeks with sales and a real price count. Too few of them, or a price that never moved, give null.
     """
-    usable = weekly.selectExpr("id", "sales / n_days AS demand", "if(sales > 0 AND own_price > 0, own_price, NULL) AS price")
+    usable = weekly.selectExpr(
+        "id", "sales / n_days AS demand", "if(sales > 0 AND own_price > 0, own_price, NULL) AS price"
+    )
     enough = f"count(price) >= {min_weeks} AND max(price) - min(price) >= double({min_price_range})"
     return usable.groupBy("id").agg(
         F.expr("count(price) AS n_weeks"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
 from shelfcast.functions.numbers import is_finite
+from shelfcast.operators.partitioning import per_series
 from shelfcast.operators.running import Running, with_running
 from shelfcast.schemas import NAIVE, SCORE_COLUMNS, TREES
 from shelfcast.sources.registry_files import documents, folder_key, metadata_files, model_dir, pointers, series_key
@@ -55,7 +56,7 @@ def latest_models(ids: DataFrame, files: DataFrame, saved_models: DataFrame) ->
         .withColumn("series_key", series_key("id"))
         .join(pointers(files).withColumn("has_pointer", F.lit(True)), "series_key", "left")
         .withColumn("model_dir", model_dir())
-        .join(saved_models.hint("merge"), "model_dir", "left")
+        .join(per_series(saved_models), "model_dir", "left")
         .selectExpr(
             "id",
             "version",
@@ -74,7 +75,9 @@ def latest_models(ids: DataFrame, files: DataFrame, saved_models: DataFrame) ->
 def load_statuses(ids: DataFrame, files: DataFrame, saved_models: DataFrame) -> DataFrame:
     """Say for each distinct ``id`` whether its latest model and metadata load, and sum up what does."""
     tree_sizes = saved_models.withColumn("trees", F.transform("trees", F.size))
-    metadata = documents(files).selectExpr("model_dir", "struct(series_id, best_model, horizon_days, cv_mape) AS document")
+    metadata = documents(files).selectExpr(
+        "model_dir", "struct(series_id, best_model, horizon_days, cv_mape) AS document"
+    )
     details = {
         "n_trees": "size(trees)",
         "saved_series_id": "document.series_id",
@@ -166,7 +169,9 @@ def versions_as_of(requests: DataFrame, files: DataFrame) -> DataFrame:
     Saves and requests are laid on one timeline per folder, along which the newest save is carried.
     Requests are never paired with versions, and a busy folder's timeline is shared out over tasks.
     """
-    saves = metadata_files(files).selectExpr("series_key", "modified_at AS time", "struct(modified_at, version) AS save")
+    saves = metadata_files(files).selectExpr(
+        "series_key", "modified_at AS time", "struct(modified_at, version) AS save"
+    )
     calls = requests.selectExpr("request_id", "series_id", "requested_at AS time").distinct()
     timeline = calls.withColumn("series_key", series_key("series_id")).unionByName(saves, allowMissingColumns=True)
     carried = with_running(
@@ -187,7 +192,9 @@ def versions_as_of(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 def score_drift(files: DataFrame) -> DataFrame:
     """Compare each saved version of a series with the readable version before it."""
-    versions = documents(files).selectExpr("series_id", "version", "cv_mape.xgb AS xgb_cv_mape", "best_model", "features")
+    versions = documents(files).selectExpr(
+        "series_id", "version", "cv_mape.xgb AS xgb_cv_mape", "best_model", "features"
+    )
     carried = with_running(
         versions,
         group=["series_id"],
@@ -230,7 +237,11 @@ def feature_usage(saved_models: DataFrame) -> DataFrame:
     )
     # There is one row per model feature by now. Each model's shares add up to 1, so their total counts the models.
     all_features = Window.partitionBy()
-    group = "CASE WHEN feature RLIKE '^(lag|roll)_' THEN 'sales' WHEN contains(feature, 'price') THEN 'price' ELSE 'calendar' END"
+    group = """CASE
+        WHEN feature RLIKE '^(lag|roll)_' THEN 'sales'
+        WHEN contains(feature, 'price') THEN 'price'
+        ELSE 'calendar'
+    END"""
     return per_feature.select(
         "feature",
         F.expr(group).alias("feature_group"),
@@ -242,7 +253,9 @@ def feature_usage(saved_models: DataFrame) -> DataFrame:
     )
 
 
-def find_retrain_candidates(totals: DataFrame, files: DataFrame, feed: DataFrame, trained_labels: Sequence[str]) -> DataFrame:
+def find_retrain_candidates(
+    totals: DataFrame, files: DataFrame, feed: DataFrame, trained_labels: Sequence[str]
+) -> DataFrame:
     """List the series in ``totals`` without a save, or with postings for trained days after their last."""
     saves = metadata_files(files).groupBy("series_key").agg(F.max("modified_at").alias("saved_at"))
     series = totals.select("id", "total_sales", series_key("id").alias("series_key")).join(saves, "series_key", "left")
@@ -253,5 +266,6 @@ def find_retrain_candidates(totals: DataFrame, files: DataFrame, feed: DataFrame
         .groupBy("id", "total_sales", "saved_at")
         .agg(F.expr("count_if(posted_at > saved_at) AS restated_days"))
         .where("saved_at IS NULL OR restated_days > 0")
-        .selectExpr("id", "if(saved_at IS NULL, 'no_model', 'restated') AS reason", "total_sales", "saved_at", "restated_days")
+        .withColumn("reason", F.expr("if(saved_at IS NULL, 'no_model', 'restated')"))
+        .select("id", "reason", "total_sales", "saved_at", "restated_days")
     )

@@ -60,7 +60,8 @@ def top_per_store(totals: DataFrame, n: int = TOP_N_SERIES, min_total_sales: int
     return (
         best.where(F.col("total_sales") >= min_total_sales)
         .join(store_totals, "store_id")
-        .selectExpr("store_id", "store_rank", "id", "total_sales", "try_divide(total_sales, store_sales) AS store_share")
+        .withColumn("store_share", F.try_divide("total_sales", "store_sales"))
+        .select("store_id", "store_rank", "id", "total_sales", "store_share")
     )
 
 

@@ -19,7 +19,8 @@ HLL_LOG_REGISTERS = 14
 
 def selling_day_quantiles(daily: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimate quantiles of the sales on selling days per store and category."""
-    quantiles = F.kll_sketch_get_quantile_bigint("sketch", constant_array((percent / 100 for percent in percents), "double"))
+    shares = constant_array((percent / 100 for percent in percents), "double")
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", shares)
     return (
         daily.where("sales > 0")
         .groupBy("store_id", F.expr(f"coalesce(cat_id, '{UNKNOWN}') AS cat_id"))
@@ -31,7 +32,8 @@ def selling_day_quantiles(daily: DataFrame, percents: Sequence[int] = (50, 90, 9
 
 def equal_frequency_cuts(features: DataFrame, names: Sequence[str], n_bins: int = 64) -> DataFrame:
     """Estimate, in one pass, the points that cut each named column into equally full bins."""
-    cuts = F.kll_sketch_get_quantile_double("sketch", constant_array((cut / n_bins for cut in range(1, n_bins)), "double"))
+    shares = constant_array((cut / n_bins for cut in range(1, n_bins)), "double")
+    cuts = F.kll_sketch_get_quantile_double("sketch", shares)
     return (
         features.agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name, KLL_SIZE).alias(name) for name in names])
         .where("n > 0")

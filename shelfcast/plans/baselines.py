@@ -56,7 +56,7 @@ def backtest_by_hierarchy_level(spark: SparkSession, data_dir: str, folds: FoldS
     nodes = hierarchy.node_sizes(history.series, levels)
     sales = hierarchy.node_sales(history.daily(*levels), levels)
     predictions = baselines.naive_predictions(sales, history.with_series(nodes).folds(folds))
-    return scoring.cv_summary(predictions, nodes, [NAIVE]).select("id.level", "id.node", "n_series", "cv_mape", "cv_rmse")
+    return scoring.cv_summary(predictions, nodes, [NAIVE]).select("id.*", "n_series", "cv_mape", "cv_rmse")
 
 
 def backtest_scaled_errors(spark: SparkSession, data_dir: str, folds: FoldSettings = FoldSettings()) -> DataFrame:
@@ -65,7 +65,9 @@ def backtest_scaled_errors(spark: SparkSession, data_dir: str, folds: FoldSettin
     return baselines.scaled_errors(history.daily(), history.folds(folds))
 
 
-def backtest_planned_folds(spark: SparkSession, data_dir: str, horizon_days: int = FoldSettings.horizon_days) -> DataFrame:
+def backtest_planned_folds(
+    spark: SparkSession, data_dir: str, horizon_days: int = FoldSettings.horizon_days
+) -> DataFrame:
     """Check the backtest windows that planners entered, and score the baseline on the sound ones."""
     tables = Tables(spark, data_dir)
     return planned_folds.score_planned_folds(tables.history(), tables.fold_plans, horizon_days)

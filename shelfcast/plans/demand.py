@@ -74,5 +74,5 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_selling_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how many items sell per store and week, from the mergeable summaries in ``item_sketches``."""
     tables = Tables(spark, data_dir)
-    stored = Outputs(spark, out_dir).table("item_sketches")
-    return sketches.count_selling_items(stored.replace(sketches.sketch_selling_items(tables.sales_feed, tables.calendar)).read())
+    summaries = sketches.sketch_selling_items(tables.sales_feed, tables.calendar)
+    return sketches.count_selling_items(Outputs(spark, out_dir).table("item_sketches").replace(summaries).read())

@@ -36,11 +36,12 @@ def read_price_lines(uploads: DataFrame) -> DataFrame:
 def read_calendar_lines(uploads: DataFrame) -> DataFrame:
     """Judge the lines of calendar files; good ones have the calendar's columns."""
     lines = _split_files(uploads, "calendar", list(CALENDAR_TYPES)).withColumn("date", try_parse_date(F.col("date")))
+    numbers = ("wm_yr_wk", *DATE_PARTS)
     judged = _judge(
         lines,
         no_key="d IS NULL",
         bad_date="date IS NULL",
-        bad_number=" OR ".join(f"{name} IS NULL OR {_unlike(name, '[0-9]{1,9}')}" for name in ("wm_yr_wk", *DATE_PARTS)),
+        bad_number=" OR ".join(f"{name} IS NULL OR {_unlike(name, '[0-9]{1,9}')}" for name in numbers),
         bad_flag=" OR ".join(_unlike(name, "[01]") for name in SNAP_COLUMNS),
     )
     types = {**CALENDAR_TYPES, "date": "date"}

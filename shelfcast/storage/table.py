@@ -101,7 +101,7 @@ class Table:
 
     def _scan(self, names: list[str]) -> DataFrame:
         if not names:
-            return self.spark.range(0, 0, 1, 1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema])
+            return self.spark.createDataFrame([], self._schema).limit(0)
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*[f"{self.path}/{name}" for name in names])
         self._schema = self._schema or rows.schema

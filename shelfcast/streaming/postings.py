@@ -24,7 +24,9 @@ from shelfcast.streaming.runner import StreamJob, start, start_upserts, with_sto
 ON_TIME_DAYS = 1
 
 
-def keep_daily_sales(postings: DataFrame, calendar: Calendar, outputs: Outputs, interval: str | None = None) -> StreamJob:
+def keep_daily_sales(
+    postings: DataFrame, calendar: Calendar, outputs: Outputs, interval: str | None = None
+) -> StreamJob:
     """Keep each series' daily sales, and quarantine the postings without an id or a known day."""
     table = outputs.table(
         "daily_sales", DAY_KEY, "id string, date date, sales bigint, n_postings bigint, last_posted_at timestamp_ntz"
@@ -33,16 +35,23 @@ def keep_daily_sales(postings: DataFrame, calendar: Calendar, outputs: Outputs,
     days = (
         _once(usable_postings(postings, calendar), *DAY_KEY, "sales", "posted_at")
         .groupBy(*DAY_KEY)
-        .agg(posted_sales().alias("sales"), F.count("*").alias("n_postings"), F.max("posted_at").alias("last_posted_at"))
+        .agg(
+            posted_sales().alias("sales"),
+            F.count("*").alias("n_postings"),
+            F.max("posted_at").alias("last_posted_at"),
+        )
     )
 
     def set_aside(batch: DataFrame, _: int) -> None:
         quarantine.upsert(unusable_postings(batch, calendar))
 
-    return StreamJob(table, (start_upserts(days, table, interval), start(postings, quarantine, "append", set_aside, interval)))
+    queries = start_upserts(days, table, interval), start(postings, quarantine, "append", set_aside, interval)
+    return StreamJob(table, queries)
 
 
-def keep_store_lateness(postings: DataFrame, calendar: Calendar, outputs: Outputs, interval: str | None = None) -> StreamJob:
+def keep_store_lateness(
+    postings: DataFrame, calendar: Calendar, outputs: Outputs, interval: str | None = None
+) -> StreamJob:
     """Count per store and posting day the postings that come late or cannot be used."""
     table = outputs.table(
         "store_lateness",
@@ -81,11 +90,12 @@ def keep_top_series(
 ) -> StreamJob:
     """Keep the list of best sellers. Returns can drop a series from it, so all totals stay in state."""
     table = outputs.table("top_series", schema="sales_rank int, id string, total_sales bigint, has_volume boolean")
-    totals = _once(usable_postings(postings, calendar), "id", "sales").groupBy("id").agg(posted_sales().alias("total_sales"))
+    counted = _once(usable_postings(postings, calendar), "id", "sales")
+    totals = counted.groupBy("id").agg(posted_sales().alias("total_sales"))
 
     def replace_list(batch: DataFrame, _: int) -> None:
-        best = top_series(batch, n)
-        table.replace(best.selectExpr("sales_rank", "id", "total_sales", f"total_sales >= {min_total_sales} AS has_volume"))
+        best = top_series(batch, n).select("sales_rank", "id", "total_sales")
+        table.replace(best.withColumn("has_volume", F.col("total_sales") >= min_total_sales))
 
     return StreamJob(table, (start(totals, table, "complete", replace_list, interval),))
 
@@ -104,8 +114,8 @@ def keep_store_revenue(
         " exact_revenue decimal(38,15), batch_id bigint",
     )
     weeks = calendar.weeks()
-    by_week = price_spans(prices, weeks).select(*SHELF_KEY, filled_prices(len(weeks)).alias("filled"), own_prices().alias("own"))
-    shelf_prices = outputs.table("shelf_prices").replace(by_week).read()
+    by_week = price_spans(prices, weeks).withColumns({"filled": filled_prices(len(weeks)), "own": own_prices()})
+    shelf_prices = outputs.table("shelf_prices").replace(by_week.drop("price_spans")).read()
     dated = postings.where("store_id IS NOT NULL").join(calendar.table("date", "week_place"), "d")
     measures = ("units", "n_postings", "n_filled", "exact_revenue")
 
@@ -148,9 +158,8 @@ def keep_next_day_features(
     dropped out of those cannot matter again, whatever is posted for it.
     """
     feature_types = ddl(dict.fromkeys(SALES_FEATURES, "double"))
-    table = outputs.table(
-        "next_day_features", ["id"], f"id string, last_date date, {feature_types}, days map<date,bigint>, batch_id bigint"
-    )
+    schema = f"id string, last_date date, {feature_types}, days map<date,bigint>, batch_id bigint"
+    table = outputs.table("next_day_features", ["id"], schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         increments = (
@@ -164,7 +173,8 @@ def keep_next_day_features(
         table.upsert(
             with_stored(increments, table, batch_id)
             .selectExpr("id", "batch_id", f"{latest} AS latest")
-            .selectExpr("id", "latest[0].key AS last_date", *_features_after("latest.value"), "map_from_entries(latest) AS days", "batch_id")
+            .withColumn("days", F.map_from_entries("latest"))
+            .selectExpr("id", "latest[0].key AS last_date", *_features_after("latest.value"), "days", "batch_id")
         )
 
     query = start(_once(usable_postings(postings, calendar), *DAY_KEY, "sales"), table, "append", add, interval)
@@ -180,7 +190,8 @@ def _features_after(newest_first: str) -> list[str]:
     """SQL for the sales features of the day that follows an array of sales."""
 
     def total(n: int, term: str) -> str:
-        return f"if(size({newest_first}) >= {n}, aggregate(slice({newest_first}, 1, {n}), 0D, (sum, sales) -> sum + {term}), NULL)"
+        window = f"if(size({newest_first}) >= {n}, slice({newest_first}, 1, {n}), NULL)"
+        return f"aggregate({window}, 0D, (sum, sales) -> sum + {term})"
 
     return [
         *[f"double(get({newest_first}, {k - 1})) AS lag_{k}" for k in LAGS],

@@ -68,9 +68,11 @@ def start(
     stop Spark repeats the unfinished batch with the same rows and number, so ``write`` must allow that.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_progress").trigger(**trigger)
-    with _unless_set(rows.sparkSession, _STATE_ON_DISK):
-        return writer.foreachBatch(write).start()
+    writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
+    # The first start fixes the number of state partitions. Unless it is configured, it follows the cores.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    with _unless_set(rows.sparkSession, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}):
+        return writer.start(checkpointLocation=f"{table.path}/_progress")
 
 
 def start_upserts(changes: DataFrame, table: Table, interval: str | None) -> StreamingQuery:
@@ -91,7 +93,9 @@ def with_stored(increments: DataFrame, table: Table, batch_id: int) -> DataFrame
     )
 
 
-def _read_landing_folder(spark: SparkSession, folder: str, types: dict[str, str], files_per_batch: int | None) -> DataFrame:
+def _read_landing_folder(
+    spark: SparkSession, folder: str, types: dict[str, str], files_per_batch: int | None
+) -> DataFrame:
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(ddl(types)).options(**options).parquet(folder)
 

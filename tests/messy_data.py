@@ -11,7 +11,7 @@ import pyarrow as pa
 from shelfcast.schemas import CALENDAR_TYPES, PRICE_TYPES
 from shelfcast.sources.tables import FOLD_PLAN_TYPES, PREDICTION_LOG_TYPES, REQUEST_TYPES
 from tests import small_data as data
-from tests.small_data import NOON, date_of, folder_of, metadata_file, pointer_file, posting, report_line, sales_row, stump
+from tests.small_data import NOON, date_of, metadata_file, pointer_file, posting, report_line, sales_row, stump
 
 LARGEST_INT = 2**31 - 1
 ODD_ID = ' Crème "brûlée", 🍮\\_validation_validation'
@@ -90,7 +90,9 @@ def _prices(dice: random.Random, sales: pa.Table, n_days: int) -> pa.Table:
 
 def _feed(dice: random.Random, n_days: int) -> pa.Table:
     spans = {"a/b": (n_days - 4, n_days + 36), "tripled": (2, 14), "newcomer": (1, n_days + 45), ODD_ID: (9, 11)}
-    days = [(name, day) for name, span in spans.items() for day in range(*span) for _ in range(dice.choice([0, 1, 1, 1, 1, 2]))]
+    days = [
+        (name, day) for name, span in spans.items() for day in range(*span) for _ in range(dice.choice([0, 1, 1, 1, 1, 2]))
+    ]
     rows = [
         posting(number, name, day, dice.choice([None, -2, 0, 3, 9]), posted_at=NOON + dt.timedelta(hours=number % 50))
         for number, (name, day) in enumerate(days)
@@ -111,8 +113,9 @@ def _uploads() -> pa.Table:
     ids, calendar = "id,item_id,dept_id,cat_id,store_id,state_id", ",".join(CALENDAR_TYPES)
     sales = data.upload_table(
         "sales",
-        f'﻿{ids},d_2,note,"d_1"\r\na,i,,NA,"s,1"," ""x"" ",3.0,?,-4\r\n\r\nb,i,d,c,s,t,"NULL",,0\r\n,,,,,,7,,7\r\n',
-        f"d_,{ids}\n1,a,i,d,c,s,t\n1.5,a,i,d,c,s,t\n 1,a,i,d,c,s,t\n1234567890,a,i,d,c,s,t\n١,a,i,d,c,s,t\n1,a,i\n1,a,i,d,c,s,t",
+        f'\ufeff{ids},d_2,note,"d_1"\r\na,i,,NA,"s,1"," ""x"" ",3.0,?,-4\r\n\r\nb,i,d,c,s,t,"NULL",,0\r\n,,,,,,7,,7\r\n',
+        f"d_,{ids}\n1,a,i,d,c,s,t\n1.5,a,i,d,c,s,t\n 1,a,i,d,c,s,t\n1234567890,a,i,d,c,s,t"
+        "\n\u0661,a,i,d,c,s,t\n1,a,i\n1,a,i,d,c,s,t",
         "id,d_1\na,1",
         ids,
         "",
@@ -120,16 +123,18 @@ def _uploads() -> pa.Table:
     )
     prices = data.upload_table(
         "prices",
-        'sell_price,wm_yr_wk,item_id,store_id\n1.5,2,a/b,S\n2.5,002,a/b,S\nNA,3,a/b,S\n"1,5",4,a/b,S\n-3,7,new,S\n \n1,,a,S',
-        "store_id,item_id,wm_yr_wk,sell_price\nS,new,7,4.\nS,new,7,1e3\nS,new,-7,1\nS,new,7,0,\nS,new,7,5 \nS,new,7,6\n",
+        'sell_price,wm_yr_wk,item_id,store_id\n1.5,2,a/b,S\n2.5,002,a/b,S\nNA,3,a/b,S'
+        '\n"1,5",4,a/b,S\n-3,7,new,S\n \n1,,a,S',
+        "store_id,item_id,wm_yr_wk,sell_price\nS,new,7,4.\nS,new,7,1e3\nS,new,-7,1\nS,new,7,0,\nS,new,7,5\u2028\nS,new,7,6\n",
         "Store_id,item_id,wm_yr_wk,sell_price\nS,new,8,1",
         first_id=10,
     )
     days = data.upload_table(
         "calendar",
         f'{calendar}\nd_1,2020-02-29,1,1,2,2020,"a,b",,,,0,1,\nd_2,2020-03-01,1,2,3,2020,,,,,0,0,0',
-        f"{calendar}\nd_1,2021-02-29,1,1,2,2021,,,,,0,0,0\nd_1,2021-2-3,1,1,2,2021,,,,,0,0,0\nd_1,2021-02-03,1,1,2,,,,,,0,0,0"
-        "\nd_1,2021-02-03,1,1,2,2021,,,,,2,0,0\nD_1,2021-02-03,1,1,2,2021,,,,,0,0,0\nd_2,2020-03-02,1,2,3,2020,,,,,0,0,0"
+        f"{calendar}\nd_1,2021-02-29,1,1,2,2021,,,,,0,0,0\nd_1,2021-2-3,1,1,2,2021,,,,,0,0,0"
+        "\nd_1,2021-02-03,1,1,2,,,,,,0,0,0\nd_1,2021-02-03,1,1,2,2021,,,,,2,0,0"
+        "\nD_1,2021-02-03,1,1,2,2021,,,,,0,0,0\nd_2,2020-03-02,1,2,3,2020,,,,,0,0,0"
         "\nd_2,2020-03-03,1,2,3,2020,,,,,0,0,0\nNA,2020-03-03,1,2,3,2020,,,,,0,0,0",
         first_id=20,
     )
@@ -182,14 +187,16 @@ def _registry_files() -> pa.Table:
         metadata_file("NA", "1"),
         pointer_file("NA", 1),
         pointer_file("blank", "gone"),
-        (f"{folder_of('returns')}/latest.json", "{'version': '1'}", NOON),
-        (f"{folder_of('stray')}/notes.txt", "", NOON),
+        (f"{data.folder_of('returns')}/latest.json", "{'version': '1'}", NOON),
+        (f"{data.folder_of('stray')}/notes.txt", "", NOON),
         ("backup/" + path, whole, NOON),
     )
 
 
 def _saved_models() -> pa.Table:
-    trees = [stump("lag_1", 30, -1.5, 2.0), [{"leaf": 0.25}], stump("snap", 1, 0.0, 0.5), stump("roll_std_7", 10.9, 1, 0)]
+    trees = [
+        stump("lag_1", 30, -1.5, 2.0), [{"leaf": 0.25}], stump("snap", 1, 0.0, 0.5), stump("roll_std_7", 10.9, 1, 0)
+    ]
     return data.model_table(
         ("a/b", "1", 0.0, trees[:1]),
         ("a/b", "3", 33.0, trees),

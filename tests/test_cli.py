@@ -7,7 +7,7 @@ import pytest
 
 from shelfcast import cli
 from shelfcast.sources.csv_files import InputFiles
-from shelfcast.storage.table import Outputs
+from shelfcast.storage.table import Table
 from tests import small_data as data
 
 
@@ -27,20 +27,21 @@ def test_training_then_charting_its_report(spark, tmp_path, capsys):
     settings = ["--trees", '{"n_estimators": 50, "learning_rate": 0.3}', "--folds", '{"min_train_days": 20}']
     folders = ["--csv", str(tmp_path), "--models", f"{tmp_path}/models", "--reports", f"{tmp_path}/reports"]
     cli.main(["train", *folders, *settings], spark)
-    cli.main(["chart", "--report", f"{tmp_path}/reports/model_comparison.csv", "--out", str(tmp_path)], spark)
-    chart = Outputs(spark, str(tmp_path)).table("results/comparison_chart_data").read().first()
+    cli.main(["chart", "--report", f"{tmp_path}/reports/model_comparison.csv", "--result", f"{tmp_path}/c"], spark)
+    chart = Table(spark, f"{tmp_path}/c").read().first()
     assert chart.series_id == "tea" and chart.mape_reduction_pct > 90
     assert "xgb_wins" in capsys.readouterr().out
 
 
-def test_a_batch_job_keeps_its_tables_and_its_result(spark, sample_dir, tmp_path):
+def test_a_batch_job_writes_its_tables_to_the_output_folder(spark, sample_dir, tmp_path):
     cli.main(["run", "ingest_price_files", "--data", sample_dir, "--out", str(tmp_path)], spark)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["rejected_prices", "results", "uploaded_prices"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["rejected_prices", "uploaded_prices"]
 
 
 def test_a_stream_job_catches_up_and_ends(spark, tmp_path, capsys):
     landing = data.write_tables(tmp_path / "landing", delivery=data.feed_table(data.posting(1, "tea", 1, 3)))
-    tables = data.write_tables(tmp_path, day_calendar=data.calendar_table(7), weekly_prices=data.price_table(("tea", 1, 1.25)))
+    prices = data.price_table(("tea", 1, 1.25))
+    tables = data.write_tables(tmp_path, day_calendar=data.calendar_table(7), weekly_prices=prices)
     cli.main(["stream", "store_revenue", "--landing", landing, "--data", tables, "--out", f"{tmp_path}/out"], spark)
     assert "3.75" in capsys.readouterr().out
 

@@ -33,7 +33,7 @@ def test_a_panel_from_csv_exports_equals_one_from_the_tables(spark, messy_dir, t
 
 
 def test_sales_columns_come_from_the_header_and_missing_tokens_are_null(spark, tmp_path):
-    path = csv_file(tmp_path, f"﻿d_2,{IDS},note,d_1,d_3", '3.0,CA,S,NA,,"i,1",a,x,N/A,-2')
+    path = csv_file(tmp_path, f"\ufeffd_2,{IDS},note,d_1,d_3", '3.0,CA,S,NA,,"i,1",a,x,N/A,-2')
     rows = values(unpivot_sales(read_sales(spark, path)), "item_id", "cat_id", "dept_id", "d", "sales", by="d")
     assert rows == [("i,1", None, None, "d_1", None), ("i,1", None, None, "d_2", 3), ("i,1", None, None, "d_3", -2)]
 

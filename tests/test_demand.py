@@ -33,7 +33,8 @@ def test_series_exactly_on_the_cut_offs_count_as_hard(spark):
         no_demand=[0] * 33,
         smooth=[0] + [1] * 25 + [0] * 7,
     )
-    assert all(name == pattern for name, pattern in values(classify_demand(history.daily("day")), "id", "pattern", by="id"))
+    classes = classify_demand(history.daily("day"))
+    assert values(classes, "pattern", by="id") == values(classes, "id", by="id")
 
 
 def test_the_reorder_point_covers_exactly_the_service_level(spark):
@@ -60,7 +61,8 @@ def test_smoothing_equals_a_plain_loop(spark, request, data_set):
         fits = {weights: smooth(days, *weights) for weights in itertools.product(ALPHAS, GAMMAS)}
         least = min(squares for squares, _ in fits.values())
         best = min(weights for weights, (squares, _) in fits.items() if squares <= least * (1 + 1e-9))
-        expected[name] = pytest.approx((*best, math.sqrt(fits[best][0] / (len(days) - 1)), fits[best][1]), rel=1e-12, abs=1e-9)
+        squares, next_week = fits[best]
+        expected[name] = pytest.approx((*best, math.sqrt(squares / (len(days) - 1)), next_week), rel=1e-12, abs=1e-9)
     assert {row.id: row[1:] for row in fit_exponential_smoothing(spark, folder).collect()} == expected
 
 
@@ -120,7 +122,10 @@ def test_few_items_are_counted_exactly(spark, messy_dir):
 
 def test_merged_sketches_count_an_item_of_several_stores_and_weeks_once(spark):
     feed = spark.range(200_000).selectExpr(
-        "string(id div 100000) AS store_id", "string(id % 25001) AS item_id", "if(id % 2 = 0, 'd_1', 'd_8') AS d", "1 AS sales"
+        "string(id div 100000) AS store_id",
+        "string(id % 25001) AS item_id",
+        "if(id % 2 = 0, 'd_1', 'd_8') AS d",
+        "1 AS sales",
     )
     counts = sketches.count_selling_items(sketches.sketch_selling_items(feed, data.calendar_of(spark, 8)))
     assert [row.n_items for row in counts.collect()] == pytest.approx([25_001] * 9, rel=0.03)

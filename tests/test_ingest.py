@@ -48,7 +48,9 @@ def test_a_very_long_quoted_cell_is_read_whole(spark):
 
 
 def test_price_files_may_be_applied_in_any_order_and_twice(spark, tmp_path):
-    files = data.upload_table("prices", f"{PRICE_HEADER}\nS,a,1,5\nS,a,2,6\nS,a,3,7", f"{PRICE_HEADER}\nS,a,1,8\nS,a,2,9\nS,a,3,")
+    files = data.upload_table(
+        "prices", f"{PRICE_HEADER}\nS,a,1,5\nS,a,2,6\nS,a,3,7", f"{PRICE_HEADER}\nS,a,1,8\nS,a,2,9\nS,a,3,"
+    )
     lines = uploads.read_price_lines(spark.createDataFrame(files))
     for order in ([1, 2], [2, 1, 2]):
         table = Table(spark, str(tmp_path / str(len(order))), PRICE_KEY)
@@ -64,7 +66,7 @@ def test_a_merge_can_be_stopped_and_repeated(spark, messy_dir, merged, tmp_path)
     (marker,) = tmp_path.glob("history/*-upsert/_SUCCESS")
     marker.unlink()
     outputs = Outputs(spark, str(tmp_path))
-    assert values(outputs.table("history", DAY_KEY).read().select("source").distinct(), "source", by="source") == ["wide"]
+    assert set(values(outputs.table("history", DAY_KEY).read(), "source")) == {"wide"}
     for _ in range(2):
         assert_same_rows(ingest.merge_feed_into_history(spark, messy_dir, str(tmp_path)), merged)
     set_aside = outputs.table("unusable_postings").read().where("posting_id < 0")

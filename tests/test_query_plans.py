@@ -47,7 +47,13 @@ def test_features_take_one_sort_two_windows_and_no_python(spark, sample_dir, exp
 
 @pytest.mark.parametrize(
     "job",
-    [demand.safety_stock, demand.zero_sales_runs, demand.price_gap_audit, experiments.backtest_ridge, experiments.tree_feature_importance],
+    [
+        demand.safety_stock,
+        demand.zero_sales_runs,
+        demand.price_gap_audit,
+        experiments.backtest_ridge,
+        experiments.tree_feature_importance,
+    ],
 )
 def test_daily_rows_are_never_shuffled(spark, sample_dir, explain, job):
     assert "Exchange" not in after_unfolding(explain(job(spark, sample_dir)))

@@ -17,8 +17,8 @@ from tests.comparison import assert_same_rows, run_sql, values
 
 def test_only_a_whole_object_with_a_text_version_is_a_pointer(spark):
     # Damaged pointer files, made up for this test.
-    broken = [None, "", "null", "{}", '"1"', '{"version": 1}', '{"version": "1"', '{"version": "1"}}', '[{"version": "1"}]']
-    broken += ['{"version": "1"}, {}', '{"version": "1"}]}', '{"other": {"x": tru}, "version": "1"}']
+    broken = [None, "", "null", "{}", '"1"', '{"version": 1}', '{"version": "1"', '[{"version": "1"}]']
+    broken += ['{"version": "1"}' + rest for rest in ("}", ", {}", "]}")] + ['{"other": {"x": tru}, "version": "1"}']
     whole = [' {"version": "1"}\n', '{"score": Infinity, "version": "\\u0031"}']
     files = [(f"{data.folder_of(f'{n:02}')}/latest.json", text, data.NOON) for n, text in enumerate(broken + whole)]
     found = pointers(spark.createDataFrame(data.registry_table(*files)))
@@ -75,7 +75,9 @@ def walk(tree: list, features: dict) -> float:
 def test_next_days_equal_a_plain_loop_over_days_and_trees(spark, request, data_set, tmp_path):
     folder = request.getfixturevalue(data_set)
     found = predict_next_days(spark, folder, str(tmp_path)).toArrow().to_pandas().sort_values("date")
-    past, future = (run_sql(sql.statement(name), folder).to_pandas().sort_values("date") for name in ("daily_sales", "future_covariates"))
+    past, future = (
+        run_sql(sql.statement(name), folder).to_pandas().sort_values("date") for name in ("daily_sales", "future_covariates")
+    )
     models = {row.model_dir: row for row in Tables(spark, folder).saved_models.collect()}
     for (name, version), own in found.groupby(["id", "version"]):
         model, sales = models[f"{data.folder_of(name)}/v{version}"], past[past["id"] == name]["sales"].tolist()

@@ -16,7 +16,9 @@ from tests.small_data import date_of, posting
 
 MUCH_LATER = dt.datetime(2011, 6, 1)
 
-FIRST_DELIVERY = [*[posting(day, "a", day, day) for day in range(2, 31)], posting(100, "b", 8, 600), posting(101, None, 8, 1)]
+FIRST_DELIVERY = [
+    *[posting(day, "a", day, day) for day in range(2, 31)], posting(100, "b", 8, 600), posting(101, None, 8, 1)
+]
 SECOND_DELIVERY = [
     posting(30, "a", 30, 30),
     posting(101, None, 8, 1),

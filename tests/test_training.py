@@ -109,9 +109,12 @@ def test_a_stop_before_the_pointers_move_leaves_the_earlier_model_loadable(spark
     assert (status.status, status.saved_series_id, status.n_trees, status.xgb_cv_mape) == ("ok", "a/b", 30, np.inf)
 
 
-def test_a_stopped_run_goes_on_without_refitting_and_ends_like_an_unbroken_one(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_goes_on_without_refitting_and_ends_like_an_unbroken_one(
+    spark, sample_dir, tmp_path, monkeypatch
+):
     unbroken = train_all_series(spark, sample_dir, str(tmp_path / "unbroken")).toArrow()
-    scores = unbroken.to_pandas().merge(run_sql(sql.statement("backtest_naive"), sample_dir).to_pandas(), left_on="series_id", right_on="id")
+    plain = run_sql(sql.statement("backtest_naive"), sample_dir).to_pandas()
+    scores = unbroken.to_pandas().merge(plain, left_on="series_id", right_on="id")
     np.testing.assert_allclose(scores[["naive_cv_mape", "naive_cv_rmse"]], scores[["cv_mape", "cv_rmse"]])
     assert (scores["xgb_cv_rmse"] < scores["naive_cv_rmse"]).mean() > 0.6
 
