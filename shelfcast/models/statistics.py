@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.history import History
+from shelfcast.operators.partitioning import by_series
 
 # The weights that smoothing tries for the level and for the weekday offsets, in order of preference.
 ALPHAS = (0.02, 0.05, 0.1, 0.2, 0.4)
@@ -45,7 +46,7 @@ def fit_smoothing(history: History, alphas: Sequence[float] = ALPHAS, gammas: Se
             "next_week_sales": (7 * level + offsets.sum(axis=0))[chosen],
         }
 
-    series = history.sales_arrays().where("size(sales) >= 2")
+    series = history.series if len(weekdays) >= 2 else history.series.limit(0)
     return _map_series(series, fit, "id string, alpha double, gamma double, rmse double, next_week_sales double")
 
 
@@ -67,7 +68,7 @@ def autocorrelation(history: History, max_lag: int = 28) -> DataFrame:
             "correlation": pa.array(result.clip(-1, 1).ravel(), from_pandas=True),
         }
 
-    return _map_series(history.sales_arrays(), correlate, "id string, lag int, n_pairs bigint, correlation double")
+    return _map_series(history.series, correlate, "id string, lag int, n_pairs bigint, correlation double")
 
 
 def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -79,7 +80,7 @@ def _map_series(series: DataFrame, compute: Callable[[pa.Array, np.ndarray], dic
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sales = batch["sales"].flatten().to_numpy().astype(np.float64).reshape(batch.num_rows, -1)
-            yield pa.record_batch(compute(batch["id"], sales))
+            cells = batch["cells"].flatten().fill_null(0).to_numpy().reshape(batch.num_rows, -1)
+            yield pa.record_batch(compute(batch["id"], cells * batch["copies"].to_numpy().astype(np.float64)[:, None]))
 
-    return series.select("id", "sales").mapInArrow(each_batch, schema)
+    return by_series(series.select("id", "cells", "copies")).mapInArrow(each_batch, schema)

@@ -94,11 +94,6 @@ class History:
         later = [day for day in self.calendar.dates() if self.days and day.date > self.days[-1].date]
         return replace(self, days=self.days + later[:n_days])
 
-    def sales_arrays(self) -> DataFrame:
-        """Return the id columns and ``sales``, each series' daily sales as one array in date order."""
-        sales = F.expr("transform(cells, cell -> coalesce(cell, 0) * copies)")
-        return by_series(self.series).select(*ID_COLUMNS, sales.alias("sales"))
-
     def daily(self, *columns: str) -> DataFrame:
         """Unfold into ``id``, ``date``, ``sales`` and the named columns, partitioned by series.
 

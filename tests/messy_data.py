@@ -91,7 +91,10 @@ def _prices(dice: random.Random, sales: pa.Table, n_days: int) -> pa.Table:
 def _feed(dice: random.Random, n_days: int) -> pa.Table:
     spans = {"a/b": (n_days - 4, n_days + 36), "tripled": (2, 14), "newcomer": (1, n_days + 45), ODD_ID: (9, 11)}
     days = [
-        (name, day) for name, span in spans.items() for day in range(*span) for _ in range(dice.choice([0, 1, 1, 1, 1, 2]))
+        (name, day)
+        for name, span in spans.items()
+        for day in range(*span)
+        for _ in range(dice.choice([0, 1, 1, 1, 1, 2]))
     ]
     rows = [
         posting(number, name, day, dice.choice([None, -2, 0, 3, 9]), posted_at=NOON + dt.timedelta(hours=number % 50))
@@ -113,7 +116,8 @@ def _uploads() -> pa.Table:
     ids, calendar = "id,item_id,dept_id,cat_id,store_id,state_id", ",".join(CALENDAR_TYPES)
     sales = data.upload_table(
         "sales",
-        f'\ufeff{ids},d_2,note,"d_1"\r\na,i,,NA,"s,1"," ""x"" ",3.0,?,-4\r\n\r\nb,i,d,c,s,t,"NULL",,0\r\n,,,,,,7,,7\r\n',
+        f'\ufeff{ids},d_2,note,"d_1"\r\na,i,,NA,"s,1"," ""x"" ",3.0,?,-4\r\n\r\n'
+        'b,i,d,c,s,t,"NULL",,0\r\n,,,,,,7,,7\r\n',
         f"d_,{ids}\n1,a,i,d,c,s,t\n1.5,a,i,d,c,s,t\n 1,a,i,d,c,s,t\n1234567890,a,i,d,c,s,t"
         "\n\u0661,a,i,d,c,s,t\n1,a,i\n1,a,i,d,c,s,t",
         "id,d_1\na,1",
@@ -125,7 +129,8 @@ def _uploads() -> pa.Table:
         "prices",
         'sell_price,wm_yr_wk,item_id,store_id\n1.5,2,a/b,S\n2.5,002,a/b,S\nNA,3,a/b,S'
         '\n"1,5",4,a/b,S\n-3,7,new,S\n \n1,,a,S',
-        "store_id,item_id,wm_yr_wk,sell_price\nS,new,7,4.\nS,new,7,1e3\nS,new,-7,1\nS,new,7,0,\nS,new,7,5\u2028\nS,new,7,6\n",
+        "store_id,item_id,wm_yr_wk,sell_price\nS,new,7,4.\nS,new,7,1e3"
+        "\nS,new,-7,1\nS,new,7,0,\nS,new,7,5\u2028\nS,new,7,6\n",
         "Store_id,item_id,wm_yr_wk,sell_price\nS,new,8,1",
         first_id=10,
     )

@@ -76,7 +76,8 @@ def test_next_days_equal_a_plain_loop_over_days_and_trees(spark, request, data_s
     folder = request.getfixturevalue(data_set)
     found = predict_next_days(spark, folder, str(tmp_path)).toArrow().to_pandas().sort_values("date")
     past, future = (
-        run_sql(sql.statement(name), folder).to_pandas().sort_values("date") for name in ("daily_sales", "future_covariates")
+        run_sql(sql.statement(name), folder).to_pandas().sort_values("date")
+        for name in ("daily_sales", "future_covariates")
     )
     models = {row.model_dir: row for row in Tables(spark, folder).saved_models.collect()}
     for (name, version), own in found.groupby(["id", "version"]):
