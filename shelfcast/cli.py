@@ -85,7 +85,8 @@ def _chart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[options.job]
-    given = {name: value for name, value in (("out_dir", options.out), ("version", options.version)) if value}
+    offered = {"out_dir": options.out, "models_dir": options.models, "version": options.version}
+    given = {name: value for name, value in offered.items() if value}
     unwanted = [name for name in given if name not in inspect.signature(job).parameters]
     if unwanted:
         raise SystemExit(f"{options.job} takes no {' and no '.join(unwanted)}. To keep its rows, use --result.")
@@ -147,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run a batch job", data=data)
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB", help="see the command 'jobs'")
     run.add_argument("--out", metavar="PATH", help="output folder, for a job that stores tables")
+    run.add_argument("--models", metavar="PATH", help="registry of a training run, for a job that predicts")
     run.add_argument("--version", help=version)
 
     stream = command("stream", _stream, "keep a table current", landing="folder that files land in", data=data, out=out)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,9 +23,11 @@ from shelfcast.storage.workspace import checkpoint, fresh_folder
 
 log = logging.getLogger(__name__)
 
-# However many series there are, a run saves at most this many times, so its tables stay quick to list.
+# By default a run saves after every core has worked through a few tasks of this many series.
+_SERIES_PER_TASK = 96
+_WAVES_PER_SAVE = 4
+# Portions grow if a run would otherwise save more often than this, so that its table stays quick to list.
 _MAX_SAVES = 200
-_SERIES_PER_CORE_AND_SAVE = 256
 _IDS_IN_MESSAGE = 20
 
 
@@ -44,7 +47,8 @@ def train(
 ) -> TrainingRun:
     """Run training under ``version``, or go on with a run of that version that was stopped."""
     chosen = select_for_training(history, prices, settings.top_n_series, settings.min_total_sales)
-    return _register(chosen, lambda part: evaluate(part, settings.trees, settings.folds), registry, version, settings)
+    backtest = partial(evaluate, trees=settings.trees, folds=settings.folds)
+    return _register(chosen, backtest, registry, version, settings)
 
 
 def register_evaluated(
@@ -57,13 +61,13 @@ def register_evaluated(
 ) -> TrainingRun:
     """Refit and register series that were backtested before. ``evaluations`` has one row per ``id``."""
     chosen = history.only(evaluations).with_prices(prices)
-    report = _register(chosen, lambda _: evaluations, registry, version, settings).report
+    report = _register(chosen, lambda *_: evaluations, registry, version, settings).report
     return TrainingRun(report, _unsaved(evaluations.select("id"), registry, version))
 
 
 def _register(
     chosen: History,
-    evaluation_of: Callable[[History], DataFrame],
+    evaluation_of: Callable[[DataFrame, DataFrame], DataFrame],
     registry: ModelRegistry,
     version: str,
     settings: TrainingSettings,
@@ -73,27 +77,28 @@ def _register(
     if len(chosen.days) <= WARMUP_DAYS and not settings.skip_short_series and not pending.isEmpty():
         ids = ", ".join(row.id for row in pending.select("id").orderBy("id").take(_IDS_IN_MESSAGE))
         raise ValueError(f"{len(chosen.days)} days leave no feature rows after the warm-up, as for: {ids}")
-    for series in _portions(pending, settings):
-        part = chosen.with_series(series)
-        fitted = evaluation_of(part).join(per_series(fit_models(part.features(), settings.trees)), "id")
+    for part in _portions(chosen.with_series(pending), settings.series_per_save):
+        features = part.features()
+        fitted = evaluation_of(features, part.series).join(per_series(fit_models(features, settings.trees)), "id")
         registry.save(version, fitted, settings.trees, settings.folds.horizon_days)
     registry.publish(version)
     return TrainingRun(registry.report(version), _unsaved(pending.select("id"), registry, version))
 
 
-def _portions(pending: DataFrame, settings: TrainingSettings) -> Iterator[DataFrame]:
+def _portions(pending: History, series_per_save: int | None) -> Iterator[History]:
     """Deal all pending series into portions that are saved one by one, so a stop costs at most one."""
-    spark, n_series = pending.sparkSession, pending.count()
-    portion_size = settings.series_per_save or _SERIES_PER_CORE_AND_SAVE * spark.sparkContext.defaultParallelism
-    n_portions = min(math.ceil(n_series / portion_size), _MAX_SAVES)
-    log.info("Training %d series in %d portions", n_series, n_portions)
-    if n_portions == 1:
-        yield pending
-    elif n_portions > 1:
-        dealt = pending.withColumn("portion", F.pmod(F.xxhash64("id"), n_portions)).hint("rebalance", "portion")
-        stored = Table(spark, fresh_folder(spark, "pending")).replace(dealt, partition_by=["portion"]).read()
-        for portion in range(n_portions):
-            yield stored.where(F.col("portion") == portion)
+    spark, n_series = pending.series.sparkSession, pending.series.count()
+    cores = spark.sparkContext.defaultParallelism
+    per_wave = cores * _SERIES_PER_TASK
+    n_portions = min(math.ceil(n_series / (series_per_save or _WAVES_PER_SAVE * per_wave)), _MAX_SAVES)
+    dealt = pending.series.withColumn("portion", F.pmod(F.xxhash64("id"), max(n_portions, 1)))
+    if n_portions > 1:
+        table = Table(spark, fresh_folder(spark, "pending"))
+        dealt = table.replace(dealt.hint("rebalance", "portion"), partition_by=["portion"]).read()
+    for portion in range(n_portions):
+        log.info("Training portion %d of %d, with %d series in all", portion + 1, n_portions, n_series)
+        n_tasks = cores * math.ceil(n_series / n_portions / per_wave)
+        yield pending.with_series(dealt.where(F.col("portion") == portion)).spread_evenly(n_tasks)
 
 
 def _unsaved(series: DataFrame, registry: ModelRegistry, version: str) -> DataFrame:

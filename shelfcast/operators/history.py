@@ -37,6 +37,7 @@ class History:
     calendar: Calendar
     days: list[Day]
     first_day: int = 0
+    even_tasks: int | None = None
 
     @classmethod
     def from_wide(cls, wide: DataFrame, calendar: Calendar, last_days: int | None = None) -> History:
@@ -94,6 +95,13 @@ class History:
         later = [day for day in self.calendar.dates() if self.days and day.date > self.days[-1].date]
         return replace(self, days=self.days + later[:n_days])
 
+    def spread_evenly(self, n_tasks: int) -> History:
+        """Give each of ``n_tasks`` equally many series, which hashing does not when they are few.
+
+        This takes an extra look at ``series``, so it suits rows that are stored already.
+        """
+        return replace(self, even_tasks=n_tasks)
+
     def daily(self, *columns: str) -> DataFrame:
         """Unfold into ``id``, ``date``, ``sales`` and the named columns, partitioned by series.
 
@@ -104,7 +112,7 @@ class History:
         per_day = self._per_day_arrays({"date", "cell", *columns})
         carried = [name for name in columns if name not in per_day]
         return (
-            by_series(self.series)
+            self._partitioned()
             .select("id", "copies", *carried, unzip_rows(**per_day))
             .select("id", "date", F.expr("coalesce(cell, 0) * copies AS sales"), *columns)
         )
@@ -123,7 +131,7 @@ class History:
         )
         prices = self._per_day_arrays(set(columns))
         return (
-            by_series(self.series)
+            self._partitioned()
             .withColumns(prices)
             .select("*", spans)
             .withColumn("cells", F.expr("slice(cells, start + 1, end - start)"))
@@ -149,6 +157,9 @@ class History:
         """Return the calendar with one row per date, ready to be joined to daily rows."""
         return self.calendar.table_by_date(self.days)
 
+    def _partitioned(self) -> DataFrame:
+        return self.series.repartitionByRange(self.even_tasks, "id") if self.even_tasks else by_series(self.series)
+
     def _per_day_arrays(self, names: set[str]) -> dict[str, Column]:
         shown = self.days[self.first_day :]
         builders = {

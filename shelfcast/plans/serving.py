@@ -1,4 +1,7 @@
-"""Jobs that predict with the saved models, and that check how earlier predictions turned out."""
+"""Jobs that predict with the saved models, and that check how earlier predictions turned out.
+
+Models come from the data folder's registry tables, or from ``models_dir``, the registry of a training run.
+"""
 
 from __future__ import annotations
 
@@ -9,32 +12,40 @@ from shelfcast.models.inference import predict, predict_ahead
 from shelfcast.operators import prediction_log
 from shelfcast.operators.features import add_model_features
 from shelfcast.operators.merged import MergedHistory
+from shelfcast.operators.partitioning import per_series
 from shelfcast.operators.registry import latest_models
 from shelfcast.sources.tables import Tables
+from shelfcast.storage.model_registry import ModelRegistry
 from shelfcast.storage.table import Outputs
 from shelfcast.storage.workspace import checkpoint
 
 
-def predict_with_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_with_saved_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Score every feature row with its series' latest model, into the table ``predictions``.
 
     Series that cannot be scored are listed, with the reason, in ``series_without_model``.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    models = _usable_models(tables, outputs)
+    models = _usable_models(tables, outputs, models_dir)
     features = tables.history().only(models).with_prices(tables.weekly_prices).features()
     return outputs.table("predictions").replace(predict(features, models)).read()
 
 
 def predict_next_days(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon_days: int = FoldSettings.horizon_days
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models_dir: str | None = None,
+    horizon_days: int = FoldSettings.horizon_days,
 ) -> DataFrame:
     """Predict the days after the history with each series' latest model, into the table ``next_days``.
 
     Calendar and prices are known ahead; the sales features are fed with the predictions so far.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    models, past = _usable_models(tables, outputs), tables.history(last_days=WARMUP_DAYS)
+    models, past = _usable_models(tables, outputs, models_dir), tables.history(last_days=WARMUP_DAYS)
     extended = past.only(models).extended(horizon_days).with_prices(tables.weekly_prices)
     rows = add_model_features(extended.daily("day", "state_id", "sell_price"), extended.calendar_by_date())
     ahead = predict_ahead(rows.selectExpr("*", f"day + 1 - {len(past.days)} AS horizon"), models)
@@ -53,8 +64,18 @@ def compare_issued_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_log.compare_issued_models(_logged_with_actuals(tables), series)
 
 
-def _usable_models(tables: Tables, outputs: Outputs) -> DataFrame:
-    found = checkpoint(latest_models(tables.sales_wide, tables.registry_files, tables.saved_models))
+def _usable_models(tables: Tables, outputs: Outputs, models_dir: str | None) -> DataFrame:
+    if models_dir is None:
+        found = latest_models(tables.sales_wide, tables.registry_files, tables.saved_models)
+    else:
+        latest = ModelRegistry(tables.spark, models_dir).load_latest().withColumnRenamed("series_id", "id")
+        found = (
+            tables.sales_wide.select("id")
+            .distinct()
+            .join(per_series(latest), "id", "left")
+            .selectExpr("id", "version", "base_score", "trees", "if(version IS NULL, 'no_pointer', NULL) AS fault")
+        )
+    found = checkpoint(found)
     outputs.table("series_without_model").replace(found.where("fault IS NOT NULL").select("id", "fault"))
     return found.where("fault IS NULL")
 

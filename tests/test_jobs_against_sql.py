@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast.cli import BATCH_JOBS
@@ -7,8 +9,22 @@ from shelfcast.plans import sql
 from tests.comparison import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Start the selected cases side by side: on so few rows, a job mostly waits for its plan."""
+
+    def run(name: str, folder: str):
+        return BATCH_JOBS[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    keys = [(case["name"], request.getfixturevalue(case["data_set"])) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {key: pool.submit(run, *key) for key in keys}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data_set", ["sample_dir", "messy_dir"])
 @pytest.mark.parametrize("name", sorted(path.stem for path in sql.FOLDER.glob("*.sql")))
-def test_job_matches_its_statement(spark, request, name, data_set):
+def test_job_matches_its_statement(results, request, name, data_set):
     folder = request.getfixturevalue(data_set)
-    assert_same_rows(BATCH_JOBS[name](spark, folder), run_sql(sql.statement(name), folder))
+    assert_same_rows(results[name, folder].result(), run_sql(sql.statement(name), folder))

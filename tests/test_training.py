@@ -15,6 +15,7 @@ from shelfcast.models.inference import predict
 from shelfcast.models.per_series import fit_models
 from shelfcast.operators.registry import load_statuses
 from shelfcast.plans import sql
+from shelfcast.plans.serving import predict_next_days
 from shelfcast.plans.training import WHOLE_ASSORTMENT, fit_and_register, train_all_series, train_and_report
 from shelfcast.schemas import MODEL_FEATURES, REPORT_TYPES
 from shelfcast.sources.csv_files import InputFiles
@@ -129,10 +130,20 @@ def test_a_stopped_run_goes_on_without_refitting_and_ends_like_an_unbroken_one(
     monkeypatch.setattr(ModelRegistry, "save", save_once_then_stop)
     with pytest.raises(Stopped):
         train_all_series(spark, sample_dir, str(tmp_path), replace(WHOLE_ASSORTMENT, series_per_save=9))
-    assert_same_rows(train_all_series(spark, sample_dir, str(tmp_path)), unbroken, tolerance=1e-12)
+    assert_same_rows(train_all_series(spark, sample_dir, str(tmp_path)), unbroken, tolerance=0)
     assert 0 < saved[0] < saved[1] == unbroken.num_rows == len(report_file(tmp_path))
 
 
+def test_a_trained_model_carries_a_weekly_pattern_into_the_next_days(spark, tmp_path):
+    sales = data.sales_table(data.sales_row("weekly", WEEKLY[:140]), data.sales_row("slow", [1] * 140))
+    tables = {"sales_wide": sales, "day_calendar": data.calendar_table(150), "weekly_prices": data.price_table()}
+    folder = data.write_tables(tmp_path / "tables", **tables)
+    train_all_series(spark, folder, str(tmp_path))
+    ahead = predict_next_days(spark, folder, str(tmp_path), models_dir=str(tmp_path / "models"))
+    assert values(ahead, "y_pred") == pytest.approx(WEEKLY[140:150], abs=1)
+    assert Outputs(spark, str(tmp_path)).table("series_without_model").read().collect() == [("slow", "no_pointer")]
+
+
 def test_reported_series_are_registered_with_their_latest_scores(spark, messy_dir, tmp_path):
     rows = {row.series_id: row for row in fit_and_register(spark, messy_dir, str(tmp_path)).collect()}
     assert len(rows) == 4 and rows["a/b"].series_key == rows["a_b"].series_key
