@@ -112,7 +112,7 @@ def _grow(
         totals = totals.astype(np.int64).reshape(n_nodes, n_cells)
         # Every feature's cells add up to the whole node; taking that off restarts the running total.
         totals[:, first_cell[1:]] -= totals[:, : n_bins[0]].sum(axis=1, keepdims=True)
-        return totals.cumsum(axis=1)
+        return totals.cumsum(axis=1, out=totals)
 
     capacity = min(2 * len(rows), len(sizes) << (settings.max_depth + 1))
     owner, children = np.arange(capacity), np.arange(capacity).repeat(2).reshape(-1, 2)

@@ -15,7 +15,7 @@ from shelfcast.config import WARMUP_DAYS, TrainingSettings
 from shelfcast.models.backtests import evaluate
 from shelfcast.models.per_series import fit_models
 from shelfcast.operators.history import History
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.operators.selection import select_for_training
 from shelfcast.storage.model_registry import ModelRegistry, describe_settings
 from shelfcast.storage.table import Table
@@ -79,7 +79,7 @@ def _register(
         raise ValueError(f"{len(chosen.days)} days leave no feature rows after the warm-up, as for: {ids}")
     for part in _portions(chosen.with_series(pending), settings.series_per_save):
         features = part.features()
-        fitted = evaluation_of(features, part.series).join(per_series(fit_models(features, settings.trees)), "id")
+        fitted = evaluation_of(features, part.series).join(sort_merged(fit_models(features, settings.trees)), "id")
         registry.save(version, fitted, settings.trees, settings.folds.horizon_days)
     registry.publish(version)
     return TrainingRun(registry.report(version), _unsaved(pending.select("id"), registry, version))

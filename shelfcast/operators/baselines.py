@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import mae, rmse
 from shelfcast.operators.features import add_sales_features
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import NAIVE
 
 # Each predicts a test day from the actual days before it, as the trees do.
@@ -67,7 +67,7 @@ def _test_rows(daily: DataFrame, folds: DataFrame, **frozen: str) -> DataFrame:
         name: F.expr(f"max(if(date = train_end, {column}, NULL))").over(in_fold) for name, column in frozen.items()
     }
     return (
-        daily.join(per_series(folds), "id")
+        daily.join(sort_merged(folds), "id")
         .where("date = train_end OR date BETWEEN test_start AND test_end")
         .withColumns(at_train_end)
         .where("date >= test_start")

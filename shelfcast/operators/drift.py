@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
 from shelfcast.operators.features import feature_vector
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import MODEL_FEATURES
 
 # A training deviation below this counts as none, and a value this close to a bound is not outside it.
@@ -37,7 +37,7 @@ def compare_features(training: DataFrame, recent: DataFrame, names: Sequence[str
     latest = recent.select("id", feature_vector(names)).groupBy("id").agg(F.collect_list("features").alias("rows"))
     outside = f"value < lowest - {RANGE_TOLERANCE} OR value > highest + {RANGE_TOLERANCE}"
     return (
-        known.join(per_series(latest), "id")
+        known.join(sort_merged(latest), "id")
         .withColumn("feature", F.get(constant_array(names, "string"), "place"))
         .selectExpr("*", "transform(rows, row -> row[place]) AS recent")
         .selectExpr("*", "aggregate(recent, 0D, (total, value) -> total + value) / size(recent) AS recent_mean")

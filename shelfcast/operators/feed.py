@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import constant_array
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.history import History
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import ID_COLUMNS
 from shelfcast.storage.table import Table
 from shelfcast.storage.workspace import checkpoint
@@ -57,7 +57,7 @@ def feed_series(feed: DataFrame) -> DataFrame:
 def feed_as_long_sales(feed: DataFrame, calendar: Calendar) -> DataFrame:
     """Return the feed days in the layout of unpivoted sales: ``(id columns, d, sales)``."""
     label = F.get(constant_array((day.label for day in calendar.dates()), "string"), "date_place")
-    described = feed_days(feed, calendar).join(per_series(feed_series(feed)), "id")
+    described = feed_days(feed, calendar).join(sort_merged(feed_series(feed)), "id")
     return described.select(*ID_COLUMNS, label.alias("d"), "sales")
 
 
@@ -71,13 +71,13 @@ def upsert_feed_days(table: Table, days: DataFrame) -> None:
     """Write feed days into a history table.
 
     ``source`` and ``previous_sales`` always compare a day with the wide sales, so merging the same feed
-    again leaves every column as it is. Days before the earliest feed day are not looked at.
+    again leaves every column as it is.
     """
     days = checkpoint(days)
-    in_reach = table.read().where(F.col("date") >= days.agg(F.min("date")).first()[0])
-    wide_sales = in_reach.selectExpr(*DAY_KEY, "if(source = 'wide', sales, previous_sales) AS previous_sales")
+    stored = table.matching(days)
+    wide_sales = stored.selectExpr(*DAY_KEY, "if(source = 'wide', sales, previous_sales) AS previous_sales")
     table.upsert(
-        days.join(wide_sales, list(DAY_KEY), "left").selectExpr(
+        days.join(sort_merged(wide_sales), list(DAY_KEY), "left").selectExpr(
             *DAY_KEY, "sales", "if(previous_sales IS NULL, 'new', 'restated') AS source", "previous_sales"
         )
     )

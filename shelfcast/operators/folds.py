@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import WARMUP_DAYS, FoldSettings
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 
 
 def series_dates(panel: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def walk_forward_folds(
 def fold_rows(panel: DataFrame, folds: DataFrame) -> DataFrame:
     """Pair each fold with its expanding training set and its test set, told apart by ``split``."""
     return (
-        panel.join(per_series(folds), "id")
+        panel.join(sort_merged(folds), "id")
         .where("date <= train_end OR date BETWEEN test_start AND test_end")
         .withColumn("split", F.expr("if(date <= train_end, 'train', 'test')"))
     )
@@ -60,12 +60,12 @@ def fold_rows(panel: DataFrame, folds: DataFrame) -> DataFrame:
 
 def fold_train_rows(panel: DataFrame, folds: DataFrame) -> DataFrame:
     """Pair each fold with all rows up to its ``train_end``."""
-    return panel.join(per_series(folds), "id").where("date <= train_end")
+    return panel.join(sort_merged(folds), "id").where("date <= train_end")
 
 
 def fold_test_rows(panel: DataFrame, folds: DataFrame) -> DataFrame:
     """Pair each fold with the rows of its test window."""
-    return panel.join(per_series(folds), "id").where("date BETWEEN test_start AND test_end")
+    return panel.join(sort_merged(folds), "id").where("date BETWEEN test_start AND test_end")
 
 
 def keep_complete_windows(test_rows: DataFrame, horizon_days: int, keys: Sequence[str] = ("id", "fold")) -> DataFrame:

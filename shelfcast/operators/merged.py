@@ -14,7 +14,7 @@ from shelfcast.operators.features import add_sales_features
 from shelfcast.operators.feed import DAY_KEY, feed_days
 from shelfcast.operators.folds import walk_forward_folds
 from shelfcast.operators.history import History
-from shelfcast.operators.partitioning import by_series, per_series
+from shelfcast.operators.partitioning import by_series, sort_merged
 from shelfcast.schemas import SALES_FEATURES
 
 
@@ -40,7 +40,7 @@ class MergedHistory:
         wide_dates = F.when(F.col("in_wide"), constant_array(cell_of_date, "date"))
         dates = F.coalesce(F.sort_array(F.array_union(wide_dates, "spans.date")), wide_dates, "spans.date")
         wide = history.series.selectExpr("id", "cells", "copies", "true AS in_wide")
-        series = by_series(wide.join(per_series(posted), "id", "full")).select(
+        series = by_series(wide.join(sort_merged(posted), "id", "full")).select(
             "id",
             "cells",
             "copies",

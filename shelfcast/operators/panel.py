@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array, unzip_rows
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.partitioning import by_series, series_task_count
+from shelfcast.operators.partitioning import by_series, series_task_count, sort_merged
 from shelfcast.operators.prices import filled_prices, mean_weekly_prices, prices_of, with_price_spans
 from shelfcast.operators.wide import count_copies, pack_cells
 from shelfcast.schemas import CALENDAR_COLUMNS, ID_COLUMNS, PANEL_COLUMNS, PRICE_KEY, day_columns
@@ -73,7 +73,7 @@ def load_one_series(wide: DataFrame, calendar: Calendar, prices: DataFrame, seri
 def unknown_ids(wide: DataFrame, ids: DataFrame) -> DataFrame:
     """Count how often each id that the sales lack was asked for; a null id is among them."""
     asked = ids.groupBy("id").agg(F.count("*").alias("n_requests"))
-    return asked.join(wide.select("id").distinct(), "id", "left_anti")
+    return asked.join(sort_merged(wide.select("id").distinct()), "id", "left_anti")
 
 
 def join_calendar(long_sales: DataFrame, calendar: Calendar) -> DataFrame:
@@ -83,7 +83,7 @@ def join_calendar(long_sales: DataFrame, calendar: Calendar) -> DataFrame:
 
 def join_prices(dated_sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Add each row's own weekly ``sell_price``, or null. The number of rows stays the same."""
-    return dated_sales.join(mean_weekly_prices(prices), list(PRICE_KEY), "left")
+    return dated_sales.join(sort_merged(mean_weekly_prices(prices)), list(PRICE_KEY), "left")
 
 
 def fill_prices(panel: DataFrame) -> DataFrame:

@@ -22,10 +22,10 @@ def by_series(rows: DataFrame) -> DataFrame:
     return rows.repartition(series_task_count(rows.sparkSession), "id")
 
 
-def per_series(rows: DataFrame) -> DataFrame:
-    """Mark a side of a join whose sides both grow with the number of series, so that it is sort-merged.
+def sort_merged(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join whose sides both grow with the data, so that neither is broadcast.
 
-    Spark's size estimates ignore arrays and unfolding, so it might otherwise broadcast millions of days.
+    Spark estimates sizes from compressed files and ignores unfolding, so millions of days can look small.
     """
     return rows.hint("merge")
 
@@ -36,5 +36,5 @@ def salted_lookup(many: DataFrame, one: DataFrame, key: str, row_id: str) -> Dat
     The rows of a key are spread over tasks by ``row_id``, and its partner is copied to just those.
     """
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(row_id), series_task_count(many.sparkSession)))
-    partners = one.join(per_series(salted.select(key, "_salt").distinct()), key)
-    return salted.join(per_series(partners), [key, "_salt"], "left").drop("_salt")
+    partners = one.join(sort_merged(salted.select(key, "_salt").distinct()), key)
+    return salted.join(sort_merged(partners), [key, "_salt"], "left").drop("_salt")

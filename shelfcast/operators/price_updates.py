@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.operators.prices import mean_weekly_prices
 from shelfcast.schemas import PRICE_KEY
 from shelfcast.sources.uploads import UPLOAD_ORDER, newest_per_key
 from shelfcast.storage.table import Table
+from shelfcast.storage.workspace import checkpoint
 
 
 def start_price_table(table: Table, prices: DataFrame) -> None:
@@ -25,10 +27,10 @@ def apply_price_lines(table: Table, lines: DataFrame) -> None:
     any order, and more than once.
     """
     origin = f"struct({', '.join(UPLOAD_ORDER)})"
-    stored = table.read().selectExpr(*PRICE_KEY, "action AS last_action", f"{origin} AS last_origin")
+    updates = checkpoint(newest_per_key(lines.where("sell_price IS NOT NULL"), PRICE_KEY))
+    stored = table.matching(updates).selectExpr(*PRICE_KEY, "action AS last_action", f"{origin} AS last_origin")
     table.upsert(
-        newest_per_key(lines.where("sell_price IS NOT NULL"), PRICE_KEY)
-        .join(stored, list(PRICE_KEY), "left")
+        updates.join(sort_merged(stored), list(PRICE_KEY), "left")
         .where(f"last_origin.file_id IS NULL OR {origin} > last_origin")
         .withColumn("action", F.expr("if(last_action IN ('kept', 'updated'), 'updated', 'inserted')"))
         .select(*PRICE_KEY, "sell_price", "action", *UPLOAD_ORDER)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import place_spans, stretch_spans
 from shelfcast.functions.numbers import nan_to_null
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import PRICE_KEY, SHELF_KEY
 
 
@@ -42,7 +42,7 @@ def price_spans(prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:
 
 def with_price_spans(series: DataFrame, prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:
     """Add ``price_spans`` to rows that have a store and an item; null where there is no price."""
-    return series.join(per_series(price_spans(prices, weeks)), list(SHELF_KEY), "left")
+    return series.join(sort_merged(price_spans(prices, weeks)), list(SHELF_KEY), "left")
 
 
 def filled_prices(length: int) -> Column:

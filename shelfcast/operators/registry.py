@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
 from shelfcast.functions.numbers import is_finite
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.operators.running import Running, with_running
 from shelfcast.schemas import NAIVE, SCORE_COLUMNS, TREES
 from shelfcast.sources.registry_files import documents, folder_key, metadata_files, model_dir, pointers, series_key
@@ -56,7 +56,7 @@ def latest_models(ids: DataFrame, files: DataFrame, saved_models: DataFrame) ->
         .withColumn("series_key", series_key("id"))
         .join(pointers(files).withColumn("has_pointer", F.lit(True)), "series_key", "left")
         .withColumn("model_dir", model_dir())
-        .join(per_series(saved_models), "model_dir", "left")
+        .join(sort_merged(saved_models), "model_dir", "left")
         .selectExpr(
             "id",
             "version",
@@ -262,7 +262,7 @@ def find_retrain_candidates(
     labels = feed.sparkSession.range(0, 1, 1, 1).select(F.explode(constant_array(trained_labels, "string")).alias("d"))
     reposted = feed.join(F.broadcast(labels), "d").groupBy("id", "d").agg(F.max("posted_at").alias("posted_at"))
     return (
-        series.join(reposted, "id", "left")
+        series.join(sort_merged(reposted), "id", "left")
         .groupBy("id", "total_sales", "saved_at")
         .agg(F.expr("count_if(posted_at > saved_at) AS restated_days"))
         .where("saved_at IS NULL OR restated_days > 0")

@@ -11,7 +11,7 @@ from shelfcast.functions.arrays import constant_array
 from shelfcast.operators.feed import feed_series, usable_postings
 from shelfcast.operators.history import History
 from shelfcast.operators.merged import MergedHistory
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import ID_COLUMNS, quoted
 from shelfcast.storage.workspace import checkpoint
 
@@ -38,9 +38,9 @@ class WideExport:
             for label in day.labels
         }
         known = history.series.select(*ID_COLUMNS)
-        described = known.unionByName(feed_series(feed).join(known, "id", "left_anti"))
+        described = known.unionByName(feed_series(feed).join(sort_merged(known), "id", "left_anti"))
         cells = F.transform(constant_array(places.values(), "int"), merged.sales_at)
-        series = merged.series.join(per_series(described), "id").select(*ID_COLUMNS, cells.alias("cells"))
+        series = merged.series.join(sort_merged(described), "id").select(*ID_COLUMNS, cells.alias("cells"))
         return cls(checkpoint(series), list(places))
 
     def as_columns(self) -> DataFrame:

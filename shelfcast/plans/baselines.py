@@ -12,7 +12,7 @@ from shelfcast.config import WARMUP_DAYS, FoldSettings
 from shelfcast.models import statistics
 from shelfcast.operators import baselines, hierarchy, planned_folds, scoring
 from shelfcast.operators.merged import MergedHistory
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import ID_COLUMNS, NAIVE
 from shelfcast.sources.tables import Tables
 
@@ -38,7 +38,7 @@ def backtest_merged_history(spark: SparkSession, data_dir: str, folds: FoldSetti
         F.min("test_start").alias("first_test_start"), F.max("test_end").alias("last_test_end")
     )
     predictions = baselines.naive_predictions(merged.daily(last_days=folds.reach), own_folds)
-    summary = scoring.cv_summary(predictions, merged.sizes().join(per_series(bounds), "id", "left"), [NAIVE])
+    summary = scoring.cv_summary(predictions, merged.sizes().join(sort_merged(bounds), "id", "left"), [NAIVE])
     return summary.select("id", "n_days", "folds_used", "first_test_start", "last_test_end", "cv_mape", "cv_rmse")
 
 

@@ -12,7 +12,7 @@ from shelfcast.models.inference import predict, predict_ahead
 from shelfcast.operators import prediction_log
 from shelfcast.operators.features import add_model_features
 from shelfcast.operators.merged import MergedHistory
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.operators.registry import latest_models
 from shelfcast.sources.tables import Tables
 from shelfcast.storage.model_registry import ModelRegistry
@@ -72,7 +72,7 @@ def _usable_models(tables: Tables, outputs: Outputs, models_dir: str | None) ->
         found = (
             tables.sales_wide.select("id")
             .distinct()
-            .join(per_series(latest), "id", "left")
+            .join(sort_merged(latest), "id", "left")
             .selectExpr("id", "version", "base_score", "trees", "if(version IS NULL, 'no_pointer', NULL) AS fault")
         )
     found = checkpoint(found)

@@ -12,7 +12,7 @@ from shelfcast.functions.metrics import rmse
 from shelfcast.models.inference import predict
 from shelfcast.models.training import register_evaluated, train
 from shelfcast.operators.history import History
-from shelfcast.operators.partitioning import per_series
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import SCORE_COLUMNS
 from shelfcast.sources.csv_files import InputFiles, write_report
 from shelfcast.sources.registry_files import series_key
@@ -98,7 +98,7 @@ def fit_and_register(
     loaded = registry.load_latest(run.report).withColumn("id", F.col("series_id"))
     fitted = predict(history.only(evaluations).with_prices(tables.weekly_prices).features(), loaded)
     errors = fitted.groupBy("id").agg(rmse("sales").alias("train_rmse"))
-    return loaded.join(per_series(errors), "id").select(
+    return loaded.join(sort_merged(errors), "id").select(
         "series_id",
         series_key("series_id").alias("series_key"),
         "version",

@@ -7,7 +7,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 # After this many upserts the next write folds them into one snapshot, which keeps reads short.
 MAX_PENDING_UPSERTS = 16
+MAX_BROADCAST_KEYS = 300_000
 
 _WRITE_FOLDER = re.compile(r"(\d+)-(snapshot|append|upsert)")
 
@@ -72,19 +73,33 @@ class Table:
         changed = self._latest_rows(upserts)
         if not others:
             return changed
-        return changed.unionByName(self._without_keys(self._scan(others), self._scan(upserts).select(self.keys)))
+        return changed.unionByName(self._without_keys(self._scan(others), self._scan(upserts)))
+
+    def matching(self, changes: DataFrame) -> DataFrame:
+        """Return the rows whose keys occur in ``changes``, which is read twice and so should be stored."""
+        keys, is_in_reach = self._reach_of(changes)
+        return self.read().where(is_in_reach).join(keys, self.keys, "left_semi")
 
     def last_write(self) -> DataFrame:
         """Return just the rows that the last finished write brought."""
         return self._scan(self._current_writes()[-1:])
 
-    def _without_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        if "date" not in self.keys:
-            return rows.join(keys, self.keys, "left_anti")
-        # Changes to a daily table gather at its recent end; the years before them need no join.
-        is_in_reach = F.coalesce(F.col("date") >= keys.agg(F.min("date")).first()[0], F.lit(False))
+    def _without_keys(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        keys, is_in_reach = self._reach_of(changes)
         return rows.where(~is_in_reach).unionByName(rows.where(is_in_reach).join(keys, self.keys, "left_anti"))
 
+    def _reach_of(self, changes: DataFrame) -> tuple[DataFrame, Column]:
+        """Return the keys of ``changes``, ready to be joined, and a filter for the rows that they can match.
+
+        Few keys are broadcast, so that the table is not shuffled. They are counted to decide that, since
+        such files compress too well to go by their size. Changes to a daily table gather at its recent
+        end, and the years before them need no join at all.
+        """
+        is_daily = "date" in self.keys
+        n_keys, since = changes.agg(F.count("*"), F.min("date") if is_daily else F.lit(None)).first()
+        keys = changes.select(self.keys).hint("broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge")
+        return keys, F.col("date") >= since if since else F.lit(True)
+
     def _latest_rows(self, upserts: list[str]) -> DataFrame:
         if not self.keys:
             raise ValueError(f"The table at {self.path} has upserts; name its keys to read it.")

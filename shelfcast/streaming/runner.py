@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import POSTING_TYPES, REGISTRY_FILE_TYPES, ddl
 from shelfcast.storage.table import Table
 
@@ -88,7 +89,7 @@ def with_stored(increments: DataFrame, table: Table, batch_id: int) -> DataFrame
     stored = table.read().select(*table.keys, F.struct("*").alias("stored"))
     return (
         increments.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .join(stored, table.keys, "left")
+        .join(sort_merged(stored), table.keys, "left")
         .where("stored IS NULL OR stored.batch_id < batch_id")
     )
 
