@@ -1,4 +1,4 @@
-"""Missing values, infinities and money."""
+"""Missing values, infinities, and sums that do not depend on the order of rows."""
 
 from __future__ import annotations
 
@@ -18,6 +18,15 @@ def is_finite(value: Column | str) -> Column:
     return F.coalesce(F.abs(value) < INFINITY, F.lit(False))
 
 
+def repeatable_mean(value: Column) -> Column:
+    """Aggregate: a mean of doubles whose last bit does not depend on the order of the rows.
+
+    Each value is split into a coarse part and the rest, and either kind adds up without rounding.
+    """
+    coarse = F.rint(value * 2**20) / 2**20
+    return (F.sum(coarse) + F.sum(value - coarse)) / F.count(value)
+
+
 def exact_amount(amount: Column) -> Column:
     """Cast money to a decimal, whose sums do not depend on the order in which rows are added."""
     return amount.cast("decimal(38,15)")

@@ -19,7 +19,8 @@ from shelfcast.config import TreeSettings
 from shelfcast.models.ensemble import LEAF, Ensemble
 
 # To choose splits, a residual is scaled to a 20-bit integer and stored above a 16-bit row count, so one
-# exact sum gives both totals of a bin. The calendar's size limit keeps counts within those 16 bits.
+# exact sum gives both totals of a bin. The calendar's size limit keeps counts within those 16 bits,
+# and a cast to ``uint16`` reads them back.
 _RESIDUAL_BITS = 20
 _COUNT_BITS = 16
 
@@ -87,6 +88,32 @@ def _bin_inputs(inputs: np.ndarray, max_bin: int) -> tuple[np.ndarray, np.ndarra
     return bins, thresholds
 
 
+class _Histograms:
+    """Totals of the sampled rows by node and *cell*: the bins of all features, laid end to end."""
+
+    def __init__(self, bins: np.ndarray, n_bins: np.ndarray, scaled_residual: np.ndarray) -> None:
+        self.first_cell = n_bins.cumsum(dtype=np.int32) - n_bins
+        self.feature_of_cell = np.arange(len(n_bins)).repeat(n_bins)
+        self._first_width = n_bins[0]
+        self._cells = bins + self.first_cell[:, None]
+        self._rows = np.arange(len(scaled_residual))
+        self._packed = np.rint(scaled_residual) * 2**_COUNT_BITS + 1
+
+    def running_totals(self, is_counted: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
+        """For each node and cell, total the rows in that bin and in the lower bins of its feature."""
+        rows, n_cells = is_counted.nonzero()[0], len(self.feature_of_cell)
+        places = self._cells.take(rows, axis=1) + node[rows] * n_cells
+        weights = self._packed[None, rows].repeat(len(places), axis=0)
+        totals = np.bincount(places.ravel(), weights.ravel(), n_nodes * n_cells).astype(np.int64).reshape(n_nodes, -1)
+        # Every feature's cells add up to the whole node; taking that off restarts the running total.
+        totals[:, self.first_cell[1:]] -= totals[:, : self._first_width].sum(axis=1, keepdims=True)
+        return totals.cumsum(axis=1, out=totals)
+
+    def is_above(self, cell: np.ndarray) -> np.ndarray:
+        """Given one cell per row, tell whether the row lies in a higher bin of that cell's feature."""
+        return self._cells.ravel()[self.feature_of_cell[cell] * len(self._rows) + self._rows] > cell
+
+
 def _grow(
     bins: np.ndarray,
     n_bins: np.ndarray,
@@ -95,32 +122,21 @@ def _grow(
     sizes: np.ndarray,
     settings: TreeSettings,
 ) -> tuple[_Nodes, np.ndarray]:
-    """Grow one tree for each training set, and say which leaf every row ends in.
-
-    The bins of all features, laid end to end, are the cells of a node's histogram.
-    """
-    first_cell = n_bins.cumsum(dtype=np.int32) - n_bins
-    feature_of_cell = np.arange(len(n_bins)).repeat(n_bins)
-    n_cells = len(feature_of_cell)
-    cells = bins + first_cell[:, None]
-    node, rows = np.arange(len(sizes)).repeat(sizes), np.arange(len(residual))
+    """Grow one tree for each training set, and say which leaf every row ends in."""
+    penalty = settings.reg_lambda + _TINY
+    node = np.arange(len(sizes)).repeat(sizes)
     unit = (np.maximum.reduceat(np.abs(residual), sizes.cumsum() - sizes) + _TINY) / 2**_RESIDUAL_BITS
-    packed = (np.rint(residual / unit[node]) * 2**_COUNT_BITS + 1) * in_sample
-
-    def running_totals(places: np.ndarray, weights: np.ndarray, n_nodes: int) -> np.ndarray:
-        totals = np.bincount(places.ravel(), weights[None].repeat(len(places), axis=0).ravel(), n_nodes * n_cells)
-        totals = totals.astype(np.int64).reshape(n_nodes, n_cells)
-        # Every feature's cells add up to the whole node; taking that off restarts the running total.
-        totals[:, first_cell[1:]] -= totals[:, : n_bins[0]].sum(axis=1, keepdims=True)
-        return totals.cumsum(axis=1, out=totals)
+    histograms = _Histograms(bins, n_bins, residual / unit[node])
 
-    capacity = min(2 * len(rows), len(sizes) << (settings.max_depth + 1))
+    # Nodes are numbered level by level, and are leaves that point at themselves until they are split.
+    capacity = min(2 * len(node), len(sizes) << (settings.max_depth + 1))
     owner, children = np.arange(capacity), np.arange(capacity).repeat(2).reshape(-1, 2)
     split_cell, gain = np.zeros(capacity, np.intp), np.zeros(capacity)
     start, end = 0, len(sizes)
-    totals = running_totals(cells + node * n_cells, packed, end)
+    totals = histograms.running_totals(in_sample, node, end)
     for levels_left in reversed(range(settings.max_depth)):
-        best, best_gain, below_is_larger = _best_splits(totals, settings.reg_lambda + _TINY)
+        best = _best_cells(totals, penalty)
+        best_gain, below_is_larger = _weigh_splits(totals, best, penalty)
         best_gain *= unit[owner[start:end]] ** 2
         splits = (best_gain > _MIN_SPLIT_GAIN).nonzero()[0]
         if len(splits) == 0:
@@ -131,45 +147,47 @@ def _grow(
         pairs = np.arange(start, end).reshape(2, -1)
         children[parents] = np.where(below_is_larger[splits], pairs[::-1], pairs).T
         split_cell[parents], gain[parents], owner[pairs] = best[splits], best_gain[splits], owner[parents]
-        limit = split_cell[node]
-        node = children.ravel()[2 * node + (cells.ravel()[feature_of_cell[limit] * len(rows) + rows] > limit)]
+        node = children.ravel()[2 * node + histograms.is_above(split_cell[node])]
         if levels_left:
             # Only the smaller children are counted; a larger one is its parent less its sibling.
-            few = ((node >= start) & (node < middle) & in_sample).nonzero()[0]
-            smaller = running_totals(cells.take(few, axis=1) + (node[few] - start) * n_cells, packed[few], len(splits))
+            in_smaller = in_sample & (node >= start) & (node < middle)
+            smaller = histograms.running_totals(in_smaller, node - start, len(splits))
             totals = np.concatenate([smaller, totals[splits] - smaller])
 
-    counts = np.bincount(node, in_sample, end) + settings.reg_lambda + _TINY
-    leaf = settings.learning_rate * np.bincount(node, residual * in_sample, end) / counts
-    feature = feature_of_cell[split_cell[:end]]
-    return _Nodes(owner[:end], feature, split_cell[:end] - first_cell[feature], children[:end], gain[:end], leaf), node
+    leaf = np.bincount(node, residual * in_sample, end) / (np.bincount(node, in_sample, end) + penalty)
+    feature = histograms.feature_of_cell[split_cell[:end]]
+    cut = split_cell[:end] - histograms.first_cell[feature]
+    return _Nodes(owner[:end], feature, cut, children[:end], gain[:end], settings.learning_rate * leaf), node
 
 
-def _best_splits(totals: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node, find the last cell below its best split, the gain, and whether most rows go below.
+def _best_cells(totals: np.ndarray, penalty: float) -> np.ndarray:
+    """For each node, find the last cell below its best split.
 
     With residual sums ``L`` and ``R`` and penalised counts ``l`` and ``r``, a split is worth
     ``L*L/l + R*R/r``. Within a node that rises with ``(L - l * mean)**2 / (l * r)``, which is cheaper.
+    This is the innermost step, hence single precision and arithmetic in place.
     """
-    whole = totals[:, -1:]
-    weight = whole.astype(np.uint16).astype(np.float32)
-    mean = whole.astype(np.float32) / (weight + 2 * penalty)
-    excess, left = totals.astype(np.float32), totals.astype(np.uint16).astype(np.float32)
-    right = weight - left
+    n_rows = totals[:, -1:].astype(np.uint16).astype(np.float32)
+    mean = totals[:, -1:].astype(np.float32) / (n_rows + 2 * penalty)
+    score, left = totals.astype(np.float32), totals.astype(np.uint16).astype(np.float32)
+    divisor = n_rows - left
+    divisor += penalty
     left += penalty
-    right += penalty
-    right *= left
-    left *= mean
-    excess -= left
-    excess *= excess
-    excess /= np.maximum(right, 1, out=right)
-    best = excess.argmax(axis=1)
-
-    below = totals[np.arange(len(best)), best]
-    sides = np.stack([below, whole[:, 0] - below, whole[:, 0]])
+    divisor *= left
+    score -= np.multiply(left, mean, out=left)
+    score *= score
+    # Only a split with an empty side has a divisor below 1.
+    score /= np.maximum(divisor, 1, out=divisor)
+    return score.argmax(axis=1)
+
+
+def _weigh_splits(totals: np.ndarray, cell: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return the gain of splitting each node after its ``cell``, and whether most rows then go below."""
+    below, whole = totals[np.arange(len(cell)), cell], totals[:, -1]
+    sides = np.array([below, whole - below, whole])
     counts = sides.astype(np.uint16)
     worth = (sides >> _COUNT_BITS).astype(np.float64) ** 2 / (counts + penalty)
-    return best, worth[0] + worth[1] - worth[2], counts[0] > counts[1]
+    return worth[0] + worth[1] - worth[2], counts[0] > counts[1]
 
 
 def _separate(trees: list[_Nodes], base_scores: list[float], thresholds: Sequence[np.ndarray]) -> list[Ensemble]:

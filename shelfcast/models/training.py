@@ -52,16 +52,14 @@ def train(
 
 
 def register_evaluated(
-    history: History,
-    prices: DataFrame,
+    priced: History,
     evaluations: DataFrame,
     registry: ModelRegistry,
     version: str,
     settings: TrainingSettings = TrainingSettings(),
 ) -> TrainingRun:
     """Refit and register series that were backtested before. ``evaluations`` has one row per ``id``."""
-    chosen = history.only(evaluations).with_prices(prices)
-    report = _register(chosen, lambda *_: evaluations, registry, version, settings).report
+    report = _register(priced.only(evaluations), lambda *_: evaluations, registry, version, settings).report
     return TrainingRun(report, _unsaved(evaluations.select("id"), registry, version))
 
 

@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import place_spans, stretch_spans
-from shelfcast.functions.numbers import nan_to_null
+from shelfcast.functions.numbers import nan_to_null, repeatable_mean
 from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import PRICE_KEY, SHELF_KEY
 
 
 def mean_weekly_prices(prices: DataFrame) -> DataFrame:
-    """Leave one row per store, item and week, so that a repeated key never multiplies sales."""
-    return prices.groupBy(*PRICE_KEY).agg(F.avg(nan_to_null("sell_price")).alias("sell_price"))
+    """Leave one row per store, item and week, so that a repeated key never multiplies sales.
+
+    A price that moved in its last bit could cross a tree's threshold, hence the repeatable mean.
+    """
+    return prices.groupBy(*PRICE_KEY).agg(repeatable_mean(nan_to_null("sell_price")).alias("sell_price"))
 
 
 def prices_of(prices: DataFrame, series: DataFrame) -> DataFrame:

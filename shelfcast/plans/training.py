@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from shelfcast.sources.registry_files import series_key
 from shelfcast.sources.tables import Tables
 from shelfcast.storage.model_registry import ModelRegistry
 from shelfcast.storage.table import Outputs
+from shelfcast.storage.workspace import checkpoint
 
 WHOLE_ASSORTMENT = TrainingSettings(top_n_series=None, trees=ASSORTMENT_TREES, skip_short_series=True)
 
@@ -83,20 +82,20 @@ def fit_and_register(
     training rows. Reported series without feature rows are listed in ``skipped_series``.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    registry, history = ModelRegistry(spark, outputs.path("models")), tables.history()
+    registry = ModelRegistry(spark, outputs.path("models"))
     result = F.struct("best_model", *SCORE_COLUMNS, "folds_used_naive", "folds_used_xgb")
     evaluations = (
         tables.past_reports.groupBy(F.col("series_id").alias("id"))
         .agg(F.max_by(result, "run_id").alias("result"))
         .select("id", "result.*")
     )
-    run = register_evaluated(
-        history, tables.weekly_prices, evaluations, registry, version, replace(settings, skip_short_series=True)
-    )
+    reported = tables.history().only(evaluations).with_prices(tables.weekly_prices)
+    reported = reported.with_series(checkpoint(reported.series))
+    run = register_evaluated(reported, evaluations, registry, version, settings)
     outputs.table("skipped_series").replace(run.skipped)
 
     loaded = registry.load_latest(run.report).withColumn("id", F.col("series_id"))
-    fitted = predict(history.only(evaluations).with_prices(tables.weekly_prices).features(), loaded)
+    fitted = predict(reported.features(), loaded)
     errors = fitted.groupBy("id").agg(rmse("sales").alias("train_rmse"))
     return loaded.join(sort_merged(errors), "id").select(
         "series_id",

@@ -1,5 +1,6 @@
 """From wide or long sales to the priced panel, and the choice of series."""
 
+import itertools
 import math
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from shelfcast.operators import calendar as calendar_module
 from shelfcast.operators import panel, selection
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.history import History
+from shelfcast.operators.prices import mean_weekly_prices
 from shelfcast.operators.wide import unpivot_sales
 from shelfcast.plans.panel import load_requested_series, narrow_numeric_types, validate_inputs
 from shelfcast.schemas import CALENDAR_TYPES, EVENT_COLUMNS, PANEL_COLUMNS, SNAP_COLUMNS
@@ -34,6 +36,13 @@ def test_price_gaps_are_filled_forward_then_backward_then_with_zero(inputs):
     assert values(rows, "sell_price", by=["id", "date"]) == [2.0] * 21 + [3.0] * 14 + [0.0] * 35
 
 
+def test_the_mean_of_repeated_prices_is_the_same_in_any_order(spark):
+    orders = itertools.permutations([0.1, 0.2, 0.3, 1917.07])
+    prices = data.price_table(*[("a", week, price) for week, order in enumerate(orders) for price in order])
+    means = values(mean_weekly_prices(spark.createDataFrame(prices)), "sell_price", by="wm_yr_wk")
+    assert set(means) == {math.fsum([0.1, 0.2, 0.3, 1917.07]) / 4}
+
+
 def test_long_sales_give_the_same_panel_as_wide_ones(inputs):
     wide, calendar, prices = inputs
     from_wide = panel.build_panel(*inputs).fillna({"sales": 0})

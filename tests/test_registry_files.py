@@ -1,5 +1,7 @@
 """Loading from, serving from and repairing a registry of text files."""
 
+import datetime as dt
+import os
 import statistics
 
 import pytest
@@ -38,8 +40,10 @@ def test_a_registry_folder_reads_like_its_table(spark, messy_dir, tmp_path):
         path = tmp_path / row.path.replace("models/daily", "any name")
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(row.content, encoding="utf-8")
+        os.utime(path, (0, data.NOON.replace(tzinfo=dt.timezone.utc).timestamp()))
     from_disk = read_registry_folder(spark, str(tmp_path))
     assert_same_rows(registry.metadata_table(from_disk), registry.metadata_table(files))
+    assert set(values(from_disk, "modified_at", by="path")) == {data.NOON}
 
 
 def test_loading_one_series_follows_its_pointer_or_says_why_not(spark, messy_dir):
