@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +14,7 @@ from shelfcast.storage.workspace import fresh_folder, list_folder, path_exists
 
 log = logging.getLogger(__name__)
 
-# After this many upserts the next write folds them into one snapshot, which keeps reads short.
-MAX_PENDING_UPSERTS = 16
+# The keys of at most this many changed rows are sent to every executor.
 MAX_BROADCAST_KEYS = 300_000
 
 _WRITE_FOLDER = re.compile(r"(\d+)-(snapshot|append|upsert)")
@@ -49,11 +47,15 @@ class Table:
         """Add rows whose keys the table does not hold yet."""
         return self._write(rows, "append", options=options)
 
-    def upsert(self, rows: DataFrame) -> Table:
-        """Insert or replace by key. ``rows`` holds each key once; repeating the call is harmless."""
+    def upsert(self, rows: DataFrame, compact_after: int = 16) -> Table:
+        """Insert or replace by key. ``rows`` holds each key once; repeating the call is harmless.
+
+        Once ``compact_after`` upserts have piled up, the table is compacted first, which keeps reads short.
+        """
         if not self.keys:
             raise ValueError(f"The table at {self.path} has no keys to upsert by.")
-        if sum(name.endswith("upsert") for name in self._current_writes()) >= MAX_PENDING_UPSERTS:
+        latest = self._started_writes()[-compact_after:]
+        if sum(name.endswith("upsert") for name in latest) == compact_after and self.exists():
             self.compact()
         return self._write(rows, "upsert")
 
@@ -105,10 +107,11 @@ class Table:
             raise ValueError(f"The table at {self.path} has upserts; name its keys to read it.")
         if len(upserts) == 1:
             return self._scan(upserts)
-        numbered = [self._scan([name]).withColumn("_write", F.lit(n)) for n, name in enumerate(upserts)]
+        write_number = F.expr("bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))")
         newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_write"))
         return (
-            reduce(DataFrame.unionByName, numbered)
+            self._scan(upserts)
+            .withColumn("_write", write_number)
             .withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
             .drop("_write", "_age")

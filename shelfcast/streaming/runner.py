@@ -22,6 +22,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A job that never reads its own table gains nothing from rewriting it, so it does that rarely.
+_BATCHES_PER_COMPACTION = 500
+
 
 def read_postings(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files of store postings that land in a folder."""
@@ -78,7 +81,7 @@ def start(
 
 def start_upserts(changes: DataFrame, table: Table, interval: str | None) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate. They hold totals, so a repeat is harmless."""
-    return start(changes, table, "update", lambda batch, _: table.upsert(batch), interval)
+    return start(changes, table, "update", lambda batch, _: table.upsert(batch, _BATCHES_PER_COMPACTION), interval)
 
 
 def with_stored(increments: DataFrame, table: Table, batch_id: int) -> DataFrame:

@@ -18,17 +18,26 @@ def content(table: Table) -> list:
     return sorted(map(tuple, table.read().collect()))
 
 
-def test_later_upserts_win_and_are_folded_into_a_snapshot_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
+def test_later_upserts_win_and_are_folded_into_a_snapshot_in_time(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["id"]).replace(rows(spark, 1, 3, "'base'"))
     earlier = table.upsert(rows(spark, 2, 4, "'first'")).upsert(rows(spark, 3, 3, "'second'")).read()
-    table.upsert(rows(spark, 4, 5, "'third'"))
+    table.upsert(rows(spark, 4, 5, "'third'"), compact_after=2)
     expected = [(1, "base"), (2, "first"), (3, "second"), (4, "third"), (5, "third")]
     assert content(Table(spark, str(tmp_path), ["id"])) == expected
     assert sorted(map(tuple, earlier.collect())) == [*expected[:3], (4, "first")]
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_changed_keys_are_broadcast_only_while_they_are_few(spark, tmp_path, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(table_module, "MAX_BROADCAST_KEYS", limit)
+    table = Table(spark, str(tmp_path), ["id"]).replace(rows(spark, 1, 2, "'base'")).upsert(rows(spark, 2, 4, "'new'"))
+    table.read().explain()
+    assert join in capsys.readouterr().out
+    assert content(table) == [(1, "base"), (2, "new"), (3, "new"), (4, "new")]
+    assert sorted(table.matching(rows(spark, 0, 2, "''")).collect()) == [(1, "base"), (2, "new")]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["id"]).replace(rows(spark, 1, 1, "'base'"))
     with pytest.raises(PySparkException):
