@@ -79,28 +79,31 @@ class Table:
 
     def matching(self, changes: DataFrame) -> DataFrame:
         """Return the rows whose keys occur in ``changes``, which is read twice and so should be stored."""
-        keys, is_in_reach = self._reach_of(changes)
-        return self.read().where(is_in_reach).join(keys, self.keys, "left_semi")
+        rows = self.read()
+        keys, is_in_reach = self._overlap(rows, changes)
+        return rows.where(is_in_reach).join(keys, self.keys, "left_semi")
 
     def last_write(self) -> DataFrame:
         """Return just the rows that the last finished write brought."""
         return self._scan(self._current_writes()[-1:])
 
     def _without_keys(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        keys, is_in_reach = self._reach_of(changes)
+        keys, is_in_reach = self._overlap(rows, changes)
         return rows.where(~is_in_reach).unionByName(rows.where(is_in_reach).join(keys, self.keys, "left_anti"))
 
-    def _reach_of(self, changes: DataFrame) -> tuple[DataFrame, Column]:
-        """Return the keys of ``changes``, ready to be joined, and a filter for the rows that they can match.
+    def _overlap(self, rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, Column]:
+        """Return the changed keys that can occur in ``rows``, and a filter for the rows that can have them.
 
-        Few keys are broadcast, so that the table is not shuffled. They are counted to decide that, since
-        such files compress too well to go by their size. Changes to a daily table gather at its recent
-        end, and the years before them need no join at all.
+        In a daily table most changes are new days and most rows are older than any change, so only the
+        dates that both cover are joined. Few keys are broadcast, and the table is then not shuffled at
+        all. They are counted to decide that, since such files compress too well to go by their size.
         """
-        is_daily = "date" in self.keys
-        n_keys, since = changes.agg(F.count("*"), F.min("date") if is_daily else F.lit(None)).first()
-        keys = changes.select(self.keys).hint("broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge")
-        return keys, F.col("date") >= since if since else F.lit(True)
+        keys, is_daily = changes.select(self.keys), "date" in self.keys
+        if is_daily:
+            keys = keys.where(F.col("date") <= rows.agg(F.max("date")).first()[0])
+        n_keys, since = keys.agg(F.count("*"), F.min("date") if is_daily else F.lit(None)).first()
+        is_in_reach = F.col("date") >= since if since else F.lit(True)
+        return keys.hint("broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge"), is_in_reach
 
     def _latest_rows(self, upserts: list[str]) -> DataFrame:
         if not self.keys:
