@@ -1,4 +1,4 @@
-"""How series are spread over tasks."""
+"""How rows are spread over tasks."""
 
 from __future__ import annotations
 
@@ -13,8 +13,7 @@ def series_task_count(spark: SparkSession) -> int:
     to a single task although each unfolds into hundreds. A stated number keeps the work spread; it
     follows the cluster's cores and, where that is set, ``spark.sql.shuffle.partitions``.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return 2 * max(configured, spark.sparkContext.defaultParallelism)
+    return 2 * _parallelism(spark)
 
 
 def by_series(rows: DataFrame) -> DataFrame:
@@ -22,6 +21,13 @@ def by_series(rows: DataFrame) -> DataFrame:
     return rows.repartition(series_task_count(rows.sparkSession), "id")
 
 
+def spread_if_few_files(rows: DataFrame) -> DataFrame:
+    """Deal rows that are dear to process over all cores, if they come from too few files to occupy them."""
+    spark = rows.sparkSession
+    has_enough = len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism
+    return rows if has_enough else rows.repartition(_parallelism(spark))
+
+
 def sort_merged(rows: DataFrame) -> DataFrame:
     """Mark a side of a join whose sides both grow with the data, so that neither is broadcast.
 
@@ -38,3 +44,8 @@ def salted_lookup(many: DataFrame, one: DataFrame, key: str, row_id: str) -> Dat
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(row_id), series_task_count(many.sparkSession)))
     partners = one.join(sort_merged(salted.select(key, "_salt").distinct()), key)
     return salted.join(sort_merged(partners), [key, "_salt"], "left").drop("_salt")
+
+
+def _parallelism(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(configured, spark.sparkContext.defaultParallelism)

@@ -3,7 +3,7 @@
 The readers take rows ``(file_id, path, kind, content, uploaded_at)`` and return one row per non-empty
 data line, with a ``status`` that is ``ok`` or says what is wrong, and the typed values of a good line.
 ``line_no`` counts all lines from the header's 1. A file that cannot be read at all gives one row whose
-``line_no`` is null. Nothing is shuffled and nothing leaves the JVM.
+``line_no`` is null. Lines are never shuffled, and nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import try_parse_date
 from shelfcast.functions.text import missing_to_null, split_cells, split_lines
+from shelfcast.operators.partitioning import spread_if_few_files
 from shelfcast.schemas import CALENDAR_TYPES, DATE_PARTS, DAY_PREFIX, ID_COLUMNS, PRICE_TYPES, SNAP_COLUMNS
 
 OK = "ok"
@@ -85,7 +86,7 @@ def _split_files(uploads: DataFrame, kind: str, required: Sequence[str]) -> Data
         WHEN array_contains(places, -1) THEN 'missing_columns'
     END"""
     return (
-        uploads.where(F.col("kind") == kind)
+        spread_if_few_files(uploads.where(F.col("kind") == kind))
         .withColumn("lines", split_lines(F.col("content")))
         .withColumn("header", split_cells(F.get("lines", 0)))
         .withColumn("places", places)

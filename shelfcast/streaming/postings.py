@@ -7,6 +7,10 @@ keyed by posting and sums are combined on the map side, so a dominant store or s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,8 +186,18 @@ def keep_next_day_features(
 
 
 def _once(postings: DataFrame, *columns: str) -> DataFrame:
-    """Let each posting through the first time that it is delivered, with only the columns needed."""
-    return postings.select("posting_id", *columns).dropDuplicates(["posting_id"])
+    """Let each posting through the first time that it is delivered, with only the columns needed.
+
+    On a stream, ``dropDuplicates`` has no map-side step, and would send all copies of a posting to one
+    task. So copies are first thinned out where they are read, which no built-in operator does without state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["posting_id"].unique(), batch["posting_id"]))
+
+    needed = postings.select("posting_id", *columns)
+    return needed.mapInArrow(thin_out, needed.schema).dropDuplicates(["posting_id"])
 
 
 def _features_after(newest_first: str) -> list[str]:

@@ -24,7 +24,7 @@ SECOND_DELIVERY = [
     posting(101, None, 8, 1),
     posting(102, "a", 1, 50, posted_at=MUCH_LATER),
     posting(103, "a", 24, 6, posted_at=MUCH_LATER),
-    posting(104, "b", 8, -590),
+    *[posting(104, "b", 8, -590)] * 25_000,
     posting(105, "b", 9, None),
     posting(106, "b", 99, 7, posted_at=MUCH_LATER),
 ]
