@@ -5,11 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Small row groups, measured from the first row on, keep a table splittable even if its rows take megabytes.
+_WORK_TABLE_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared folder. Only a single-machine session may leave it unset."""
@@ -28,6 +35,35 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a fresh folder for work tables, and remove it again at the end of the block."""
+    folder = fresh_folder(spark, name)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet work table inside ``folder``, by default the shared one.
+
+    Unlike a checkpoint, the table can be read by column. The shuffle files that led to it are released
+    as soon as it is written, so the steps of a long job do not add up on the executors' disks.
+    """
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else fresh_folder(spark, "table")
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.options(**_WORK_TABLE_OPTIONS).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
@@ -50,6 +86,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
