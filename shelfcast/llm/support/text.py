@@ -92,7 +92,8 @@ def substring_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     sums = np.zeros_like(powers)
     np.multiply(codes, powers[:-1], out=sums[1:])
     np.cumsum(sums, out=sums)
-    return (sums[ends] - sums[starts]) * powers[len(codes) - starts]
+    # Each sum is moved up to the end of the text, and from there back to its start.
+    return (sums[ends] - sums[starts]) * powers[len(codes) - starts] * np.uint64(pow(_HASH_BASE, -len(codes), 1 << 64))
 
 
 def digests(contents: Iterable[bytes | memoryview]) -> dict[str, np.ndarray]:
