@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
+import datetime as dt
 import inspect
 import json
 import logging
@@ -83,11 +85,25 @@ def _chart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return reports.comparison_chart_data(spark, options.report).orderBy("run_id", "position")
 
 
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    inputs = InputFiles.under(options.csv)
+    return experiments.evaluate_named_series(spark, inputs, options.id, options.trees, options.folds).orderBy("fold")
+
+
+def _review(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return reports.review_training_report(spark, options.report, options.models).orderBy("position")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[options.job]
-    offered = {"out_dir": options.out, "models_dir": options.models, "version": options.version}
+    parameters = inspect.signature(job).parameters
+    offered = {"out_dir": options.out, "models_dir": options.models, "report_csv": options.report}
+    offered |= {name: getattr(options, name) for name in ("version", "saved_at", "trees", "folds")}
     given = {name: value for name, value in offered.items() if value}
-    unwanted = [name for name in given if name not in inspect.signature(job).parameters]
+    if "settings" in parameters:
+        changes = {name: given.pop(name) for name in ("trees", "folds") if name in given}
+        given["settings"] = dataclasses.replace(parameters["settings"].default, **changes)
+    unwanted = [name for name in given if name not in parameters]
     if unwanted:
         raise SystemExit(f"{options.job} takes no {' and no '.join(unwanted)}. To keep its rows, use --result.")
     return job(spark, options.data, **given)
@@ -139,17 +155,25 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--min-sales", type=int, default=MIN_TOTAL_SALES, help="units that a series must have sold")
     train.add_argument("--skip-short", action="store_true", help="skip series without feature rows and do not fail")
     train.add_argument("--version", help=version)
-    train.add_argument("--trees", type=_settings(TreeSettings), default="{}", help='JSON, like {"max_depth": 4}')
-    train.add_argument("--folds", type=_settings(FoldSettings), default="{}", help='JSON, like {"n_folds": 5}')
+
+    evaluate = command("evaluate", _evaluate, "compare baseline and trees on one series, fold by fold", csv=csv)
+    evaluate.add_argument("id", metavar="ID", help="the series")
 
     command("panel", _panel, "build the daily panel", csv=csv, out=out)
     command("chart", _chart, "derive the data of a comparison chart", report="report CSV")
+    command("review", _review, "rank a report and check it against the models", report="report CSV", models="registry")
 
     run = command("run", _run, "run a batch job", data=data)
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB", help="see the command 'jobs'")
     run.add_argument("--out", metavar="PATH", help="output folder, for a job that stores tables")
-    run.add_argument("--models", metavar="PATH", help="registry of a training run, for a job that predicts")
+    run.add_argument("--models", metavar="PATH", help="registry that training runs save into")
+    run.add_argument("--report", metavar="PATH", help="report CSV, to read in place of the past reports")
     run.add_argument("--version", help=version)
+    run.add_argument("--saved-at", type=dt.datetime.fromisoformat, help="UTC time of a retraining to go on with")
+
+    for fitting, default in ((train, "{}"), (evaluate, "{}"), (run, None)):
+        fitting.add_argument("--trees", type=_settings(TreeSettings), default=default, help='like {"max_depth": 4}')
+        fitting.add_argument("--folds", type=_settings(FoldSettings), default=default, help='like {"n_folds": 5}')
 
     stream = command("stream", _stream, "keep a table current", landing="folder that files land in", data=data, out=out)
     stream.add_argument("job", choices=[*POSTING_STREAMS, "store_revenue", "newest_models"])

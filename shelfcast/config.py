@@ -30,7 +30,7 @@ class TreeSettings:
     colsample_bytree: float = 0.8
     reg_lambda: float = 1.0
     random_state: int = 42
-    max_bin: int = 32
+    max_bin: int = 256
 
     def __post_init__(self) -> None:
         _require(self.n_estimators >= 1, "n_estimators must be at least 1")
@@ -42,14 +42,6 @@ class TreeSettings:
         _require(self.max_bin >= 2, "max_bin must be at least 2")
 
 
-# For jobs that fit the whole assortment. Most series are slow, noisy sellers, on which a few shallow
-# trees score as well as many deep ones at a fraction of the cost.
-ASSORTMENT_TREES = TreeSettings(n_estimators=30, learning_rate=0.12, max_depth=3)
-
-# For one model over all series, where every level of every tree is a pass over all their rows.
-POOLED_TREES = TreeSettings(n_estimators=8, learning_rate=0.5, max_depth=5, max_bin=128)
-
-
 @dataclass(frozen=True)
 class FoldSettings:
     """How test windows are counted back from the last day of a series."""

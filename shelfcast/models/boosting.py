@@ -18,11 +18,8 @@ import numpy as np
 from shelfcast.config import TreeSettings
 from shelfcast.models.ensemble import LEAF, Ensemble
 
-# To choose splits, a residual is scaled to a 20-bit integer and stored above a 16-bit row count, so one
-# exact sum gives both totals of a bin. The calendar's size limit keeps counts within those 16 bits,
-# and a cast to ``uint16`` reads them back.
+# To choose splits, a residual is scaled to an integer of this many bits, which makes all sums exact.
 _RESIDUAL_BITS = 20
-_COUNT_BITS = 16
 
 # More sets than this no longer fit the processor's cache together.
 _SETS_PER_STACK = 12
@@ -91,23 +88,25 @@ def _bin_inputs(inputs: np.ndarray, max_bin: int) -> tuple[np.ndarray, np.ndarra
 class _Histograms:
     """Totals of the sampled rows by node and *cell*: the bins of all features, laid end to end."""
 
-    def __init__(self, bins: np.ndarray, n_bins: np.ndarray, scaled_residual: np.ndarray) -> None:
+    def __init__(self, bins: np.ndarray, n_bins: np.ndarray, scaled_residual: np.ndarray, most_rows: int) -> None:
         self.first_cell = n_bins.cumsum(dtype=np.int32) - n_bins
         self.feature_of_cell = np.arange(len(n_bins)).repeat(n_bins)
         self._first_width = n_bins[0]
         self._cells = bins + self.first_cell[:, None]
         self._rows = np.arange(len(scaled_residual))
-        self._packed = np.rint(scaled_residual) * 2**_COUNT_BITS + 1
+        self._residual = np.rint(scaled_residual).astype(np.int32 if most_rows << _RESIDUAL_BITS < 2**31 else np.int64)
 
     def running_totals(self, is_counted: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
-        """For each node and cell, total the rows in that bin and in the lower bins of its feature."""
+        """For each node and cell, total that bin and the lower bins of its feature: the residuals, and the rows."""
         rows, n_cells = is_counted.nonzero()[0], len(self.feature_of_cell)
         places = self._cells.take(rows, axis=1) + node[rows] * n_cells
-        weights = self._packed[None, rows].repeat(len(places), axis=0)
-        totals = np.bincount(places.ravel(), weights.ravel(), n_nodes * n_cells).astype(np.int64).reshape(n_nodes, -1)
+        totals = np.zeros((2, n_nodes, n_cells), self._residual.dtype)
+        np.add.at(totals[0].ravel(), places.ravel(), self._residual[None, rows].repeat(len(places), axis=0).ravel())
+        np.add.at(totals[1].ravel(), places.ravel(), totals.dtype.type(1))
         # Every feature's cells add up to the whole node; taking that off restarts the running total.
-        totals[:, self.first_cell[1:]] -= totals[:, : self._first_width].sum(axis=1, keepdims=True)
-        return totals.cumsum(axis=1, out=totals)
+        whole = totals[..., : self._first_width].sum(axis=2, keepdims=True, dtype=totals.dtype)
+        totals[..., self.first_cell[1:]] -= whole
+        return totals.cumsum(axis=2, out=totals)
 
     def is_above(self, cell: np.ndarray) -> np.ndarray:
         """Given one cell per row, tell whether the row lies in a higher bin of that cell's feature."""
@@ -126,7 +125,7 @@ def _grow(
     penalty = settings.reg_lambda + _TINY
     node = np.arange(len(sizes)).repeat(sizes)
     unit = (np.maximum.reduceat(np.abs(residual), sizes.cumsum() - sizes) + _TINY) / 2**_RESIDUAL_BITS
-    histograms = _Histograms(bins, n_bins, residual / unit[node])
+    histograms = _Histograms(bins, n_bins, residual / unit[node], int(sizes.max()))
 
     # Nodes are numbered level by level, and are leaves that point at themselves until they are split.
     capacity = min(2 * len(node), len(sizes) << (settings.max_depth + 1))
@@ -152,7 +151,7 @@ def _grow(
             # Only the smaller children are counted; a larger one is its parent less its sibling.
             in_smaller = in_sample & (node >= start) & (node < middle)
             smaller = histograms.running_totals(in_smaller, node - start, len(splits))
-            totals = np.concatenate([smaller, totals[splits] - smaller])
+            totals = np.concatenate([smaller, totals.take(splits, axis=1) - smaller], axis=1)
 
     leaf = np.bincount(node, residual * in_sample, end) / (np.bincount(node, in_sample, end) + penalty)
     feature = histograms.feature_of_cell[split_cell[:end]]
@@ -167,9 +166,9 @@ def _best_cells(totals: np.ndarray, penalty: float) -> np.ndarray:
     ``L*L/l + R*R/r``. Within a node that rises with ``(L - l * mean)**2 / (l * r)``, which is cheaper.
     This is the innermost step, hence single precision and arithmetic in place.
     """
-    n_rows = totals[:, -1:].astype(np.uint16).astype(np.float32)
-    mean = totals[:, -1:].astype(np.float32) / (n_rows + 2 * penalty)
-    score, left = totals.astype(np.float32), totals.astype(np.uint16).astype(np.float32)
+    score, left = totals.astype(np.float32)
+    n_rows = left[:, -1:]
+    mean = score[:, -1:] / (n_rows + 2 * penalty)
     divisor = n_rows - left
     divisor += penalty
     left += penalty
@@ -183,10 +182,9 @@ def _best_cells(totals: np.ndarray, penalty: float) -> np.ndarray:
 
 def _weigh_splits(totals: np.ndarray, cell: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Return the gain of splitting each node after its ``cell``, and whether most rows then go below."""
-    below, whole = totals[np.arange(len(cell)), cell], totals[:, -1]
-    sides = np.array([below, whole - below, whole])
-    counts = sides.astype(np.uint16)
-    worth = (sides >> _COUNT_BITS).astype(np.float64) ** 2 / (counts + penalty)
+    below, whole = totals[:, np.arange(len(cell)), cell], totals[..., -1]
+    sums, counts = np.stack([below, whole - below, whole], axis=1)
+    worth = sums.astype(np.float64) ** 2 / (counts + penalty)
     return worth[0] + worth[1] - worth[2], counts[0] > counts[1]
 
 

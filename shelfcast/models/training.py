@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import logging
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import WARMUP_DAYS, TrainingSettings
-from shelfcast.models.backtests import evaluate
-from shelfcast.models.per_series import fit_models
+from shelfcast.models.per_series import backtest_and_fit, fit_models
 from shelfcast.operators.history import History
 from shelfcast.operators.partitioning import sort_merged
+from shelfcast.operators.running import running_position, with_running
 from shelfcast.operators.selection import select_for_training
-from shelfcast.storage.model_registry import ModelRegistry, describe_settings
+from shelfcast.storage.model_registry import ModelRegistry
 from shelfcast.storage.table import Table
-from shelfcast.storage.workspace import checkpoint, fresh_folder
+from shelfcast.storage.workspace import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # By default a run saves after every core has worked through a few tasks of this many series.
 _SERIES_PER_TASK = 96
 _WAVES_PER_SAVE = 4
-# Portions grow if a run would otherwise save more often than this, so that its table stays quick to list.
-_MAX_SAVES = 200
 _IDS_IN_MESSAGE = 20
 
 
@@ -47,8 +47,22 @@ def train(
 ) -> TrainingRun:
     """Run training under ``version``, or go on with a run of that version that was stopped."""
     chosen = select_for_training(history, prices, settings.top_n_series, settings.min_total_sales)
-    backtest = partial(evaluate, trees=settings.trees, folds=settings.folds)
-    return _register(chosen, backtest, registry, version, settings)
+    return train_chosen(chosen, registry, version, settings)
+
+
+def train_chosen(
+    priced: History,
+    registry: ModelRegistry,
+    version: str,
+    settings: TrainingSettings = TrainingSettings(),
+    saved_at: dt.datetime | None = None,
+) -> TrainingRun:
+    """Backtest, refit and register all the given series, whatever they sell."""
+
+    def fit(part: History) -> DataFrame:
+        return backtest_and_fit(part.features(), settings.trees, settings.folds)
+
+    return _register(priced, fit, registry, version, settings, saved_at)
 
 
 def register_evaluated(
@@ -59,28 +73,35 @@ def register_evaluated(
     settings: TrainingSettings = TrainingSettings(),
 ) -> TrainingRun:
     """Refit and register series that were backtested before. ``evaluations`` has one row per ``id``."""
-    report = _register(priced.only(evaluations), lambda *_: evaluations, registry, version, settings).report
+
+    def fit(part: History) -> DataFrame:
+        return fit_models(part.features("result"), settings.trees, keep=["result"]).select("*", "result.*")
+
+    results = evaluations.select("id", F.struct(*evaluations.drop("id").columns).alias("result"))
+    evaluated = priced.with_series(priced.series.join(sort_merged(results), "id"))
+    report = _register(evaluated, fit, registry, version, settings).report
     return TrainingRun(report, _unsaved(evaluations.select("id"), registry, version))
 
 
 def _register(
     chosen: History,
-    evaluation_of: Callable[[DataFrame, DataFrame], DataFrame],
+    fit: Callable[[History], DataFrame],
     registry: ModelRegistry,
     version: str,
     settings: TrainingSettings,
+    saved_at: dt.datetime | None = None,
 ) -> TrainingRun:
-    _check_same_settings(registry, version, settings)
-    pending = checkpoint(_unsaved(chosen.series, registry, version))
-    if len(chosen.days) <= WARMUP_DAYS and not settings.skip_short_series and not pending.isEmpty():
-        ids = ", ".join(row.id for row in pending.select("id").orderBy("id").take(_IDS_IN_MESSAGE))
+    chosen = chosen.with_series(checkpoint(chosen.series))
+    if len(chosen.days) <= WARMUP_DAYS and not settings.skip_short_series and not chosen.series.isEmpty():
+        ids = ", ".join(row.id for row in chosen.series.select("id").orderBy("id").take(_IDS_IN_MESSAGE))
         raise ValueError(f"{len(chosen.days)} days leave no feature rows after the warm-up, as for: {ids}")
-    for part in _portions(chosen.with_series(pending), settings.series_per_save):
-        features = part.features()
-        fitted = evaluation_of(features, part.series).join(sort_merged(fit_models(features, settings.trees)), "id")
-        registry.save(version, fitted, settings.trees, settings.folds.horizon_days)
+    method = json.dumps({"trees": asdict(settings.trees), "folds": asdict(settings.folds)})
+    registry.begin(version, method, chosen.fingerprint(), saved_at)
+    log.info("Saving under version %s; name it to go on after a stop", version)
+    for part in _portions(chosen.with_series(_unsaved(chosen.series, registry, version)), settings.series_per_save):
+        registry.save(version, fit(part), settings.trees, settings.folds.horizon_days)
     registry.publish(version)
-    return TrainingRun(registry.report(version), _unsaved(pending.select("id"), registry, version))
+    return TrainingRun(registry.report(version), _unsaved(chosen.series.select("id"), registry, version))
 
 
 def _portions(pending: History, series_per_save: int | None) -> Iterator[History]:
@@ -88,22 +109,18 @@ def _portions(pending: History, series_per_save: int | None) -> Iterator[History
     spark, n_series = pending.series.sparkSession, pending.series.count()
     cores = spark.sparkContext.defaultParallelism
     per_wave = cores * _SERIES_PER_TASK
-    n_portions = min(math.ceil(n_series / (series_per_save or _WAVES_PER_SAVE * per_wave)), _MAX_SAVES)
-    dealt = pending.series.withColumn("portion", F.pmod(F.xxhash64("id"), max(n_portions, 1)))
-    if n_portions > 1:
-        table = Table(spark, fresh_folder(spark, "pending"))
-        dealt = table.replace(dealt.hint("rebalance", "portion"), partition_by=["portion"]).read()
-    for portion in range(n_portions):
-        log.info("Training portion %d of %d, with %d series in all", portion + 1, n_portions, n_series)
-        n_tasks = cores * math.ceil(n_series / n_portions / per_wave)
-        yield pending.with_series(dealt.where(F.col("portion") == portion)).spread_evenly(n_tasks)
+    n_portions = math.ceil(n_series / (series_per_save or _WAVES_PER_SAVE * per_wave))
+    with scratch_folder(spark, "pending") as scratch:
+        dealt = pending.series.withColumn("portion", F.lit(0))
+        if n_portions > 1:
+            numbered = with_running(pending.series, [], ["id"], portion=running_position())
+            dealt = numbered.withColumn("portion", F.col("portion") % n_portions).hint("rebalance", "portion")
+            dealt = Table(spark, scratch).replace(dealt, partition_by=["portion"]).read()
+        for portion in range(n_portions):
+            log.info("Training portion %d of %d, with %d series in all", portion + 1, n_portions, n_series)
+            n_tasks = cores * math.ceil(n_series / n_portions / per_wave)
+            yield pending.with_series(dealt.where(F.col("portion") == portion)).spread_evenly(n_tasks)
 
 
 def _unsaved(series: DataFrame, registry: ModelRegistry, version: str) -> DataFrame:
     return series.join(registry.models(version).selectExpr("series_id AS id"), "id", "left_anti")
-
-
-def _check_same_settings(registry: ModelRegistry, version: str, settings: TrainingSettings) -> None:
-    earlier = registry.models(version).select("tree_settings", "horizon_days").first()
-    if earlier and tuple(earlier) != (describe_settings(settings.trees), settings.folds.horizon_days):
-        raise ValueError(f"Version {version} was begun with other settings: {earlier.asDict()}")

@@ -78,6 +78,11 @@ class Calendar:
         rows = self._rows.filter(pc.is_in(self._rows["d"], pa.array(labels.values(), pa.string())))
         return F.broadcast(self.spark.createDataFrame(rows.drop_columns(["d", "wm_yr_wk"])))
 
+    def describe(self, days: Sequence[Day]) -> list[dict]:
+        """Return the calendar's rows for some days, in date order."""
+        labels = pa.array([day.label for day in days], pa.string())
+        return self._rows.filter(pc.is_in(self._rows["d"], labels)).sort_by("date").to_pylist()
+
     def dates(self, labels: Iterable[str] | None = None) -> list[Day]:
         """Lay out the distinct dates of ``labels``, or of the whole calendar, in order."""
         known = self._days if labels is None else self._known(labels)

@@ -47,10 +47,10 @@ def feed_days(feed: DataFrame, calendar: Calendar) -> DataFrame:
     return postings.groupBy(*DAY_KEY, "date_place").agg(posted_sales().alias("sales"))
 
 
-def feed_series(feed: DataFrame) -> DataFrame:
-    """Describe each posted series by the latest non-null value of each id column."""
-    variants = feed.where("id IS NOT NULL").groupBy(*ID_COLUMNS).agg(F.max("posted_at").alias("posted_at"))
-    latest = [f"max(if({name} IS NULL, NULL, struct(posted_at, {name}))).{name} AS {name}" for name in ID_COLUMNS[1:]]
+def feed_series(feed: DataFrame, order: str = "posted_at") -> DataFrame:
+    """Describe each posted series by the non-null value of each id column that comes last in ``order``."""
+    variants = feed.where("id IS NOT NULL").groupBy(*ID_COLUMNS).agg(F.max(order).alias(order))
+    latest = [f"max(if({name} IS NULL, NULL, struct({order}, {name}))).{name} AS {name}" for name in ID_COLUMNS[1:]]
     return variants.groupBy("id").agg(*map(F.expr, latest))
 
 

@@ -7,6 +7,7 @@ only in the partition where their windows, aggregates and model fits then run.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -144,9 +145,14 @@ class History:
             )
         )
 
-    def features(self) -> DataFrame:
-        """Return the supervised table: sales and model features of each day after the warm-up."""
-        return build_features(self.daily("state_id", "sell_price"), self.calendar_by_date())
+    def features(self, *columns: str) -> DataFrame:
+        """Return the supervised table: sales, model features and the named columns of each day after the warm-up."""
+        return build_features(self.daily("state_id", "sell_price", *columns), self.calendar_by_date())
+
+    def fingerprint(self) -> str:
+        """Digest all that is known of the series and their days, whatever the order of the rows."""
+        total = self.series.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()[0]
+        return hashlib.sha256(f"{total} {self.calendar.describe(self.days)}".encode()).hexdigest()
 
     def folds(self, settings: FoldSettings = FoldSettings()) -> DataFrame:
         """Return the walk-forward folds of every series."""

@@ -91,3 +91,17 @@ class MergedHistory:
             .where("sales IS NOT NULL")
             .selectExpr(*DAY_KEY, "sales", "get(posted, place) IS NOT NULL AS is_posted")
         )
+
+
+def with_restatements(history: History, feed: DataFrame) -> History:
+    """Let feed days replace the sales of the days that a history has. No series or date is added."""
+    days = history.days[history.first_day :]
+    restated = feed_days(feed, history.calendar).where(F.col("date") <= (days[-1].date if days else None))
+    posted = restated.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("date", "sales"))).alias("posted"))
+
+    def merged(cell: Column, date: Column) -> Column:
+        return F.coalesce(F.try_element_at("posted", date), cell * F.col("copies"))
+
+    cells = F.zip_with("cells", constant_array((day.date for day in days), "date"), merged)
+    series = history.series.join(sort_merged(posted), "id", "left").withColumn("cells", cells).drop("posted")
+    return history.with_series(series).without_copies()

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array, unzip_rows
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.partitioning import by_series, series_task_count, sort_merged
+from shelfcast.operators.partitioning import broadcast_if_few, by_series, series_task_count, sort_merged
 from shelfcast.operators.prices import filled_prices, mean_weekly_prices, prices_of, with_price_spans
 from shelfcast.operators.wide import count_copies, pack_cells
-from shelfcast.schemas import CALENDAR_COLUMNS, ID_COLUMNS, PANEL_COLUMNS, PRICE_KEY, day_columns
+from shelfcast.schemas import CALENDAR_COLUMNS, ID_COLUMNS, PANEL_COLUMNS, PRICE_KEY, SHELF_KEY, day_columns
+from shelfcast.storage.workspace import checkpoint
 
 # The copies of a repeated row are restored this many to a task.
 _COPIES_PER_BLOCK = 1024
@@ -48,26 +49,33 @@ def build_panel(wide: DataFrame, calendar: Calendar, prices: DataFrame) -> DataF
     return project_panel(join_calendar(daily, calendar))
 
 
-def load_series(wide: DataFrame, calendar: Calendar, prices: DataFrame, ids: DataFrame) -> DataFrame:
-    """Build the panel, with the label ``d``, of the series in ``ids``. A repeated row counts once."""
-    days = calendar.in_date_order(day_columns(wide.columns))
-    labels, wanted = [day.label for day in days], ids.select("id").distinct()
-    series = pack_cells(wide, labels).dropDuplicates(["id"]).join(wanted, "id", "left_semi")
-    shelves = wide.select("id", "store_id", "item_id").distinct().join(wanted, "id", "left_semi")
-    priced = with_price_spans(series, prices_of(prices, shelves), [day.week for day in days])
-    daily = by_series(priced).select(
-        *ID_COLUMNS,
-        unzip_rows(d=constant_array(labels, "string"), sales=F.col("cells"), sell_price=filled_prices(len(days))),
-    )
-    return join_calendar(daily, calendar).select(*ID_COLUMNS, "d", "date", "sales", "sell_price", *CALENDAR_COLUMNS)
+def inputs_of(wide: DataFrame, prices: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Narrow the sales and prices to the series in ``ids``.
+
+    The distinct ids are stored and counted first. However often they were asked for, few of them then
+    filter both scans ahead of any shuffle.
+    """
+    wanted = broadcast_if_few(checkpoint(ids.select("id").distinct()))
+    return _with_own_prices(wide.join(wanted, "id", "left_semi"), prices)
 
 
-def load_one_series(wide: DataFrame, calendar: Calendar, prices: DataFrame, series_id: str) -> DataFrame:
-    """Build one series' panel in date order; the id is pushed down to the scan."""
+def inputs_of_one(wide: DataFrame, prices: DataFrame, series_id: str) -> tuple[DataFrame, DataFrame]:
+    """Narrow the sales and prices to one series, which must exist; the id is pushed down to the scan."""
     own_rows = wide.where(F.col("id") == series_id)
     if own_rows.select("id").isEmpty():
         raise ValueError(f"The sales have no series {series_id!r}.")
-    return load_series(own_rows, calendar, prices, own_rows).sortWithinPartitions(F.asc_nulls_last("date"))
+    return _with_own_prices(own_rows, prices)
+
+
+def load_series(wide: DataFrame, calendar: Calendar, prices: DataFrame, ids: DataFrame) -> DataFrame:
+    """Build the panel, with the label ``d``, of the series in ``ids``. A repeated row counts once."""
+    return _labelled_panel(*inputs_of(wide, prices, ids), calendar)
+
+
+def load_one_series(wide: DataFrame, calendar: Calendar, prices: DataFrame, series_id: str) -> DataFrame:
+    """Build one series' panel in date order."""
+    panel = _labelled_panel(*inputs_of_one(wide, prices, series_id), calendar)
+    return panel.sortWithinPartitions(F.asc_nulls_last("date"))
 
 
 def unknown_ids(wide: DataFrame, ids: DataFrame) -> DataFrame:
@@ -121,3 +129,18 @@ def panel_from_long(long_sales: DataFrame, calendar: Calendar, prices: DataFrame
     """
     daily = collapse_daily(join_calendar(long_sales, calendar).drop("d"))
     return project_panel(fill_prices(join_prices(daily, prices)))
+
+
+def _with_own_prices(wide: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return wide, prices_of(prices, broadcast_if_few(checkpoint(wide.select(*SHELF_KEY).distinct())))
+
+
+def _labelled_panel(wide: DataFrame, prices: DataFrame, calendar: Calendar) -> DataFrame:
+    days = calendar.in_date_order(day_columns(wide.columns))
+    labels = [day.label for day in days]
+    priced = with_price_spans(pack_cells(wide, labels).dropDuplicates(["id"]), prices, [day.week for day in days])
+    daily = by_series(priced).select(
+        *ID_COLUMNS,
+        unzip_rows(d=constant_array(labels, "string"), sales=F.col("cells"), sell_price=filled_prices(len(days))),
+    )
+    return join_calendar(daily, calendar).select(*ID_COLUMNS, "d", "date", "sales", "sell_price", *CALENDAR_COLUMNS)

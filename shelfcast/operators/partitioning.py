@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The keys of at most this many rows are sent to every executor.
+MAX_BROADCAST_KEYS = 300_000
+
 
 def series_task_count(spark: SparkSession) -> int:
     """Choose the number of tasks for a stage that turns packed series into daily rows.
@@ -36,6 +39,11 @@ def sort_merged(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark stored keys for a broadcast join if a count shows them to be few, and else for a merge join."""
+    return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge")
+
+
 def salted_lookup(many: DataFrame, one: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left-join ``one``, which is unique in ``key``, to rows of which any share may have the same key.
 

@@ -6,51 +6,62 @@ like a backtest fold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import FoldSettings
-from shelfcast.functions.arrays import constant_array
 from shelfcast.functions.metrics import mape, rmse
 from shelfcast.functions.numbers import is_finite
 from shelfcast.operators.folds import keep_complete_windows
-from shelfcast.operators.merged import MergedHistory
-from shelfcast.operators.partitioning import salted_lookup
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.operators.scoring import compare_models, cv_summary
 from shelfcast.schemas import NAIVE, TREES
 
+WINDOW_KEY = ("id", "model", "train_end")
 
-def match_actuals(log: DataFrame, actuals: MergedHistory) -> DataFrame:
-    """Return ``(id, model, train_end, date, y_true, y_pred)`` for the days whose sales are known.
 
-    Of several predictions for one day of a window, the last one that is a number counts.
+def match_actuals(log: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    """Return ``(id, model, train_end, date, y_true, y_pred)`` for the days of each window's latest issue.
+
+    An issue replaces the earlier ones whole, even if it is shorter; within it, a day's last entry counts.
+    ``y_true`` is null while the sales are unknown, and ``y_pred`` where the entry is no number.
     """
-    latest = (
-        log.where(is_finite("y_pred"))
-        .groupBy("id", "model", "train_end", "date")
-        .agg(F.max("log_id").alias("log_id"), F.max_by("y_pred", "log_id").alias("y_pred"))
-    )
-    place = F.array_position(constant_array((day.date for day in actuals.axis), "date"), F.col("date")) - 1
+    entries = log.groupBy(*WINDOW_KEY, "date").agg(F.max(F.struct("issued_at", "log_id", "y_pred")).alias("last"))
     return (
-        salted_lookup(latest, actuals.series, "id", "log_id")
-        .withColumn("place", place.cast("int"))
-        .withColumn("y_true", actuals.sales_at(F.col("place")).cast("double"))
-        .where("y_true IS NOT NULL")
-        .select("id", "model", "train_end", "date", "y_true", "y_pred")
+        entries.withColumn("latest_issue", F.max("last.issued_at").over(Window.partitionBy(*WINDOW_KEY)))
+        .where("last.issued_at = latest_issue")
+        .join(sort_merged(daily_sales), ["id", "date"], "left")
+        .withColumn("y_pred", F.when(is_finite("last.y_pred"), F.col("last.y_pred")))
+        .selectExpr(*WINDOW_KEY, "date", "double(sales) AS y_true", "y_pred")
     )
 
 
 def score_windows(matched: DataFrame) -> DataFrame:
-    """Score each window on the days that it has so far. A positive ``bias`` means predictions were too high."""
-    return matched.groupBy("id", "model", "train_end").agg(
-        F.count("*").alias("n_days"), mape().alias("mape"), rmse().alias("rmse"), F.expr("avg(y_pred - y_true) AS bias")
+    """Score each window on the days that can be scored so far; without any, its scores are null.
+
+    A positive ``bias`` means that predictions were too high.
+    """
+    error = F.col("y_pred") - F.col("y_true")
+    return matched.groupBy(*WINDOW_KEY).agg(
+        F.count(error).alias("n_days"),
+        F.when(F.count(error) > 0, mape()).alias("mape"),
+        rmse().alias("rmse"),
+        F.avg(error).alias("bias"),
     )
 
 
 def compare_issued_models(
     matched: DataFrame, series: DataFrame, horizon_days: int = FoldSettings.horizon_days
 ) -> DataFrame:
-    """Compare baseline and trees on the complete windows of each of ``series``, as a training report does."""
-    windows = matched.where(F.col("model").isin(NAIVE, TREES)).withColumnRenamed("train_end", "fold")
-    complete = keep_complete_windows(windows, horizon_days, ("id", "model", "fold"))
-    return compare_models(cv_summary(complete, series, [NAIVE, TREES]))
+    """Compare baseline and trees for each of ``series``, as a training report does: on the very same days.
+
+    A window counts if both models have ``horizon_days`` days in common that can be scored. A series without
+    one has no ``best_model``.
+    """
+    models = [NAIVE, TREES]
+    days = matched.groupBy("id", F.col("train_end").alias("fold"), "date", "y_true")
+    paired = days.agg(*[F.max(F.when(F.col("model") == name, F.col("y_pred"))).alias(name) for name in models])
+    complete = keep_complete_windows(paired.dropna(), horizon_days)
+    predictions = complete.unpivot(["id", "fold", "y_true"], models, "model", "y_pred")
+    compared = compare_models(cv_summary(predictions, series, models))
+    return compared.withColumn("best_model", F.when(F.col("folds_used_xgb") > 0, F.col("best_model")))

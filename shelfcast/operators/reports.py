@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import mape_reduction
 from shelfcast.functions.numbers import nan_to_null
+from shelfcast.operators.registry import reconcile_reports
 from shelfcast.operators.running import running_position, with_running
 from shelfcast.schemas import SCORE_COLUMNS, TREES
+from shelfcast.storage.workspace import checkpoint
 
 # A chart labels a series by the end of its id, without the suffix that all ids share.
 ID_SUFFIX = "_validation"
@@ -98,3 +100,33 @@ def summarise_runs(reports: DataFrame) -> DataFrame:
             "hardest.series_id AS hardest_series",
         )
     )
+
+
+def review(report: DataFrame, latest_files: DataFrame, n_leaders: int = 10) -> DataFrame:
+    """Put each line of one report beside its chart data and the summary of the whole report.
+
+    ``latest_files`` has the metadata of the models that load now. ``model_matches`` tells whether a series'
+    has the line's version and scores.
+    """
+    lines = checkpoint(report.withColumn("run_id", F.lit(1)))
+    summary = ("n_series", "n_xgb_best", "n_scored", "mean_naive_mape", "mean_xgb_mape", "median_reduction")
+    matches = reconcile_reports(lines, latest_files).where("status = 'match'").select("series_id", "status")
+    return (
+        chart_data(lines)
+        .join(F.broadcast(summarise_runs(lines).select("run_id", *summary)), "run_id")
+        .join(lines.select("series_id", "best_model").distinct(), "series_id")
+        .join(matches, "series_id", "left")
+        .selectExpr(
+            "series_id",
+            "int(position) AS position",
+            f"position <= {n_leaders} AS on_leaderboard",
+            "series_short",
+            "best_model",
+            "naive_cv_mape",
+            "xgb_cv_mape",
+            "mape_reduction_pct",
+            "xgb_wins",
+            "status IS NOT NULL AS model_matches",
+            *summary,
+        )
+    )

@@ -1,30 +1,36 @@
-"""Jobs that load from and look after the model registry that earlier runs left."""
+"""Jobs that load from and look after the model registry.
+
+That is the registry which earlier runs left in the data folder, together with ``models_dir``, the one that
+training runs save into.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import registry
+from shelfcast.operators import pruning, registry
 from shelfcast.schemas import day_columns
 from shelfcast.sources.registry_files import pointers
 from shelfcast.sources.tables import Tables
+from shelfcast.sources.working_registry import WorkingRegistry
 from shelfcast.storage.table import Outputs
 from shelfcast.storage.workspace import checkpoint
 
 
-def scan_model_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_model_metadata(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Type all metadata documents into ``model_metadata``, and copy broken ones to ``unreadable_metadata``."""
-    files, outputs = Tables(spark, data_dir).registry_files, Outputs(spark, out_dir)
+    files, outputs = WorkingRegistry(Tables(spark, data_dir), models_dir).files, Outputs(spark, out_dir)
     typed = outputs.table("model_metadata").replace(registry.metadata_table(files)).read()
     outputs.table("unreadable_metadata").replace(files.join(typed.where("NOT readable"), "path", "left_semi"))
     return typed.drop("path")
 
 
-def load_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_latest_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Follow each requested series' pointer to its model and metadata, and say why a load fails."""
     tables = Tables(spark, data_dir)
-    ids = tables.series_requests.selectExpr("series_id AS id")
-    return registry.load_statuses(ids, tables.registry_files, tables.saved_models)
+    return WorkingRegistry(tables, models_dir).load_statuses(tables.series_requests.selectExpr("series_id AS id"))
 
 
 def repair_latest_pointers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,30 +47,47 @@ def repair_latest_pointers(spark: SparkSession, data_dir: str, out_dir: str | No
     return repairs
 
 
-def reconcile_reports_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_model_registry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_recent: int = 3
+) -> DataFrame:
+    """Copy the registry without its superseded and broken versions, and say why each version stays or goes.
+
+    The copy is a data folder of its own, a new numbered one in ``pruned_registry``. Its pointers are written last.
+    """
+    tables, folder = Tables(spark, data_dir), Outputs(spark, out_dir).numbered_folder("pruned_registry")
+    versions = checkpoint(pruning.judge_versions(tables.registry_files, tables.saved_models, n_recent))
+    files, models = pruning.without_dropped(tables.registry_files, tables.saved_models, versions)
+    models.write.parquet(f"{folder}/saved_models.parquet")
+    files.write.parquet(f"{folder}/registry_files.parquet")
+    return versions.drop("model_dir")
+
+
+def reconcile_reports_with_registry(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, report_csv: str | None = None
+) -> DataFrame:
     """Check that reported versions are in the registry with the same scores, and find unreported ones."""
     tables = Tables(spark, data_dir)
-    return registry.reconcile_reports(tables.past_reports, tables.registry_files)
+    return registry.reconcile_reports(tables.reports(report_csv), WorkingRegistry(tables, models_dir).files)
 
 
-def model_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_as_of_request(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Find which model version was the newest when each request was made, and how old it was."""
     tables = Tables(spark, data_dir)
-    return registry.versions_as_of(tables.series_requests, tables.registry_files)
+    return registry.versions_as_of(tables.series_requests, WorkingRegistry(tables, models_dir).files)
 
 
-def model_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_score_drift(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Track how each series' error, winner and features change from one saved version to the next."""
-    return registry.score_drift(Tables(spark, data_dir).registry_files)
+    return registry.score_drift(WorkingRegistry(Tables(spark, data_dir), models_dir).files)
 
 
-def saved_model_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_feature_usage(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Count the splits of the newest saved models by feature, to see which features carry them."""
-    return registry.feature_usage(Tables(spark, data_dir).saved_models)
+    return registry.feature_usage(WorkingRegistry(Tables(spark, data_dir), models_dir).saved_models)
 
 
-def retrain_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_candidates(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """List the series that have no model, or whose sales were restated after theirs was saved."""
     tables = Tables(spark, data_dir)
-    series, labels = tables.history().with_volume().series, day_columns(tables.sales_wide.columns)
-    return registry.find_retrain_candidates(series, tables.registry_files, tables.sales_feed, labels)
+    series, files = tables.history().with_volume().series, WorkingRegistry(tables, models_dir).files
+    return registry.find_retrain_candidates(series, files, tables.sales_feed, day_columns(tables.sales_wide.columns))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import reports
 from shelfcast.sources.csv_files import read_reports
+from shelfcast.sources.registry_files import as_registry_files
 from shelfcast.sources.tables import Tables
+from shelfcast.storage.model_registry import ModelRegistry
 
 
 def comparison_chart_data(spark: SparkSession, report_csv: str, exact_text: bool = False) -> DataFrame:
@@ -14,11 +16,17 @@ def comparison_chart_data(spark: SparkSession, report_csv: str, exact_text: bool
     return reports.chart_data(read_reports(spark, report_csv, exact_text))
 
 
-def report_leaderboard(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """List each run's series with the lowest tree-model error."""
-    return reports.leaderboard(Tables(spark, data_dir).past_reports, n)
+def report_leaderboard(spark: SparkSession, data_dir: str, n: int = 10, report_csv: str | None = None) -> DataFrame:
+    """List the series with the lowest tree-model error, of each past run or of one report file."""
+    return reports.leaderboard(Tables(spark, data_dir).reports(report_csv), n)
 
 
-def report_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each run: how many series the trees won, and by how much they cut the error."""
-    return reports.summarise_runs(Tables(spark, data_dir).past_reports)
+def report_run_summary(spark: SparkSession, data_dir: str, report_csv: str | None = None) -> DataFrame:
+    """Sum up each past run, or one report file: how many series the trees won, and by how much."""
+    return reports.summarise_runs(Tables(spark, data_dir).reports(report_csv))
+
+
+def review_training_report(spark: SparkSession, report_csv: str, models_dir: str) -> DataFrame:
+    """Rank and sum up the report that a training run wrote, and check each line against the model that loads."""
+    lines = read_reports(spark, report_csv, exact_text=True)
+    return reports.review(lines, as_registry_files(ModelRegistry(spark, models_dir).load_latest(lines)))

@@ -1,19 +1,25 @@
 """Jobs that predict with the saved models, and that check how earlier predictions turned out.
 
-Models come from the data folder's registry tables, or from ``models_dir``, the registry of a training run.
+A series' model comes from ``models_dir``, the registry of training runs, or else from the data folder's registry.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import WARMUP_DAYS, FoldSettings
 from shelfcast.models.inference import predict, predict_ahead
 from shelfcast.operators import prediction_log
 from shelfcast.operators.features import add_model_features
+from shelfcast.operators.feed import feed_series
+from shelfcast.operators.history import History
 from shelfcast.operators.merged import MergedHistory
-from shelfcast.operators.partitioning import sort_merged
+from shelfcast.operators.outlook import outlook
+from shelfcast.operators.partitioning import broadcast_if_few, sort_merged
 from shelfcast.operators.registry import latest_models
+from shelfcast.plans import ingest
+from shelfcast.schemas import ID_COLUMNS, NAIVE, TREES
 from shelfcast.sources.tables import Tables
 from shelfcast.storage.model_registry import ModelRegistry
 from shelfcast.storage.table import Outputs
@@ -52,33 +58,78 @@ def predict_next_days(
     return outputs.table("next_days").replace(ahead).read()
 
 
+def publish_nightly_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models_dir: str | None = None,
+    horizon_days: int = FoldSettings.horizon_days,
+) -> DataFrame:
+    """Take in posted sales and uploaded prices, then predict every series' next days into ``nightly_predictions``.
+
+    A series without a model, or with too few days for its features, repeats its last sales. Such series are
+    listed, with the reason, in ``baseline_series``. Running again changes nothing.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
+    daily = ingest.merge_feed_into_history(spark, data_dir, outputs.folder)
+    prices = ingest.upsert_weekly_prices(spark, data_dir, outputs.folder)
+    listed = tables.sales_wide.select(*ID_COLUMNS).distinct()
+    series = checkpoint(listed.union(feed_series(tables.sales_feed, "posting_id").join(listed, "id", "left_anti")))
+    rows = checkpoint(outlook(daily, series, prices, tables.calendar, horizon_days))
+    models = _latest_models(tables, series, models_dir)
+
+    ahead = rows.where("horizon >= 1")
+    reason = f"coalesce(fault, if(n_days < {WARMUP_DAYS}, 'short_history', NULL)) AS reason"
+    reasons = ahead.where("horizon = 1").join(sort_merged(models.select("id", "fault")), "id").selectExpr("id", reason)
+    outputs.table("baseline_series").replace(reasons.where("reason IS NOT NULL"))
+    by_trees = predict_ahead(rows, models.where("fault IS NULL")).drop("date")
+    predictions = ahead.join(sort_merged(by_trees), ["id", "horizon"], "left").selectExpr(
+        "id",
+        "last_date",
+        "horizon",
+        "date",
+        "sell_price",
+        f"if(version IS NULL, '{NAIVE}', '{TREES}') AS model",
+        "version",
+        "coalesce(y_pred, last_sales) AS y_pred",
+    )
+    return outputs.table("nightly_predictions").replace(predictions).read()
+
+
 def score_issued_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every window of the prediction log against the sales known so far, feed included."""
     return prediction_log.score_windows(_logged_with_actuals(Tables(spark, data_dir)))
 
 
 def compare_issued_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say per series whether the trees also beat the baseline in production, on complete windows."""
+    """Say per series whether the trees also beat the baseline in production, on windows that both cover."""
     tables = Tables(spark, data_dir)
     series = tables.prediction_log.select("id").distinct()
     return prediction_log.compare_issued_models(_logged_with_actuals(tables), series)
 
 
 def _usable_models(tables: Tables, outputs: Outputs, models_dir: str | None) -> DataFrame:
-    if models_dir is None:
-        found = latest_models(tables.sales_wide, tables.registry_files, tables.saved_models)
-    else:
-        latest = ModelRegistry(tables.spark, models_dir).load_latest().withColumnRenamed("series_id", "id")
-        found = (
-            tables.sales_wide.select("id")
-            .distinct()
-            .join(sort_merged(latest), "id", "left")
-            .selectExpr("id", "version", "base_score", "trees", "if(version IS NULL, 'no_pointer', NULL) AS fault")
-        )
-    found = checkpoint(found)
+    found = _latest_models(tables, tables.sales_wide, models_dir)
     outputs.table("series_without_model").replace(found.where("fault IS NOT NULL").select("id", "fault"))
     return found.where("fault IS NULL")
 
 
+def _latest_models(tables: Tables, series: DataFrame, models_dir: str | None) -> DataFrame:
+    """Give each distinct ``id`` its ``version``, ``base_score`` and ``trees``, or else a ``fault``."""
+    ids = series.select("id").distinct()
+    if models_dir is None:
+        return checkpoint(latest_models(ids, tables.registry_files, tables.saved_models))
+    trained = ModelRegistry(tables.spark, models_dir).load_latest(ids.selectExpr("id AS series_id"))
+    trained = trained.selectExpr("series_id AS id", "version", "base_score", "trees")
+    others = ids.join(trained.select("id"), "id", "left_anti").withColumn("fault", F.lit("no_pointer"))
+    if tables.has("registry_files"):
+        others = latest_models(others, tables.registry_files, tables.saved_models)
+    return trained.unionByName(checkpoint(others), allowMissingColumns=True)
+
+
 def _logged_with_actuals(tables: Tables) -> DataFrame:
-    return prediction_log.match_actuals(tables.prediction_log, MergedHistory.of(tables.history(), tables.sales_feed))
+    logged = broadcast_if_few(checkpoint(tables.prediction_log.select("id").distinct()))
+    sales, feed = (rows.join(logged, "id", "left_semi") for rows in (tables.sales_wide, tables.sales_feed))
+    actuals = MergedHistory.of(History.from_wide(sales, tables.calendar), feed).daily()
+    first_date = tables.prediction_log.agg(F.min("date")).first()[0]
+    return prediction_log.match_actuals(tables.prediction_log, actuals.where(F.col("date") >= first_date))

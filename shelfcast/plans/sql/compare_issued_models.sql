@@ -1,6 +1,11 @@
 -- uses: issued_predictions
-WITH last_days AS (
+WITH common_days AS (
     SELECT * FROM issued_predictions
+    WHERE error IS NOT NULL AND model IN ('naive', 'xgb')
+    QUALIFY count(*) OVER (PARTITION BY id, train_end, date) = 2
+),
+last_days AS (
+    SELECT * FROM common_days
     QUALIFY row_number() OVER (PARTITION BY id, model, train_end ORDER BY date DESC) <= 28
 ),
 windows AS (
@@ -17,7 +22,8 @@ means AS (
         coalesce(avg(rmse) FILTER (model = 'xgb'), 'inf') AS xgb_cv_rmse,
         count(*) FILTER (model = 'naive') AS folds_used_naive,
         count(*) FILTER (model = 'xgb') AS folds_used_xgb
-    FROM (SELECT DISTINCT id FROM forecast_log) LEFT JOIN windows USING (id)
+    FROM (SELECT DISTINCT id FROM prediction_log) LEFT JOIN windows USING (id)
     GROUP BY id
 )
-SELECT id, if(xgb_cv_mape < naive_cv_mape, 'xgb', 'naive') AS best_model, * EXCLUDE (id) FROM means
+SELECT id, if(folds_used_xgb = 0, NULL, if(xgb_cv_mape < naive_cv_mape, 'xgb', 'naive')) AS best_model, * EXCLUDE (id)
+FROM means

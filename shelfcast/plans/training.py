@@ -1,28 +1,35 @@
-"""Jobs that train models and save them in the registry ``models`` of their output folder."""
+"""Jobs that train models and save them in a registry: a given one, or ``models`` in their output folder.
+
+Every run saves under a new version. A stopped run goes on, without refitting what it saved, when it is
+started again with its version and the same inputs and settings.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import ASSORTMENT_TREES, TrainingSettings
+from shelfcast.config import TrainingSettings
 from shelfcast.functions.metrics import rmse
 from shelfcast.models.inference import predict
-from shelfcast.models.training import register_evaluated, train
+from shelfcast.models.training import register_evaluated, train, train_chosen
 from shelfcast.operators.history import History
+from shelfcast.operators.merged import with_restatements
+from shelfcast.operators.panel import inputs_of
 from shelfcast.operators.partitioning import sort_merged
-from shelfcast.schemas import SCORE_COLUMNS
+from shelfcast.operators.registry import find_retrain_candidates
+from shelfcast.schemas import SCORE_COLUMNS, day_columns
 from shelfcast.sources.csv_files import InputFiles, write_report
 from shelfcast.sources.registry_files import series_key
 from shelfcast.sources.tables import Tables
-from shelfcast.storage.model_registry import ModelRegistry
+from shelfcast.sources.working_registry import WorkingRegistry
+from shelfcast.storage.model_registry import VERSION_FORMAT, ModelRegistry, utc_now
 from shelfcast.storage.table import Outputs
 from shelfcast.storage.workspace import checkpoint
 
-WHOLE_ASSORTMENT = TrainingSettings(top_n_series=None, trees=ASSORTMENT_TREES, skip_short_series=True)
-
-# A resumable run is known by its version. Name a new one for each new run into the same registry.
-DEFAULT_VERSION = "20210701_000000"
+WHOLE_ASSORTMENT = TrainingSettings(top_n_series=None, skip_short_series=True)
 
 
 def train_and_report(
@@ -49,14 +56,15 @@ def train_all_series(
     data_dir: str,
     out_dir: str | None = None,
     settings: TrainingSettings = WHOLE_ASSORTMENT,
-    version: str = DEFAULT_VERSION,
+    version: str | None = None,
 ) -> DataFrame:
-    """Train every series with enough sales. After a stop, the same call goes on without refitting.
+    """Train every series with enough sales into a new version, or go on with the run of ``version``.
 
     The report goes to ``reports``, and series too short for features are listed in ``skipped_series``.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    run = train(tables.history(), tables.weekly_prices, ModelRegistry(spark, outputs.path("models")), version, settings)
+    registry = ModelRegistry(spark, outputs.path("models"))
+    run = train(tables.history(), tables.weekly_prices, registry, version or registry.new_version(), settings)
     outputs.table("skipped_series").replace(run.skipped)
     write_report(run.report, outputs.path("reports"))
     return run.report.selectExpr(
@@ -74,7 +82,7 @@ def fit_and_register(
     data_dir: str,
     out_dir: str | None = None,
     settings: TrainingSettings = WHOLE_ASSORTMENT,
-    version: str = DEFAULT_VERSION,
+    version: str | None = None,
 ) -> DataFrame:
     """Refit and register each series of the past reports, with the scores of its latest one.
 
@@ -91,7 +99,7 @@ def fit_and_register(
     )
     reported = tables.history().only(evaluations).with_prices(tables.weekly_prices)
     reported = reported.with_series(checkpoint(reported.series))
-    run = register_evaluated(reported, evaluations, registry, version, settings)
+    run = register_evaluated(reported, evaluations, registry, version or registry.new_version(), settings)
     outputs.table("skipped_series").replace(run.skipped)
 
     loaded = registry.load_latest(run.report).withColumn("id", F.col("series_id"))
@@ -109,3 +117,41 @@ def fit_and_register(
         "train_rows",
         "train_rmse",
     )
+
+
+def retrain_stale_series(
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    settings: TrainingSettings = WHOLE_ASSORTMENT,
+    saved_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Retrain the series whose model is missing or outdated, and show what loads and what is due afterwards.
+
+    Restated days take their posted sales. The version is named after ``saved_at``, a UTC time that is now
+    by default. There is a row for every series with enough sales, with its ``reason`` and ``old_version`` from
+    before the run.
+    """
+    tables, saved_at = Tables(spark, data_dir), saved_at or utc_now().replace(microsecond=0)
+    registry = ModelRegistry(spark, models_dir or Outputs(spark).path("models"))
+    series = checkpoint(tables.history().with_volume(settings.min_total_sales).series.select("id", "total_sales"))
+
+    def due_in(state: WorkingRegistry) -> DataFrame:
+        return find_retrain_candidates(series, state.files, tables.sales_feed, day_columns(tables.sales_wide.columns))
+
+    before = WorkingRegistry(tables, registry.root, before=saved_at)
+    due = checkpoint(due_in(before).select("id", "reason"))
+    sales, prices = inputs_of(tables.sales_wide, tables.weekly_prices, due)
+    restated = with_restatements(History.from_wide(sales, tables.calendar), tables.sales_feed).with_prices(prices)
+    train_chosen(restated, registry, saved_at.strftime(VERSION_FORMAT), settings, saved_at)
+
+    after = WorkingRegistry(tables, registry.root)
+    loaded = ("status", "version", "saved_series_id", "best_model", "naive_cv_mape", "xgb_cv_mape")
+    return (
+        after.load_statuses(series)
+        .join(before.load_statuses(series).selectExpr("series_id", "version AS old_version"), "series_id")
+        .withColumnRenamed("series_id", "id")
+        .join(due, "id", "left")
+        .join(due_in(after).selectExpr("id", "true AS is_due"), "id", "left")
+        .selectExpr("id", "reason", "old_version", *loaded, "is_due IS NOT NULL AS still_due")
+    )

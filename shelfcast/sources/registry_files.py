@@ -15,7 +15,8 @@ FOLDER_PREFIX = "models/daily/id="
 
 _IN_FOLDER = rf"\A{FOLDER_PREFIX}([^/]*)/"
 _POINTER_PATH = _IN_FOLDER + r"latest\.json\z"
-_METADATA_PATH = _IN_FOLDER + r"v([^/]*)/metadata\.json\z"
+_VERSION_FOLDER = _IN_FOLDER + r"v([^/]*)"
+_METADATA_PATH = _VERSION_FOLDER + r"/metadata\.json\z"
 
 _METADATA_FIELDS = """
     series_id string, version string, best_model string, note string, horizon_days int,
@@ -85,26 +86,34 @@ def documents(files: DataFrame) -> DataFrame:
     )
 
 
-def as_registry_files(latest: DataFrame) -> DataFrame:
-    """Render ``ModelRegistry.load_latest`` rows as metadata and pointer files, for the jobs that read such."""
+def version_folder(path: str) -> Column:
+    """The ``model_dir`` of the version that a file lies under, or null."""
+    return F.nullif(F.regexp_extract(path, f"({_VERSION_FOLDER})/", 1), F.lit(""))
+
+
+def with_key_and_version(folders: DataFrame) -> DataFrame:
+    """Keep the rows whose ``model_dir`` is the folder of a version, and add its ``series_key`` and ``version``."""
+    whole = _VERSION_FOLDER + r"\z"
+    parts = {"series_key": F.regexp_extract("model_dir", whole, 1), "version": F.regexp_extract("model_dir", whole, 2)}
+    return folders.where(F.col("model_dir").rlike(whole)).withColumns(parts)
+
+
+def as_registry_files(models: DataFrame) -> DataFrame:
+    """Render rows of a ``ModelRegistry`` as metadata files, and point each folder at the one saved last."""
     scores = [f"struct(naive_{score} AS naive, xgb_{score} AS xgb) AS {score}" for score in ("cv_mape", "cv_rmse")]
-    fields = ["series_id", "version", "best_model", "note", *scores, "horizon_days", "features"]
+    fields = ["series_id", "version", "best_model", "learner", "note", *scores, "horizon_days", "features"]
     document = F.expr(f"to_json(struct({', '.join(fields)}, parse_json(tree_settings) AS xgb_params))")
-    files = F.stack(
-        F.lit(2),
-        F.concat(model_dir(), F.lit("/metadata.json")),
-        document,
-        F.concat(F.lit(FOLDER_PREFIX), "series_key", F.lit("/latest.json")),
-        F.to_json(F.struct("version")),
-    )
-    return latest.withColumn("series_key", series_key("series_id")).select(
-        files.alias("path", "content"), _utc("current_timestamp()").alias("modified_at")
-    )
+    keyed = models.withColumn("series_key", series_key("series_id"))
+    metadata = keyed.select(F.concat(model_dir(), F.lit("/metadata.json")), document, "saved_at")
+    newest = keyed.groupBy("series_key").agg(F.max(F.struct("saved_at", "version")).alias("last"))
+    pointer_path = F.concat(F.lit(FOLDER_PREFIX), "series_key", F.lit("/latest.json"))
+    latest = newest.select(pointer_path, F.to_json(F.struct("last.version")), "last.saved_at")
+    return metadata.union(latest).toDF("path", "content", "modified_at")
 
 
-def as_saved_models(latest: DataFrame) -> DataFrame:
-    """Render ``ModelRegistry.load_latest`` rows as the trees that go with ``as_registry_files``."""
-    keyed = latest.withColumn("series_key", series_key("series_id"))
+def as_saved_models(models: DataFrame) -> DataFrame:
+    """Render rows of a ``ModelRegistry`` as the trees that go with ``as_registry_files``."""
+    keyed = models.withColumn("series_key", series_key("series_id"))
     return keyed.select(model_dir().alias("model_dir"), "base_score", "trees")
 
 

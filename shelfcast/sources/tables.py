@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast import schemas
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.history import History
+from shelfcast.sources.csv_files import read_reports
+from shelfcast.storage.workspace import path_exists
 
 UPLOAD_TYPES = {
     "file_id": "bigint",
@@ -17,6 +19,7 @@ UPLOAD_TYPES = {
     "content": "string",
     "uploaded_at": "timestamp_ntz",
 }
+PREDICTION_LOG_TABLE = "forecast_log"
 PREDICTION_LOG_TYPES = {
     "log_id": "bigint",
     "id": "string",
@@ -72,7 +75,7 @@ class Tables:
     @cached_property
     def prediction_log(self) -> DataFrame:
         """The predictions that earlier models issued."""
-        return self._read("forecast_log", PREDICTION_LOG_TYPES)
+        return self._read(PREDICTION_LOG_TABLE, PREDICTION_LOG_TYPES)
 
     @cached_property
     def fold_plans(self) -> DataFrame:
@@ -99,10 +102,18 @@ class Tables:
         """Calls that asked for one series' data or model."""
         return self._read("series_requests", REQUEST_TYPES)
 
+    def reports(self, report_csv: str | None = None) -> DataFrame:
+        """Return the lines of a report that training wrote, or else those of the folder's past reports."""
+        return read_reports(self.spark, report_csv, exact_text=True) if report_csv else self.past_reports
+
     def history(self, last_days: int | None = None) -> History:
         """Return the sales history of all series, or only its last days."""
         return History.from_wide(self.sales_wide, self.calendar, last_days)
 
+    def has(self, name: str) -> bool:
+        """Tell whether the folder holds a table."""
+        return path_exists(self.spark, self._path(name))
+
     def as_stored(self, name: str) -> DataFrame:
         """Return a table with whatever columns and types its files have."""
         return self.spark.read.parquet(self._path(name))

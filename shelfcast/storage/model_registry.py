@@ -2,7 +2,8 @@
 
 Each version is a table with one row per series: its trees and their metadata. A second table points
 each series at its latest version. Models are saved first and pointers move last, in one write, so a run
-that stops at any point leaves the earlier models loadable. Nothing is ever deleted.
+that stops at any point leaves the earlier models loadable. A third table records when each version was
+begun, and from which inputs and settings. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -11,23 +12,28 @@ import datetime as dt
 import json
 import re
 from dataclasses import asdict
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import TreeSettings
 from shelfcast.functions.arrays import constant_array
+from shelfcast.operators.partitioning import broadcast_if_few
 from shelfcast.schemas import MODEL_FEATURES, NAIVE, SCORE_COLUMNS, TREES, TREES_AS_FALLBACK, TREES_TYPE, ddl
 from shelfcast.storage.table import Table
-from shelfcast.storage.workspace import list_folder
+from shelfcast.storage.workspace import checkpoint, list_folder
 
 VERSION_FORMAT = "%Y%m%d_%H%M%S"
 FALLBACK_NOTE = "The baseline won the backtest. The trees are saved so that the series has a model to serve."
 
+# What grew the trees. Reports label them ``xgb``, which is only a name.
+LEARNER = "shelfcast histogram booster"
+
 MODEL_TYPES = {
     "series_id": "string",
     "version": "string",
+    "saved_at": "timestamp_ntz",
+    "learner": "string",
     "best_model": "string",
     "note": "string",
     **dict.fromkeys(SCORE_COLUMNS, "double"),
@@ -41,10 +47,17 @@ MODEL_TYPES = {
     "trees": TREES_TYPE,
 }
 
+_RUN = "version string, saved_at timestamp_ntz, settings string, inputs string, is_published boolean"
+
 # A model of 800 deep trees takes megabytes. Small row groups keep a reader's batch of them in memory.
 _WRITE_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
+def utc_now() -> dt.datetime:
+    """The current time as the registry keeps it: in UTC, without a zone."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def describe_settings(trees: TreeSettings) -> str:
     """The JSON text under which a model's tree settings are stored."""
     return json.dumps(asdict(trees))
@@ -57,14 +70,16 @@ class ModelRegistry:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pointers = Table(spark, f"{self.root}/latest", ["series_id"], "series_id string, version string")
+        self._runs = Table(spark, f"{self.root}/runs", ["version"], _RUN)
 
     def versions(self) -> list[str]:
-        """List the versions that runs have begun to save."""
-        return [name.removeprefix("v") for name in list_folder(self.spark, f"{self.root}/versions")]
+        """List the versions that runs have begun; there is one per run."""
+        saved = {name.removeprefix("v") for name in list_folder(self.spark, f"{self.root}/versions")}
+        return sorted(saved | {run.version for run in self._runs.read().select("version").collect()})
 
     def new_version(self) -> str:
         """Name a version after the current UTC time, or the first free second after it."""
-        taken, time = set(self.versions()), dt.datetime.now(dt.timezone.utc)
+        taken, time = set(self.versions()), utc_now()
         while time.strftime(VERSION_FORMAT) in taken:
             time += dt.timedelta(seconds=1)
         return time.strftime(VERSION_FORMAT)
@@ -79,8 +94,30 @@ class ModelRegistry:
         """Return the models saved under a version, whether or not a pointer leads to them."""
         return self._table(version).read()
 
+    def published_models(self, before: dt.datetime | None = None) -> DataFrame:
+        """Return the models of all finished runs, or of those that were saved ``before`` a time."""
+        runs = self._runs.read().where("is_published")
+        return self._models_of(runs.where(F.col("saved_at") < _timestamp(before)) if before else runs)
+
+    def begin(self, version: str, settings: str, inputs: str, saved_at: dt.datetime | None = None) -> None:
+        """Start a version, whose models count as saved now or at ``saved_at``, or go on with one.
+
+        ``settings`` and ``inputs`` describe what the models are made from. Going on with others would mix
+        stale models with new ones, and is refused.
+        """
+        table = self._table(version)
+        if run := self._run(version).first():
+            if (run.settings, run.inputs) != (settings, inputs):
+                changed = "inputs" if run.settings == settings else f"settings: {run.settings}"
+                raise ValueError(f"Version {version} was begun with other {changed}. Save under a new version.")
+        elif table.exists():
+            raise ValueError(f"Version {version} has models from unknown inputs. Save under a new version.")
+        else:
+            record = F.lit(version), _timestamp(saved_at or utc_now()), F.lit(settings), F.lit(inputs), F.lit(False)
+            self._runs.upsert(self.spark.range(1, numPartitions=1).select(*record).toDF(*self._runs.read().columns))
+
     def save(self, version: str, fitted: DataFrame, trees: TreeSettings, horizon_days: int) -> None:
-        """Add series to a version, all or none. ``fitted`` has their ``id``, backtest result and model.
+        """Add series to a begun version, all or none. ``fitted`` has their ``id``, backtest result and model.
 
         The trees are saved even where the baseline won, under a label and with a note that say so.
         """
@@ -89,6 +126,8 @@ class ModelRegistry:
             {
                 "series_id": F.col("id"),
                 "version": F.lit(version),
+                "saved_at": _timestamp(self._run(version).first().saved_at),
+                "learner": F.lit(LEARNER),
                 "best_model": F.when(trees_won, TREES).otherwise(TREES_AS_FALLBACK),
                 "note": F.when(trees_won, None).otherwise(FALLBACK_NOTE),
                 "horizon_days": F.lit(horizon_days),
@@ -99,14 +138,20 @@ class ModelRegistry:
         self._table(version).append(described.select(*MODEL_TYPES), _WRITE_OPTIONS)
 
     def publish(self, version: str) -> None:
-        """Point the series of a version at it; other series keep their pointers."""
-        self._pointers.upsert(self.models(version).select("series_id", "version"))
+        """Point the series of a version at it, but for those that point at a model that was saved later."""
+        run = self._run(version)
+        later_runs = self._runs.read().where(F.col("saved_at") > _timestamp(run.first().saved_at))
+        moved = self.models(version).select("series_id", "version")
+        if not later_runs.isEmpty():
+            moved = moved.join(self._pointers.read().join(later_runs, "version", "left_semi"), "series_id", "left_anti")
+        self._pointers.upsert(moved)
+        self._runs.upsert(run.withColumn("is_published", F.lit(True)))
 
     def load_latest(self, series_ids: DataFrame | None = None) -> DataFrame:
         """Load the models that the pointers lead to: all, or those of the given ``series_id`` values."""
         pointers = self._pointers.read()
         if series_ids is not None:
-            pointers = pointers.join(series_ids.select("series_id").distinct(), "series_id", "left_semi")
+            pointers = checkpoint(pointers.join(series_ids.select("series_id").distinct(), "series_id", "left_semi"))
         return self._follow(pointers)
 
     def load_one(self, series_id: str) -> Row:
@@ -129,10 +174,21 @@ class ModelRegistry:
         )
 
     def _follow(self, pointers: DataFrame) -> DataFrame:
-        # There is one version per training run, so their names are few; only those in use are opened.
-        in_use = [row.version for row in pointers.select("version").distinct().collect()] or ["none"]
-        models = reduce(DataFrame.unionByName, map(self.models, in_use))
-        return models.join(pointers, ["series_id", "version"], "left_semi")
+        wanted = broadcast_if_few(pointers)
+        return self._models_of(pointers).join(wanted, ["series_id", "version"], "left_semi")
+
+    def _models_of(self, versions: DataFrame) -> DataFrame:
+        """Open just the named versions, of which there is one per training run, in a single scan."""
+        names = [row.version for row in versions.select("version").distinct().collect()]
+        folders = [folder for name in names for folder in self._table(name).folders()]
+        return self.spark.read.schema(ddl(MODEL_TYPES)).parquet(*folders)
+
+    def _run(self, version: str) -> DataFrame:
+        return self._runs.read().where(F.col("version") == version)
 
     def _table(self, version: str) -> Table:
         return Table(self.spark, self.path(version), ["series_id"], ddl(MODEL_TYPES))
+
+
+def _timestamp(time: dt.datetime) -> Column:
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.partitioning import MAX_BROADCAST_KEYS
 from shelfcast.storage.workspace import fresh_folder, list_folder, path_exists
 
 log = logging.getLogger(__name__)
 
-# The keys of at most this many changed rows are sent to every executor.
-MAX_BROADCAST_KEYS = 300_000
-
 _WRITE_FOLDER = re.compile(r"(\d+)-(snapshot|append|upsert)")
 
 
@@ -72,16 +70,26 @@ class Table:
         others = [name for name in writes if name not in upserts]
         if not upserts:
             return self._scan(others)
-        changed = self._latest_rows(upserts)
+        changed = self._latest_rows(self._numbered_scan(upserts), len(upserts))
         if not others:
             return changed
         return changed.unionByName(self._without_keys(self._scan(others), self._scan(upserts)))
 
     def matching(self, changes: DataFrame) -> DataFrame:
-        """Return the rows whose keys occur in ``changes``, which is read twice and so should be stored."""
-        rows = self.read()
+        """Return the rows whose keys occur in ``changes``, which is read twice and so should be stored.
+
+        The keys are applied in the scan, before writes are merged, so only the matching rows are shuffled.
+        """
+        writes = self._current_writes()
+        if not writes:
+            return self.read()
+        rows = self._numbered_scan(writes)
         keys, is_in_reach = self._overlap(rows, changes)
-        return rows.where(is_in_reach).join(keys, self.keys, "left_semi")
+        return self._latest_rows(rows.where(is_in_reach).join(keys, self.keys, "left_semi"), len(writes))
+
+    def folders(self) -> list[str]:
+        """List the folders of the writes that make up the table now."""
+        return [f"{self.path}/{name}" for name in self._current_writes()]
 
     def last_write(self) -> DataFrame:
         """Return just the rows that the last finished write brought."""
@@ -105,20 +113,18 @@ class Table:
         is_in_reach = F.col("date") >= since if since else F.lit(True)
         return keys.hint("broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge"), is_in_reach
 
-    def _latest_rows(self, upserts: list[str]) -> DataFrame:
+    def _numbered_scan(self, names: list[str]) -> DataFrame:
+        """Scan writes with their number. It is null in a partitioned snapshot, which is the oldest anyway."""
+        number = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1)").try_cast("bigint")
+        return self._scan(names).withColumn("_write", number)
+
+    def _latest_rows(self, numbered: DataFrame, n_writes: int) -> DataFrame:
         if not self.keys:
             raise ValueError(f"The table at {self.path} has upserts; name its keys to read it.")
-        if len(upserts) == 1:
-            return self._scan(upserts)
-        write_number = F.expr("bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))")
+        if n_writes == 1:
+            return numbered.drop("_write")
         newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_write"))
-        return (
-            self._scan(upserts)
-            .withColumn("_write", write_number)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_write", "_age")
-        )
+        return numbered.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_write", "_age")
 
     def _scan(self, names: list[str]) -> DataFrame:
         if not names:
@@ -170,6 +176,13 @@ class Outputs:
         """Return the location of a named output."""
         return f"{self.folder}/{name}"
 
+    def numbered_folder(self, name: str) -> str:
+        """Name a new folder for one run's files below a named output, so that earlier runs stay as they are."""
+        numbers = [int(entry) for entry in list_folder(self.spark, self.path(name)) if entry.isdecimal()]
+        folder = f"{self.path(name)}/{1 + max(numbers, default=0):010d}"
+        log.info("Writing to %s", folder)
+        return folder
+
     def table(self, name: str, keys: Sequence[str] = (), schema: str | None = None) -> Table:
         """Open a named output table, which need not exist yet."""
         return Table(self.spark, self.path(name), keys, schema)

@@ -32,16 +32,22 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data sets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A sample with enough series to judge accuracy on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
     """A small data set in which nearly every row is odd in some way."""
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample data set {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

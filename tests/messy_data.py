@@ -9,7 +9,7 @@ import random
 import pyarrow as pa
 
 from shelfcast.schemas import CALENDAR_TYPES, PRICE_TYPES
-from shelfcast.sources.tables import FOLD_PLAN_TYPES, PREDICTION_LOG_TYPES, REQUEST_TYPES
+from shelfcast.sources.tables import FOLD_PLAN_TYPES, PREDICTION_LOG_TABLE, PREDICTION_LOG_TYPES, REQUEST_TYPES
 from tests import small_data as data
 from tests.small_data import NOON, date_of, metadata_file, pointer_file, posting, report_line, sales_row, stump
 
@@ -27,7 +27,7 @@ def messy_tables(n_days: int = 320) -> dict[str, pa.Table]:
         "weekly_prices": _prices(dice, sales, n_days),
         "sales_feed": _feed(dice, n_days),
         "csv_uploads": _uploads(),
-        "forecast_log": _prediction_log(dice, n_days),
+        PREDICTION_LOG_TABLE: _prediction_log(dice, n_days),
         "fold_plans": _fold_plans(n_days),
         "registry_files": _registry_files(),
         "saved_models": _saved_models(),
@@ -161,6 +161,8 @@ def _prediction_log(dice: random.Random, n_days: int) -> pa.Table:
         for ahead in range(1, length + 1)
     ]
     rows += [(*row[:4], value, NOON) for row, value in zip(rows, [None, math.nan, 3.0])]
+    rows += [(*row[:4], 7.0, NOON + dt.timedelta(hours=1)) for row in rows if row[1] == "planner"][:4]
+    rows += [(row[0], "naive", *row[2:4], 9.0, NOON) for row in rows if row[0] == "blank"]
     numbered = [(number, *row) for number, row in enumerate(rows)]
     return data.table(PREDICTION_LOG_TYPES, numbered + numbered[::9])
 

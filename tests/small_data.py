@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.config import TreeSettings
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.history import History
 from shelfcast.schemas import CALENDAR_TYPES, ID_COLUMNS, POSTING_TYPES, PRICE_TYPES, REGISTRY_FILE_TYPES, REPORT_TYPES
@@ -20,6 +21,8 @@ from shelfcast.sources.tables import SAVED_MODEL_TYPES, UPLOAD_TYPES
 FIRST_DATE = dt.date(2011, 1, 29)
 NOON = dt.datetime(2012, 1, 1, 12)
 
+QUICK_TREES = TreeSettings(n_estimators=30, learning_rate=0.12, max_depth=3)
+
 _NODE = pa.struct(
     {"feature": pa.string(), "threshold": pa.float64(), "below": pa.int32(), "above": pa.int32(), "leaf": pa.float64()}
 )

@@ -76,6 +76,13 @@ def test_a_feature_with_more_values_than_bins_is_cut_at_quantiles():
     assert np.unique(model.predict(inputs), return_counts=True)[1].tolist() == [250] * 4
 
 
+def test_counts_stay_right_beyond_sixteen_bits():
+    inputs = (np.arange(70_000.0) % 200)[:, None]
+    labels = np.where(inputs[:, 0] < 195, 1.0, 11.0)
+    (model,) = fit_ensembles([(inputs, labels)], replace(SMALL, n_estimators=40, subsample=1))
+    np.testing.assert_allclose(model.predict(inputs), labels, atol=1e-3)
+
+
 def test_a_stored_model_predicts_the_same():
     inputs, labels = training_set(0, 200)
     (model,) = fit_ensembles([(inputs, labels)], SMALL)

@@ -1,12 +1,15 @@
 """The command line."""
 
+import inspect
 from pathlib import Path
 
 import pyarrow.csv
 import pytest
 
 from shelfcast import cli
+from shelfcast.config import TreeSettings
 from shelfcast.sources.csv_files import InputFiles
+from shelfcast.storage.model_registry import ModelRegistry
 from shelfcast.storage.table import Table
 from tests import small_data as data
 
@@ -31,6 +34,25 @@ def test_training_then_charting_its_report(spark, tmp_path, capsys):
     chart = Table(spark, f"{tmp_path}/c").read().first()
     assert chart.series_id == "tea" and chart.mape_reduction_pct > 90
     assert "xgb_wins" in capsys.readouterr().out
+    cli.main(["review", "--report", f"{tmp_path}/reports/model_comparison.csv", *folders[2:4]], spark)
+    assert "model_matches" in capsys.readouterr().out
+    cli.main(["evaluate", "tea", *folders[:2], *settings, "--result", f"{tmp_path}/e"], spark)
+    overall = Table(spark, f"{tmp_path}/e").read().where("fold = 0").first()
+    assert overall.xgb_mape == pytest.approx(chart.xgb_cv_mape)
+
+
+def test_every_job_defaults_to_the_full_trees():
+    defaults = [own.default for job in cli.BATCH_JOBS.values() for own in inspect.signature(job).parameters.values()]
+    trees = [getattr(default, "trees", default) for default in defaults]
+    full = TreeSettings(n_estimators=800, learning_rate=0.03, max_depth=8, max_bin=256)
+    assert [default for default in trees if isinstance(default, TreeSettings)] == [full] * 10
+
+
+def test_a_batch_job_takes_tree_and_fold_settings(spark, sample_dir, tmp_path):
+    settings = ["--trees", '{"n_estimators": 2}', "--folds", '{"n_folds": 1}']
+    cli.main(["run", "train_all_series", "--data", sample_dir, "--out", str(tmp_path), *settings], spark)
+    model = ModelRegistry(spark, str(tmp_path / "models")).load_latest().first()
+    assert (len(model.trees), model.folds_used_xgb) == (2, 1)
 
 
 def test_a_batch_job_writes_its_tables_to_the_output_folder(spark, sample_dir, tmp_path):

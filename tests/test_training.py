@@ -1,5 +1,6 @@
 """Training runs and the registry that they save into."""
 
+import datetime as dt
 import json
 import re
 from dataclasses import replace
@@ -9,23 +10,35 @@ import pandas as pd
 import pyarrow.csv
 import pytest
 
-from shelfcast.config import ASSORTMENT_TREES, TrainingSettings
+from shelfcast.config import TrainingSettings
 from shelfcast.models import training
+from shelfcast.models.backtests import evaluate
 from shelfcast.models.inference import predict
 from shelfcast.models.per_series import fit_models
 from shelfcast.operators.registry import load_statuses
-from shelfcast.plans import sql
+from shelfcast.plans import registry as registry_jobs
+from shelfcast.plans import reports, sql
+from shelfcast.plans.experiments import evaluate_named_series
 from shelfcast.plans.serving import predict_next_days
-from shelfcast.plans.training import WHOLE_ASSORTMENT, fit_and_register, train_all_series, train_and_report
+from shelfcast.plans.training import (
+    WHOLE_ASSORTMENT,
+    fit_and_register,
+    retrain_stale_series,
+    train_all_series,
+    train_and_report,
+)
 from shelfcast.schemas import MODEL_FEATURES, REPORT_TYPES
 from shelfcast.sources.csv_files import InputFiles
 from shelfcast.sources.registry_files import as_registry_files, as_saved_models
-from shelfcast.storage.model_registry import ModelRegistry
+from shelfcast.sources.tables import REQUEST_TYPES
+from shelfcast.storage.model_registry import LEARNER, ModelRegistry
 from shelfcast.storage.table import Outputs
 from tests import small_data as data
 from tests.comparison import assert_same_rows, run_sql, values
+from tests.small_data import QUICK_TREES
 
-QUICK = TrainingSettings(trees=ASSORTMENT_TREES)
+QUICK = TrainingSettings(trees=QUICK_TREES)
+QUICK_FOR_ALL = replace(WHOLE_ASSORTMENT, trees=QUICK_TREES)
 WEEKLY = [20 + 5 * (day % 7) for day in range(300)]
 
 
@@ -45,6 +58,18 @@ def csv_inputs(folder, **sales) -> InputFiles:
     return inputs
 
 
+def data_folder(folder, *postings, tables=None, **sales) -> str:
+    return data.write_tables(
+        folder,
+        sales_wide=data.sales_table(*[data.sales_row(*series) for series in sales.items()]),
+        day_calendar=data.calendar_table(330),
+        weekly_prices=data.price_table(),
+        sales_feed=data.feed_table(*postings),
+        series_requests=data.table(REQUEST_TYPES, [(number, name, data.NOON) for number, name in enumerate(sales)]),
+        **tables or {},
+    )
+
+
 def report_file(folder) -> pd.DataFrame:
     return pd.concat(pd.read_csv(path) for path in sorted(folder.glob("reports/model_comparison.csv/part-*")))
 
@@ -70,7 +95,7 @@ def test_a_run_from_csv_files_to_registry_and_report(spark, tmp_path):
     assert registry.models(first.saved_version).count() == 2
     fallback = registry.load_one("delisted")
     assert (fallback.best_model, len(fallback.trees), fallback.horizon_days) == ("xgb_fallback_from_naive", 800, 28)
-    assert fallback.note and fallback.features == list(MODEL_FEATURES)
+    assert fallback.learner == LEARNER and fallback.note and fallback.features == list(MODEL_FEATURES)
     assert json.loads(fallback.tree_settings)["max_depth"] == 8
     with pytest.raises(FileNotFoundError, match="'slow'"):
         registry.load_one("slow")
@@ -113,7 +138,7 @@ def test_a_stop_before_the_pointers_move_leaves_the_earlier_model_loadable(spark
 def test_a_stopped_run_goes_on_without_refitting_and_ends_like_an_unbroken_one(
     spark, sample_dir, tmp_path, monkeypatch
 ):
-    unbroken = train_all_series(spark, sample_dir, str(tmp_path / "unbroken")).toArrow()
+    unbroken = train_all_series(spark, sample_dir, str(tmp_path / "unbroken"), QUICK_FOR_ALL, "1").toArrow()
     plain = run_sql(sql.statement("backtest_naive"), sample_dir).to_pandas()
     scores = unbroken.to_pandas().merge(plain, left_on="series_id", right_on="id")
     np.testing.assert_allclose(scores[["naive_cv_mape", "naive_cv_rmse"]], scores[["cv_mape", "cv_rmse"]])
@@ -129,23 +154,23 @@ def test_a_stopped_run_goes_on_without_refitting_and_ends_like_an_unbroken_one(
 
     monkeypatch.setattr(ModelRegistry, "save", save_once_then_stop)
     with pytest.raises(Stopped):
-        train_all_series(spark, sample_dir, str(tmp_path), replace(WHOLE_ASSORTMENT, series_per_save=9))
-    assert_same_rows(train_all_series(spark, sample_dir, str(tmp_path)), unbroken, tolerance=0)
-    assert 0 < saved[0] < saved[1] == unbroken.num_rows == len(report_file(tmp_path))
+        train_all_series(spark, sample_dir, str(tmp_path), replace(QUICK_FOR_ALL, series_per_save=9), "1")
+    assert_same_rows(train_all_series(spark, sample_dir, str(tmp_path), QUICK_FOR_ALL, "1"), unbroken, tolerance=0)
+    assert 0 < saved[0] <= 9 < saved[1] == unbroken.num_rows == len(report_file(tmp_path))
 
 
 def test_a_trained_model_carries_a_weekly_pattern_into_the_next_days(spark, tmp_path):
     sales = data.sales_table(data.sales_row("weekly", WEEKLY[:140]), data.sales_row("slow", [1] * 140))
     tables = {"sales_wide": sales, "day_calendar": data.calendar_table(150), "weekly_prices": data.price_table()}
     folder = data.write_tables(tmp_path / "tables", **tables)
-    train_all_series(spark, folder, str(tmp_path))
+    train_all_series(spark, folder, str(tmp_path), QUICK_FOR_ALL)
     ahead = predict_next_days(spark, folder, str(tmp_path), models_dir=str(tmp_path / "models"))
     assert values(ahead, "y_pred") == pytest.approx(WEEKLY[140:150], abs=1)
     assert Outputs(spark, str(tmp_path)).table("series_without_model").read().collect() == [("slow", "no_pointer")]
 
 
 def test_reported_series_are_registered_with_their_latest_scores(spark, messy_dir, tmp_path):
-    rows = {row.series_id: row for row in fit_and_register(spark, messy_dir, str(tmp_path)).collect()}
+    rows = {row.series_id: row for row in fit_and_register(spark, messy_dir, str(tmp_path), QUICK_FOR_ALL).collect()}
     assert len(rows) == 4 and rows["a/b"].series_key == rows["a_b"].series_key
     assert (rows["a/b"].best_model, rows["a/b"].xgb_cv_mape) == ("xgb_fallback_from_naive", np.inf)
     assert np.isnan(rows["a_b"].naive_cv_mape) and rows["a_b"].has_note and not rows["NA"].has_note
@@ -159,3 +184,105 @@ def test_reported_series_are_registered_with_their_latest_scores(spark, messy_di
 def test_a_version_cannot_name_a_path_outside_the_registry(spark, tmp_path):
     with pytest.raises(ValueError, match="may hold only"):
         ModelRegistry(spark, str(tmp_path)).path("/../elsewhere")
+
+
+def test_a_second_run_on_new_data_saves_new_models(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    for units, n_days in ((35, 100), (1100, 130)):
+        folder = data_folder(tmp_path / str(units), tea=[units] * n_days)
+        run = train_all_series(spark, folder, str(tmp_path), QUICK_FOR_ALL).first()
+        latest = registry.load_one("tea")
+        assert (latest.version, latest.base_score, latest.train_rows) == (run.saved_version, units, n_days - 28)
+    assert len(registry.versions()) == 2
+
+
+def test_an_old_version_takes_no_new_data_and_leaves_a_newer_pointer_alone(spark, no_prices, tmp_path):
+    history, registry = data.history_of(spark, tea=WEEKLY[:60]), ModelRegistry(spark, str(tmp_path))
+    for version in ("old", "new", "old"):
+        training.train(history, no_prices, registry, version, QUICK)
+    assert registry.load_one("tea").version == "new"
+    some_prices = spark.createDataFrame(data.price_table(("tea", 1, 2.0)))
+    for changed in ((data.history_of(spark, tea=WEEKLY[1:61]), no_prices), (history, some_prices)):
+        with pytest.raises(ValueError, match="begun with other inputs"):
+            training.train(*changed, registry, "old", QUICK)
+
+
+def test_training_builds_features_once_and_never_shuffles_a_model(spark, no_prices, tmp_path, monkeypatch):
+    history = data.history_of(spark, weekly=WEEKLY, delisted=[9] * 250 + [0] * 50)
+    registry, plans, save = ModelRegistry(spark, str(tmp_path)), [], ModelRegistry.save
+
+    def note_plan(self, version, fitted, *details):
+        plans.append(fitted._jdf.queryExecution().executedPlan().toString())
+        save(self, version, fitted, *details)
+
+    monkeypatch.setattr(ModelRegistry, "save", note_plan)
+    evaluated = evaluate(history.with_prices(no_prices).features(), history.series, QUICK_TREES)
+    report = training.train(history, no_prices, registry, "1", QUICK).report
+    training.register_evaluated(history.with_prices(no_prices), evaluated, registry, "2", QUICK)
+    steps = [re.findall("MapInArrow|Window|Generate|(?<!Broadcast)Exchange", plan) for plan in plans]
+    assert [own[:5] for own in steps] == [["MapInArrow", "Window", "Window", "Generate", "Exchange"]] * 2
+    assert all(set(own[5:]) <= {"Exchange"} for own in steps)
+    assert_same_rows(report.withColumnRenamed("series_id", "id").select(evaluated.columns), evaluated)
+
+
+def test_the_registry_and_report_jobs_see_what_training_saved(spark, tmp_path):
+    folder, models = data_folder(tmp_path / "tables", tea=WEEKLY), str(tmp_path / "models")
+    assert values(registry_jobs.retrain_candidates(spark, folder, models), "reason", by="id") == ["no_model"]
+    train_all_series(spark, folder, str(tmp_path), QUICK_FOR_ALL)
+    loaded = registry_jobs.load_latest_models(spark, folder, models).first()
+    assert (loaded.status, loaded.n_trees) == ("ok", 30)
+    assert registry_jobs.retrain_candidates(spark, folder, models).isEmpty()
+    assert registry_jobs.scan_model_metadata(spark, folder, models_dir=models).first().is_latest
+    assert registry_jobs.saved_model_feature_usage(spark, folder, models).first().n_models == 1
+    report = str(tmp_path / "reports" / "model_comparison.csv")
+    assert registry_jobs.reconcile_reports_with_registry(spark, folder, models, report).first().status == "match"
+    assert reports.report_leaderboard(spark, folder, report_csv=report).first()[1:3] == (1, "tea")
+    assert reports.report_run_summary(spark, folder, report).first().n_xgb_best == 1
+
+
+def test_only_stale_series_are_retrained_and_on_their_restated_sales(spark, tmp_path):
+    given = {
+        "registry_files": data.registry_table(data.metadata_file("a_b", "1"), data.pointer_file("a_b", "1")),
+        "saved_models": data.model_table(("a_b", "1", 7.0, [])),
+    }
+    postings = [
+        data.posting(1, "a/b", 60, 52, posted_at=data.NOON + dt.timedelta(days=1)),
+        data.posting(2, "a/b", 61, 999),
+        data.posting(3, "new", 1, 20, posted_at=dt.datetime(2030, 1, 1)),
+    ]
+    sales = {"a/b": [20] * 60, "a_b": [20] * 60, "new": [20] * 60, "slow": [1] * 60}
+    folder, models = data_folder(tmp_path / "tables", *postings, tables=given, **sales), str(tmp_path / "models")
+    unscored = "xgb_fallback_from_naive", np.inf, np.inf
+    for _ in range(2):
+        rows = retrain_stale_series(spark, folder, models, QUICK_FOR_ALL, dt.datetime(2020, 5, 4, 3, 2, 1))
+        assert sorted(rows.collect()) == [
+            ("a/b", "restated", "1", "ok", "20200504_030201", "a/b", *unscored, False),
+            ("a_b", None, "1", "ok", "1", "a_b", "xgb", 0.5, 0.25, False),
+            ("new", "no_model", None, "ok", "20200504_030201", "new", *unscored, True),
+        ]
+    retrained = ModelRegistry(spark, models).load_one("a/b")
+    assert (retrained.train_rows, retrained.base_score) == (32, 21)
+
+
+def test_a_report_is_reviewed_against_the_models_that_load(spark, tmp_path):
+    inputs = csv_inputs(tmp_path, **{"thé": WEEKLY, "delisted": [9] * 200 + [0] * 100})
+    models, report = str(tmp_path / "models"), str(tmp_path / "model_comparison.csv")
+    with pytest.raises(FileNotFoundError, match="model_comparison.csv"):
+        reports.review_training_report(spark, report, models)
+    train_and_report(spark, inputs, models, str(tmp_path), QUICK)
+    train_and_report(spark, inputs, models, str(tmp_path / "later"), replace(QUICK, top_n_series=1))
+    rows = reports.review_training_report(spark, report, models)
+    assert values(rows, "series_id", "xgb_wins", "model_matches", "n_series", "n_scored", by="position") == [
+        ("thé", True, False, 2, 1),
+        ("delisted", False, True, 2, 1),
+    ]
+
+
+def test_one_named_series_is_evaluated_fold_by_fold(spark, tmp_path):
+    inputs = csv_inputs(tmp_path, steps=[10] * 272 + [20] * 28, other=WEEKLY)
+    overall, first, _, last = evaluate_named_series(spark, inputs, "steps", QUICK_TREES).orderBy("fold").collect()
+    assert first == ("steps", 1, *map(data.date_of, (216, 217, 244)), 0, 0, 0, 0, "naive")
+    assert last[5:] == (0.5, 0.5, 10, 10, "naive")
+    assert overall == ("steps", 0, None, None, None, 0.5 / 3, 0.5 / 3, 10 / 3, 10 / 3, "naive")
+    with pytest.raises(ValueError, match="'nobody'"):
+        evaluate_named_series(spark, inputs, "nobody")
