@@ -7,7 +7,8 @@ keyed by posting and sums are combined on the map side, so a dominant store or s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,15 +19,20 @@ from shelfcast.config import LAGS, MIN_TOTAL_SALES, TOP_N_SERIES, WARMUP_DAYS, W
 from shelfcast.functions.numbers import exact_amount
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.feed import DAY_KEY, dated_postings, posted_sales, unusable_postings, usable_postings
-from shelfcast.operators.prices import filled_prices, own_prices, price_spans
+from shelfcast.operators.partitioning import broadcast_if_few, sort_merged
+from shelfcast.operators.prices import filled_prices, own_prices, price_spans, prices_of
 from shelfcast.operators.selection import top_series
 from shelfcast.schemas import SALES_FEATURES, SHELF_KEY, UNKNOWN, ddl
-from shelfcast.storage.table import Outputs
-from shelfcast.streaming.runner import StreamJob, start, start_upserts, with_stored
+from shelfcast.storage.table import Outputs, Table
+from shelfcast.storage.workspace import scratch_folder, stored
+from shelfcast.streaming.runner import BATCHES_PER_COMPACTION, StreamJob, start, start_upserts, with_stored
 
 # A posting is on time up to this many days after the day that it is for.
 ON_TIME_DAYS = 1
 
+# The shortlist of best sellers is this many times as long as their list.
+_SHORTLIST_FACTOR = 50
+
 
 def keep_daily_sales(
     postings: DataFrame, calendar: Calendar, outputs: Outputs, interval: str | None = None
@@ -92,16 +98,32 @@ def keep_top_series(
     n: int = TOP_N_SERIES,
     min_total_sales: int = MIN_TOTAL_SALES,
 ) -> StreamJob:
-    """Keep the list of best sellers. Returns can drop a series from it, so all totals stay in state."""
+    """Keep the list of best sellers.
+
+    Returns can drop a series from it, so a longer ``shortlist`` of leaders is kept. A batch merges just its
+    changed totals into that: whatever ranks at or above its old last entry is certain to beat all the rest.
+    Only if too few are left is the shortlist drawn anew from all totals.
+    """
     table = outputs.table("top_series", schema="sales_rank int, id string, total_sales bigint, has_volume boolean")
+    all_totals = outputs.table("series_totals", ["id"], "id string, total_sales bigint")
+    shortlist = outputs.table("shortlist", schema="id string, total_sales bigint, sales_rank int")
     counted = _once(usable_postings(postings, calendar), "id", "sales")
     totals = counted.groupBy("id").agg(posted_sales().alias("total_sales"))
 
     def replace_list(batch: DataFrame, _: int) -> None:
-        best = top_series(batch, n).select("sales_rank", "id", "total_sales")
+        changed, leaders = all_totals.upsert(batch, BATCHES_PER_COMPACTION).last_write(), shortlist.read()
+        if last := leaders.orderBy(F.desc("sales_rank")).first():
+            is_ahead = F.when(F.col("total_sales") == last.total_sales, F.col("id") <= last.id)
+            is_ahead = is_ahead.otherwise(F.col("total_sales") > last.total_sales)
+            outdated = changed.join(F.broadcast(leaders), "id", "left_semi")
+            unchanged = leaders.drop("sales_rank").join(F.broadcast(outdated), "id", "left_anti")
+            leaders = unchanged.union(changed.where(is_ahead))
+        leaders = leaders if leaders.count() >= n else all_totals.read()
+        ranked = shortlist.replace(top_series(leaders, _SHORTLIST_FACTOR * n)).read()
+        best = ranked.where(F.col("sales_rank") <= n).select("sales_rank", "id", "total_sales")
         table.replace(best.withColumn("has_volume", F.col("total_sales") >= min_total_sales))
 
-    return StreamJob(table, (start(totals, table, "complete", replace_list, interval),))
+    return StreamJob(table, (start(totals, table, "update", replace_list, interval),))
 
 
 def keep_store_revenue(
@@ -123,32 +145,29 @@ def keep_store_revenue(
     dated = postings.where("store_id IS NOT NULL").join(calendar.table("date", "week_place"), "d")
     measures = ("units", "n_postings", "n_filled", "exact_revenue")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        price = "coalesce(get(filled, week_place), 0)"
-        increments = (
-            batch.groupBy(*SHELF_KEY, "date", "week_place")
-            .agg(posted_sales().alias("units"), F.count("*").alias("n_postings"))
-            .join(shelf_prices, list(SHELF_KEY), "left")
+    def increments(batch: DataFrame, scratch: str) -> DataFrame:
+        by_item = batch.groupBy(*SHELF_KEY, "date", "week_place")
+        sold = stored(by_item.agg(posted_sales().alias("units"), F.count("*").alias("n_postings")), scratch)
+        return (
+            sold.join(sort_merged(prices_of(shelf_prices, broadcast_if_few(sold))), list(SHELF_KEY), "left")
             .withColumn("n_filled", F.expr("if(get(own, week_place) IS NULL, n_postings, 0)"))
-            .withColumn("exact_revenue", exact_amount(F.expr(f"units * {price}")))
+            .withColumn("exact_revenue", exact_amount(F.expr("units * coalesce(get(filled, week_place), 0)")))
             .groupBy(*table.keys)
             .agg(*[F.sum(name).alias(name) for name in measures])
         )
-        totals = with_stored(increments, table, batch_id).withColumns(
-            {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in measures}
-        )
-        table.upsert(
-            totals.select(
-                *table.keys,
-                "units",
-                F.expr("double(exact_revenue) AS revenue"),
-                "n_postings",
-                "n_filled",
-                exact_amount(F.col("exact_revenue")),
-                "batch_id",
-            )
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in measures}).select(
+            *table.keys,
+            "units",
+            F.expr("double(exact_revenue) AS revenue"),
+            "n_postings",
+            "n_filled",
+            exact_amount(F.col("exact_revenue")),
+            "batch_id",
         )
 
+    add = partial(_add_batch, table, increments, totals)
     query = start(_once(dated, *SHELF_KEY, "date", "week_place", "sales"), table, "append", add, interval)
     return StreamJob(table, (query,), bookkeeping=("exact_revenue", "batch_id"))
 
@@ -165,26 +184,37 @@ def keep_next_day_features(
     schema = f"id string, last_date date, {feature_types}, days map<date,bigint>, batch_id bigint"
     table = outputs.table("next_day_features", ["id"], schema)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        increments = (
-            batch.groupBy(*DAY_KEY)
-            .agg(posted_sales().alias("sales"))
-            .groupBy("id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("date", "sales"))).alias("days"))
-        )
+    def increments(batch: DataFrame, _: str) -> DataFrame:
+        days = batch.groupBy(*DAY_KEY).agg(posted_sales().alias("sales"))
+        return days.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("date", "sales"))).alias("days"))
+
+    def totals(rows: DataFrame) -> DataFrame:
         added = "map_zip_with(days, stored.days, (date, new, old) -> coalesce(new, 0) + coalesce(old, 0))"
         latest = f"slice(sort_array(map_entries(coalesce({added}, days)), false), 1, {WARMUP_DAYS})"
-        table.upsert(
-            with_stored(increments, table, batch_id)
-            .selectExpr("id", "batch_id", f"{latest} AS latest")
+        return (
+            rows.selectExpr("id", "batch_id", f"{latest} AS latest")
             .withColumn("days", F.map_from_entries("latest"))
             .selectExpr("id", "latest[0].key AS last_date", *_features_after("latest.value"), "days", "batch_id")
         )
 
+    add = partial(_add_batch, table, increments, totals)
     query = start(_once(usable_postings(postings, calendar), *DAY_KEY, "sales"), table, "append", add, interval)
     return StreamJob(table, (query,), bookkeeping=("days", "batch_id"))
 
 
+def _add_batch(
+    table: Table,
+    increments: Callable[[DataFrame, str], DataFrame],
+    totals: Callable[[DataFrame], DataFrame],
+    batch: DataFrame,
+    batch_id: int,
+) -> None:
+    """Sum a batch up to ``increments`` by key, and upsert the ``totals`` of those and their stored rows."""
+    with scratch_folder(batch.sparkSession, "batch") as scratch:
+        changes = with_stored(stored(increments(batch, scratch), scratch), table, batch_id)
+        table.upsert(totals(changes), BATCHES_PER_COMPACTION)
+
+
 def _once(postings: DataFrame, *columns: str) -> DataFrame:
     """Let each posting through the first time that it is delivered, with only the columns needed.
 

@@ -23,8 +23,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A job that never reads its own table gains nothing from rewriting it, so it does that rarely.
-_BATCHES_PER_COMPACTION = 500
+# Compacting rewrites a whole table, while a batch should cost only what it changes. So it is done rarely.
+BATCHES_PER_COMPACTION = 500
 
 
 def read_postings(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -82,15 +82,16 @@ def start(
 
 def start_upserts(changes: DataFrame, table: Table, interval: str | None) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate. They hold totals, so a repeat is harmless."""
-    return start(changes, table, "update", lambda batch, _: table.upsert(batch, _BATCHES_PER_COMPACTION), interval)
+    return start(changes, table, "update", lambda batch, _: table.upsert(batch, BATCHES_PER_COMPACTION), interval)
 
 
 def with_stored(increments: DataFrame, table: Table, batch_id: int) -> DataFrame:
-    """Give a batch's increments their ``batch_id`` and the ``stored`` row that they are to be added to.
+    """Give a batch's stored increments their ``batch_id`` and the ``stored`` row that they are to be added to.
 
-    Rows remember the last batch that was added to them, so a repeated batch finds nothing left to add.
+    Only the rows that the batch touches are shuffled. They remember the last batch that was added to
+    them, so a repeated batch finds nothing left to add.
     """
-    stored = table.read().select(*table.keys, F.struct("*").alias("stored"))
+    stored = table.matching(increments).select(*table.keys, F.struct("*").alias("stored"))
     return (
         increments.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .join(sort_merged(stored), table.keys, "left")

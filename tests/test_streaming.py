@@ -2,11 +2,13 @@
 
 import datetime as dt
 import statistics
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.schemas import PRICE_TYPES
 from shelfcast.storage.table import Outputs, Table
 from shelfcast.streaming import postings, runner
 from shelfcast.streaming.registry import keep_newest_models
@@ -131,3 +133,44 @@ def test_a_job_on_a_timer_starts_empty_and_takes_files_as_they_land(spark, calen
     finally:
         job.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_top_list_stays_exact_when_returns_empty_its_shortlist(spark, calendar, tmp_path, monkeypatch):
+    monkeypatch.setattr(postings, "_SHORTLIST_FACTOR", 2)
+    deliveries = [{"a": 9, "b": 8, "c": 7, "d": 6}, {"a": -9, "d": 2}, {"b": -8}, {"c": 1}]
+    leaders = []
+    for number, units in enumerate(deliveries):
+        rows = [posting(10 * number + place, name, 1, units[name]) for place, name in enumerate(units)]
+        landing = data.write_tables(tmp_path / "landing", **{str(number): data.feed_table(*rows)})
+        feed, outputs = runner.read_postings(spark, landing), Outputs(spark, str(tmp_path))
+        leaders.append(postings.keep_top_series(feed, calendar, outputs, n=1).wait().first()[1:3])
+    assert leaders == [("a", 9), ("b", 8), ("d", 8), ("c", 8)]
+
+
+@pytest.mark.parametrize(
+    "job", [postings.keep_next_day_features, postings.keep_store_revenue, postings.keep_top_series]
+)
+def test_a_small_batch_shuffles_nothing_of_a_large_table(spark, calendar, tmp_path, job):
+    names = [str(number) for number in range(20_000)]
+    prices = spark.createDataFrame(data.table(PRICE_TYPES, [(name, name, 1, 2.0) for name in names]))
+    inputs = (calendar, prices) if job is postings.keep_store_revenue else (calendar,)
+    context = spark.sparkContext._jsc.sc()
+
+    def bytes_shuffled() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    feed = runner.read_postings(spark, data.write_tables(tmp_path / "landing"))
+    running, costs = job(feed, *inputs, Outputs(spark, str(tmp_path)), "200 milliseconds"), []
+    try:
+        for day, posted in enumerate([names, names, names[:1]], 1):
+            rows = [posting(day * 10**6 + int(name), name, day, 1, store_id=name) for name in posted]
+            data.write_tables(tmp_path, delivery=data.feed_table(*rows))
+            before, n_writes = bytes_shuffled(), len(list(Path(running.table.path).glob("0*")))
+            (tmp_path / "delivery.parquet").rename(tmp_path / "landing" / f"{day}.parquet")
+            while len(list(Path(running.table.path).glob("0*/_SUCCESS"))) == n_writes:
+                running.queries[0].processAllAvailable()
+            costs.append(bytes_shuffled() - before)
+    finally:
+        running.stop()
+    assert 0 < costs[2] < costs[1] / 50
