@@ -114,23 +114,27 @@ def find_zero_runs(daily: DataFrame, min_days: int = 7, prior_days: int = 28) ->
 
 
 def croston_rates(daily: DataFrame, alpha: float = 0.1) -> DataFrame:
-    """Estimate the daily demand of each series that ever sold, by Croston's method. Needs ``day``.
+    """Estimate the daily demand of each series by Croston's method; it is 0 without any sale. Needs ``day``.
 
     The sizes of demands and the intervals between them are smoothed apart, and their ratio gets the
     correction of Syntetos and Boylan (2005). Smoothing is written as the weighted sum that it equals.
+    The time before the first sale does not count: the intervals start from their mean since then.
     """
     in_order = Window.partitionBy("id").orderBy("date")
-    number = F.row_number().over(in_order)
-    n_later = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - number
-    demands = daily.where("sales > 0").withColumns(
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    demand_day = F.when(F.col("sales") > 0, F.col("day"))
+    number, n_demands = F.count(demand_day).over(_up_to(0)), F.count(demand_day).over(whole)
+    mean_wait = F.try_divide(F.max("day").over(whole) + 1 - F.col("day"), n_demands)
+    weight = F.when(number == 1, 1.0).otherwise(alpha) * F.pow(1 - alpha, n_demands - number)
+    days = daily.withColumns(
         {
-            "wait": F.col("day") - F.lag("day", 1, -1).over(in_order),
-            "weight": F.when(number == 1, 1.0).otherwise(alpha) * F.pow(1 - alpha, n_later),
+            "wait": F.coalesce(F.col("day") - F.max(demand_day).over(_up_to(-1)), mean_wait),
+            "weight": F.when(demand_day.isNotNull(), weight),
         }
     )
-    smoothed = demands.groupBy("id").agg(
-        F.expr("count(*) AS n_demands"),
+    smoothed = days.groupBy("id").agg(
+        F.expr("count(weight) AS n_demands"),
         F.expr("sum(weight * sales) AS demand_size"),
         F.expr("sum(weight * wait) AS demand_interval"),
     )
-    return smoothed.withColumn("daily_rate", F.expr("demand_size / demand_interval") * (1 - alpha / 2))
+    return smoothed.withColumn("daily_rate", F.expr("coalesce(demand_size / demand_interval, 0)") * (1 - alpha / 2))

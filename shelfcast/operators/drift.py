@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
 from shelfcast.operators.features import feature_vector
-from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import MODEL_FEATURES
 
 # A training deviation below this counts as none, and a value this close to a bound is not outside it.
@@ -17,29 +16,27 @@ MIN_DEVIATION = 1e-6
 RANGE_TOLERANCE = 1e-9
 
 
-def compare_features(training: DataFrame, recent: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Compare each series' ``recent`` feature rows with its ``training`` rows, of which it needs two.
+def compare_features(features: DataFrame, is_recent: Column, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Compare each series' recent feature rows with its other, training rows, of which it needs two.
 
     ``shift`` is the change of the mean in training deviations; ``n_outside`` counts the recent values
-    beyond the training range, where trees cannot extrapolate.
+    beyond the training range, where trees cannot extrapolate. The rows are read once: the training rows
+    fall into one group per series and feature, and each recent day into one of its own.
     """
-    known = (
-        _values(training, names)
+    summaries = {"train_mean": F.avg, "train_std": F.stddev_samp, "lowest": F.min, "highest": F.max}
+    outside = f"value < lowest - {RANGE_TOLERANCE} OR value > highest + {RANGE_TOLERANCE}"
+    return (
+        features.select("id", F.when(is_recent, F.col("date")).alias("day"), feature_vector(names))
+        .selectExpr("id", "day", "posexplode_outer(features) AS (place, value)")
+        .groupBy("id", "place", "day")
+        .agg(*[summary("value").alias(name) for name, summary in summaries.items()])
         .groupBy("id", "place")
         .agg(
-            F.avg("value").alias("train_mean"),
-            F.stddev_samp("value").alias("train_std"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
+            *[F.expr(f"max(if(day IS NULL, {name}, NULL)) AS {name}") for name in summaries],
+            F.expr("sort_array(collect_list(if(day IS NULL, NULL, lowest))) AS recent"),
         )
-        .where("train_std IS NOT NULL")
-    )
-    latest = recent.select("id", feature_vector(names)).groupBy("id").agg(F.collect_list("features").alias("rows"))
-    outside = f"value < lowest - {RANGE_TOLERANCE} OR value > highest + {RANGE_TOLERANCE}"
-    return (
-        known.join(sort_merged(latest), "id")
+        .where("train_std IS NOT NULL AND size(recent) > 0")
         .withColumn("feature", F.get(constant_array(names, "string"), "place"))
-        .selectExpr("*", "transform(rows, row -> row[place]) AS recent")
         .selectExpr("*", "aggregate(recent, 0D, (total, value) -> total + value) / size(recent) AS recent_mean")
         .selectExpr(
             "id",
@@ -51,8 +48,3 @@ def compare_features(training: DataFrame, recent: DataFrame, names: Sequence[str
             f"bigint(size(filter(recent, value -> {outside}))) AS n_outside",
         )
     )
-
-
-def _values(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    vectors = features.select("id", feature_vector(names))
-    return vectors.selectExpr("id", "posexplode_outer(features) AS (place, value)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array, unzip_rows
 from shelfcast.operators.calendar import Calendar
+from shelfcast.operators.partitioning import series_task_count
 from shelfcast.schemas import UNKNOWN
 
 # The size of a KLL quantile sketch, at which a quantile's rank is off by about 0.04% at most.
@@ -31,13 +33,20 @@ def selling_day_quantiles(daily: DataFrame, percents: Sequence[int] = (50, 90, 9
 
 
 def equal_frequency_cuts(features: DataFrame, names: Sequence[str], n_bins: int = 64) -> DataFrame:
-    """Estimate, in one pass, the points that cut each named column into equally full bins."""
+    """Estimate, in one pass, the points that cut each named column into equally full bins.
+
+    The tasks' sketches are merged in two levels, by bucket and then by feature, so that no task merges
+    much more than the square root of their number.
+    """
     shares = constant_array((cut / n_bins for cut in range(1, n_bins)), "double")
     cuts = F.kll_sketch_get_quantile_double("sketch", shares)
     return (
-        features.agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name, KLL_SIZE).alias(name) for name in names])
-        .where("n > 0")
+        features.withColumn("_bucket", F.spark_partition_id() % math.isqrt(series_task_count(features.sparkSession)))
+        .groupBy("_bucket")
+        .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name, KLL_SIZE).alias(name) for name in names])
         .unpivot("n", list(names), "feature", "sketch")
+        .groupBy("feature")
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
         .select("feature", "n", F.posexplode(cuts).alias("place", "value"))
         .selectExpr("feature", "place + 1 AS cut", "n", "value")
     )
@@ -52,9 +61,17 @@ def sketch_selling_items(feed: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def count_selling_items(sketches: DataFrame) -> DataFrame:
-    """Merge stored sketches into counts per store and week, per store, per week and overall."""
+    """Merge stored sketches into counts per store and week, per store, per week and overall.
+
+    ``all_stores`` tells the rows over all stores from those of a store that is called ``all``.
+    """
     return (
         sketches.cube("store_id", "wm_yr_wk")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("items")).alias("n_items"))
-        .selectExpr("coalesce(store_id, 'all') AS store_id", "coalesce(string(wm_yr_wk), 'all') AS week", "n_items")
+        .agg(F.grouping("store_id").alias("merged"), F.hll_sketch_estimate(F.hll_union_agg("items")).alias("n_items"))
+        .selectExpr(
+            "coalesce(store_id, 'all') AS store_id",
+            "merged = 1 AS all_stores",
+            "coalesce(string(wm_yr_wk), 'all') AS week",
+            "n_items",
+        )
     )

@@ -58,13 +58,13 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def export_wide_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the history merged with the feed as ``wide_sales.csv``, in the layout that training reads.
+    """Write the history merged with the feed as CSV, in the layout that training reads.
 
-    Returns each series' cells as they were written. An earlier export is never overwritten.
+    Each export gets a new numbered folder in ``wide_sales``. Returns each series' cells as they were written.
     """
     tables = Tables(spark, data_dir)
     export = wide_export.WideExport.of(tables.history(), tables.sales_feed)
-    write_csv(export.as_columns(), Outputs(spark, out_dir).path("wide_sales.csv"))
+    write_csv(export.as_columns(), Outputs(spark, out_dir).numbered_folder("wide_sales"))
     return export.as_text()
 
 

@@ -1,13 +1,18 @@
 -- uses: daily_sales
 WITH numbered AS (
-    SELECT id, sales, row_number() OVER (PARTITION BY id ORDER BY date) AS place FROM daily_sales
+    SELECT id, sales, date, row_number() OVER (PARTITION BY id ORDER BY date DESC) AS days_left FROM daily_sales
 ),
 demands AS (
-    SELECT *, place - lag(place, 1, 0) OVER (PARTITION BY id ORDER BY place) AS wait FROM numbered WHERE sales > 0
+    SELECT *,
+        coalesce(
+            lag(days_left) OVER (PARTITION BY id ORDER BY date) - days_left, days_left / count(*) OVER (PARTITION BY id)
+        ) AS wait
+    FROM numbered
+    WHERE sales > 0
 )
-SELECT id, count(*) AS n_demands,
-    list_reduce(list(sales::DOUBLE ORDER BY place), lambda level, x: level + 0.1 * (x - level)) AS demand_size,
-    list_reduce(list(wait::DOUBLE ORDER BY place), lambda level, x: level + 0.1 * (x - level)) AS demand_interval,
-    0.95 * demand_size / demand_interval AS daily_rate
-FROM demands
+SELECT id, count(wait) AS n_demands,
+    list_reduce(list(sales::DOUBLE ORDER BY date), lambda level, x: level + 0.1 * (x - level)) AS demand_size,
+    list_reduce(list(wait::DOUBLE ORDER BY date), lambda level, x: level + 0.1 * (x - level)) AS demand_interval,
+    coalesce(0.95 * demand_size / demand_interval, 0) AS daily_rate
+FROM (SELECT DISTINCT id FROM daily_sales) LEFT JOIN demands USING (id)
 GROUP BY id

@@ -111,7 +111,7 @@ def test_feature_cut_points_are_near_their_ranks(spark, larger_sample_dir):
 
 def test_few_items_are_counted_exactly(spark, messy_dir):
     exact = """
-        SELECT coalesce(store_id, 'all'), coalesce(wm_yr_wk::VARCHAR, 'all'), count(DISTINCT item_id)
+        SELECT coalesce(store_id, 'all'), store_id IS NULL, coalesce(wm_yr_wk::VARCHAR, 'all'), count(DISTINCT item_id)
         FROM sales_feed JOIN day_calendar USING (d)
         WHERE sales > 0 AND store_id IS NOT NULL AND item_id IS NOT NULL
         GROUP BY CUBE (store_id, wm_yr_wk)

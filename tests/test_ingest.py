@@ -81,8 +81,10 @@ def test_refreshed_features_equal_a_full_rebuild_however_often_they_are_refreshe
 
 
 def test_the_wide_export_reads_back_as_the_merged_history(spark, messy_dir, merged, tmp_path):
-    ingest.export_wide_sales(spark, messy_dir, str(tmp_path))
-    wide = read_sales(spark, str(tmp_path / "wide_sales.csv"), exact_text=True)
+    for _ in range(2):
+        ingest.export_wide_sales(spark, messy_dir, str(tmp_path))
+    _, second = sorted((tmp_path / "wide_sales").iterdir())
+    wide = read_sales(spark, str(second), exact_text=True)
     days = History.from_wide(wide, Tables(spark, messy_dir).calendar).daily("cell")
     assert_same_rows(days.where("cell IS NOT NULL").drop("cell"), merged.select([*DAY_KEY, "sales"]))
     assert wide.where("id = 'newcomer'").first()[:6] == ("newcomer", "newcomer", "dept", "cat", "S", "CA")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.panel import load_one_series
 from shelfcast.operators.partitioning import salted_lookup
 from shelfcast.operators.running import Running, running_position, with_running
-from shelfcast.plans import baselines, demand, experiments, features, panel, reports
+from shelfcast.plans import baselines, demand, experiments, features, panel, reports, serving
 from shelfcast.sources.tables import Tables
 
 
@@ -30,6 +30,28 @@ def uncoalesced(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Take away the small sizes that would hide a shuffle."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def before_first_shuffle(plan: str, column: str) -> list[str]:
+    """For each scan that reads a column, give the steps from there to the next shuffle."""
+    path, stages = [], []
+    for line in plan.splitlines():
+        depth = len(re.match("[ :+-]*", line)[0])
+        path = [(own, step) for own, step in path if own < depth] + [(depth, line)]
+        if re.search(rf"FileScan parquet \[[^]]*\b{column}#", line):
+            stages.append("\n".join(step for _, step in path).rpartition("- Exchange")[2])
+    return stages
+
+
 def after_unfolding(plan: str) -> str:
     return plan[: plan.index("Generate inline(arrays_zip")]
 
@@ -74,6 +96,34 @@ def test_a_single_series_is_filtered_in_the_scan(spark, messy_dir, explain):
     assert "EqualTo(id,blank)" in explain(rows, "formatted")
 
 
+@pytest.mark.parametrize("job", [panel.load_requested_series, experiments.evaluate_requested_series])
+def test_requested_ids_filter_both_scans_ahead_of_any_shuffle(spark, sample_dir, explain, as_on_a_cluster, job):
+    plan = explain(job(spark, sample_dir))
+    for column in ("d_1", "sell_price"):
+        stages = before_first_shuffle(plan, column)
+        assert stages and all(re.search("BroadcastHashJoin .*LeftSemi", stage) for stage in stages)
+
+
+@pytest.mark.parametrize("job", [serving.score_issued_predictions, serving.compare_issued_models])
+def test_issued_predictions_meet_single_days_not_copied_histories(spark, sample_dir, explain, as_on_a_cluster, job):
+    plan = explain(job(spark, sample_dir))
+    assert "_salt" not in plan and re.search(r"SortMergeJoin \[id#\d+, date#\d+\]", plan)
+    assert all("LeftSemi" in stage for stage in before_first_shuffle(plan, "d_1"))
+
+
+def test_drift_reads_sales_and_prices_once(spark, sample_dir, explain):
+    plan = explain(features.feature_drift(spark, sample_dir))
+    assert plan.count("FileScan") == 2 and "Exchange" not in after_unfolding(plan)
+
+
+def test_feature_sketches_never_meet_in_one_task(spark, sample_dir, explain):
+    plan = explain(features.approx_feature_bins(spark, sample_dir))
+    assert re.findall(r"Exchange (\w+\(?\w*)", after_unfolding(plan)) == [
+        "hashpartitioning(feature",
+        "hashpartitioning(_bucket",
+    ]
+
+
 @pytest.mark.parametrize("job", [panel.top_series_per_store, reports.report_leaderboard])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, explain, job):
     assert re.search("WindowGroupLimit .*Partial", explain(job(spark, sample_dir)))
