@@ -8,11 +8,6 @@ import numpy as np
 
 from shelfcast.llm.support.arrays import offsets, run_starts
 
-_EVERY_BYTE = np.uint64(0x0101010101010101)
-_BYTE_TOPS = np.uint64(0x8080808080808080)
-# At 8 * byte + k: the position of the k-th set bit of that byte.
-_SELECT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
-
 
 def encode(values: np.ndarray) -> np.ndarray:
     """Encode a non-empty, non-decreasing sequence in about ``2 + log2(last / n)`` bits per value.
@@ -23,58 +18,62 @@ def encode(values: np.ndarray) -> np.ndarray:
     values, index = values.astype(np.uint64), np.arange(len(values), dtype=np.uint64)
     width = max((int(values[-1]) // len(values)).bit_length() - 1, 0)
     n_buckets = (int(values[-1]) >> width) + 1
-    bits = np.zeros(-(-(len(values) + n_buckets + 2) // 64) * 64, bool)
+    bits = np.zeros(((len(values) + n_buckets + 2) // 64 + 1) * 64, bool)
     bits[((values >> width) + index + 1).view(np.int64)] = True
     upper = np.packbits(bits, bitorder="little").view("<u8")
     lows, word, shift = values & (1 << width) - 1, (index * width >> 6).view(np.int64), index * width & 63
     lower = np.zeros(int(word[-1]) + 3, "<u8")
     np.add.at(lower, word, lows << shift)
-    np.add.at(lower, word + 1, lows >> 1 >> 63 - shift)
+    np.add.at(lower, word + 1, lows >> 64 - shift)
     return np.concatenate([np.array([width, n_buckets, len(upper)], "<u8"), upper, lower])
 
 
 class EliasFano:
-    """Reads an encoded sequence in place, for many positions or values at once."""
+    """Reads an encoded sequence in place, for a batch of positions or values that lie close together."""
 
     def __init__(self, words: np.ndarray) -> None:
         self._width, self._n_buckets, n_upper = words[:3].tolist()
-        self._upper, lower = words[3 : 3 + n_upper], words[3 + n_upper :]
-        self._lower_at_byte = np.ndarray(8 * len(lower) - 7, "<i8", lower, strides=1)
+        self._upper, self._lower = words[3 : 3 + n_upper], words[3 + n_upper :]
         self._ones_before = offsets(np.bitwise_count(self._upper))
         self._zeros_before = 64 * np.arange(n_upper + 1) - self._ones_before
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._select(positions, True) - positions - 1) << self._width | self._low_bits(positions)
+        return (self._select(positions, ones=True) - positions - 1) << self._width | self._low_bits(positions)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the position of the first value that is at least each target, and whether it is equal."""
         bucket, wanted = np.minimum(targets >> self._width, self._n_buckets), targets & (1 << self._width) - 1
-        first, end = self._select(bucket, False) - bucket, self._select(bucket + 1, False) - bucket - 1
-        searching = np.flatnonzero(first < end)
-        low, high = first[searching], end[searching]
+        edges = np.stack([bucket, bucket + 1])
+        first, end = self._select(edges, ones=False) - edges
+        # Halve each bucket down to its first value that reaches the target, or else its last.
+        searching = np.flatnonzero(end - first > 1)
+        low, size, goal = first.take(searching), (end - first).take(searching), wanted.take(searching)
         while len(searching):
-            middle = (low + high) >> 1
-            is_less = self._low_bits(middle) < wanted[searching]
-            low, high = np.where(is_less, middle + 1, low), np.where(is_less, high, middle)
+            for _ in range(2):
+                half = size >> 1
+                low += half * (self._low_bits(low + half - 1) < goal)
+                size -= half
             first[searching] = low
-            goes_on = np.flatnonzero(low < high)
-            searching, low, high = searching[goes_on], low[goes_on], high[goes_on]
-        return first, (first < end) & (self._low_bits(first) == wanted)
-
-    def _low_bits(self, positions: np.ndarray) -> np.ndarray:
+            goes_on = np.flatnonzero(size > 1)
+            searching, low, size, goal = (values.take(goes_on) for values in (searching, low, size, goal))
+        found, has_values = self._low_bits(first), first < end
+        return first + (has_values & (found < wanted)), has_values & (found == wanted)
+
+    def _low_bits(self, positions: np.ndarray) -> np.ndarray | int:
+        if not self._width:
+            return 0
         bit = positions * self._width
-        return self._lower_at_byte[bit >> 3] >> (bit & 7) & (1 << self._width) - 1
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        window = self._lower.take(word) >> shift | self._lower[1:].take(word) << 64 - shift
+        return window.view(np.int64) & (1 << self._width) - 1
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """Find the ones or zeros with the given ranks: first their word, then their byte, then their bit."""
+        """Find the ones or zeros with the given ranks, skipping to the words that hold them."""
         before = self._ones_before if ones else self._zeros_before
-        place = before.searchsorted(ranks, "right") - 1
-        word = self._upper[place] if ones else ~self._upper[place]
-        rank = (ranks - before[place]).view(np.uint64)
-        up_to_byte = np.bitwise_count(word.view(np.uint8)).view("<u8") * _EVERY_BYTE
-        shift = np.bitwise_count((rank * _EVERY_BYTE | _BYTE_TOPS) - up_to_byte & _BYTE_TOPS).astype(np.uint64) << 3
-        entry = (word >> shift & 255) << 3 | rank - (up_to_byte << 8 >> shift & 255)
-        return (place << 6) + shift.view(np.int64) + _SELECT_IN_BYTE[entry.view(np.int64)]
+        first, last = before.searchsorted([ranks.min(), ranks.max()], "right") - 1
+        words = self._upper[first : last + 1]
+        bits = np.unpackbits((words if ones else ~words).view(np.uint8), bitorder="little")
+        return 64 * first + np.flatnonzero(bits.view(bool)).take(ranks - before[first])
 
 
 def trie_levels(paths: Sequence[np.ndarray]) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
@@ -102,16 +101,23 @@ class Trie:
     def __init__(self, arrays: Mapping[str, np.ndarray], depth: int) -> None:
         self._levels = [[EliasFano(arrays[f"{part}_{n}"]) for part in ("pointers", "words")] for n in range(depth)]
 
-    def walk(self, paths: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-        """Yield, level by level, the node that each path reaches. Neighbours share the search for a prefix."""
-        opens_node, node = np.arange(len(paths[0])) == 0, np.ones(1, np.int64)
-        prefix = np.zeros(len(paths[0]), np.int64)
-        for (pointers, values), words in zip(self._levels, paths):
-            before, last = pointers[node], pointers[node + 1]
-            opens_node = opens_node | run_starts(words)
-            rows = np.flatnonzero(opens_node)
-            parent = prefix[rows]
-            position, is_equal = values.successor(values[before][parent] + words[rows])
-            node = position * (is_equal & (position > before[parent]) & (position <= last[parent]))
-            prefix = np.cumsum(opens_node) - 1
-            yield node[prefix]
+    def walk(self, paths: Sequence[np.ndarray]) -> np.ndarray:
+        """Return, level by level, the node that each of some sorted paths reaches.
+
+        A child is searched relative to its context: as the successor of its id plus the value before the
+        context's children. Paths share the search for a common prefix, and drop out where the trie ends.
+        """
+        nodes, going = np.zeros((len(paths), len(paths[0])), np.int64), np.arange(len(paths[0]))
+        context = np.ones_like(going)
+        for reached, (pointers, values), words in zip(nodes, self._levels, paths):
+            if not len(going):
+                break
+            words, opens_context = words.take(going), run_starts(context)
+            opens_child = opens_context | run_starts(words)
+            before, last = pointers[context.compress(opens_context) + np.array([[0], [1]])]
+            parent = np.cumsum(opens_context.compress(opens_child)) - 1
+            position, is_equal = values.successor(values[before].take(parent) + words.compress(opens_child))
+            position *= is_equal & (position > before.take(parent)) & (position <= last.take(parent))
+            reached[going] = context = position.take(np.cumsum(opens_child) - 1)
+            going, context = going.compress(context > 0), context.compress(context > 0)
+        return nodes

@@ -36,6 +36,7 @@ from shelfcast.storage.workspace import fresh_folder, path_exists, qualified_pat
 
 # A pair of words is split over several shards if it is frequent; this many pairs at most can be.
 _MAX_SPLIT_PAIRS = 1_000
+_PATHS_PER_WALK = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -98,9 +99,10 @@ class NgramModel:
         def requests(block: dict) -> Iterator[tuple[int, Columns]]:
             ids = ids_and_counts(block["words"])[0]
             (shards, *paths), _, _ = self._distinct_paths(unpack(block["tokens"])[0], ids)
-            return ((shards[rows.start], _as_message([ids[words[rows]] for words in paths])) for rows in runs(shards))
+            for rows in runs(shards):
+                yield shards[rows.start], _as_message([ids.take(words[rows]) for words in paths])
 
-        replies = stored(answer(send(blocks.select("block", "tokens", "words"), requests), self._open), scratch)
+        replies = stored(answer(send(blocks.select("block", "tokens", "words"), requests), self._look_up), scratch)
         schema = "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"
         return stored(receive(blocks, replies, self._sum_up, schema))
 
@@ -109,24 +111,26 @@ class NgramModel:
 
         A token's n-gram starts one token before it, and repeats the end token to fill up.
         """
+        tokens = tokens.astype(np.int32)
         paths = [np.roll(tokens, 1), tokens]
         while len(paths) < self.settings.order:
             paths.append(np.where(paths[-1] == tokens[-1:], paths[-1], np.roll(paths[-1], -1)))
-        shards = scramble(ids[paths[0]], ids[paths[1]])
+        words = ids.take(tokens)
+        pairs = scramble(np.roll(words, 1), words)
         if self.split_pairs and len(paths) > 2:
-            shards += ids[paths[2]] % (1 + 4 * self._split_counts(shards) // self.settings.tokens_per_shard)
-        columns = [shards % self.n_shards, *paths]
+            pairs += ids.take(paths[2]) % (1 + 4 * self._split_counts(pairs) // self.settings.tokens_per_shard)
+        columns = [pairs.astype(np.uint32) % np.uint32(self.n_shards), *paths]
         order = sort_order(*columns)
-        columns = [column[order] for column in columns]
+        columns = [column.take(order) for column in columns]
         first = np.flatnonzero(run_starts(*columns[1:]))
-        return [column[first] for column in columns], order, np.diff(first, append=len(order))
+        return [column.take(first) for column in columns], order, np.diff(first, append=len(order))
 
     def _counted_paths(self, block: dict) -> Iterator[tuple[int, Columns]]:
         ids, word_counts = ids_and_counts(block["words"])
         (shards, *paths), _, counts = self._distinct_paths(_tokens_to_learn(block), ids)
         for rows in runs(shards):
             first_words = paths[0][rows]
-            message = _as_message([ids[words[rows]] for words in paths])
+            message = _as_message([ids.take(words[rows]) for words in paths])
             yield shards[rows.start], [*message, counts[rows], word_counts[first_words[run_starts(first_words)]]]
 
     def _write_shard(self, shard: int, messages: list[Columns]) -> dict[str, int]:
@@ -153,16 +157,18 @@ class NgramModel:
         write_arrays(self._path(shard), arrays)
         return {"n_ngrams": len(context_counts), "n_bytes": sum(array.nbytes for array in arrays.values())}
 
-    def _open(self, shard: int) -> Callable[[Columns], Columns]:
-        arrays = map_arrays(self._path(shard))
-        trie = Trie(arrays, self.settings.order)
-
-        def look_up(message: Columns) -> Columns:
-            nodes = list(enumerate(trie.walk([np.cumsum(message[0]), *message[1:]])))
-            probabilities = [arrays[f"probabilities_{level}"][node] for level, node in nodes[1:]]
-            return probabilities + [arrays[f"weights_{level}"][node] for level, node in nodes[1:-1]]
-
-        return look_up
+    def _look_up(self, shard: int, requests: list[Columns]) -> list[np.ndarray]:
+        """Answer with the stored probabilities and context weights along each path, walking all in one order."""
+        arrays, depth = map_arrays(self._path(shard)), self.settings.order
+        trie, bounds = Trie(arrays, depth), offsets([len(request[0]) for request in requests])
+        paths = list(map(np.concatenate, zip(*[[np.cumsum(steps), *others] for steps, *others in requests])))
+        wanted = [("probabilities", n) for n in range(1, depth)] + [("weights", n) for n in range(1, depth - 1)]
+        codes = np.empty((len(wanted), bounds[-1]), np.uint8)
+        for rows in np.array_split(sort_order(*paths), parts_for(bounds[-1], _PATHS_PER_WALK)):
+            nodes = trie.walk([words.take(rows) for words in paths])
+            for own, (name, level) in zip(codes, wanted):
+                own[rows] = arrays[f"{name}_{level}"].take(nodes[level])
+        return np.split(codes, bounds[1:-1], axis=1)
 
     def _sum_up(self, block: pa.Table, codes: Columns) -> pa.Table:
         """Interpolate each token's probabilities from the shortest context up, and add them up by document."""

@@ -56,7 +56,7 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     low_bits = (1 << position_bits) - 1
     order = np.sort(digits[0] | positions) & low_bits
     for digit in digits[1:]:
-        order = order[np.sort(digit[order] | positions) & low_bits]
+        order = order.take(np.sort(digit.take(order) | positions) & low_bits)
     return order
 
 
@@ -85,7 +85,7 @@ def pack(*arrays: np.ndarray) -> bytes:
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
         cells = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)
         header += [len(values), width]
-        frames += [codec.compress(cells[:, byte].tobytes(), asbytes=True) for byte in range(width)]
+        frames += [codec.compress(cells[:, byte].copy(), asbytes=True) for byte in range(width)]
     return b"".join([np.array(header, "<u4").tobytes(), *frames])
 
 

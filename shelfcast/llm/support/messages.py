@@ -10,13 +10,16 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.support.arrays import pack, unpack
+from shelfcast.llm.support.arrays import offsets, pack, runs, unpack
 
 MESSAGE = "shard bigint, block bigint, payload binary"
 
+_REQUEST_BYTES_AT_A_TIME = 1 << 22
+
 Columns = list[np.ndarray]
 
 
@@ -51,15 +54,19 @@ def build_shards(
     return built.agg(*[F.sum(name).alias(name) for name in totals]).first().asDict()
 
 
-def answer(requests: DataFrame, open_shard: Callable[[int], Callable[[Columns], Iterable[np.ndarray]]]) -> DataFrame:
-    """Replace each payload by its shard's answer. Any task can open a shard, so busy ones are split."""
+def answer(requests: DataFrame, look_up: Callable[[int, list[Columns]], Iterable[Columns]]) -> DataFrame:
+    """Replace each payload by its answer. ``look_up`` is given a shard and a few megabytes of its requests.
+
+    Any task can open any shard, so the requests to a busy one are split.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = look_up = None
-        for request in each_row(batches):
-            if request["shard"] != shard:
-                shard, look_up = request["shard"], open_shard(request["shard"])
-            yield message_batch(request["block"], [(shard, look_up(unpack(request["payload"])))])
+        for batch in batches:
+            portion = offsets(pc.binary_length(batch["payload"]).to_numpy())[:-1] // _REQUEST_BYTES_AT_A_TIME
+            for rows in runs(batch["shard"].to_numpy(), portion):
+                own = batch[rows]
+                replies = look_up(own["shard"][0].as_py(), [unpack(payload) for payload in own["payload"].to_pylist()])
+                yield own.drop_columns("payload").append_column("payload", [pack(*columns) for columns in replies])
 
     return requests.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(run, MESSAGE)
 

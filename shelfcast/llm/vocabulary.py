@@ -8,7 +8,7 @@ by a 63-bit hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.support.array_files import map_arrays, write_arrays
 from shelfcast.llm.support.arrays import list_array, pack, runs, unpack
 from shelfcast.llm.support.corpus import parts_for, texts
-from shelfcast.llm.support.messages import answer, build_shards, receive, send
+from shelfcast.llm.support.messages import Columns, answer, build_shards, receive, send
 from shelfcast.llm.support.text import split_words, text_blocks
 
-UNKNOWN = 0
-
 _END_HASH = 0
 _BLOCK = "doc_id array<bigint>, learn array<boolean>, length array<bigint>, tokens binary, words binary"
 
@@ -46,7 +44,7 @@ def token_blocks(docs: DataFrame, learn: Column, block_bytes: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Word counts and ids in files by range of hash. Ids start at 1, and frequent words have small ones."""
+    """Word counts and ids in files by range of hash. Frequent words have small ids, and unknown ones 0."""
 
     folder: str
     n_shards: int
@@ -59,11 +57,11 @@ class Vocabulary:
         n_shards = parts_for(blocks.agg(F.sum("n_words")).first()[0], entries_per_shard)
         layout = cls(folder, n_shards)
 
-        def counted_words(block: dict) -> Iterator[tuple[int, list[np.ndarray]]]:
+        def counted_words(block: dict) -> Iterator[tuple[int, Columns]]:
             hashes, counts = unpack(block["words"])
             return layout._by_shard(hashes[counts > 0], counts[counts > 0])
 
-        def write(shard: int, messages: list[list[np.ndarray]]) -> dict[str, int]:
+        def write(shard: int, messages: list[Columns]) -> dict[str, int]:
             hashes, counts = map(np.concatenate, zip([np.zeros(0, np.int64)] * 2, *messages))
             hashes, place = np.unique(hashes, return_inverse=True)
             totals, ids = np.zeros_like(hashes), np.zeros_like(hashes)
@@ -79,29 +77,27 @@ class Vocabulary:
         """Look the words of stored ``token_blocks`` up: ``words`` becomes their sorted ids and their counts."""
         requests = send(blocks.select("block", "words"), lambda block: self._by_shard(unpack(block["words"])[0]))
 
-        def translate(block: pa.Table, answers: list[np.ndarray]) -> pa.Table:
+        def translate(block: pa.Table, answers: Columns) -> pa.Table:
             ids, first, place = np.unique(answers[0], return_index=True, return_inverse=True)
             tokens = place[unpack(block["tokens"][0].as_py())[0]]
             block = block.drop_columns("tokens").append_column("tokens", [[pack(tokens)]])
             return block.append_column("words", [[pack(np.diff(ids, prepend=0), answers[1][first])]])
 
-        replies = answer(requests, self._open)
+        replies = answer(requests, self._look_up)
         without_words = blocks.select("block", "doc_id", "learn", "length", "tokens")
         return receive(without_words, replies, translate, f"block bigint, {_BLOCK}")
 
-    def _open(self, shard: int) -> Callable[[list[np.ndarray]], Iterable[np.ndarray]]:
+    def _look_up(self, shard: int, requests: list[Columns]) -> Iterator[Columns]:
         arrays = map_arrays(self._path(shard))
-
-        def look_up(request: list[np.ndarray]) -> Iterable[np.ndarray]:
-            if not len(arrays["hashes"]):
-                return np.full((2, len(request[0])), UNKNOWN)
-            place = arrays["hashes"][:-1].searchsorted(request[0])
-            is_known = arrays["hashes"][place] == request[0]
-            return arrays["ids"][place] * is_known, arrays["counts"][place] * is_known
-
-        return look_up
-
-    def _by_shard(self, hashes: np.ndarray, *others: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+        for (hashes,) in requests:
+            if len(arrays["hashes"]):
+                place = arrays["hashes"][:-1].searchsorted(hashes)
+                is_known = arrays["hashes"].take(place) == hashes
+                yield [arrays[name].take(place) * is_known for name in ("ids", "counts")]
+            else:
+                yield [np.zeros_like(hashes)] * 2
+
+    def _by_shard(self, hashes: np.ndarray, *others: np.ndarray) -> Iterator[tuple[int, Columns]]:
         shards = (hashes >> 32) * self.n_shards >> 31
         return ((shards[rows.start], [column[rows] for column in (hashes, *others)]) for rows in runs(shards))
 
