@@ -17,15 +17,18 @@ from shelfcast.llm.support.text import split_words
 MAX_REMEMBERED_WORDS = 2_000_000
 
 _TEXTS_PER_CALL = 256
-# Text on which a tokenizer shows whether white space, or the neighbours of a word, matter to it.
-_PROBE = " It's  a\ttest:\r\n\n1,234 (naïve) ΟΔΟΣ \x0b́x\x0c'll 語 .\n. the end "
+_WORDS_PER_TEXT = 64
+_CLOSING_MARKS = ".,;:!?"
+# Text on which a tokenizer shows whether case, white space or the neighbours of a word matter to it.
+_PROBE = " It's  a\tTest:\r\n\n1,234. (naïve) Été, ΟΔΟΣ?! \x0b\u0301x\x0c'll 語; .\n. etc. USA... 'so'. The end "
 
 
 class BlockTokenizer:
     """Encodes many texts at once, adding no special tokens. Broadcast it to keep its memory between tasks.
 
-    Most of a corpus is the same words again. For a tokenizer that drops white space and never looks
-    across it, each distinct word is encoded once and remembered. Any other encodes the texts whole.
+    Most of a corpus is the same words again. For a tokenizer that marks word ends, ignores case and white
+    space, and parts letters from punctuation, each distinct word is encoded once and remembered. Any other
+    tokenizer encodes the texts whole.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -34,13 +37,8 @@ class BlockTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in order, and how many each has."""
-        if not self._works_by_word:
-            encoded = self._encode_each(texts)
-            return encoded.values.to_numpy(), np.diff(encoded.offsets.to_numpy()).astype(np.int64)
-        words, n_words = split_words(texts.cast(pa.string()))
-        words = words.dictionary_encode()
-        encoded = self._look_up(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), np.diff(encoded.offsets.to_numpy()[offsets(n_words)]).astype(np.int64)
+        encoded = self._encode_by_word(texts) if self._works_by_word else self._encode_whole(texts)
+        return encoded.values.to_numpy(), np.diff(encoded.offsets.to_numpy()).astype(np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -49,28 +47,51 @@ class BlockTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Tell for each id whether it is the last of a word."""
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        flags = np.zeros(max(vocabulary.values()) + 1, bool)
+        flags[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return flags
+
     @cached_property
     def _works_by_word(self) -> bool:
         probe = pa.array([_PROBE])
-        return self._encode_each(probe).values.equals(self._encode_each(split_words(probe)[0]).values)
+        return self._ends_word.any() and self._encode_by_word(probe).equals(self._encode_whole(probe))
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words, n_words = split_words(texts.cast(pa.string()))
+        words = words.dictionary_encode()
+        halves = _stems_and_marks(words.dictionary).dictionary_encode()
+        by_word = _joined(self._look_up(halves.dictionary).take(halves.indices), np.full(len(words.dictionary), 2))
+        return _joined(by_word.take(words.indices), n_words)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """Return the ids of distinct words, encoding only those that are not remembered."""
         memory = pa.Table.from_batches(self._remembered, pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}))
         places = pc.index_in(memory["word"], words)
-        known_places, known_ids = places.drop_null().to_numpy(), memory["ids"].filter(places.is_valid())
-        new_places = np.delete(np.arange(len(words)), known_places)
-        new_words = words.take(new_places)
-        new_ids = self._encode_each(new_words)
+        known, known_ids = places.drop_null().to_numpy(), memory["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(words)), known)
+        is_plain = pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False)
+        plain, mixed = new[is_plain], new[~is_plain]
+        new_ids = pa.concat_arrays([self._encode_plain(words.take(plain)), self._encode_whole(words.take(mixed))])
         if len(memory) > MAX_REMEMBERED_WORDS:
             # Frequent words were met early, so the later ones make room.
             del self._remembered[len(self._remembered) // 2 :]
-        self._remembered.append(pa.record_batch({"word": new_words, "ids": new_ids}))
+        self._remembered.append(pa.record_batch({"word": words.take(np.append(plain, mixed)), "ids": new_ids}))
         order = np.empty(len(words), np.int64)
-        order[np.concatenate([known_places, new_places])] = np.arange(len(words))
+        order[np.concatenate([known, plain, mixed])] = np.arange(len(words))
         return pa.concat_arrays([*known_ids.chunks, new_ids]).take(order)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of letters alone many to a text, which halves their cost, and part them at their ends."""
+        sizes = np.diff(np.arange(0, len(words), _WORDS_PER_TEXT), append=len(words))
+        ids = self._encode_whole(pc.binary_join(list_array(words, sizes), " ")).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return list_array(ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_whole(words)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         strings, parts, lengths = texts.to_numpy(zero_copy_only=False).tolist(), [np.zeros(0, np.uint32)], []
         for first in range(0, len(strings), _TEXTS_PER_CALL):
             call = strings[first : first + _TEXTS_PER_CALL]
@@ -78,3 +99,23 @@ class BlockTokenizer:
             parts.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             lengths += map(len, lists)
         return list_array(np.concatenate(parts), lengths)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Halve every word, so that ``Word,`` and ``word`` share an entry: its letters in lower case, and what closes it.
+
+    Anything else is its own first half. So is a word that ends in ``İ`` or a later letter, whose normal form
+    may end in an accent, which a tokenizer would join with the punctuation.
+    """
+    stems, lengths = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.binary_length(words)
+    can_part = pc.and_(pc.utf8_is_alpha(stems), pc.less(pc.utf8_slice_codeunits(stems, -1), "İ"))
+    stem_lengths = pc.if_else(can_part, pc.binary_length(stems), lengths).to_numpy()
+    bounds = offsets(np.column_stack([stem_lengths, lengths.to_numpy() - stem_lengths]).ravel()).astype(np.int32)
+    lowered = pc.if_else(can_part, pc.ascii_lower(words), words)
+    text = pc.binary_join(list_array(lowered, [len(lowered)]), "")[0].as_buffer()
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), text)
+
+
+def _joined(lists: pa.ListArray, sizes: np.ndarray) -> pa.ListArray:
+    """Concatenate runs of consecutive lists."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets(sizes)), lists.values)
