@@ -23,13 +23,11 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep those that are more likely than not in one.
 
-    Texts that are null or have no letter go, and so do all if none is labelled. A missing ``lang`` becomes
-    the predicted one. Repeated rows stay.
+    Texts that are null or have no letter go, and so do all if none is labelled. Repeated rows stay.
     """
     docs = _documents(docs)
     guessed = LanguageClassifier.fit(docs).predict(docs)
-    kept = guessed.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return _documents(kept.withColumn("lang", F.coalesce("lang", "lang_pred")))
+    return _documents(guessed.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
