@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.support.arrays import list_array, offsets, ranges, runs
-from shelfcast.llm.support.broadcasting import broadcast_if_few
 from shelfcast.llm.support.components import connected_components
 from shelfcast.llm.support.corpus import one_row_per_id, parts_for, texts
 from shelfcast.llm.support.text import split_words, text_blocks
-from shelfcast.operators.partitioning import salted_lookup, sort_merged
+from shelfcast.operators.partitioning import broadcast_if_few, salted_lookup, sort_merged
 from shelfcast.storage.workspace import scratch_folder, stored
 
 SEED = 42

@@ -1,13 +1,11 @@
-"""Sending small things to every executor."""
+"""Sending objects of this package to every executor."""
 
 from __future__ import annotations
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-
-from shelfcast.storage.table import MAX_BROADCAST_KEYS
+from pyspark.sql import SparkSession
 
 
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
@@ -15,11 +13,6 @@ def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark stored keys for a broadcast join if a count shows them to be few, and else for a merge join."""
-    return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge")
-
-
 class _ByValue:
     def __init__(self, value: object) -> None:
         self._value = value
