@@ -1,7 +1,7 @@
 """Squared-error gradient boosting on the few hundred rows of one series.
 
-This is the step that a task runs once Spark has grouped a series' rows. It follows the histogram method
-of Chen and Guestrin (2016): start from the mean, grow each tree level by level on a sample of rows and
+This is the step that a task runs once Spark has grouped a series' rows. It follows Chen and Guestrin (2016)
+on binned, presorted features: start from the mean, grow each tree level by level on a sample of rows and
 columns, and give a leaf the sum of its residuals divided by its row count plus the L2 penalty.
 
 On so few rows NumPy's cost per call outweighs its cost per row, so several training sets are stacked
@@ -21,6 +21,10 @@ from shelfcast.models.ensemble import LEAF, Ensemble
 # To choose splits, a residual is scaled to an integer of this many bits, which makes all sums exact.
 _RESIDUAL_BITS = 20
 
+# Every feature lists the rows of each node by bin. An *entry* of such a list is the bin above the row's number.
+_ROW_BITS = 40
+_ROW_MASK = (1 << _ROW_BITS) - 1
+
 # More sets than this no longer fit the processor's cache together.
 _SETS_PER_STACK = 12
 
@@ -51,8 +55,9 @@ def fit_ensembles(sets: Sequence[tuple[np.ndarray, np.ndarray]], settings: TreeS
 def _fit_stack(sets: Sequence[tuple[np.ndarray, np.ndarray]], settings: TreeSettings) -> list[Ensemble]:
     bins, thresholds = zip(*[_bin_inputs(inputs, settings.max_bin) for inputs, _ in sets])
     bins = np.hstack(bins)
-    n_bins = bins.max(axis=1) + 1
     sizes = np.array([len(labels) for _, labels in sets])
+    entries = bins.astype(np.int64) << _ROW_BITS | np.arange(sizes.sum())
+    entries = np.hstack([np.sort(own) for own in np.hsplit(entries, sizes.cumsum()[:-1])])
     base_scores = [float(labels.mean()) for _, labels in sets]
     residual = np.concatenate([labels for _, labels in sets]) - np.repeat(base_scores, sizes)
 
@@ -64,7 +69,7 @@ def _fit_stack(sets: Sequence[tuple[np.ndarray, np.ndarray]], settings: TreeSett
 
     trees = []
     for in_sample, columns in zip(row_samples, np.sort(column_samples)):
-        nodes, leaf_of_row = _grow(bins[columns], n_bins[columns], residual, in_sample, sizes, settings)
+        nodes, leaf_of_row = _grow(bins[columns], entries[columns], residual, in_sample, sizes, settings)
         residual -= nodes.leaf[leaf_of_row]
         trees.append(nodes._replace(feature=columns[nodes.feature]))
     return _separate(trees, base_scores, thresholds)
@@ -85,37 +90,9 @@ def _bin_inputs(inputs: np.ndarray, max_bin: int) -> tuple[np.ndarray, np.ndarra
     return bins, thresholds
 
 
-class _Histograms:
-    """Totals of the sampled rows by node and *cell*: the bins of all features, laid end to end."""
-
-    def __init__(self, bins: np.ndarray, n_bins: np.ndarray, scaled_residual: np.ndarray, most_rows: int) -> None:
-        self.first_cell = n_bins.cumsum(dtype=np.int32) - n_bins
-        self.feature_of_cell = np.arange(len(n_bins)).repeat(n_bins)
-        self._first_width = n_bins[0]
-        self._cells = bins + self.first_cell[:, None]
-        self._rows = np.arange(len(scaled_residual))
-        self._residual = np.rint(scaled_residual).astype(np.int32 if most_rows << _RESIDUAL_BITS < 2**31 else np.int64)
-
-    def running_totals(self, is_counted: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
-        """For each node and cell, total that bin and the lower bins of its feature: the residuals, and the rows."""
-        rows, n_cells = is_counted.nonzero()[0], len(self.feature_of_cell)
-        places = self._cells.take(rows, axis=1) + node[rows] * n_cells
-        totals = np.zeros((2, n_nodes, n_cells), self._residual.dtype)
-        np.add.at(totals[0].ravel(), places.ravel(), self._residual[None, rows].repeat(len(places), axis=0).ravel())
-        np.add.at(totals[1].ravel(), places.ravel(), totals.dtype.type(1))
-        # Every feature's cells add up to the whole node; taking that off restarts the running total.
-        whole = totals[..., : self._first_width].sum(axis=2, keepdims=True, dtype=totals.dtype)
-        totals[..., self.first_cell[1:]] -= whole
-        return totals.cumsum(axis=2, out=totals)
-
-    def is_above(self, cell: np.ndarray) -> np.ndarray:
-        """Given one cell per row, tell whether the row lies in a higher bin of that cell's feature."""
-        return self._cells.ravel()[self.feature_of_cell[cell] * len(self._rows) + self._rows] > cell
-
-
 def _grow(
     bins: np.ndarray,
-    n_bins: np.ndarray,
+    entries: np.ndarray,
     residual: np.ndarray,
     in_sample: np.ndarray,
     sizes: np.ndarray,
@@ -123,69 +100,71 @@ def _grow(
 ) -> tuple[_Nodes, np.ndarray]:
     """Grow one tree for each training set, and say which leaf every row ends in."""
     penalty = settings.reg_lambda + _TINY
-    node = np.arange(len(sizes)).repeat(sizes)
+    node, all_rows = np.arange(len(sizes)).repeat(sizes), np.arange(len(residual))
     unit = (np.maximum.reduceat(np.abs(residual), sizes.cumsum() - sizes) + _TINY) / 2**_RESIDUAL_BITS
-    histograms = _Histograms(bins, n_bins, residual / unit[node], int(sizes.max()))
+    scaled = np.rint(residual / unit[node]).astype(np.int64)
 
     # Nodes are numbered level by level, and are leaves that point at themselves until they are split.
-    capacity = min(2 * len(node), len(sizes) << (settings.max_depth + 1))
+    capacity, end = min(2 * len(node), len(sizes) << (settings.max_depth + 1)), len(sizes)
     owner, children = np.arange(capacity), np.arange(capacity).repeat(2).reshape(-1, 2)
-    split_cell, gain = np.zeros(capacity, np.intp), np.zeros(capacity)
-    start, end = 0, len(sizes)
-    totals = histograms.running_totals(in_sample, node, end)
-    for levels_left in reversed(range(settings.max_depth)):
-        best = _best_cells(totals, penalty)
-        best_gain, below_is_larger = _weigh_splits(totals, best, penalty)
-        best_gain *= unit[owner[start:end]] ** 2
+    feature, cut, gain = np.zeros(capacity, np.intp), np.zeros(capacity, np.intp), np.zeros(capacity)
+    counts = np.bincount(node[in_sample], minlength=end)
+    level, counts = counts.nonzero()[0], counts[counts > 0]
+    entries = _only(entries, in_sample.take(entries & _ROW_MASK))
+    for levels_left in reversed(range(settings.max_depth if len(level) else 0)):
+        rows = entries & _ROW_MASK
+        best_feature, best_cut, n_below, best_gain = _best_splits(entries, scaled.take(rows), counts, penalty)
+        best_gain *= unit[owner[level]] ** 2
         splits = (best_gain > _MIN_SPLIT_GAIN).nonzero()[0]
         if len(splits) == 0:
             break
-        # The next level lists the smaller child of every split, then the larger ones.
-        parents = start + splits
-        start, middle, end = end, end + len(splits), end + 2 * len(splits)
-        pairs = np.arange(start, end).reshape(2, -1)
-        children[parents] = np.where(below_is_larger[splits], pairs[::-1], pairs).T
-        split_cell[parents], gain[parents], owner[pairs] = best[splits], best_gain[splits], owner[parents]
-        node = children.ravel()[2 * node + histograms.is_above(split_cell[node])]
+        parents, level = level[splits], np.arange(end, end := end + 2 * len(splits))
+        children[parents], owner[level] = level.reshape(2, -1).T, np.tile(owner[parents], 2)
+        feature[parents], cut[parents], gain[parents] = best_feature[splits], best_cut[splits], best_gain[splits]
+        node = children.take(2 * node + (bins.take(feature.take(node) * len(node) + all_rows) > cut.take(node)))
         if levels_left:
-            # Only the smaller children are counted; a larger one is its parent less its sibling.
-            in_smaller = in_sample & (node >= start) & (node < middle)
-            smaller = histograms.running_totals(in_smaller, node - start, len(splits))
-            totals = np.concatenate([smaller, totals.take(splits, axis=1) - smaller], axis=1)
+            # All lower children come first, then all upper ones, so each keeps its rows together and in order.
+            side = ((node >= level[0]).view(np.int8) + (node >= level[len(splits)])).take(rows)
+            entries = np.hstack([_only(entries, side == 1), _only(entries, side == 2)])
+            counts = np.concatenate([n_below[splits], (counts - n_below)[splits]])
 
     leaf = np.bincount(node, residual * in_sample, end) / (np.bincount(node, in_sample, end) + penalty)
-    feature = histograms.feature_of_cell[split_cell[:end]]
-    cut = split_cell[:end] - histograms.first_cell[feature]
-    return _Nodes(owner[:end], feature, cut, children[:end], gain[:end], settings.learning_rate * leaf), node
+    return _Nodes(*[own[:end] for own in (owner, feature, cut, children, gain)], settings.learning_rate * leaf), node
+
+
+def _only(entries: np.ndarray, is_kept: np.ndarray) -> np.ndarray:
+    return entries.compress(is_kept.ravel()).reshape(len(entries), -1)
 
 
-def _best_cells(totals: np.ndarray, penalty: float) -> np.ndarray:
-    """For each node, find the last cell below its best split.
+def _best_splits(
+    entries: np.ndarray, residuals: np.ndarray, counts: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each node of a level, return the feature, last lower bin, lower row count and gain of its best split.
 
     With residual sums ``L`` and ``R`` and penalised counts ``l`` and ``r``, a split is worth
-    ``L*L/l + R*R/r``. Within a node that rises with ``(L - l * mean)**2 / (l * r)``, which is cheaper.
-    This is the innermost step, hence single precision and arithmetic in place.
+    ``L*L/l + R*R/r``. Within a node that rises with ``(L - l * mean)**2 / (l * r)``, in which only ``L``
+    depends on the feature. This is the innermost step, hence single precision and arithmetic in place.
     """
-    score, left = totals.astype(np.float32)
-    n_rows = left[:, -1:]
-    mean = score[:, -1:] / (n_rows + 2 * penalty)
-    divisor = n_rows - left
-    divisor += penalty
-    left += penalty
-    divisor *= left
-    score -= np.multiply(left, mean, out=left)
-    score *= score
-    # Only a split with an empty side has a divisor below 1.
-    score /= np.maximum(divisor, 1, out=divisor)
-    return score.argmax(axis=1)
-
-
-def _weigh_splits(totals: np.ndarray, cell: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Return the gain of splitting each node after its ``cell``, and whether most rows then go below."""
-    below, whole = totals[:, np.arange(len(cell)), cell], totals[..., -1]
-    sums, counts = np.stack([below, whole - below, whole], axis=1)
-    worth = sums.astype(np.float64) ** 2 / (counts + penalty)
-    return worth[0] + worth[1] - worth[2], counts[0] > counts[1]
+    starts, penalised = counts.cumsum() - counts, counts + 2 * penalty
+    totals = np.add.reduceat(residuals[0], starts)
+    # Taking the node before it off each node's first row restarts the running sum.
+    residuals[:, starts[1:]] -= totals[:-1]
+    sums = residuals.cumsum(axis=1, out=residuals)
+    left = np.arange(1, sums.shape[1] + 1) - starts.repeat(counts) + penalty
+    contrast = sums.astype(np.float32)
+    contrast -= (left * (totals / penalised).repeat(counts)).astype(np.float32)
+    contrast *= contrast
+    contrast[:, :-1] *= entries[:, 1:] > entries[:, :-1] | _ROW_MASK
+    score = contrast.max(axis=0) / np.maximum(left * (penalised.repeat(counts) - left), 1)
+    score[starts + counts - 1] = 0
+    top = np.maximum.reduceat(score, starts)
+    peaks = (score == top.repeat(counts)).nonzero()[0]
+    place = peaks[peaks.searchsorted(starts)]
+    feature, n_below = contrast[:, place].argmax(axis=0), place - starts + 1
+    below = sums[feature, place].astype(np.float64)
+    worth = below**2 / (n_below + penalty) + (totals - below) ** 2 / (counts - n_below + penalty)
+    gain = (worth - totals.astype(np.float64) ** 2 / (counts + penalty)) * (top > 0)
+    return feature, entries[feature, place] >> _ROW_BITS, n_below, gain
 
 
 def _separate(trees: list[_Nodes], base_scores: list[float], thresholds: Sequence[np.ndarray]) -> list[Ensemble]:

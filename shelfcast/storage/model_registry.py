@@ -27,7 +27,7 @@ VERSION_FORMAT = "%Y%m%d_%H%M%S"
 FALLBACK_NOTE = "The baseline won the backtest. The trees are saved so that the series has a model to serve."
 
 # What grew the trees. Reports label them ``xgb``, which is only a name.
-LEARNER = "shelfcast histogram booster"
+LEARNER = "shelfcast.models.boosting"
 
 MODEL_TYPES = {
     "series_id": "string",
