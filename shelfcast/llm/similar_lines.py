@@ -105,16 +105,17 @@ def _classify(docs: DataFrame, settings: LineSettings, folder: str | None) -> tu
     schema = "doc_id bigint, start int, end int, digest_high bigint, digest_low bigint"
     lines = stored(docs.mapInArrow(_digest_lines, schema), folder)
     place = F.struct("doc_id", "start")
-    lines = stored(with_group_totals(lines, _DIGEST, "doc_id", first=place).drop("digest_low"), folder)
+    lines = stored(with_group_totals(lines, _DIGEST, "doc_id", folder, first=place).drop("digest_low"), folder)
     candidates = stored(_candidates(docs, lines, settings, folder), folder)
-    links = stored(_verify(candidates, settings), folder)
+    links = stored(_verify(candidates, settings, folder), folder)
 
     places = candidates.select("node", "first")
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))
     linked = degrees.join(connected_components(links, folder), "node", "left").join(places, "node")
     linked = stored(linked.withColumn("component", F.coalesce("component", "node")), folder)
-    classes = with_group_totals(linked, ["component"], "node", kept=F.col("first")).select("first", "kept", "n_links")
+    classes = with_group_totals(linked, ["component"], "node", folder, kept=F.col("first"))
+    classes = classes.select("first", "kept", "n_links")
     members = salted_lookup(lines.select("doc_id", "start", "end", "first"), classes, "first", "doc_id")
     for side in "ab":
         links = links.join(places.toDF(side, "first"), side).drop(side).withColumnRenamed("first", side)
@@ -139,14 +140,14 @@ def _candidates(docs: DataFrame, lines: DataFrame, settings: LineSettings, folde
     return fetched.withColumn("node", F.monotonically_increasing_id())
 
 
-def _verify(candidates: DataFrame, settings: LineSettings) -> DataFrame:
+def _verify(candidates: DataFrame, settings: LineSettings, folder: str | None) -> DataFrame:
     """Compare the lines under each key, giving ``(a, b, distance)`` by node.
 
     The lines of a crowded key are hashed into slices, and each slice of segments meets each slice of probes
     in a tile of its own. So no pair is lost, no task is large, and only links leave a task.
     """
     entries = candidates.select("node", "line", F.inline("entries"))
-    sized = with_group_totals(entries, ["key"], "node", min_size=2)
+    sized = with_group_totals(entries, ["key"], "node", folder, min_size=2)
     n_slices = F.ceil(F.col("group_size") / settings.lines_per_tile)
     own = F.pmod(F.xxhash64("node"), n_slices)
 

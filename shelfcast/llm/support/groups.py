@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.partitioning import series_task_count, sort_merged
+from shelfcast.storage.workspace import stored
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], row_id: str, min_size: int = 1, **minima: Column
+    rows: DataFrame, keys: Sequence[str], row_id: str, folder: str | None, min_size: int = 1, **minima: Column
 ) -> DataFrame:
     """Add ``group_size`` and the group's minimum of each keyword to the rows of groups with ``min_size`` rows.
 
-    A group is spread over tasks by ``row_id``, and only one summary per task is brought together.
+    A group is spread over tasks by ``row_id``, and only one summary per task is brought together. The totals
+    are stored in ``folder``, which frees their shuffle files before the rows are shuffled to meet them.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), series_task_count(rows.sparkSession)))
     group = Window.partitionBy(*keys)
@@ -25,4 +27,4 @@ def with_group_totals(
         .withColumns({"group_size": F.sum("group_size").over(group)} | {n: F.min(n).over(group) for n in minima})
         .where(F.col("group_size") >= min_size)
     )
-    return salted.join(sort_merged(totals), [*keys, "_salt"]).drop("_salt")
+    return salted.join(sort_merged(stored(totals, folder)), [*keys, "_salt"]).drop("_salt")
