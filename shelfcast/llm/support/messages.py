@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.support.arrays import offsets, pack, runs, unpack
+from shelfcast.storage.workspace import stored
 
 MESSAGE = "shard bigint, block bigint, payload binary"
 
@@ -51,7 +52,7 @@ def build_shards(
     every_shard = messages.sparkSession.range(n_shards, numPartitions=1).select(F.col("id").alias("shard"))
     by_shard = messages.unionByName(every_shard, allowMissingColumns=True).repartition(n_shards, "shard")
     built = by_shard.groupBy("shard").applyInArrow(run, ", ".join(f"{name} bigint" for name in totals))
-    return built.agg(*[F.sum(name).alias(name) for name in totals]).first().asDict()
+    return stored(built).agg(*[F.sum(name).alias(name) for name in totals]).first().asDict()
 
 
 def answer(requests: DataFrame, look_up: Callable[[int, list[Columns]], Iterable[Columns]]) -> DataFrame:
