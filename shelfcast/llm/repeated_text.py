@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.support.arrays import offsets, ranges, run_starts, scramble
 from shelfcast.llm.support.corpus import one_row_per_id, texts
-from shelfcast.llm.support.groups import with_group_totals
+from shelfcast.llm.support.groups import in_shared_groups
 from shelfcast.llm.support.spans import cut_out, is_repeat, repeats
 from shelfcast.llm.support.text import digests, fold, substring_hashes, text_blocks
 from shelfcast.operators.partitioning import sort_merged
@@ -65,7 +65,7 @@ def remove_repeated_text(
 def _later_occurrences(units: DataFrame, folder: str) -> DataFrame:
     with scratch_folder(units.sparkSession, "units") as scratch:
         keys, place = ["digest_high", "digest_low"], F.struct("rank", "doc_id", "start")
-        repeated = with_group_totals(stored(units, scratch), keys, "doc_id", scratch, min_size=2, kept=place)
+        repeated = in_shared_groups(stored(units, scratch), keys, "doc_id", scratch, kept=place)
         return stored(repeated.where(is_repeat()).select("doc_id", "start", "end", "kept"), folder)
 
 
@@ -77,7 +77,7 @@ def _passage_units(docs: DataFrame, removed_lines: DataFrame, n_words: int, fold
     """
     with scratch_folder(docs.sparkSession, "anchors") as scratch:
         anchors = docs.drop("rank").mapInArrow(partial(_anchors, n_words), "anchor bigint, doc_id bigint, word int")
-        repeated = with_group_totals(stored(anchors, scratch), ["anchor"], "doc_id", scratch, min_size=2)
+        repeated = in_shared_groups(stored(anchors, scratch), ["anchor"], "doc_id", scratch)
         leads = repeated.select("doc_id", "word").unionByName(removed_lines.drop("kept"), allowMissingColumns=True)
         leads = leads.groupBy("doc_id").agg(*[F.collect_list(name).alias(name) for name in ("word", "start", "end")])
         leads = stored(leads.where(F.size("word") > 0), folder)

@@ -9,10 +9,12 @@ Most keys meet no partner. They are sifted out on hashes alone, before any text
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.edit_distance import banded_distance
-from shelfcast.llm.support.arrays import offsets, ranges, run_starts, runs, scramble, sort_order, unpack
+from shelfcast.llm.support.arrays import list_array, offsets, ranges, run_starts, runs, scramble, sort_order, unpack
 from shelfcast.llm.support.components import connected_components
 from shelfcast.llm.support.corpus import one_row_per_id, parts_for, texts
-from shelfcast.llm.support.groups import with_group_totals
-from shelfcast.llm.support.messages import MESSAGE, message_batch
+from shelfcast.llm.support.groups import SaltedGroups, in_shared_groups
+from shelfcast.llm.support.messages import MESSAGE, by_shard, message_batch
 from shelfcast.llm.support.spans import cut_out, repeats
 from shelfcast.llm.support.text import code_points, digests, substring_hashes, text_blocks
 from shelfcast.operators.partitioning import salted_lookup, sort_merged
 from shelfcast.storage.workspace import scratch_folder, stored
 
 _DIGEST = ["digest_high", "digest_low"]
-_CANDIDATE = (
-    "first struct<doc_id: bigint, start: int>, entries array<struct<key: bigint, is_segment: boolean>>, line string"
-)
+_LINE = "doc_id bigint, start int, end int, digest_high bigint, digest_low bigint"
+_PLACE = "struct<doc_id: bigint, start: int>"
+_CANDIDATE = f"first {_PLACE}, entries array<struct<key: bigint, is_segment: boolean>>, line string"
 _SEAT = "struct<tile: bigint, stored: boolean, probes: boolean>"
 # An entry is a key and a tag: 61 bits of the line's digest, then these two flags.
 _IS_SEGMENT, _IS_CROWDED = 1, 2
@@ -74,6 +76,18 @@ class LineSettings:
         ]
 
 
+class _Seat(NamedTuple):
+    """A line in one tile of a key, where it is ``stored`` as a segment, ``probes`` the stored ones, or both."""
+
+    key: int
+    tile: int
+    doc_id: int
+    start: int
+    line: str
+    stored: bool
+    probes: bool
+
+
 def remove_similar_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """Keep only the earliest line, by ``doc_id`` and position, of every class of equal or linked lines.
 
@@ -102,54 +116,65 @@ def similar_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> t
 
 
 def _classify(docs: DataFrame, settings: LineSettings, folder: str | None) -> tuple[DataFrame, DataFrame]:
-    schema = "doc_id bigint, start int, end int, digest_high bigint, digest_low bigint"
-    lines = stored(docs.mapInArrow(_digest_lines, schema), folder)
-    place = F.struct("doc_id", "start")
-    lines = stored(with_group_totals(lines, _DIGEST, "doc_id", folder, first=place).drop("digest_low"), folder)
-    candidates = stored(_candidates(docs, lines, settings, folder), folder)
-    links = stored(_verify(candidates, settings, folder), folder)
-
-    places = candidates.select("node", "first")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))
-    linked = degrees.join(connected_components(links, folder), "node", "left").join(places, "node")
-    linked = stored(linked.withColumn("component", F.coalesce("component", "node")), folder)
-    classes = with_group_totals(linked, ["component"], "node", folder, kept=F.col("first"))
-    classes = classes.select("first", "kept", "n_links")
-    members = salted_lookup(lines.select("doc_id", "start", "end", "first"), classes, "first", "doc_id")
-    for side in "ab":
-        links = links.join(places.toDF(side, "first"), side).drop(side).withColumnRenamed("first", side)
-    members = members.withColumn("kept", F.coalesce("kept", "first")).fillna({"n_links": 0})
-    return members.select("doc_id", "start", "end", "n_links", "first", "kept"), links.select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance"
+    copies = SaltedGroups(stored(docs.mapInArrow(_digest_lines, _LINE), folder), _DIGEST, "doc_id")
+    totals = stored(copies.totals(first=F.struct("doc_id", "start")), folder)
+    candidates = _candidates(docs, totals.where(copies.is_part_of("first.doc_id")), settings, folder)
+    links = stored(_verify(_buckets(candidates, settings, folder), settings), folder)
+    ends = links.select(F.explode(F.array("a", "b")).alias("first"), F.lit(1).alias("link"))
+    classes = (
+        ends.unionByName(connected_components(links, folder).toDF("first", "kept"), allowMissingColumns=True)
+        .groupBy("first")
+        .agg(F.count("link").alias("n_links"), F.min("kept").alias("kept"))
     )
+    related = totals.join(sort_merged(classes), "first", "left").where("group_size > 1 OR n_links > 0")
+    lines = copies.rows_with(related, "left").withColumn("first", F.coalesce("first", F.struct("doc_id", "start")))
+    details = "coalesce(n_links, 0) AS n_links", "first", "coalesce(kept, first) AS kept"
+    return lines.selectExpr("doc_id", "start", "end", *details), links
 
 
-def _candidates(docs: DataFrame, lines: DataFrame, settings: LineSettings, folder: str | None) -> DataFrame:
-    """Return the distinct lines that share a key with another, with their text and those ``entries``."""
-    n_shards = parts_for(lines.count() * len(settings.probes), settings.entries_per_shard)
+def _candidates(docs: DataFrame, distinct: DataFrame, settings: LineSettings, folder: str | None) -> DataFrame:
+    """Return the ``first`` places of the distinct lines that share keys, with their text and those ``entries``."""
+    n_shards = parts_for(distinct.count() * len(settings.probes), settings.entries_per_shard)
     messages = docs.select("text").mapInArrow(partial(_entries, settings, n_shards), MESSAGE)
-    shared = messages.repartition(n_shards, "shard").groupBy("shard").applyInArrow(
-        _sift, "key bigint, line bigint, is_segment boolean"
-    )
-    by_line = stored(shared.groupBy("line").agg(F.collect_set(F.struct("key", "is_segment")).alias("entries")), folder)
-    firsts = lines.where(F.struct("doc_id", "start") == F.col("first"))
-    wanted = firsts.join(sort_merged(by_line), F.shiftrightunsigned("digest_high", 3) == F.col("line"))
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "start", "end", "entries")).alias("lines"))
-    fetched = docs.join(sort_merged(by_doc), "doc_id").mapInArrow(_fetch_lines, _CANDIDATE)
-    return fetched.withColumn("node", F.monotonically_increasing_id())
+    shared = by_shard(messages, n_shards).applyInArrow(_sift, "key bigint, line bigint, is_segment boolean")
+    by_line = stored(shared, folder).groupBy("line").agg(F.collect_set(F.struct("key", "is_segment")).alias("entries"))
+    wanted = distinct.join(sort_merged(by_line), F.shiftrightunsigned("digest_high", 3) == F.col("line"))
+    by_doc = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first", "entries")).alias("lines"))
+    return stored(docs.join(sort_merged(by_doc), "doc_id").mapInArrow(_fetch_lines, _CANDIDATE), folder)
+
+
+def _buckets(candidates: DataFrame, settings: LineSettings, folder: str | None) -> DataFrame:
+    """Return one row per line and shared ``key``, with the key's ``group_size``.
+
+    Lines from one template share a segment however different the rest is, so a very large group is parted
+    once more. With one class of characters more than the edits can touch, linked lines spell some class alike.
+    """
+
+    def spellings(lines: pa.Array) -> pa.Array:
+        codes = map(code_points, lines.to_pylist())
+        parts = (own[own % n_classes == part].tobytes() for own in codes for part in range(n_classes))
+        return list_array(digests(parts)["digest_high"], [n_classes] * len(lines))
+
+    n_classes = 2 * settings.max_edits + 1
+    groups = SaltedGroups(candidates.select("first", "line", F.inline("entries")), ["key"], "first")
+    sizes, is_large = stored(groups.totals(), folder), F.col("group_size") > n_classes * settings.lines_per_tile
+    usual = groups.rows_with(sizes.where(~is_large))
+    if sizes.where(is_large).isEmpty():
+        return usual
+    large = groups.rows_with(sizes.where(is_large)).withColumn("parts", F.arrow_udf(spellings, "array<bigint>")("line"))
+    keys = F.transform("parts", lambda spelling, part: F.xxhash64("key", part, spelling))
+    parted = stored(large, folder).select(F.explode(keys).alias("key"), "first", "line", "is_segment")
+    return usual.unionByName(in_shared_groups(parted, ["key"], "first", folder))
 
 
-def _verify(candidates: DataFrame, settings: LineSettings, folder: str | None) -> DataFrame:
-    """Compare the lines under each key, giving ``(a, b, distance)`` by node.
+def _verify(buckets: DataFrame, settings: LineSettings) -> DataFrame:
+    """Compare the lines under each key, giving the links ``(a, b, distance)``.
 
     The lines of a crowded key are hashed into slices, and each slice of segments meets each slice of probes
     in a tile of its own. So no pair is lost, no task is large, and only links leave a task.
     """
-    entries = candidates.select("node", "line", F.inline("entries"))
-    sized = with_group_totals(entries, ["key"], "node", folder, min_size=2)
     n_slices = F.ceil(F.col("group_size") / settings.lines_per_tile)
-    own = F.pmod(F.xxhash64("node"), n_slices)
+    own = F.pmod(F.xxhash64("first"), n_slices)
 
     def seats(other: Column) -> Column:
         as_probe = F.struct(other * n_slices + own, F.col("is_segment") & (other == own), F.lit(True))
@@ -157,9 +182,10 @@ def _verify(candidates: DataFrame, settings: LineSettings, folder: str | None) -
         return F.array(as_probe.cast(_SEAT), as_segment.cast(_SEAT))
 
     every_seat = F.flatten(F.transform(F.sequence(F.lit(0), n_slices - 1), seats))
-    seated = sized.select("key", "node", "line", F.inline(every_seat))
-    tiles = seated.where("stored OR probes").repartition("key", "tile").sortWithinPartitions("key", "tile")
-    return tiles.mapInArrow(partial(_compare_tiles, settings), "a bigint, b bigint, distance bigint").distinct()
+    taken = F.filter(every_seat, lambda seat: seat["stored"] | seat["probes"])
+    seated = buckets.select("key", "first.*", "line", F.inline(taken))
+    tiles = seated.repartition("key", "tile").sortWithinPartitions("key", "tile")
+    return tiles.mapInArrow(partial(_compare_tiles, settings), f"a {_PLACE}, b {_PLACE}, distance int").distinct()
 
 
 def _split_lines(block: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
@@ -228,44 +254,44 @@ def _sift(messages: pa.Table) -> pa.Table:
 
 
 def _fetch_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rest_of_line = re.compile(r"[^\n]*")
     for block in text_blocks(batches):
         whole, wanted = block["text"].to_pylist(), block["lines"].flatten()
         rows = np.repeat(np.arange(len(block)), block["lines"].value_lengths().to_numpy())
-        spans = zip(rows.tolist(), wanted.field("start").to_pylist(), wanted.field("end").to_pylist())
-        lines = [whole[row][start:end].strip() for row, start, end in spans]
+        places = zip(rows.tolist(), wanted.field("first").field("start").to_pylist())
+        lines = [rest_of_line.match(whole[row], start)[0].strip() for row, start in places]
         yield pa.record_batch({"first": wanted.field("first"), "entries": wanted.field("entries"), "line": lines})
 
 
 def _compare_tiles(settings: LineSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        names = ("key", "tile", "node", "line", "stored", "probes")
-        return zip(*[batch[name].to_numpy(zero_copy_only=False).tolist() for name in names])
+    def rows(batch: pa.RecordBatch) -> Iterator[_Seat]:
+        return map(_Seat, *[batch[name].to_numpy(zero_copy_only=False).tolist() for name in _Seat._fields])
 
-    seats = chain.from_iterable(map(rows, batches))
-    links = (link for _, tile in groupby(seats, lambda seat: seat[:2]) for link in _links(settings, list(tile)))
-    while found := set(islice(links, 100_000)):
-        yield pa.record_batch(list(np.array(list(found), np.int64).T.copy()), names=["a", "b", "distance"])
+    place = pa.struct({"doc_id": pa.int64(), "start": pa.int32()})
+    tiles = groupby(chain.from_iterable(map(rows, batches)), lambda seat: (seat.key, seat.tile))
+    links = (link for _, tile in tiles for link in _links(settings, sorted(tile)))
+    while found := set(islice(links, _PAIRS_PER_STEP)):
+        yield pa.record_batch(list(zip(*found)), schema=pa.schema({"a": place, "b": place, "distance": pa.int32()}))
 
 
-def _links(settings: LineSettings, tile: list[tuple]) -> Iterator[tuple[int, int, int]]:
-    """Compare a tile's probes with its stored lines.
+def _links(settings: LineSettings, tile: list[_Seat]) -> Iterator[tuple[tuple, tuple, int]]:
+    """Compare a tile's probes with its stored lines; the seats come in the order of their lines' places.
 
     An edit takes at most one character away and adds at most one, so counting characters rules out most
     pairs before their distance is computed.
     """
-    _, _, nodes, lines, is_stored, is_probe = zip(*tile)
-    codes = [code_points(line) for line in lines]
+    codes, places = [code_points(seat.line) for seat in tile], [(seat.doc_id, seat.start) for seat in tile]
     counts = np.array([np.bincount(own % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS) for own in codes], np.int32)
-    lengths, numbers = counts.sum(axis=1), np.array(nodes)
-    stored_rows, probe_rows = np.flatnonzero(is_stored), np.flatnonzero(is_probe)
-    for probes in np.array_split(probe_rows, 1 + len(probe_rows) * len(stored_rows) // _PAIRS_PER_STEP):
-        surplus = lengths[probes, None] - lengths[stored_rows]
+    lengths = counts.sum(axis=1)
+    others, probing = np.flatnonzero([seat.stored for seat in tile]), np.flatnonzero([seat.probes for seat in tile])
+    for probes in np.array_split(probing, 1 + len(probing) * len(others) // _PAIRS_PER_STEP):
+        surplus = lengths[probes, None] - lengths[others]
         # Equally long lines find each other, so one direction is enough.
-        is_due = (surplus > 0) | (numbers[probes, None] > numbers[stored_rows])
-        is_due &= np.abs(counts[probes, None] - counts[stored_rows]).sum(axis=2) + surplus <= 2 * settings.max_edits
-        for probe, other in zip(*is_due.nonzero()):
-            probe, other = probes[probe], stored_rows[other]
-            limit = min(settings.max_edits, int((1 - settings.min_similarity) * lengths[probe] + 1e-9))
+        is_due = (surplus > 0) | (probes[:, None] > others)
+        is_due &= np.abs(counts[probes, None] - counts[others]).sum(axis=2) + surplus <= 2 * settings.max_edits
+        rows, columns = is_due.nonzero()
+        for probe, other in zip(probes[rows].tolist(), others[columns].tolist()):
+            limit = min(settings.max_edits, int((1 - settings.min_similarity) * len(codes[probe]) + 1e-9))
             distance = banded_distance(codes[probe], codes[other], limit)
             if distance <= limit:
-                yield *sorted((nodes[probe], nodes[other])), distance
+                yield *sorted((places[probe], places[other])), distance

@@ -9,29 +9,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.support.arrays import run_starts
 from shelfcast.llm.support.corpus import parts_for
 from shelfcast.operators.partitioning import salted_lookup
 from shelfcast.storage.workspace import stored
 
-_FOREST = "node bigint, parent bigint"
-
 
 def connected_components(links: DataFrame, folder: str | None = None, links_per_task: int = 1_000_000) -> DataFrame:
     """Label nodes with the smallest node that they can reach over ``links(a, b)``.
 
     Returns ``(node, component)`` for the nodes that reach a smaller one; any other is its own component.
-    The work tables, which the result reads, go into ``folder``.
+    A node is an integer or a struct of integers. The work tables, which the result reads, go into ``folder``.
 
     Links point from a node to a smaller parent. Each pass brings the links of a node together, contracts
     what a task sees to stars, and lets every node jump to its grandparent. Nothing is grouped by parent,
     so a component of any size stays spread, and the passes grow with the logarithm of its diameter.
     """
     pointers = links.select(F.col("a").alias("node"), F.col("b").alias("parent"))
-    forest = stored(pointers.mapInArrow(_contract_batches, _FOREST), folder)
+    schema = pointers.schema.simpleString()
+    forest = stored(pointers.mapInArrow(_contract_batches, schema), folder)
     n_links = forest.count()
     while n_links:
         by_node = forest.withColumn("part", F.pmod(F.xxhash64("node"), parts_for(n_links, links_per_task)))
-        stars = stored(by_node.groupBy("part").applyInArrow(_contract, _FOREST), folder)
+        stars = stored(by_node.groupBy("part").applyInArrow(_contract, schema), folder)
         n_links, is_settled = _review(stars)
         if is_settled:
             return stars.withColumnRenamed("parent", "component")
@@ -56,7 +56,7 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _contract(links: pa.Table) -> pa.Table:
     """Point every node at the smallest one that these links connect it with."""
-    nodes, ends = np.unique([links["node"].to_numpy(), links["parent"].to_numpy()], return_inverse=True)
+    nodes, ends = _numbered(pa.concat_arrays([links[side].combine_chunks() for side in ("node", "parent")]))
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while (is_open := ends[0] != ends[1]).any():
         ends = ends[:, is_open]
@@ -65,4 +65,13 @@ def _contract(links: pa.Table) -> pa.Table:
             root = jumped
         ends = root[ends]
     has_parent = root != np.arange(len(nodes))
-    return pa.table({"node": nodes[has_parent], "parent": nodes[root[has_parent]]})
+    return pa.table({"node": nodes.filter(has_parent), "parent": nodes.take(root[has_parent])})
+
+
+def _numbered(nodes: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Return the distinct nodes in order, and the place of each given one among them."""
+    fields = [field.to_numpy() for field in (nodes.flatten() if pa.types.is_struct(nodes.type) else [nodes])]
+    order = np.lexsort(fields[::-1])
+    is_new, places = run_starts(*[field[order] for field in fields]), np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return nodes.take(order[is_new]), places

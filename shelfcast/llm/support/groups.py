@@ -11,20 +11,40 @@ from shelfcast.operators.partitioning import series_task_count, sort_merged
 from shelfcast.storage.workspace import stored
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], row_id: str, folder: str | None, min_size: int = 1, **minima: Column
+class SaltedGroups:
+    """Groups whose rows are spread over tasks by ``row_id``. Only one summary per task is ever brought together."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> None:
+        self._keys, self._n_salts = list(keys), series_task_count(rows.sparkSession)
+        self._rows = rows.withColumn("_salt", self._salt(row_id))
+
+    def totals(self, **minima: Column) -> DataFrame:
+        """Return ``group_size`` and the minimum of each keyword, once for every part of a group."""
+        group = Window.partitionBy(*self._keys)
+        parts = self._rows.groupBy(*self._keys, "_salt").agg(
+            F.count("*").alias("group_size"), *[F.min(value).alias(name) for name, value in minima.items()]
+        )
+        whole = {name: F.min(name).over(group) for name in minima}
+        return parts.withColumns({"group_size": F.sum("group_size").over(group), **whole})
+
+    def is_part_of(self, row_id: str) -> Column:
+        """Tell whether a row of ``totals`` is for the part that holds the given row id."""
+        return F.col("_salt") == self._salt(row_id)
+
+    def rows_with(self, totals: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows of ``totals``, to which anything may have been added, back to the groups' rows."""
+        return self._rows.join(sort_merged(totals), [*self._keys, "_salt"], how).drop("_salt")
+
+    def _salt(self, row_id: str) -> Column:
+        return F.pmod(F.xxhash64(row_id), self._n_salts)
+
+
+def in_shared_groups(
+    rows: DataFrame, keys: Sequence[str], row_id: str, folder: str | None, **minima: Column
 ) -> DataFrame:
-    """Add ``group_size`` and the group's minimum of each keyword to the rows of groups with ``min_size`` rows.
+    """Keep the rows that are not alone in their group, with its ``group_size`` and its minimum of each keyword.
 
-    A group is spread over tasks by ``row_id``, and only one summary per task is brought together. The totals
-    are stored in ``folder``, which frees their shuffle files before the rows are shuffled to meet them.
+    The totals are stored in ``folder``, which frees their shuffle files before the rows are shuffled to meet them.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), series_task_count(rows.sparkSession)))
-    group = Window.partitionBy(*keys)
-    totals = (
-        salted.groupBy(*keys, "_salt")
-        .agg(F.count("*").alias("group_size"), *[F.min(value).alias(name) for name, value in minima.items()])
-        .withColumns({"group_size": F.sum("group_size").over(group)} | {n: F.min(n).over(group) for n in minima})
-        .where(F.col("group_size") >= min_size)
-    )
-    return salted.join(sort_merged(stored(totals, folder)), [*keys, "_salt"]).drop("_salt")
+    groups = SaltedGroups(rows, keys, row_id)
+    return groups.rows_with(stored(groups.totals(**minima).where("group_size > 1"), folder))

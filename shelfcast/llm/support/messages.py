@@ -11,13 +11,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.llm.support.arrays import offsets, pack, runs, unpack
 from shelfcast.storage.workspace import stored
 
-MESSAGE = "shard bigint, block bigint, payload binary"
+MESSAGE = "shard int, block bigint, payload binary"
 
 _REQUEST_BYTES_AT_A_TIME = 1 << 22
 
@@ -27,7 +27,7 @@ Columns = list[np.ndarray]
 def message_batch(block: int, messages: Iterable[tuple[int, Iterable[np.ndarray]]]) -> pa.RecordBatch:
     """Pack what one block has for each shard."""
     rows = [{"shard": int(shard), "block": block, "payload": pack(*columns)} for shard, columns in messages]
-    schema = pa.schema({"shard": pa.int64(), "block": pa.int64(), "payload": pa.binary()})
+    schema = pa.schema({"shard": pa.int32(), "block": pa.int64(), "payload": pa.binary()})
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -40,6 +40,11 @@ def send(blocks: DataFrame, write: Callable[[dict], Iterable[tuple[int, Columns]
     return blocks.mapInArrow(run, MESSAGE)
 
 
+def by_shard(messages: DataFrame, n_shards: int) -> GroupedData:
+    """Give each shard a task of its own; hashing would leave some tasks empty and give others several."""
+    return messages.repartitionById(n_shards, "shard").groupBy("shard")
+
+
 def build_shards(
     messages: DataFrame, n_shards: int, build: Callable[[int, list[Columns]], dict[str, int]], totals: Sequence[str]
 ) -> dict[str, int]:
@@ -49,9 +54,9 @@ def build_shards(
         contents = [unpack(payload.as_py()) for payload in own["payload"].drop_null()]
         return pa.Table.from_pylist([build(own["shard"][0].as_py(), contents)])
 
-    every_shard = messages.sparkSession.range(n_shards, numPartitions=1).select(F.col("id").alias("shard"))
-    by_shard = messages.unionByName(every_shard, allowMissingColumns=True).repartition(n_shards, "shard")
-    built = by_shard.groupBy("shard").applyInArrow(run, ", ".join(f"{name} bigint" for name in totals))
+    every_shard = messages.sparkSession.range(n_shards, numPartitions=1).selectExpr("int(id) AS shard")
+    shards = by_shard(messages.unionByName(every_shard, allowMissingColumns=True), n_shards)
+    built = shards.applyInArrow(run, ", ".join(f"{name} bigint" for name in totals))
     return stored(built).agg(*[F.sum(name).alias(name) for name in totals]).first().asDict()
 
 

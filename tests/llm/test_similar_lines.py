@@ -8,7 +8,9 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shelfcast.llm import similar_lines as line_join
 from shelfcast.llm.edit_distance import banded_distance
 from shelfcast.llm.similar_lines import LineSettings, remove_similar_lines, similar_lines
 from shelfcast.llm.support.text import code_points
@@ -24,7 +26,7 @@ def test_the_band_gives_the_distance_up_to_its_limit(text, n_edits, limit, choos
 
 @pytest.mark.parametrize(
     "options",
-    [LineSettings(), LineSettings(max_edits=2, min_similarity=0, entries_per_shard=500, lines_per_tile=6)],
+    [LineSettings(), LineSettings(max_edits=2, min_similarity=0, entries_per_shard=500, lines_per_tile=4)],
     ids=["default", "tiled"],
 )
 def test_links_and_classes_match_all_pairs(spark, options):
@@ -77,5 +79,19 @@ def test_all_but_the_earliest_line_of_a_class_go(spark):
     ]
 
 
+def test_lines_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    chooser, sizes, verify = random.Random(0), [], line_join._verify
+    texts = [f"{'the same long beginning ' * 3}{chooser.getrandbits(160):040x}" for _ in range(3000)]
+
+    def note_sizes(buckets, options):
+        sizes.append(buckets.agg(F.max("group_size")).first()[0])
+        return verify(buckets, options)
+
+    monkeypatch.setattr(line_join, "_verify", note_sizes)
+    docs = documents(spark, enumerate([*texts, texts[7][:-2] + "xy"]))
+    assert similar_lines(docs, LineSettings(lines_per_tile=100))[1].collect() == [((7, 0), (3000, 0), 2)]
+    assert sizes[0] < 1000
+
+
 def test_no_documents(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
