@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.elias_fano import Trie, trie_levels
 from shelfcast.llm.support.array_files import map_arrays, write_arrays
-from shelfcast.llm.support.arrays import offsets, ranges, run_starts, runs, scramble, sort_order, unpack
+from shelfcast.llm.support.arrays import offsets, ranges, run_starts, scramble, sort_order, unpack
 from shelfcast.llm.support.corpus import parts_for
-from shelfcast.llm.support.messages import Columns, answer, build_shards, each_row, receive, send
-from shelfcast.llm.vocabulary import Vocabulary, ids_and_counts, token_blocks
+from shelfcast.llm.support.messages import FAN_OUT, Columns, Shards, each_row, receive, send
+from shelfcast.llm.vocabulary import Vocabulary, token_blocks
 from shelfcast.storage.workspace import fresh_folder, path_exists, qualified_path, scratch_folder, stored
 
 # A pair of words is split over several shards if it is frequent; this many pairs at most can be.
@@ -41,17 +41,18 @@ _PATHS_PER_WALK = 1 << 14
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The order and smoothing of a model. The two sizes bound a task's memory and do not change any score."""
+    """The order and smoothing of a model. The sizes after those bound a task's work and change no score."""
 
     order: int = 3
     max_weight: float = 0.5
     prior: float = 20.0
     tokens_per_shard: int = 1_000_000
     block_bytes: int = 1 << 22
+    fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
-        if self.order < 2 or not 0 < self.max_weight < 1 or self.prior <= 0:
-            raise ValueError("order must be at least 2, max_weight between 0 and 1, and prior above 0")
+        if min(self.order, self.fan_out) < 2 or not 0 < self.max_weight < 1 or self.prior <= 0:
+            raise ValueError("order and fan_out must be at least 2, max_weight between 0 and 1, and prior above 0")
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ class NgramModel:
         """
         with scratch_folder(docs.sparkSession, "ngrams") as scratch:
             split = stored(token_blocks(docs, F.lit(False), self.settings.block_bytes), scratch)
-            return self._score(stored(self.vocabulary.encode(split), scratch), scratch).drop("learned")
+            return self._score(stored(self.vocabulary.encode(split, scratch), scratch), scratch).drop("learned")
 
     @property
     def quantisation_step(self) -> float:
@@ -95,19 +96,30 @@ class NgramModel:
         """The number of trie files."""
         return parts_for(self.vocabulary.n_tokens, self.settings.tokens_per_shard)
 
+    @property
+    def _shards(self) -> Shards:
+        return Shards(self.n_shards, self._shard_of, self.settings.fan_out)
+
+    def _shard_of(self, paths: Columns) -> np.ndarray:
+        """Hash the first two words. The third spreads a frequent pair over as many shards as it needs."""
+        pairs = scramble(paths[0], paths[1])
+        if self.split_pairs and self.settings.order > 2:
+            pairs += paths[2] % (1 + 4 * self._split_counts(pairs) // self.settings.tokens_per_shard)
+        return pairs.astype(np.uint32) % np.uint32(self.n_shards)
+
     def _score(self, blocks: DataFrame, scratch: str) -> DataFrame:
-        def requests(block: dict) -> Iterator[tuple[int, Columns]]:
-            ids = ids_and_counts(block["words"])[0]
-            (shards, *paths), _, _ = self._distinct_paths(unpack(block["tokens"])[0], ids)
-            for rows in runs(shards):
-                yield shards[rows.start], _as_message([ids.take(words[rows]) for words in paths])
+        def distinct_ngrams(block: dict) -> tuple[np.ndarray, Columns]:
+            ids = unpack(block["words"])[0]
+            (addresses, *paths), _, _ = self._distinct_paths(unpack(block["tokens"])[0], ids)
+            return addresses, [ids.take(words) for words in paths]
 
-        replies = stored(answer(send(blocks.select("block", "tokens", "words"), requests), self._look_up), scratch)
+        requests = send(blocks.select("block", "tokens", "words"), distinct_ngrams)
+        replies = stored(self._shards.answer(requests, self._look_up, scratch), scratch)
         schema = "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"
         return stored(receive(blocks, replies, self._sum_up, schema))
 
     def _distinct_paths(self, tokens: np.ndarray, ids: np.ndarray) -> tuple[Columns, np.ndarray, np.ndarray]:
-        """Return the shard and the words of the distinct n-grams in order, and how tokens map to them.
+        """Return the address and the words of the distinct n-grams, the order of the tokens, and how many each has.
 
         A token's n-gram starts one token before it, and repeats the end token to fill up.
         """
@@ -115,33 +127,23 @@ class NgramModel:
         paths = [np.roll(tokens, 1), tokens]
         while len(paths) < self.settings.order:
             paths.append(np.where(paths[-1] == tokens[-1:], paths[-1], np.roll(paths[-1], -1)))
-        words = ids.take(tokens)
-        pairs = scramble(np.roll(words, 1), words)
-        if self.split_pairs and len(paths) > 2:
-            pairs += ids.take(paths[2]) % (1 + 4 * self._split_counts(pairs) // self.settings.tokens_per_shard)
-        columns = [pairs.astype(np.uint32) % np.uint32(self.n_shards), *paths]
+        columns = [self._shards.addresses([ids.take(words) for words in paths]), *paths]
         order = sort_order(*columns)
         columns = [column.take(order) for column in columns]
         first = np.flatnonzero(run_starts(*columns[1:]))
         return [column.take(first) for column in columns], order, np.diff(first, append=len(order))
 
-    def _counted_paths(self, block: dict) -> Iterator[tuple[int, Columns]]:
-        ids, word_counts = ids_and_counts(block["words"])
-        (shards, *paths), _, counts = self._distinct_paths(_tokens_to_learn(block), ids)
-        for rows in runs(shards):
-            first_words = paths[0][rows]
-            message = _as_message([ids.take(words[rows]) for words in paths])
-            yield shards[rows.start], [*message, counts[rows], word_counts[first_words[run_starts(first_words)]]]
-
-    def _write_shard(self, shard: int, messages: list[Columns]) -> dict[str, int]:
-        for message in messages:
-            message[0] = np.cumsum(message[0])
-            message[-1] = message[-1][np.cumsum(run_starts(message[0])) - 1]
-        columns = list(map(np.concatenate, zip([np.zeros(0, np.int64)] * (self.settings.order + 2), *messages)))
-        messages.clear()
+    def _counted_paths(self, block: dict) -> tuple[np.ndarray, Columns]:
+        """List a block's n-grams to learn with their counts, and the count in all blocks of their first word."""
+        ids, word_counts = unpack(block["words"])
+        (addresses, *paths), _, counts = self._distinct_paths(_tokens_to_learn(block), ids)
+        return addresses, [*[ids.take(words) for words in paths], counts, word_counts.take(paths[0])]
+
+    def _write_shard(self, shard: int, entries: list[np.ndarray]) -> pa.Table:
+        columns = entries or [np.zeros(0, np.int64)] * (self.settings.order + 2)
         order = sort_order(*columns[:-2])
         for number, column in enumerate(columns):
-            columns[number] = column[order]
+            columns[number] = column.take(order)
         *paths, path_counts, first_word_counts = columns
         arrays, context_counts = {}, None
         for level, (sequences, rows, parents) in enumerate(trie_levels(paths)):
@@ -155,25 +157,23 @@ class NgramModel:
                 arrays[f"weights_{level}"] = _as_bytes(255 * counts / (counts + self.settings.prior))
             arrays, context_counts = arrays | sequences, counts
         write_arrays(self._path(shard), arrays)
-        return {"n_ngrams": len(context_counts), "n_bytes": sum(array.nbytes for array in arrays.values())}
+        return pa.table({"n_ngrams": [len(context_counts)], "n_bytes": [sum(own.nbytes for own in arrays.values())]})
 
-    def _look_up(self, shard: int, requests: list[Columns]) -> list[np.ndarray]:
-        """Answer with the stored probabilities and context weights along each path, walking all in one order."""
+    def _look_up(self, shard: int, paths: Columns) -> Columns:
+        """Answer with the stored probabilities, and then the context weights, along each path."""
         arrays, depth = map_arrays(self._path(shard)), self.settings.order
-        trie, bounds = Trie(arrays, depth), offsets([len(request[0]) for request in requests])
-        paths = list(map(np.concatenate, zip(*[[np.cumsum(steps), *others] for steps, *others in requests])))
         wanted = [("probabilities", n) for n in range(1, depth)] + [("weights", n) for n in range(1, depth - 1)]
-        codes = np.empty((len(wanted), bounds[-1]), np.uint8)
-        for rows in np.array_split(sort_order(*paths), parts_for(bounds[-1], _PATHS_PER_WALK)):
+        trie, codes = Trie(arrays, depth), np.empty((len(wanted), len(paths[0])), np.uint8)
+        for rows in np.array_split(sort_order(*paths), parts_for(len(paths[0]), _PATHS_PER_WALK)):
             nodes = trie.walk([words.take(rows) for words in paths])
             for own, (name, level) in zip(codes, wanted):
                 own[rows] = arrays[f"{name}_{level}"].take(nodes[level])
-        return np.split(codes, bounds[1:-1], axis=1)
+        return list(codes)
 
     def _sum_up(self, block: pa.Table, codes: Columns) -> pa.Table:
         """Interpolate each token's probabilities from the shortest context up, and add them up by document."""
         settings, (tokens,) = self.settings, unpack(block["tokens"][0].as_py())
-        ids, word_counts = ids_and_counts(block["words"][0].as_py())
+        ids, word_counts = unpack(block["words"][0].as_py())
         doc_id, learned, lengths = (block[name][0].values for name in ("doc_id", "learn", "length"))
         starts, n_before = offsets(lengths.to_numpy())[:-1], ranges(0, lengths.to_numpy())
         _, order, repeats = self._distinct_paths(tokens, ids)
@@ -233,13 +233,14 @@ def _learn(
         raise FileExistsError(f"There is a model in {folder} already.")
     with scratch_folder(spark, "words") as early_scratch:
         split = stored(token_blocks(docs, learn, settings.block_bytes), early_scratch)
-        vocabulary = Vocabulary.build(split, folder, settings.tokens_per_shard)
-        blocks = stored(vocabulary.encode(split), scratch)
+        vocabulary = Vocabulary.build(split, folder, settings.tokens_per_shard, settings.fan_out, early_scratch)
+        blocks = stored(vocabulary.encode(split, early_scratch), scratch)
     model = NgramModel(settings, vocabulary)
     if model.n_shards > 1:
         model = replace(model, split_pairs=_frequent_pairs(blocks, settings.tokens_per_shard))
     messages = send(blocks.drop("doc_id"), model._counted_paths)
-    size = build_shards(messages, model.n_shards, model._write_shard, ["n_ngrams", "n_bytes"])
+    written = stored(model._shards.apply(messages, model._write_shard, "n_ngrams bigint, n_bytes bigint"), scratch)
+    size = written.agg(*[F.sum(name).alias(name) for name in written.columns]).first().asDict()
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model) | size))).write.text(f"{folder}/description")
     return model, blocks
 
@@ -250,7 +251,7 @@ def _frequent_pairs(blocks: DataFrame, min_count: int) -> tuple[tuple[int, int],
     def totals(is_wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_row(batches):
-                words = ids_and_counts(block["words"])[0][_tokens_to_learn(block)]
+                words = unpack(block["words"])[0][_tokens_to_learn(block)]
                 pairs, counts = np.unique(scramble(np.roll(words, 1), words), return_counts=True)
                 yield pa.record_batch({"pair": pairs, "n": counts}).filter(is_wanted(pairs, counts))
 
@@ -266,11 +267,6 @@ def _tokens_to_learn(block: dict) -> np.ndarray:
     return unpack(block["tokens"])[0][np.repeat(block["learn"], block["length"])]
 
 
-def _as_message(paths: Columns) -> Columns:
-    """The first words are sorted, so their steps pack better than they do."""
-    return [np.diff(paths[0], prepend=0), *paths[1:]]
-
-
 def _as_bytes(codes: np.ndarray) -> np.ndarray:
     """Round the codes of a level's nodes, and put the 0 of the missing node before them."""
     return np.append(0, np.rint(codes)).astype(np.uint8)

@@ -22,14 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.edit_distance import banded_distance
-from shelfcast.llm.support.arrays import list_array, offsets, ranges, run_starts, runs, scramble, sort_order, unpack
+from shelfcast.llm.support.arrays import list_array, offsets, ranges, run_starts, scramble, sort_order
 from shelfcast.llm.support.components import connected_components
 from shelfcast.llm.support.corpus import one_row_per_id, parts_for, texts
 from shelfcast.llm.support.groups import SaltedGroups, in_shared_groups
-from shelfcast.llm.support.messages import MESSAGE, by_shard, message_batch
+from shelfcast.llm.support.messages import MESSAGE, Columns, Shards, in_order, message_batch
 from shelfcast.llm.support.spans import cut_out, repeats
 from shelfcast.llm.support.text import code_points, digests, substring_hashes, text_blocks
-from shelfcast.operators.partitioning import salted_lookup, sort_merged
+from shelfcast.operators.partitioning import sort_merged
 from shelfcast.storage.workspace import scratch_folder, stored
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -37,9 +37,9 @@ _LINE = "doc_id bigint, start int, end int, digest_high bigint, digest_low bigin
 _PLACE = "struct<doc_id: bigint, start: int>"
 _CANDIDATE = f"first {_PLACE}, entries array<struct<key: bigint, is_segment: boolean>>, line string"
 _SEAT = "struct<tile: bigint, stored: boolean, probes: boolean>"
-# An entry is a key and a tag: 61 bits of the line's digest, then these two flags.
-_IS_SEGMENT, _IS_CROWDED = 1, 2
-# A key that more lines of one block have is crowded: it needs no sifting, and so need not be brought together.
+# An entry is a key and a tag: 60 bits of the line's digest, then these three flags.
+_IS_SEGMENT, _IS_CROWDED, _IS_SPREAD = 1, 2, 4
+# A key that more lines of one block have is crowded. It needs no sifting, so its other entries are spread by line.
 _CROWD = 4
 _HISTOGRAM_BINS = 32
 _PAIRS_PER_STEP = 1 << 15
@@ -135,10 +135,11 @@ def _classify(docs: DataFrame, settings: LineSettings, folder: str | None) -> tu
 def _candidates(docs: DataFrame, distinct: DataFrame, settings: LineSettings, folder: str | None) -> DataFrame:
     """Return the ``first`` places of the distinct lines that share keys, with their text and those ``entries``."""
     n_shards = parts_for(distinct.count() * len(settings.probes), settings.entries_per_shard)
-    messages = docs.select("text").mapInArrow(partial(_entries, settings, n_shards), MESSAGE)
-    shared = by_shard(messages, n_shards).applyInArrow(_sift, "key bigint, line bigint, is_segment boolean")
+    shards = Shards(n_shards, partial(_shard_of, n_shards))
+    messages = docs.select("text").mapInArrow(partial(_entries, settings, shards), MESSAGE)
+    shared = shards.apply(messages, _sift, "key bigint, line bigint, is_segment boolean")
     by_line = stored(shared, folder).groupBy("line").agg(F.collect_set(F.struct("key", "is_segment")).alias("entries"))
-    wanted = distinct.join(sort_merged(by_line), F.shiftrightunsigned("digest_high", 3) == F.col("line"))
+    wanted = distinct.join(sort_merged(by_line), F.shiftrightunsigned("digest_high", 4) == F.col("line"))
     by_doc = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first", "entries")).alias("lines"))
     return stored(docs.join(sort_merged(by_doc), "doc_id").mapInArrow(_fetch_lines, _CANDIDATE), folder)
 
@@ -216,41 +217,44 @@ def _keys(lines: list[str], settings: LineSettings) -> tuple[np.ndarray, np.ndar
     start, end = (partner * edge // (settings.max_edits + 1) + shift for edge in (segment, segment + 1))
     fits = (partner > 0) & (start >= 0) & (end <= lengths[:, None])
     hashes = substring_hashes(code_points("".join(lines)), (origin + start)[fits], (origin + end)[fits])
-    line_bits = (digests(map(str.encode, lines))["digest_high"].view(np.uint64) >> 3 << 2).view(np.int64)
+    line_bits = (digests(map(str.encode, lines))["digest_high"].view(np.uint64) >> 4 << 3).view(np.int64)
     tags = line_bits[:, None] | _IS_SEGMENT * ((surplus == 0) & (shift == 0))
     return scramble(hashes, (partner * (settings.max_edits + 1) + segment)[fits]), tags[fits]
 
 
-def _entries(settings: LineSettings, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, 1 << 23):
+def _entries(settings: LineSettings, shards: Shards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, 1 << 22):
         lines = list(dict.fromkeys(_split_lines(block)[0]))
-        steps = [_keys(lines[first : first + 1024], settings) for first in range(0, len(lines) + 1, 1024)]
+        steps = [_keys(lines[first : first + 512], settings) for first in range(0, len(lines) + 1, 512)]
         keys, tags = map(np.concatenate, zip(*steps))
-        order = np.argsort(keys)
-        keys, tags = keys[order], tags[order]
+        # The high bits are enough to bring equal keys together, and sort much faster.
+        order = sort_order(keys >> 24)
+        keys, tags = keys.take(order), tags.take(order)
         sizes = np.diff(np.flatnonzero(run_starts(keys)), append=len(keys))
-        tags |= _IS_CROWDED * np.repeat(sizes > _CROWD, sizes)
-        shards = np.where(ranges(0, sizes) < _CROWD, keys, tags >> 2) % n_shards
-        order = sort_order(shards)
-        shards, keys, tags = shards[order], keys[order], tags[order]
-        yield message_batch(0, ((shards[rows.start], [keys[rows], tags[rows]]) for rows in runs(shards)))
+        tags |= _IS_CROWDED * np.repeat(sizes > _CROWD, sizes) | _IS_SPREAD * (ranges(0, sizes) >= _CROWD)
+        yield message_batch(0, *in_order(shards.addresses([keys, tags]), [keys, tags]))
 
 
-def _sift(messages: pa.Table) -> pa.Table:
+def _shard_of(n_shards: int, entries: Columns) -> np.ndarray:
+    keys, tags = entries
+    return (np.where(tags & _IS_SPREAD, tags, keys) >> 32) * n_shards >> 31
+
+
+def _sift(shard: int, entries: Columns) -> pa.Table:
     """Keep the entries of keys that are crowded, or that are a segment and belong to several lines."""
-    keys, tags = map(np.concatenate, zip(*[unpack(payload.as_py()) for payload in messages["payload"]]))
+    keys, tags = entries or np.zeros((2, 0), np.int64)
     order = np.argsort(keys)
     keys, tags = keys[order], tags[order]
     is_first = run_starts(keys)
     group = np.cumsum(is_first) - 1
 
     def anywhere(is_marked: np.ndarray) -> np.ndarray:
-        return np.bincount(group[is_marked], minlength=group[-1] + 1) > 0
+        return np.bincount(group[is_marked], minlength=len(group)) > 0
 
     is_segment = tags & _IS_SEGMENT > 0
-    is_shared = anywhere(tags & _IS_CROWDED > 0) | anywhere(is_segment) & anywhere(run_starts(tags >> 2) & ~is_first)
-    entries = pa.table({"key": keys, "line": tags >> 2, "is_segment": is_segment}).filter(is_shared[group])
-    return entries.group_by(entries.column_names, use_threads=False).aggregate([])
+    is_shared = anywhere(tags & _IS_CROWDED > 0) | anywhere(is_segment) & anywhere(run_starts(tags >> 3) & ~is_first)
+    kept = pa.table({"key": keys, "line": tags >> 3, "is_segment": is_segment}).filter(is_shared[group])
+    return kept.group_by(kept.column_names, use_threads=False).aggregate([])
 
 
 def _fetch_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,10 +78,12 @@ def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarra
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress arrays of non-negative integers into one binary cell.
 
-    Bytes of equal significance are compressed together, so small and skewed values take few bits.
+    Bytes of equal significance are compressed together, so small and skewed values take few bits. If the
+    first array is sorted, its steps are stored.
     """
-    codec, header, frames = pa.Codec("zstd", 1), [len(arrays)], []
-    for values in arrays:
+    is_sorted = bool((arrays[0][1:] >= arrays[0][:-1]).all())
+    codec, header, frames = pa.Codec("zstd", 1), [len(arrays), is_sorted], []
+    for values in (np.diff(arrays[0], prepend=0) if is_sorted else arrays[0], *arrays[1:]):
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
         cells = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)
         header += [len(values), width]
@@ -91,10 +93,10 @@ def pack(*arrays: np.ndarray) -> bytes:
 
 def unpack(cell: bytes) -> list[np.ndarray]:
     """Restore the arrays that ``pack`` was given, as 64-bit integers."""
-    n_arrays = int.from_bytes(cell[:4], "little")
-    shapes = np.frombuffer(cell, "<u4", 2 * n_arrays, 4).reshape(-1, 2).tolist()
+    n_arrays, is_sorted = np.frombuffer(cell, "<u4", 2).tolist()
+    shapes = np.frombuffer(cell, "<u4", 2 * n_arrays, 8).reshape(-1, 2).tolist()
     n_bytes = sum(length * width for length, width in shapes)
-    planes = pa.Codec("zstd").decompress(cell[4 + 8 * n_arrays :], n_bytes) if n_bytes else b""
+    planes = pa.Codec("zstd").decompress(cell[8 + 8 * n_arrays :], n_bytes) if n_bytes else b""
     arrays, position = [], 0
     for length, width in shapes:
         cells = np.zeros((length, 8), np.uint8)
@@ -102,4 +104,4 @@ def unpack(cell: bytes) -> list[np.ndarray]:
             cells[:, byte] = np.frombuffer(planes, np.uint8, length, position)
             position += length
         arrays.append(cells.view("<i8").ravel())
-    return arrays
+    return [arrays[0].cumsum() if is_sorted else arrays[0], *arrays[1:]]

@@ -1,90 +1,126 @@
 """Joining blocks of a corpus with the shards of an index through packed messages.
 
-A row per word or n-gram would cost Spark far more than the work that is done on it. So everything that a
-block has for a shard is shuffled as one row ``(shard, block, payload)`` of compressed integer columns.
+A row per word or n-gram would cost Spark far more than the work that is done on it. So all the entries that
+a block has for one place are shuffled as one row ``(shard, block, payload)`` of compressed integer columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.support.arrays import offsets, pack, runs, unpack
+from shelfcast.llm.support.arrays import list_array, offsets, pack, runs, sort_order, unpack
 from shelfcast.storage.workspace import stored
 
 MESSAGE = "shard int, block bigint, payload binary"
+FAN_OUT = 256
 
-_REQUEST_BYTES_AT_A_TIME = 1 << 22
+_BUNDLE = "shard int, senders array<bigint>, payloads array<binary>"
+_BUNDLE_BYTES = 1 << 22
 
-Columns = list[np.ndarray]
+Columns = Sequence[np.ndarray]
 
 
-def message_batch(block: int, messages: Iterable[tuple[int, Iterable[np.ndarray]]]) -> pa.RecordBatch:
-    """Pack what one block has for each shard."""
-    rows = [{"shard": int(shard), "block": block, "payload": pack(*columns)} for shard, columns in messages]
-    schema = pa.schema({"shard": pa.int32(), "block": pa.int64(), "payload": pa.binary()})
-    return pa.RecordBatch.from_pylist(rows, schema)
+@dataclass(frozen=True)
+class Shards:
+    """The shards of an index, and the function that gives the shard of each entry in some columns.
 
+    However many shards there are, a block sends at most ``fan_out`` messages, so that these stay large. Beyond
+    that, a message is addressed to a range of shards, where it is bundled with others and divided again.
+    """
 
-def send(blocks: DataFrame, write: Callable[[dict], Iterable[tuple[int, Columns]]]) -> DataFrame:
-    """Turn each row of ``blocks`` into the messages ``(shard, columns)`` that ``write`` makes of it."""
+    n_shards: int
+    shard_of: Callable[[Columns], np.ndarray]
+    fan_out: int = FAN_OUT
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (message_batch(block["block"], write(block)) for block in each_row(batches))
+    def addresses(self, entries: Columns) -> np.ndarray:
+        """Return where a block sends each entry."""
+        return self.shard_of(entries) // self._range_widths()[0]
 
-    return blocks.mapInArrow(run, MESSAGE)
+    def apply(self, messages: DataFrame, work: Callable[[int, Columns], pa.Table], schema: str) -> DataFrame:
+        """Call ``work`` with every shard's number and all its entries; without any, there are no columns."""
 
+        def run(own: pa.Table) -> pa.Table:
+            return work(own["shard"][0].as_py(), _entries(own["payload"].drop_null().to_pylist())[0])
 
-def by_shard(messages: DataFrame, n_shards: int) -> GroupedData:
-    """Give each shard a task of its own; hashing would leave some tasks empty and give others several."""
-    return messages.repartitionById(n_shards, "shard").groupBy("shard")
+        for width in self._range_widths()[1:]:
+            messages = send(_bundled(messages), partial(self._forward, width))
+        every_shard = messages.sparkSession.range(self.n_shards, numPartitions=1).selectExpr("int(id) AS shard")
+        messages = messages.unionByName(every_shard, allowMissingColumns=True)
+        return messages.repartitionById(self.n_shards, "shard").groupBy("shard").applyInArrow(run, schema)
 
+    def answer(self, requests: DataFrame, look_up: Callable[[int, Columns], Columns], folder: str) -> DataFrame:
+        """Replace each entry by what ``look_up`` makes of it, given its shard. Work tables go into ``folder``.
 
-def build_shards(
-    messages: DataFrame, n_shards: int, build: Callable[[int, list[Columns]], dict[str, int]], totals: Sequence[str]
-) -> dict[str, int]:
-    """Call ``build`` for every shard, also one without messages, and sum up the ``totals`` that it returns."""
+        Any task can open any shard, so the requests to a busy one are split.
+        """
 
-    def run(own: pa.Table) -> pa.Table:
-        contents = [unpack(payload.as_py()) for payload in own["payload"].drop_null()]
-        return pa.Table.from_pylist([build(own["shard"][0].as_py(), contents)])
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bundle in each_row(_bundles(batches)):
+                entries, sizes = _entries(bundle["payloads"])
+                yield _replies(bundle, sizes, look_up(bundle["shard"], entries))
 
-    every_shard = messages.sparkSession.range(n_shards, numPartitions=1).selectExpr("int(id) AS shard")
-    shards = by_shard(messages.unionByName(every_shard, allowMissingColumns=True), n_shards)
-    built = shards.applyInArrow(run, ", ".join(f"{name} bigint" for name in totals))
-    return stored(built).agg(*[F.sum(name).alias(name) for name in totals]).first().asDict()
+        hops = []
+        for width in self._range_widths()[1:]:
+            hops.append((width, stored(_bundled(requests), folder)))
+            requests = send(hops[-1][1], partial(self._forward, width))
+        replies = _by_address(requests).mapInArrow(run, MESSAGE)
+        for width, bundles in reversed(hops):
+            replies = receive(bundles, replies, partial(self._hand_back, width), MESSAGE)
+        return replies
 
+    def _range_widths(self) -> list[int]:
+        widths = [1]
+        while widths[0] * self.fan_out < self.n_shards:
+            widths.insert(0, widths[0] * self.fan_out)
+        return widths
 
-def answer(requests: DataFrame, look_up: Callable[[int, list[Columns]], Iterable[Columns]]) -> DataFrame:
-    """Replace each payload by its answer. ``look_up`` is given a shard and a few megabytes of its requests.
+    def _forward(self, width: int, bundle: dict) -> tuple[np.ndarray, Columns]:
+        entries, _ = _entries(bundle["payloads"])
+        return in_order(self.shard_of(entries) // width, entries)
 
-    Any task can open any shard, so the requests to a busy one are split.
-    """
+    def _hand_back(self, width: int, row: pa.Table, answers: Columns) -> pa.Table:
+        (bundle,) = row.to_pylist()
+        entries, sizes = _entries(bundle["payloads"])
+        as_asked = sort_order(sort_order(self.shard_of(entries) // width))
+        return pa.table(_replies(bundle, sizes, [column.take(as_asked) for column in answers]))
+
+
+def in_order(addresses: np.ndarray, entries: Columns) -> tuple[np.ndarray, Columns]:
+    """Sort entries by their addresses."""
+    order = sort_order(addresses)
+    return addresses.take(order), [column.take(order) for column in entries]
+
+
+def message_batch(block: int, addresses: np.ndarray, entries: Columns) -> pa.RecordBatch:
+    """Pack a block's entries, which are sorted by their addresses."""
+    parts = list(runs(addresses))
+    return _messages([int(addresses[rows.start]) for rows in parts], [block] * len(parts), entries, parts)
+
+
+def send(blocks: DataFrame, write: Callable[[dict], tuple[np.ndarray, Columns]]) -> DataFrame:
+    """Turn each row of ``blocks`` into messages; ``write`` gives its sorted addresses and its entries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            portion = offsets(pc.binary_length(batch["payload"]).to_numpy())[:-1] // _REQUEST_BYTES_AT_A_TIME
-            for rows in runs(batch["shard"].to_numpy(), portion):
-                own = batch[rows]
-                replies = look_up(own["shard"][0].as_py(), [unpack(payload) for payload in own["payload"].to_pylist()])
-                yield own.drop_columns("payload").append_column("payload", [pack(*columns) for columns in replies])
+        return (message_batch(block["block"], *write(block)) for block in each_row(batches))
 
-    return requests.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(run, MESSAGE)
+    return blocks.mapInArrow(run, MESSAGE)
 
 
 def receive(
     blocks: DataFrame, replies: DataFrame, finish: Callable[[pa.Table, Columns], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``finish`` with each block's row and the columns of its replies, joined in the order of the shards."""
+    """Call ``finish`` with each block's row and the answers to its entries, in the order that it sent them."""
 
     def run(block: pa.Table, own: pa.Table) -> pa.Table:
-        contents = [unpack(payload.as_py()) for payload in own.sort_by("shard")["payload"]]
-        return finish(block, [np.concatenate(parts) for parts in zip(*contents)])
+        return finish(block, _entries(own.sort_by("shard")["payload"].to_pylist())[0])
 
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(run, schema)
 
@@ -92,3 +128,38 @@ def receive(
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Convert large rows to Python one at a time."""
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
+def _entries(payloads: Iterable[bytes]) -> tuple[list[np.ndarray], list[int]]:
+    """Unpack messages into joint columns, and count the entries of each."""
+    contents = [unpack(payload) for payload in payloads]
+    return [np.concatenate(parts) for parts in zip(*contents)], [len(columns[0]) for columns in contents]
+
+
+def _messages(shards: list[int], blocks: list[int], entries: Columns, parts: Iterable[slice]) -> pa.RecordBatch:
+    payloads = [pack(*[column[rows] for column in entries]) for rows in parts]
+    schema = pa.schema({"shard": pa.int32(), "block": pa.int64(), "payload": pa.binary()})
+    return pa.record_batch([shards, blocks, payloads], schema=schema)
+
+
+def _replies(bundle: dict, sizes: list[int], answers: Columns) -> pa.RecordBatch:
+    bounds = offsets(sizes)
+    return _messages([bundle["shard"]] * len(sizes), bundle["senders"], answers, map(slice, bounds, bounds[1:]))
+
+
+def _by_address(messages: DataFrame) -> DataFrame:
+    return messages.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
+def _bundled(messages: DataFrame) -> DataFrame:
+    return _by_address(messages).mapInArrow(_bundles, _BUNDLE).withColumn("block", F.monotonically_increasing_id())
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather a few megabytes of messages with one address into a row."""
+    for batch in batches:
+        portion = offsets(pc.binary_length(batch["payload"]).to_numpy())[:-1] // _BUNDLE_BYTES
+        for rows in runs(batch["shard"].to_numpy(), portion):
+            own = batch[rows]
+            senders, payloads = (list_array(own[name], [len(own)]) for name in ("block", "payload"))
+            yield pa.record_batch({"shard": own["shard"][:1], "senders": senders, "payloads": payloads})

@@ -9,7 +9,7 @@ by a 63-bit hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.support.array_files import map_arrays, write_arrays
-from shelfcast.llm.support.arrays import list_array, pack, runs, unpack
+from shelfcast.llm.support.arrays import list_array, pack, unpack
 from shelfcast.llm.support.corpus import parts_for, texts
-from shelfcast.llm.support.messages import Columns, answer, build_shards, receive, send
+from shelfcast.llm.support.messages import Columns, Shards, receive, send
 from shelfcast.llm.support.text import split_words, text_blocks
+from shelfcast.storage.workspace import stored
 
 _END_HASH = 0
 _BLOCK = "doc_id array<bigint>, learn array<boolean>, length array<bigint>, tokens binary, words binary"
@@ -48,69 +49,66 @@ class Vocabulary:
 
     folder: str
     n_shards: int
+    fan_out: int
     n_tokens: int = 0
     n_words: int = 0
 
     @classmethod
-    def build(cls, blocks: DataFrame, folder: str, entries_per_shard: int) -> Vocabulary:
+    def build(cls, blocks: DataFrame, folder: str, entries_per_shard: int, fan_out: int, scratch: str) -> Vocabulary:
         """Count the words to learn from in stored ``token_blocks``, and write them into ``folder``."""
-        n_shards = parts_for(blocks.agg(F.sum("n_words")).first()[0], entries_per_shard)
-        layout = cls(folder, n_shards)
+        layout = cls(folder, parts_for(blocks.agg(F.sum("n_words")).first()[0], entries_per_shard), fan_out)
 
-        def counted_words(block: dict) -> Iterator[tuple[int, Columns]]:
+        def counted_words(block: dict) -> tuple[np.ndarray, Columns]:
             hashes, counts = unpack(block["words"])
-            return layout._by_shard(hashes[counts > 0], counts[counts > 0])
-
-        def write(shard: int, messages: list[Columns]) -> dict[str, int]:
-            hashes, counts = map(np.concatenate, zip([np.zeros(0, np.int64)] * 2, *messages))
-            hashes, place = np.unique(hashes, return_inverse=True)
-            totals, ids = np.zeros_like(hashes), np.zeros_like(hashes)
-            np.add.at(totals, place, counts)
-            ids[np.argsort(-totals, kind="stable")] = 1 + shard + n_shards * np.arange(len(hashes))
-            write_arrays(layout._path(shard), {"hashes": hashes, "ids": _narrow(ids), "counts": _narrow(totals)})
-            return {"n_tokens": int(totals.sum()), "n_words": len(hashes)}
+            return layout._addressed([hashes[counts > 0], counts[counts > 0]])
 
         messages = send(blocks.select("block", "words"), counted_words)
-        return cls(folder, n_shards, **build_shards(messages, n_shards, write, ["n_tokens", "n_words"]))
+        written = stored(layout._shards.apply(messages, layout._write, "n_tokens bigint, n_words bigint"), scratch)
+        n_tokens, n_words = written.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+        return replace(layout, n_tokens=n_tokens, n_words=n_words)
 
-    def encode(self, blocks: DataFrame) -> DataFrame:
+    def encode(self, blocks: DataFrame, scratch: str) -> DataFrame:
         """Look the words of stored ``token_blocks`` up: ``words`` becomes their sorted ids and their counts."""
-        requests = send(blocks.select("block", "words"), lambda block: self._by_shard(unpack(block["words"])[0]))
 
         def translate(block: pa.Table, answers: Columns) -> pa.Table:
             ids, first, place = np.unique(answers[0], return_index=True, return_inverse=True)
-            tokens = place[unpack(block["tokens"][0].as_py())[0]]
+            tokens = place.take(unpack(block["tokens"][0].as_py())[0])
             block = block.drop_columns("tokens").append_column("tokens", [[pack(tokens)]])
-            return block.append_column("words", [[pack(np.diff(ids, prepend=0), answers[1][first])]])
+            return block.append_column("words", [[pack(ids, answers[1][first])]])
 
-        replies = answer(requests, self._look_up)
+        requests = send(blocks.select("block", "words"), lambda block: self._addressed(unpack(block["words"])[:1]))
+        replies = self._shards.answer(requests, self._look_up, scratch)
         without_words = blocks.select("block", "doc_id", "learn", "length", "tokens")
         return receive(without_words, replies, translate, f"block bigint, {_BLOCK}")
 
-    def _look_up(self, shard: int, requests: list[Columns]) -> Iterator[Columns]:
+    @property
+    def _shards(self) -> Shards:
+        return Shards(self.n_shards, lambda words: (words[0] >> 32) * self.n_shards >> 31, self.fan_out)
+
+    def _addressed(self, words: Columns) -> tuple[np.ndarray, Columns]:
+        return self._shards.addresses(words), words
+
+    def _write(self, shard: int, words: Columns) -> pa.Table:
+        hashes, counts = words or np.zeros((2, 0), np.int64)
+        hashes, place = np.unique(hashes, return_inverse=True)
+        totals, ids = np.zeros_like(hashes), np.zeros_like(hashes)
+        np.add.at(totals, place, counts)
+        ids[np.argsort(-totals, kind="stable")] = 1 + shard + self.n_shards * np.arange(len(hashes))
+        write_arrays(self._path(shard), {"hashes": hashes, "ids": _narrow(ids), "counts": _narrow(totals)})
+        return pa.table({"n_tokens": [totals.sum()], "n_words": [len(hashes)]})
+
+    def _look_up(self, shard: int, words: Columns) -> Columns:
         arrays = map_arrays(self._path(shard))
-        for (hashes,) in requests:
-            if len(arrays["hashes"]):
-                place = arrays["hashes"][:-1].searchsorted(hashes)
-                is_known = arrays["hashes"].take(place) == hashes
-                yield [arrays[name].take(place) * is_known for name in ("ids", "counts")]
-            else:
-                yield [np.zeros_like(hashes)] * 2
-
-    def _by_shard(self, hashes: np.ndarray, *others: np.ndarray) -> Iterator[tuple[int, Columns]]:
-        shards = (hashes >> 32) * self.n_shards >> 31
-        return ((shards[rows.start], [column[rows] for column in (hashes, *others)]) for rows in runs(shards))
+        if not len(arrays["hashes"]):
+            return [np.zeros_like(words[0])] * 2
+        place = arrays["hashes"][:-1].searchsorted(words[0])
+        is_known = arrays["hashes"].take(place) == words[0]
+        return [arrays[name].take(place) * is_known for name in ("ids", "counts")]
 
     def _path(self, shard: int) -> str:
         return f"{self.folder}/words-{shard:06d}.arrow"
 
 
-def ids_and_counts(words: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Read the ``words`` of an encoded block."""
-    steps, counts = unpack(words)
-    return np.cumsum(steps), counts
-
-
 def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 

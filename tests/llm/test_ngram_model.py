@@ -78,11 +78,11 @@ def test_a_child_is_only_found_under_its_own_parent():
     assert leaves.tolist() == [2, 0, 0, 0, 0, 3, 4, 0]
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_match_dictionaries_over_many_shards(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 256), (3, 2), (4, 256)])
+def test_scores_match_dictionaries_over_many_shards(spark, order, fan_out):
     hot_pair = " ".join(f"of the {word}" for word in prose(99, 1500).split())
     texts = [*ODD_TEXTS, *ODD_TEXTS, *[prose(seed % 30, 5 * seed) for seed in range(40)], hot_pair, hot_pair.upper()]
-    options = NgramSettings(order=order, tokens_per_shard=1000, block_bytes=5000)
+    options = NgramSettings(order=order, tokens_per_shard=1000, block_bytes=5000, fan_out=fan_out)
     model, scores = fit_and_score(documents(spark, enumerate(texts)), F.col("doc_id") % 3 > 0, settings=options)
     learned = [text for number, text in enumerate(texts) if number % 3]
     quantised, exact = CountedModel(learned, options, model.quantisation_step), CountedModel(learned, options)
