@@ -30,7 +30,7 @@ from shelfcast.llm.elias_fano import Trie, trie_levels
 from shelfcast.llm.support.array_files import map_arrays, write_arrays
 from shelfcast.llm.support.arrays import offsets, ranges, run_starts, scramble, sort_order, unpack
 from shelfcast.llm.support.corpus import parts_for
-from shelfcast.llm.support.messages import FAN_OUT, Columns, Shards, each_row, receive, send
+from shelfcast.llm.support.messages import FAN_OUT, Columns, Shards, add_up, each_row, receive, send
 from shelfcast.llm.vocabulary import Vocabulary, token_blocks
 from shelfcast.storage.workspace import fresh_folder, path_exists, qualified_path, scratch_folder, stored
 
@@ -134,17 +134,17 @@ class NgramModel:
         return [column.take(first) for column in columns], order, np.diff(first, append=len(order))
 
     def _counted_paths(self, block: dict) -> tuple[np.ndarray, Columns]:
-        """List a block's n-grams to learn with their counts, and the count in all blocks of their first word."""
+        """List a block's n-grams to learn with the count in all blocks of their first word, and their own."""
         ids, word_counts = unpack(block["words"])
         (addresses, *paths), _, counts = self._distinct_paths(_tokens_to_learn(block), ids)
-        return addresses, [*[ids.take(words) for words in paths], counts, word_counts.take(paths[0])]
+        return addresses, [*[ids.take(words) for words in paths], word_counts.take(paths[0]), counts]
 
     def _write_shard(self, shard: int, entries: list[np.ndarray]) -> pa.Table:
         columns = entries or [np.zeros(0, np.int64)] * (self.settings.order + 2)
         order = sort_order(*columns[:-2])
         for number, column in enumerate(columns):
             columns[number] = column.take(order)
-        *paths, path_counts, first_word_counts = columns
+        *paths, first_word_counts, path_counts = columns
         arrays, context_counts = {}, None
         for level, (sequences, rows, parents) in enumerate(trie_levels(paths)):
             counts = np.add.reduceat(path_counts, rows) if level else first_word_counts[rows]
@@ -239,8 +239,8 @@ def _learn(
     if model.n_shards > 1:
         model = replace(model, split_pairs=_frequent_pairs(blocks, settings.tokens_per_shard))
     messages = send(blocks.drop("doc_id"), model._counted_paths)
-    written = stored(model._shards.apply(messages, model._write_shard, "n_ngrams bigint, n_bytes bigint"), scratch)
-    size = written.agg(*[F.sum(name).alias(name) for name in written.columns]).first().asDict()
+    written = model._shards.apply(messages, add_up, model._write_shard, "n_ngrams bigint, n_bytes bigint")
+    size = stored(written, scratch).agg(*[F.sum(name).alias(name) for name in written.columns]).first().asDict()
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model) | size))).write.text(f"{folder}/description")
     return model, blocks
 

@@ -26,7 +26,7 @@ from shelfcast.llm.support.arrays import list_array, offsets, ranges, run_starts
 from shelfcast.llm.support.components import connected_components
 from shelfcast.llm.support.corpus import one_row_per_id, parts_for, texts
 from shelfcast.llm.support.groups import SaltedGroups, in_shared_groups
-from shelfcast.llm.support.messages import MESSAGE, Columns, Shards, in_order, message_batch
+from shelfcast.llm.support.messages import MESSAGE, Columns, Shards, each_once, in_order, message_batch
 from shelfcast.llm.support.spans import cut_out, repeats
 from shelfcast.llm.support.text import code_points, digests, substring_hashes, text_blocks
 from shelfcast.operators.partitioning import sort_merged
@@ -116,9 +116,11 @@ def similar_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> t
 
 
 def _classify(docs: DataFrame, settings: LineSettings, folder: str | None) -> tuple[DataFrame, DataFrame]:
-    copies = SaltedGroups(stored(docs.mapInArrow(_digest_lines, _LINE), folder), _DIGEST, "doc_id")
+    digested = stored(docs.mapInArrow(_digest_lines, _LINE), folder)
+    copies = SaltedGroups(digested, _DIGEST, "doc_id")
     totals = stored(copies.totals(first=F.struct("doc_id", "start")), folder)
-    candidates = _candidates(docs, totals.where(copies.is_part_of("first.doc_id")), settings, folder)
+    shared = stored(_shared_keys(docs, digested.count(), settings), folder)
+    candidates = stored(_candidates(docs, totals.where(copies.is_part_of("first.doc_id")), shared), folder)
     links = stored(_verify(_buckets(candidates, settings, folder), settings), folder)
     ends = links.select(F.explode(F.array("a", "b")).alias("first"), F.lit(1).alias("link"))
     classes = (
@@ -132,16 +134,20 @@ def _classify(docs: DataFrame, settings: LineSettings, folder: str | None) -> tu
     return lines.selectExpr("doc_id", "start", "end", *details), links
 
 
-def _candidates(docs: DataFrame, distinct: DataFrame, settings: LineSettings, folder: str | None) -> DataFrame:
-    """Return the ``first`` places of the distinct lines that share keys, with their text and those ``entries``."""
-    n_shards = parts_for(distinct.count() * len(settings.probes), settings.entries_per_shard)
+def _shared_keys(docs: DataFrame, n_lines: int, settings: LineSettings) -> DataFrame:
+    """Return the keys under which a ``line``, known by the start of its digest, may meet another."""
+    n_shards = parts_for(n_lines * len(settings.probes), settings.entries_per_shard)
     shards = Shards(n_shards, partial(_shard_of, n_shards))
     messages = docs.select("text").mapInArrow(partial(_entries, settings, shards), MESSAGE)
-    shared = shards.apply(messages, _sift, "key bigint, line bigint, is_segment boolean")
-    by_line = stored(shared, folder).groupBy("line").agg(F.collect_set(F.struct("key", "is_segment")).alias("entries"))
+    return shards.apply(messages, each_once, _sift, "key bigint, line bigint, is_segment boolean")
+
+
+def _candidates(docs: DataFrame, distinct: DataFrame, shared: DataFrame) -> DataFrame:
+    """Return the ``first`` places of the distinct lines that share keys, with their text and those ``entries``."""
+    by_line = shared.groupBy("line").agg(F.collect_set(F.struct("key", "is_segment")).alias("entries"))
     wanted = distinct.join(sort_merged(by_line), F.shiftrightunsigned("digest_high", 4) == F.col("line"))
     by_doc = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first", "entries")).alias("lines"))
-    return stored(docs.join(sort_merged(by_doc), "doc_id").mapInArrow(_fetch_lines, _CANDIDATE), folder)
+    return docs.join(sort_merged(by_doc), "doc_id").mapInArrow(_fetch_lines, _CANDIDATE)
 
 
 def _buckets(candidates: DataFrame, settings: LineSettings, folder: str | None) -> DataFrame:

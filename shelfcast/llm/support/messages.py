@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.support.arrays import list_array, offsets, pack, runs, sort_order, unpack
+from shelfcast.llm.support.arrays import list_array, offsets, pack, run_starts, runs, sort_order, unpack
 from shelfcast.storage.workspace import stored
 
 MESSAGE = "shard int, block bigint, payload binary"
@@ -26,6 +26,7 @@ _BUNDLE = "shard int, senders array<bigint>, payloads array<binary>"
 _BUNDLE_BYTES = 1 << 22
 
 Columns = Sequence[np.ndarray]
+Combiner = Callable[[Columns], Columns]
 
 
 @dataclass(frozen=True)
@@ -44,14 +45,19 @@ class Shards:
         """Return where a block sends each entry."""
         return self.shard_of(entries) // self._range_widths()[0]
 
-    def apply(self, messages: DataFrame, work: Callable[[int, Columns], pa.Table], schema: str) -> DataFrame:
-        """Call ``work`` with every shard's number and all its entries; without any, there are no columns."""
+    def apply(
+        self, messages: DataFrame, combine: Combiner, work: Callable[[int, Columns], pa.Table], schema: str
+    ) -> DataFrame:
+        """Call ``work`` with every shard's number and all its entries; without any, there are no columns.
+
+        Bundles on the way are passed through ``combine``, so an entry that all blocks send does not pile up.
+        """
 
         def run(own: pa.Table) -> pa.Table:
             return work(own["shard"][0].as_py(), _entries(own["payload"].drop_null().to_pylist())[0])
 
         for width in self._range_widths()[1:]:
-            messages = send(_bundled(messages), partial(self._forward, width))
+            messages = send(_bundled(messages), partial(self._forward, width, combine))
         every_shard = messages.sparkSession.range(self.n_shards, numPartitions=1).selectExpr("int(id) AS shard")
         messages = messages.unionByName(every_shard, allowMissingColumns=True)
         return messages.repartitionById(self.n_shards, "shard").groupBy("shard").applyInArrow(run, schema)
@@ -70,7 +76,7 @@ class Shards:
         hops = []
         for width in self._range_widths()[1:]:
             hops.append((width, stored(_bundled(requests), folder)))
-            requests = send(hops[-1][1], partial(self._forward, width))
+            requests = send(hops[-1][1], partial(self._forward, width, list))
         replies = _by_address(requests).mapInArrow(run, MESSAGE)
         for width, bundles in reversed(hops):
             replies = receive(bundles, replies, partial(self._hand_back, width), MESSAGE)
@@ -82,8 +88,8 @@ class Shards:
             widths.insert(0, widths[0] * self.fan_out)
         return widths
 
-    def _forward(self, width: int, bundle: dict) -> tuple[np.ndarray, Columns]:
-        entries, _ = _entries(bundle["payloads"])
+    def _forward(self, width: int, combine: Combiner, bundle: dict) -> tuple[np.ndarray, Columns]:
+        entries = combine(_entries(bundle["payloads"])[0])
         return in_order(self.shard_of(entries) // width, entries)
 
     def _hand_back(self, width: int, row: pa.Table, answers: Columns) -> pa.Table:
@@ -93,6 +99,19 @@ class Shards:
         return pa.table(_replies(bundle, sizes, [column.take(as_asked) for column in answers]))
 
 
+def add_up(entries: Columns) -> Columns:
+    """Merge the entries that differ only in their last column, which is a count."""
+    order = sort_order(*entries[:-1])
+    *keys, counts = (column.take(order) for column in entries)
+    first = np.flatnonzero(run_starts(*keys))
+    return [*[key.take(first) for key in keys], np.add.reduceat(counts, first)]
+
+
+def each_once(entries: Columns) -> Columns:
+    """Drop repeated entries."""
+    return add_up([*entries, np.zeros_like(entries[0])])[:-1]
+
+
 def in_order(addresses: np.ndarray, entries: Columns) -> tuple[np.ndarray, Columns]:
     """Sort entries by their addresses."""
     order = sort_order(addresses)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.support.array_files import map_arrays, write_arrays
 from shelfcast.llm.support.arrays import list_array, pack, unpack
 from shelfcast.llm.support.corpus import parts_for, texts
-from shelfcast.llm.support.messages import Columns, Shards, receive, send
+from shelfcast.llm.support.messages import Columns, Shards, add_up, receive, send
 from shelfcast.llm.support.text import split_words, text_blocks
 from shelfcast.storage.workspace import stored
 
@@ -63,8 +63,8 @@ class Vocabulary:
             return layout._addressed([hashes[counts > 0], counts[counts > 0]])
 
         messages = send(blocks.select("block", "words"), counted_words)
-        written = stored(layout._shards.apply(messages, layout._write, "n_tokens bigint, n_words bigint"), scratch)
-        n_tokens, n_words = written.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+        written = layout._shards.apply(messages, add_up, layout._write, "n_tokens bigint, n_words bigint")
+        n_tokens, n_words = stored(written, scratch).agg(F.sum("n_tokens"), F.sum("n_words")).first()
         return replace(layout, n_tokens=n_tokens, n_words=n_words)
 
     def encode(self, blocks: DataFrame, scratch: str) -> DataFrame:
@@ -89,10 +89,8 @@ class Vocabulary:
         return self._shards.addresses(words), words
 
     def _write(self, shard: int, words: Columns) -> pa.Table:
-        hashes, counts = words or np.zeros((2, 0), np.int64)
-        hashes, place = np.unique(hashes, return_inverse=True)
-        totals, ids = np.zeros_like(hashes), np.zeros_like(hashes)
-        np.add.at(totals, place, counts)
+        hashes, totals = add_up(words or np.zeros((2, 0), np.int64))
+        ids = np.zeros_like(hashes)
         ids[np.argsort(-totals, kind="stable")] = 1 + shard + self.n_shards * np.arange(len(hashes))
         write_arrays(self._path(shard), {"hashes": hashes, "ids": _narrow(ids), "counts": _narrow(totals)})
         return pa.table({"n_tokens": [totals.sum()], "n_words": [len(hashes)]})

@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "x", "\n\na\n", "İstanbul ΟΔΟΣ ß 😀 e\u0301 \u00a0 語語", "nul\x00here", "12 34"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c ", "x", "\n\na\n", "İstanbul ΟΔΟΣ ß 😀 e\u0301 \u00a0 語語", "nul\x00here", "12 34"
+]
 
 # Names that the operators give to columns of their own.
 CLASHING = (

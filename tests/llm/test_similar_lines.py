@@ -31,7 +31,7 @@ def test_the_band_gives_the_distance_up_to_its_limit(text, n_edits, limit, choos
 )
 def test_links_and_classes_match_all_pairs(spark, options):
     chooser = random.Random(options.max_edits)
-    stock = [prose(seed, 1 + seed % 6) for seed in range(12)] + [prose(50, 6)] * 6
+    stock = [prose(seed, 1 + seed % 6) for seed in range(12)] + [prose(50, 6)] * 6 + ["a" * 20]
     variants = ["".join(edited(chooser.choice(stock), chooser.randint(0, 4), "abé😀 ", chooser)) for _ in range(240)]
     texts = [*ODD_TEXTS, *["\n".join(variants[first : first + 6]) for first in range(0, 240, 6)]]
     places = {
