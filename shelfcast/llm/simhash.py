@@ -32,7 +32,8 @@ SAMPLE_PER_SHARD = 32
 MAX_SAMPLE = 1 << 21
 
 _LEAF_SIZE = 16
-_QUERIES_PER_STEP = 512
+_QUERIES_PER_STEP = 128
+_PAIRS_PER_STEP = 1 << 20
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -82,7 +83,7 @@ def close_pairs(points: DataFrame, max_distance: int, points_per_shard: int = 50
         partial(_route, shards, max_distance), "node bigint, fingerprint bigint, shard bigint, is_visitor boolean"
     )
     return (
-        routed.repartition(1 << depth, "shard")
+        routed.repartitionById(1 << depth, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "is_visitor")
         .mapInArrow(partial(_search_shards, max_distance), "a bigint, b bigint, distance int")
     )
@@ -136,19 +137,23 @@ class _Shard:
         self.bounds = offsets(np.bincount(homes, minlength=1 << depth))
 
     def pairs(self, queries: pa.RecordBatch, reach: int) -> Iterator[pa.RecordBatch]:
-        for first in range(0, len(queries), _QUERIES_PER_STEP):
-            step = queries.slice(first, _QUERIES_PER_STEP)
-            points = _unsigned(step)
-            number, leaf = self.tree.leaves(points, reach)
-            sizes = self.bounds[leaf + 1] - self.bounds[leaf]
-            number, resident = np.repeat(number, sizes), ranges(self.bounds[leaf], sizes)
-            distance = np.bitwise_count(points[number] ^ self.points[resident])
+        points, nodes = _unsigned(queries), queries["node"].to_numpy()
+        is_visitor = queries["is_visitor"].to_numpy(zero_copy_only=False)
+        for query, resident in self._candidates(points, reach):
+            distance = np.bitwise_count(points[query] ^ self.points[resident])
             close = np.flatnonzero(distance <= reach)
-            own, other = step["node"].to_numpy()[number[close]], self.nodes[resident[close]]
-            # Two residents find each other, a visitor is not found in turn.
-            is_new = step["is_visitor"].to_numpy(zero_copy_only=False)[number[close]] | (own < other)
+            own, other = nodes[query[close]], self.nodes[resident[close]]
             links = {"a": np.minimum(own, other), "b": np.maximum(own, other), "distance": distance[close].astype("i4")}
-            yield pa.record_batch(links).filter(is_new)
+            # Two residents find each other, a visitor is not found in turn.
+            yield pa.record_batch(links).filter(is_visitor[query[close]] | (own < other))
+
+    def _candidates(self, points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pair points with the residents of the leaves in reach, a bounded number at a time."""
+        for step in np.array_split(np.arange(len(points)), parts_for(len(points), _QUERIES_PER_STEP)):
+            number, leaf = self.tree.leaves(points[step], reach)
+            sizes = self.bounds[leaf + 1] - self.bounds[leaf]
+            for rows in runs(np.cumsum(sizes) // _PAIRS_PER_STEP):
+                yield np.repeat(step[number[rows]], sizes[rows]), ranges(self.bounds[leaf[rows]], sizes[rows])
 
 
 def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
