@@ -36,7 +36,7 @@ class IndexSettings:
     """
 
     n_pivots: int = 2_048
-    prefix: int = 96
+    prefix: int = 128
     vectors_per_segment: int = 16_384
     queries_per_block: int = 256
 
@@ -64,23 +64,12 @@ class PermutationIndex:
         sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(2 * settings.n_pivots).toArrow()
         sample = _matrix(sample, n_dimensions)
         pivots = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[: settings.n_pivots]]
-
-        def postings(nearest: np.ndarray) -> dict[str, np.ndarray]:
-            rows, ranks = np.divmod(sort_order(nearest.ravel()), max(nearest.shape[1], 1))
-            return {
-                "bounds": offsets(np.bincount(nearest.ravel(), minlength=len(pivots))),
-                "rows": rows.astype(np.min_scalar_type(len(nearest))),
-                "ranks": ranks.astype(np.min_scalar_type(settings.prefix)),
-            }
-
         folder = qualified_path(spark, fresh_folder(spark, "permutation-index"))
         index = cls(settings, pivots, folder, parts_for(n_vectors, settings.vectors_per_segment))
-        index._write_parts(usable, index.n_segments, folder, postings)
+        index._write_parts(usable, index.n_segments, folder, index._postings)
         return index
 
-    def search(
-        self, queries: DataFrame, k: int = 10, rerank_share: float = 0.04, min_rerank: int = 256
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, rerank_share: float = 0.08, min_rerank: int = 384) -> DataFrame:
         """Return the ``k`` nearest vectors found for each of ``queries(vec_id, embedding)``, but for its own id.
 
         The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double
@@ -94,7 +83,7 @@ class PermutationIndex:
         n_pairs, folder = self.n_segments * n_blocks, self.folder
         with scratch_folder(spark, "queries") as scratch:
             scratch = qualified_path(spark, scratch)
-            self._write_parts(usable, n_blocks, scratch, lambda nearest: {"nearest": nearest.ravel()})
+            self._write_parts(usable, n_blocks, scratch, lambda _, nearest: {"nearest": nearest.ravel()})
 
             def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for pair in (pair for batch in batches for pair in batch["id"].to_pylist()):
@@ -113,22 +102,34 @@ class PermutationIndex:
         truth = self.search(queries, k, rerank_share=1.0).join(found, ["query_id", "vec_id"], "left")
         return truth.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
+    def _postings(self, matrix: np.ndarray, nearest: np.ndarray) -> dict[str, np.ndarray]:
+        """Build a segment's inverted files, and count for each vector the equal ones before it."""
+        rows, ranks = np.divmod(sort_order(nearest.ravel()), max(nearest.shape[1], 1))
+        _, kind, n_copies = np.unique(matrix, axis=0, return_inverse=True, return_counts=True)
+        return {
+            "bounds": offsets(np.bincount(nearest.ravel(), minlength=len(self.pivots))),
+            "rows": rows.astype(np.min_scalar_type(len(nearest))),
+            "ranks": ranks.astype(np.min_scalar_type(self.settings.prefix)),
+            "copies_before": ranges(0, n_copies)[sort_order(sort_order(kind.ravel()))],
+        }
+
     def _write_parts(
-        self, vectors: DataFrame, n_parts: int, folder: str, describe: Callable[[np.ndarray], dict[str, np.ndarray]]
+        self, vectors: DataFrame, n_parts: int, folder: str, describe: Callable[[np.ndarray, np.ndarray], dict]
     ) -> None:
-        """Hash vectors into files, in order of id, with what ``describe`` makes of their nearest pivots."""
+        """Hash vectors into files, in order of id, with what ``describe`` makes of them and their nearest pivots."""
         spark = vectors.sparkSession
 
         def write(part: pa.Table) -> pa.Table:
             rows = part.filter(part["vec_id"].is_valid()).sort_by("vec_id")
             matrix = _matrix(rows, self.pivots.shape[1])
             arrays = {"ids": rows["vec_id"].to_numpy(), "vectors": matrix.ravel()}
-            write_arrays(_part_path(folder, part["part"][0].as_py()), arrays | describe(self._nearest_pivots(matrix)))
+            arrays |= describe(matrix, self._nearest_pivots(matrix))
+            write_arrays(_part_path(folder, part["part"][0].as_py()), arrays)
             return pa.table({"n_rows": [len(rows)]})
 
-        every_part = spark.range(n_parts, numPartitions=1).select(F.col("id").alias("part"))
-        dealt = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts))
-        dealt = dealt.unionByName(every_part, allowMissingColumns=True).repartition(2 * n_parts, "part")
+        every_part = spark.range(n_parts, numPartitions=1).selectExpr("int(id) AS part")
+        dealt = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts).cast("int"))
+        dealt = dealt.unionByName(every_part, allowMissingColumns=True).repartitionById(n_parts, "part")
         dealt.groupBy("part").applyInArrow(write, "n_rows bigint").agg(F.sum("n_rows")).collect()
 
     def _nearest_pivots(self, matrix: np.ndarray) -> np.ndarray:
@@ -162,9 +163,11 @@ def _search_segment(segment: dict, block: dict, k: int, n_rerank: int) -> pa.Rec
     if len(ids) and len(block["ids"]):
         vectors = segment["vectors"].reshape(len(ids), -1)
         queries, pivot_lists = (block[name].reshape(len(block["ids"]), -1) for name in ("vectors", "nearest"))
+        # Later copies of a vector lose every tie, and would only crowd other candidates out.
+        can_win = np.flatnonzero(segment["copies_before"] <= k)
         for query_id, query, nearest in zip(block["ids"].tolist(), queries, pivot_lists):
-            ranking = footrule(segment, nearest) * len(ids) + np.arange(len(ids))
-            rows = np.sort(np.partition(ranking, min(n_rerank, len(ids)) - 1)[:n_rerank] % len(ids))
+            ranking = footrule(segment, nearest)[can_win] * len(ids) + can_win
+            rows = np.sort(np.partition(ranking, min(n_rerank, len(ranking)) - 1)[:n_rerank] % len(ids))
             rows = rows[ids[rows] != query_id]
             distances = np.sqrt(np.square(vectors[rows].astype(float) - query.astype(float)).sum(axis=1))
             best = np.argsort(distances, kind="stable")[:k]
