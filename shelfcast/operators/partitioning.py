@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The keys of at most this many rows are sent to every executor.
 MAX_BROADCAST_KEYS = 300_000
 
+# Spark splits larger files by itself, into parts of at most about this size.
+_BYTES_PER_TASK = 128 << 20
+
 
 def series_task_count(spark: SparkSession) -> int:
     """Choose the number of tasks for a stage that turns packed series into daily rows.
@@ -25,9 +28,9 @@ def by_series(rows: DataFrame) -> DataFrame:
 
 
 def spread_if_few_files(rows: DataFrame) -> DataFrame:
-    """Deal rows that are dear to process over all cores, if they come from too few files to occupy them."""
-    spark = rows.sparkSession
-    has_enough = len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism
+    """Deal rows that are dear to process over all cores, if their files are too few and small to occupy them."""
+    spark, n_bytes = rows.sparkSession, int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    has_enough = max(len(rows.inputFiles()), n_bytes // _BYTES_PER_TASK) >= spark.sparkContext.defaultParallelism
     return rows if has_enough else rows.repartition(_parallelism(spark))
 
 

@@ -1,5 +1,7 @@
 """Stored tables and the shared folder."""
 
+import gc
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +9,16 @@ from pyspark.errors import PySparkException
 
 from shelfcast.storage import table as table_module
 from shelfcast.storage.table import Table
-from shelfcast.storage.workspace import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
+from shelfcast.storage.workspace import (
+    SHARED_FOLDER_SETTING,
+    checkpoint,
+    fresh_folder,
+    list_folder,
+    path_exists,
+    scratch_folder,
+    shared_folder,
+    stored,
+)
 
 
 def rows(spark, first: int, last: int, value: str):
@@ -68,3 +79,24 @@ def test_work_folders_lie_in_the_configured_shared_folder():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster_session({}))
+
+
+def test_work_tables_go_with_their_scratch_folder_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), scratch_folder(spark, "work") as scratch:
+        assert stored(rows(spark, 1, 3, "'a'"), scratch).count() == 3 and list_folder(spark, scratch)
+        raise ZeroDivisionError
+    assert not path_exists(spark, scratch) and path_exists(spark, shared_folder(spark))
+
+
+def test_a_checkpoint_is_released_once_nothing_refers_to_it(spark):
+    folder = spark.sparkContext.getCheckpointDir()
+    before = set(list_folder(spark, folder))
+    kept = checkpoint(rows(spark, 1, 3, "'a'"))
+    (name,) = set(list_folder(spark, folder)) - before
+    del kept
+    deadline = time.monotonic() + 60
+    while path_exists(spark, f"{folder}/{name}") and time.monotonic() < deadline:
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert not path_exists(spark, f"{folder}/{name}")
