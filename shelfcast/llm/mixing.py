@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.support.corpus import one_row_per_id, parts_for, texts
-from shelfcast.operators.partitioning import salted_lookup
+from shelfcast.operators.partitioning import salted_lookup, sort_merged
 from shelfcast.operators.running import Running, running_position, with_running
 from shelfcast.storage.workspace import stored
 
@@ -54,7 +54,7 @@ def plan_mix(
     due = stored(salted_lookup(sizes, targets, "source_key", "doc_id").withColumn("rate", rate))
     rounded_up = _round_fractions(due, targets.agg(F.max("n_docs")).first()[0], seed, fan_in)
     copies = F.floor("rate") + F.col("is_up").isNotNull().cast("int")
-    return due.join(rounded_up.withColumn("is_up", F.lit(True)), "doc_id", "left").select(
+    return due.join(sort_merged(rounded_up.withColumn("is_up", F.lit(True))), "doc_id", "left").select(
         "doc_id",
         "source_key.source",
         "size",
@@ -68,7 +68,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Return each document as often as ``plan`` says. Rows that share an id count as one document."""
     copies = plan.select(F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("doc_id"))
-    return one_row_per_id(docs).join(copies.hint("merge"), "doc_id").select(docs.columns)
+    return one_row_per_id(docs).join(sort_merged(copies), "doc_id").select(docs.columns)
 
 
 def _source_key() -> Column:
