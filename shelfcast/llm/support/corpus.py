@@ -9,6 +9,10 @@ from shelfcast.operators.partitioning import spread_if_few_files
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Every task holds a few copies of a batch outside the JVM's heap, where Spark does not account for them.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "7m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open ``<data_dir>/<name>.parquet``, a file or a folder."""
@@ -21,7 +25,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """Select ``doc_id``, a ``text`` that is never null, and ``others``, from the rows that have an id."""
+    """Select ``doc_id``, a ``text`` that is never null, and ``others``, from the rows that have an id.
+
+    Unless the session has chosen a size for Arrow batches, it is given one that suits texts.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *others
     )

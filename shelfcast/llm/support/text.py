@@ -27,6 +27,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = 1 << 20) -
         n_blocks = -(-bounds[-1] // block_bytes)
         for rows in runs(bounds[:-1] * n_blocks // max(bounds[-1], 1)):
             yield batch[rows]
+        _release_free_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -100,3 +101,9 @@ def digests(contents: Iterable[bytes | memoryview]) -> dict[str, np.ndarray]:
     """Return 128-bit digests as the columns ``digest_high`` and ``digest_low``."""
     halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), "<i8")
     return {"digest_high": halves[::2].copy(), "digest_low": halves[1::2].copy()}
+
+
+def _release_free_memory() -> None:
+    """Arrow and NumPy each keep what they have freed, so a reused worker would hold the sum of their peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
