@@ -189,9 +189,10 @@ def _leader(linear: np.ndarray, squares: np.ndarray, settings: LanguageSettings)
 
 def _train(examples: DataFrame, n_languages: int, settings: LanguageSettings) -> np.ndarray:
     state = np.zeros((2, 1 << settings.hash_bits, n_languages), np.float32)
+    slices = examples.repartitionById(settings.n_slices, "slice").groupBy("slice")
     for _ in range(settings.n_epochs):
         start = examples.sparkSession.sparkContext.broadcast(state)
-        changes = examples.groupBy("slice").applyInArrow(_learner(start, settings), "cell bigint, change bigint")
+        changes = slices.applyInArrow(_learner(start, settings), "cell bigint, change bigint")
         totals = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
         start.destroy()
         state.flat[totals["cell"].to_numpy()] += totals["change"].to_numpy() / (_FIXED_POINT * settings.n_slices)
