@@ -110,10 +110,10 @@ def _grow(
     feature, cut, gain = np.zeros(capacity, np.intp), np.zeros(capacity, np.intp), np.zeros(capacity)
     counts = np.bincount(node[in_sample], minlength=end)
     level, counts = counts.nonzero()[0], counts[counts > 0]
-    entries = _only(entries, in_sample.take(entries & _ROW_MASK))
+    entries = _only(entries, _gather(in_sample, entries & _ROW_MASK))
     for levels_left in reversed(range(settings.max_depth if len(level) else 0)):
         rows = entries & _ROW_MASK
-        best_feature, best_cut, n_below, best_gain = _best_splits(entries, scaled.take(rows), counts, penalty)
+        best_feature, best_cut, n_below, best_gain = _best_splits(entries, _gather(scaled, rows), counts, penalty)
         best_gain *= unit[owner[level]] ** 2
         splits = (best_gain > _MIN_SPLIT_GAIN).nonzero()[0]
         if len(splits) == 0:
@@ -121,10 +121,11 @@ def _grow(
         parents, level = level[splits], np.arange(end, end := end + 2 * len(splits))
         children[parents], owner[level] = level.reshape(2, -1).T, np.tile(owner[parents], 2)
         feature[parents], cut[parents], gain[parents] = best_feature[splits], best_cut[splits], best_gain[splits]
-        node = children.take(2 * node + (bins.take(feature.take(node) * len(node) + all_rows) > cut.take(node)))
+        is_above = _gather(bins, _gather(feature, node) * len(node) + all_rows) > _gather(cut, node)
+        node = _gather(children, 2 * node + is_above)
         if levels_left:
             # All lower children come first, then all upper ones, so each keeps its rows together and in order.
-            side = ((node >= level[0]).view(np.int8) + (node >= level[len(splits)])).take(rows)
+            side = _gather((node >= level[0]).view(np.int8) + (node >= level[len(splits)]), rows)
             entries = np.hstack([_only(entries, side == 1), _only(entries, side == 2)])
             counts = np.concatenate([n_below[splits], (counts - n_below)[splits]])
 
@@ -133,7 +134,12 @@ def _grow(
 
 
 def _only(entries: np.ndarray, is_kept: np.ndarray) -> np.ndarray:
-    return entries.compress(is_kept.ravel()).reshape(len(entries), -1)
+    return _gather(entries, np.flatnonzero(is_kept)).reshape(len(entries), -1)
+
+
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Index the flattened values. No place is out of range; NumPy's loop that wraps is just the fastest."""
+    return values.take(places, mode="wrap")
 
 
 def _best_splits(
@@ -154,7 +160,7 @@ def _best_splits(
     contrast = sums.astype(np.float32)
     contrast -= (left * (totals / penalised).repeat(counts)).astype(np.float32)
     contrast *= contrast
-    contrast[:, :-1] *= entries[:, 1:] > entries[:, :-1] | _ROW_MASK
+    contrast.ravel()[:-1] *= entries.ravel()[1:] > entries.ravel()[:-1] | _ROW_MASK
     score = contrast.max(axis=0) / np.maximum(left * (penalised.repeat(counts) - left), 1)
     score[starts + counts - 1] = 0
     top = np.maximum.reduceat(score, starts)
