@@ -16,6 +16,7 @@ from shelfcast import schemas
 from shelfcast.functions.text import missing_to_null, parse_number
 from shelfcast.operators.calendar import MAX_CALENDAR_DAYS, Calendar
 from shelfcast.operators.reports import lowest_error_first
+from shelfcast.storage.table import SUCCESS_MARKER_OPTIONS, Outputs, current_files
 from shelfcast.storage.workspace import path_exists
 
 REPORT_NAME = "model_comparison.csv"
@@ -71,23 +72,32 @@ def read_prices(spark: SparkSession, path: str, exact_text: bool = False) -> Dat
 
 
 def read_reports(spark: SparkSession, path: str, exact_text: bool = False) -> DataFrame:
-    """Read comparison reports, with ``inf`` or ``Infinity`` for no score. A single report is run 1."""
+    """Read comparison reports, with ``inf`` or ``Infinity`` for no score. A single report is run 1.
+
+    Of the reports that ``write_report`` has put under one path, the last is read.
+    """
+    path = current_files(spark, path)
     lines = _read_typed(spark, path, {"run_id": "bigint", **schemas.REPORT_TYPES}, ("run_id",), exact_text)
     return lines if "run_id" in lines.columns else lines.selectExpr("1L AS run_id", "*")
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, each with a header. Null is an empty cell and text is not trimmed."""
-    rows.write.csv(path, mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files, each with a header. Null is an empty cell and text is not trimmed."""
+    writer = rows.write.options(**SUCCESS_MARKER_OPTIONS)
+    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_report(report: DataFrame, reports_dir: str) -> str | None:
-    """Replace the comparison report, best series first. An empty report leaves the last one in place."""
+    """Replace the comparison report, best series first, and return the path that reads it.
+
+    Each report has a numbered folder under that path and supersedes the one before only once it is whole.
+    So nothing is deleted, and an empty report or a stopped write leaves the last one in force.
+    """
     if report.isEmpty():
         return None
-    path = f"{reports_dir}/{REPORT_NAME}"
-    write_csv(report.orderBy(lowest_error_first()), path, mode="overwrite")
-    return path
+    outputs = Outputs(report.sparkSession, reports_dir)
+    write_csv(report.orderBy(lowest_error_first()), outputs.numbered_folder(REPORT_NAME))
+    return outputs.path(REPORT_NAME)
 
 
 def _read_cells(spark: SparkSession, path: str, required: Collection[str], exact_text: bool) -> DataFrame:

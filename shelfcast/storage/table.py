@@ -15,6 +15,8 @@ from shelfcast.storage.workspace import fresh_folder, list_folder, path_exists
 
 log = logging.getLogger(__name__)
 
+SUCCESS_MARKER_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _WRITE_FOLDER = re.compile(r"(\d+)-(snapshot|append|upsert)")
 
 
@@ -155,11 +157,8 @@ class Table:
         options: dict[str, str] | None = None,
     ) -> Table:
         number = 1 + max((int(name.split("-")[0]) for name in self._started_writes()), default=0)
-        (
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .options(**(options or {}))
-            .parquet(f"{self.path}/{number:010d}-{kind}", partitionBy=list(partition_by) or None)
-        )
+        writer = rows.write.options(**SUCCESS_MARKER_OPTIONS, **(options or {}))
+        writer.parquet(f"{self.path}/{number:010d}-{kind}", partitionBy=list(partition_by) or None)
         self._schema = rows.schema
         return self
 
@@ -186,3 +185,14 @@ class Outputs:
     def table(self, name: str, keys: Sequence[str] = (), schema: str | None = None) -> Table:
         """Open a named output table, which need not exist yet."""
         return Table(self.spark, self.path(name), keys, schema)
+
+
+def current_files(spark: SparkSession, path: str) -> str:
+    """Return the last finished one of the numbered folders under ``path``, or ``path`` itself if it has none."""
+    folders = [f"{path}/{name}" for name in list_folder(spark, path) if re.fullmatch(r"\d{10}", name)]
+    for folder in reversed(folders):
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+    if folders:
+        raise FileNotFoundError(f"No write has finished at {path}")
+    return path

@@ -4,13 +4,14 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shelfcast.operators import panel
 from shelfcast.operators.wide import unpivot_sales
 from shelfcast.plans.panel import build_panel
 from shelfcast.plans.reports import comparison_chart_data
 from shelfcast.schemas import REPORT_TYPES
-from shelfcast.sources.csv_files import InputFiles, read_prices, read_sales, write_csv
+from shelfcast.sources.csv_files import InputFiles, read_prices, read_reports, read_sales, write_csv, write_report
 from shelfcast.sources.tables import Tables
 from tests.comparison import assert_same_rows, values
 
@@ -70,3 +71,23 @@ def test_chart_data_of_a_single_report(spark, tmp_path):
         ("half", 15.0, 6.2, True),
         ("none", math.inf, None, False),
     ]
+
+
+def test_a_report_supersedes_the_last_only_once_it_is_whole_and_deletes_nothing(spark, tmp_path):
+    lines = [f"{name},xgb,1,1,1,1,v,p,3,3" for name in ("first", "second")]
+    report, folder = read_reports(spark, csv_file(tmp_path, ",".join(REPORT_TYPES), *lines)), str(tmp_path / "reports")
+    path = write_report(report.where("series_id = 'first'"), folder)
+    earlier_files = set(tmp_path.rglob("*"))
+    with pytest.raises(Exception, match="stopped"):
+        write_report(report.withColumn("saved_path", F.raise_error("stopped").cast("string")), folder)
+    (tmp_path / "reports" / "model_comparison.csv" / "0000000007").mkdir()
+    assert values(read_reports(spark, path), "series_id", by="series_id") == ["first"]
+    assert write_report(report.where("series_id = 'second'"), folder) == path
+    assert values(read_reports(spark, path), "series_id", by="series_id") == ["second"]
+    assert earlier_files < set(tmp_path.rglob("*"))
+
+
+def test_a_first_report_that_never_finished_counts_as_missing(spark, tmp_path):
+    (tmp_path / "0000000001").mkdir()
+    with pytest.raises(FileNotFoundError, match=tmp_path.name):
+        read_reports(spark, str(tmp_path))

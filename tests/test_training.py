@@ -71,7 +71,8 @@ def data_folder(folder, *postings, tables=None, **sales) -> str:
 
 
 def report_file(folder) -> pd.DataFrame:
-    return pd.concat(pd.read_csv(path) for path in sorted(folder.glob("reports/model_comparison.csv/part-*")))
+    last = max(folder.glob("reports/model_comparison.csv/*"))
+    return pd.concat(pd.read_csv(path) for path in sorted(last.glob("part-*")))
 
 
 @pytest.fixture
