@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import MIN_TOTAL_SALES, TOP_N_SERIES, FoldSettings, TrainingSettings, TreeSettings
+from shelfcast.operators.registry import metadata_table
 from shelfcast.operators.reports import lowest_error_first
 from shelfcast.plans import (
     baselines,
@@ -28,6 +29,7 @@ from shelfcast.plans import (
 )
 from shelfcast.session import session_builder
 from shelfcast.sources.csv_files import InputFiles
+from shelfcast.sources.registry_files import read_registry_folder
 from shelfcast.sources.tables import Tables
 from shelfcast.storage.table import Outputs, Table
 from shelfcast.streaming import postings, runner
@@ -94,6 +96,10 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return reports.review_training_report(spark, options.report, options.models).orderBy("position")
 
 
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return metadata_table(read_registry_folder(spark, options.registry)).orderBy("path").drop("path")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[options.job]
     parameters = inspect.signature(job).parameters
@@ -162,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     command("panel", _panel, "build the daily panel", csv=csv, out=out)
     command("chart", _chart, "derive the data of a comparison chart", report="report CSV")
     command("review", _review, "rank a report and check it against the models", report="report CSV", models="registry")
+    command("inspect", _inspect, "list the versions in a registry of JSON files", registry="folder of series folders")
 
     run = command("run", _run, "run a batch job", data=data)
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB", help="see the command 'jobs'")

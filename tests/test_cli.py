@@ -41,6 +41,16 @@ def test_training_then_charting_its_report(spark, tmp_path, capsys):
     assert overall.xgb_mape == pytest.approx(chart.xgb_cv_mape)
 
 
+def test_a_registry_of_json_files_is_listed_from_disk(spark, tmp_path):
+    files = data.metadata_file("tea", "1"), data.metadata_file("tea", "2"), data.pointer_file("tea", "1")
+    for file in data.registry_table(*files).to_pylist():
+        (tmp_path / file["path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / file["path"]).write_text(file["content"], encoding="utf-8")
+    cli.main(["inspect", "--registry", f"{tmp_path}/models", "--result", f"{tmp_path}/versions"], spark)
+    versions = Table(spark, f"{tmp_path}/versions").read().select("version", "is_latest")
+    assert sorted(versions.collect()) == [("1", True), ("2", False)]
+
+
 def test_every_job_defaults_to_the_full_trees():
     defaults = [own.default for job in cli.BATCH_JOBS.values() for own in inspect.signature(job).parameters.values()]
     trees = [getattr(default, "trees", default) for default in defaults]
