@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.support.arrays import list_array, offsets, ranges, runs
+from shelfcast.llm.support.arrays import list_array, offsets, ranges, runs, sort_order
 from shelfcast.llm.support.components import connected_components
 from shelfcast.llm.support.corpus import one_row_per_id, parts_for, texts
 from shelfcast.llm.support.text import split_words, text_blocks
@@ -28,11 +29,18 @@ from shelfcast.storage.workspace import scratch_folder, stored
 SEED = 42
 
 # The tree that cuts the shards is grown from this many fingerprints per shard, and from no more in all.
-SAMPLE_PER_SHARD = 32
+SAMPLE_PER_SHARD = 128
 MAX_SAMPLE = 1 << 21
 
+# Their widths are odd, because distances over an odd number of random bits have an even split.
+_QUARTERS = np.array([(1 << stop) - (1 << start) for start, stop in pairwise((0, 15, 32, 47, 64))], np.uint64)
+_N_RADII = int(np.bitwise_count(_QUARTERS).max()) + 1
+# A node tries one vantage point in each of these quarters, counted from that of its level.
+_TRIED_QUARTERS = np.array([0, 0, 0, 0, 1, 2, 3])
+
+_ROUTED = "node bigint, fingerprint bigint, shard bigint, gaps int, is_visitor boolean"
 _LEAF_SIZE = 16
-_QUERIES_PER_STEP = 128
+_QUERIES_PER_STEP = 256
 _PAIRS_PER_STEP = 1 << 20
 
 
@@ -79,9 +87,7 @@ def close_pairs(points: DataFrame, max_distance: int, points_per_shard: int = 50
     depth = (max(parts_for(points.count(), points_per_shard), n_cores) - 1).bit_length()
     sample = points.orderBy(F.xxhash64("fingerprint")).limit(min(SAMPLE_PER_SHARD << depth, MAX_SAMPLE))
     shards = VantageTree(_unsigned(sample.select("fingerprint").toArrow()), depth)
-    routed = points.select("node", "fingerprint").mapInArrow(
-        partial(_route, shards, max_distance), "node bigint, fingerprint bigint, shard bigint, is_visitor boolean"
-    )
+    routed = points.select("node", "fingerprint").mapInArrow(partial(_route, shards, max_distance), _ROUTED)
     return (
         routed.repartitionById(1 << depth, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "is_visitor")
@@ -90,38 +96,78 @@ def close_pairs(points: DataFrame, max_distance: int, points_per_shard: int = 50
 
 
 class VantageTree:
-    """A complete binary tree whose nodes split points at their median distance from one of them."""
+    """A complete binary tree whose nodes split points at their median Hamming distance from one of them.
+
+    A node measures within one quarter of the bits. The triangle bounds of different quarters add up, so a
+    search can cross only a few boundaries on its way down. Bounds on all 64 bits would let it cross one at
+    every level, and the leaves in reach would multiply with the depth.
+    """
 
     def __init__(self, points: np.ndarray, depth: int) -> None:
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.levels: list[_Splits] = []
         node, random = np.zeros(len(points), np.int64), np.random.default_rng(SEED)
         for level in range(depth):
-            vantage, drawn = np.zeros(1 << level, np.uint64), random.permutation(len(points))
-            vantage[node[drawn]] = points[drawn]
-            distance = np.bitwise_count(points ^ vantage[node])
-            within = np.bincount(node * 65 + distance, minlength=65 << level).reshape(-1, 65).cumsum(axis=1)
-            radius = np.abs(2 * within - within[:, -1:]).argmin(axis=1)
-            self.levels.append((vantage, radius))
-            node = 2 * node + (distance > radius[node])
-
-    def leaves(self, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pair the number of each point with the leaves that may hold something within ``reach`` of it.
-
-        By the triangle inequality, a branch holds nothing if the point is further than that from its side
-        of the radius.
+            sizes = np.bincount(node, minlength=1 << level)
+            drawn = offsets(sizes)[:-1] + random.integers(np.maximum(sizes, 1), size=(len(_TRIED_QUARTERS), len(sizes)))
+            # The extra point serves empty nodes at the end.
+            candidates = np.append(points[sort_order(node)], np.uint64(0))[drawn]
+            self.levels.append(_Splits.at_medians(candidates, points, node, level))
+            node = 2 * node + (self.levels[-1].margin(points, node) > 0)
+
+    def leaves(
+        self, points: np.ndarray, reach: int, gaps: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the number of each point, the leaves that may hold something within ``reach``, and the gaps to them.
+
+        The four bytes of a gap say in how many bits of each quarter the point differs from all of a branch, at
+        least. A search that goes on from a leaf of another tree starts with the ``gaps`` to that leaf.
         """
         number, node = np.arange(len(points)), np.zeros(len(points), np.int64)
-        for vantage, radius in self.levels:
-            margin = np.bitwise_count(points[number] ^ vantage[node]) - radius[node]
-            inside, outside = margin <= reach, margin > -reach
-            number = np.concatenate([number[inside], number[outside]])
-            node = np.concatenate([2 * node[inside], 2 * node[outside] + 1])
-        return number, node
+        gaps = np.zeros_like(node) if gaps is None else gaps.astype(np.int64)
+        for splits in self.levels:
+            margin, byte = splits.margin(points[number], node), 8 * splits.quarter[node]
+            across = gaps + (np.maximum(np.maximum(margin, 1 - margin) - (gaps >> byte & 255), 0) << byte)
+            # Modulo 255, a number is the sum of its bytes.
+            crossing = np.flatnonzero(across % 255 <= reach)
+            node = 2 * node + (margin > 0)
+            number, node = np.append(number, number[crossing]), np.append(node, node[crossing] ^ 1)
+            gaps = np.append(gaps, across[crossing])
+        return number, node, gaps
 
     def homes(self, points: np.ndarray) -> np.ndarray:
         """Return the leaf that each point belongs to."""
-        number, leaf = self.leaves(points, 0)
-        return leaf[np.argsort(number)]
+        node = np.zeros(len(points), np.int64)
+        for splits in self.levels:
+            node = 2 * node + (splits.margin(points, node) > 0)
+        return node
+
+
+class _Splits(NamedTuple):
+    """The nodes of one level of a tree."""
+
+    vantage: np.ndarray
+    quarter: np.ndarray
+    radius: np.ndarray
+
+    @classmethod
+    def at_medians(cls, candidates: np.ndarray, points: np.ndarray, node: np.ndarray, level: int) -> _Splits:
+        """Halve each node's points as evenly as one of the rows of vantage ``candidates`` can.
+
+        The quarters take turns by level. Another steps in only where it parts the points far better.
+        """
+        quarters = (level + _TRIED_QUARTERS) % len(_QUARTERS)
+        nodes, unevenness = np.arange(candidates.shape[1]), []
+        for vantage, quarter in zip(candidates, quarters):
+            cells = node * _N_RADII + np.bitwise_count((points ^ vantage[node]) & _QUARTERS[quarter])
+            within = np.bincount(cells, minlength=len(nodes) * _N_RADII).reshape(-1, _N_RADII).cumsum(axis=1)
+            sizes = within[:, -1:]
+            unevenness.append((np.abs(2 * within - sizes) + (quarter != quarters[0]) * sizes // 2).astype(np.int32))
+        best, radius = np.divmod(np.hstack(unevenness).argmin(axis=1), _N_RADII)
+        return cls(candidates[best, nodes], quarters[best], radius)
+
+    def margin(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Return by how many bits each point lies outside the radius of its node; 0 or less is inside."""
+        return np.bitwise_count((points ^ self.vantage[node]) & _QUARTERS[self.quarter[node]]) - self.radius[node]
 
 
 class _Shard:
@@ -139,7 +185,7 @@ class _Shard:
     def pairs(self, queries: pa.RecordBatch, reach: int) -> Iterator[pa.RecordBatch]:
         points, nodes = _unsigned(queries), queries["node"].to_numpy()
         is_visitor = queries["is_visitor"].to_numpy(zero_copy_only=False)
-        for query, resident in self._candidates(points, reach):
+        for query, resident in self._candidates(points, queries["gaps"].to_numpy(), reach):
             distance = np.bitwise_count(points[query] ^ self.points[resident])
             close = np.flatnonzero(distance <= reach)
             own, other = nodes[query[close]], self.nodes[resident[close]]
@@ -147,10 +193,10 @@ class _Shard:
             # Two residents find each other, a visitor is not found in turn.
             yield pa.record_batch(links).filter(is_visitor[query[close]] | (own < other))
 
-    def _candidates(self, points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _candidates(self, points: np.ndarray, gaps: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pair points with the residents of the leaves in reach, a bounded number at a time."""
         for step in np.array_split(np.arange(len(points)), parts_for(len(points), _QUERIES_PER_STEP)):
-            number, leaf = self.tree.leaves(points[step], reach)
+            number, leaf, _ = self.tree.leaves(points[step], reach, gaps[step])
             sizes = self.bounds[leaf + 1] - self.bounds[leaf]
             for rows in runs(np.cumsum(sizes) // _PAIRS_PER_STEP):
                 yield np.repeat(step[number[rows]], sizes[rows]), ranges(self.bounds[leaf[rows]], sizes[rows])
@@ -188,9 +234,10 @@ def _shingle_hashes(block: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
 def _route(shards: VantageTree, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send points to their home, and to the later shards in reach; the earlier ones send theirs."""
     for batch in batches:
-        number, shard = shards.leaves(_unsigned(batch), reach)
+        number, shard, gaps = shards.leaves(_unsigned(batch), reach)
         home = shards.homes(_unsigned(batch))[number]
         routed = batch.take(number).append_column("shard", pa.array(shard))
+        routed = routed.append_column("gaps", pa.array(gaps, pa.int32()))
         yield routed.append_column("is_visitor", pa.array(shard != home)).filter(shard >= home)
 
 

@@ -42,10 +42,30 @@ def test_every_close_pair_is_found_once_across_shards(spark, max_distance):
 
 def test_the_triangle_bounds_prune_most_leaves():
     points = np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64)
-    _, leaves = VantageTree(points, 10).leaves(points[:100], 2)
+    _, leaves, _ = VantageTree(points, 10).leaves(points[:100], 2)
     assert len(leaves) / 100 < 0.05 * 2**10
 
 
+def test_the_leaves_in_reach_do_not_multiply_with_the_depth():
+    points = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
+    _, leaves, _ = VantageTree(points, 15).leaves(points[:500], 2)
+    assert len(leaves) / 500 < 70
+
+
+@pytest.mark.parametrize("varying_bits", [14, 64])
+def test_leaves_are_even_wherever_the_points_differ(varying_bits):
+    points = np.unique(np.random.default_rng(0).integers(0, 2**varying_bits, 10_000, np.uint64))
+    assert np.bincount(VantageTree(points, 6).homes(points)).max() < 3 * len(points) / 2**6
+
+
+def test_a_gap_never_exceeds_the_distance_to_any_point_of_its_leaf():
+    points = np.random.default_rng(0).integers(0, 2**64, 500, np.uint64)
+    tree, bounds = VantageTree(points, 8), np.full((len(points), 2**8), 65)
+    number, leaf, gaps = tree.leaves(points, 100)
+    bounds[number, leaf] = gaps.view(np.uint8).reshape(-1, 8).sum(axis=1)
+    assert (bounds[:, tree.homes(points)] <= np.bitwise_count(points[:, None] ^ points)).all()
+
+
 def test_components_of_chains_and_hubs_over_many_tasks(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *[(999, n) for n in range(200, 300)], *[(-1, n) for n in range(400, 450)]]
