@@ -8,19 +8,20 @@ sets the temperature that turns the scores into calibrated probabilities.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.support.arrays import list_array, run_starts
 from shelfcast.llm.support.broadcasting import broadcast_object
 from shelfcast.llm.support.corpus import texts
+from shelfcast.llm.support.model_files import read_model, write_model
 from shelfcast.llm.support.text import fold, text_blocks
 from shelfcast.storage.workspace import scratch_folder, stored
 
@@ -82,6 +83,18 @@ class LanguageClassifier:
             model = replace(model, weights=_train(examples.where("slice > 0"), len(n_rows), settings))
             return replace(model, temperature=_calibrate(examples.where("slice = 0"), model.weights))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageClassifier:
+        """Open a classifier that was saved, for a corpus that has no labels of its own."""
+        saved, arrays = read_model(spark, path)
+        settings = LanguageSettings(**saved["settings"])
+        return cls(settings, tuple(saved["languages"]), arrays["idf"], arrays["weights"], saved["temperature"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new file."""
+        description = {"settings": asdict(self.settings), "languages": self.languages, "temperature": self.temperature}
+        write_model(spark, path, description, idf=self.idf, weights=self.weights)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``lang_pred`` and its probability ``score``, from ``text`` alone.
 

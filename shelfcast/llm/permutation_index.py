@@ -11,20 +11,22 @@ vectors is thus spread evenly, and a search is one small task per segment and bl
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.support.array_files import map_arrays, write_arrays
 from shelfcast.llm.support.arrays import offsets, ranges, sort_order
 from shelfcast.llm.support.corpus import one_row_per_id, parts_for
+from shelfcast.llm.support.model_files import read_model, write_model
 from shelfcast.operators.partitioning import series_task_count
-from shelfcast.storage.workspace import fresh_folder, qualified_path, scratch_folder, stored
+from shelfcast.storage.workspace import fresh_folder, list_folder, qualified_path, scratch_folder, stored
 
 _VECTORS_PER_STEP = 1_024
+_PIVOTS_FILE = "pivots.arrow"
 
 
 @dataclass(frozen=True)
@@ -51,24 +53,39 @@ class PermutationIndex:
     n_segments: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> PermutationIndex:
-        """Index ``vectors(vec_id, embedding)`` into the shared folder.
+    def build(
+        cls, vectors: DataFrame, settings: IndexSettings = IndexSettings(), folder: str | None = None
+    ) -> PermutationIndex:
+        """Index ``vectors(vec_id, embedding)`` into an empty or new ``folder``, by default inside the shared one.
 
         Rows without an id, and vectors that are null, zero, not finite or not of the most common length,
         take no part. Of rows that share an id, the greatest vector stands for all.
         """
-        spark, usable = vectors.sparkSession, _usable(vectors)
+        spark = vectors.sparkSession
+        folder = qualified_path(spark, folder or fresh_folder(spark, "permutation-index"))
+        if list_folder(spark, folder):
+            raise FileExistsError(f"The folder {folder} is not empty.")
+        usable = _usable(vectors)
         commonest = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
         n_dimensions, n_vectors = commonest or (1, 0)
         usable = usable.where(F.size("embedding") == n_dimensions)
         sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(2 * settings.n_pivots).toArrow()
         sample = _matrix(sample, n_dimensions)
         pivots = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[: settings.n_pivots]]
-        folder = qualified_path(spark, fresh_folder(spark, "permutation-index"))
         index = cls(settings, pivots, folder, parts_for(n_vectors, settings.vectors_per_segment))
         index._write_parts(usable, index.n_segments, folder, index._postings)
+        # Written last, so that an unfinished index cannot be loaded.
+        description = {"settings": asdict(settings), "n_segments": index.n_segments}
+        write_model(spark, f"{folder}/{_PIVOTS_FILE}", description, pivots=pivots)
         return index
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PermutationIndex:
+        """Open the index that was built in ``folder``."""
+        saved, arrays = read_model(spark, f"{folder}/{_PIVOTS_FILE}")
+        settings = IndexSettings(**saved["settings"])
+        return cls(settings, arrays["pivots"], qualified_path(spark, folder), saved["n_segments"])
+
     def search(self, queries: DataFrame, k: int = 10, rerank_share: float = 0.08, min_rerank: int = 384) -> DataFrame:
         """Return the ``k`` nearest vectors found for each of ``queries(vec_id, embedding)``, but for its own id.
 

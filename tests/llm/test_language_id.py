@@ -38,6 +38,14 @@ def test_texts_without_letters_are_undetermined_and_all_rows_stay(spark, classif
         assert row["lang_pred"] in LETTERS and 1 / 3 <= row["score"] <= 1 if has_letter else row[-2:] == ("und", 0)
 
 
+def test_a_saved_classifier_predicts_the_same_and_is_not_overwritten(spark, classifier, tmp_path):
+    path, docs = str(tmp_path / "languages.arrow"), documents(spark, labelled(range(1000, 1009), n_words=2))
+    classifier.save(spark, path)
+    with pytest.raises(FileExistsError):
+        replace(classifier, temperature=9.0).save(spark, path)
+    assert by_id(LanguageClassifier.load(spark, path).predict(docs)) == by_id(classifier.predict(docs))
+
+
 def test_learning_does_not_depend_on_partitions(spark, classifier):
     again = LanguageClassifier.fit(documents(spark, labelled(range(300))[::-1], n_partitions=7))
     assert np.array_equal(again.weights, classifier.weights) and again.temperature == classifier.temperature

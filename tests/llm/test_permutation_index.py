@@ -48,6 +48,17 @@ def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(spark):
     assert list(map(tuple, found)) == [(2, 1, 1, 0), (2, 2, 4, 0), (2, 3, 5, 0), (2, 4, 7, 0)]
 
 
+def test_a_built_index_is_loaded_again_and_not_overwritten(spark, tmp_path):
+    rows, folder = vectors(spark, [(number, [number, 1.0]) for number in range(50)]), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        PermutationIndex.load(spark, folder)
+    PermutationIndex.build(rows, IndexSettings(n_pivots=8, prefix=4, vectors_per_segment=20), folder)
+    with pytest.raises(FileExistsError):
+        PermutationIndex.build(rows, folder=folder)
+    found = PermutationIndex.load(spark, folder).search(rows.where("vec_id = 7"), k=2)
+    assert sorted(map(tuple, found.collect())) == [(7, 1, 6, 1.0), (7, 2, 8, 1.0)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     good = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (None, [1.0, 0.0])]
