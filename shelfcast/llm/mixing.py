@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.support.corpus import one_row_per_id, parts_for, texts
 from shelfcast.operators.partitioning import salted_lookup, sort_merged
 from shelfcast.operators.running import Running, running_position, with_running
-from shelfcast.storage.workspace import stored
+from shelfcast.storage.workspace import scratch_folder, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,21 +48,17 @@ def plan_mix(
     if volume < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("volume must not be negative, max_copies must be at least 1 and fan_in at least 2")
     size = F.regexp_count("text", F.lit(WORD)).cast("bigint")
-    sizes = one_row_per_id(stored(texts(docs, "source").select("doc_id", size.alias("size"), _source_key())))
-    targets = stored(_targets(sizes, weights, volume, max_copies))
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    due = stored(salted_lookup(sizes, targets, "source_key", "doc_id").withColumn("rate", rate))
-    rounded_up = _round_fractions(due, targets.agg(F.max("n_docs")).first()[0], seed, fan_in)
-    copies = F.floor("rate") + F.col("is_up").isNotNull().cast("int")
-    return due.join(sort_merged(rounded_up.withColumn("is_up", F.lit(True))), "doc_id", "left").select(
-        "doc_id",
-        "source_key.source",
-        "size",
-        "source_size",
-        "target",
-        copies.cast("int").alias("copies"),
-        (copies * F.col("size")).alias("taken"),
-    )
+    copies = (F.floor("rate") + F.col("is_up").isNotNull().cast("int")).cast("int")
+    with scratch_folder(docs.sparkSession, "mix") as scratch:
+        sized = texts(docs, "source").select("doc_id", size.alias("size"), _source_key())
+        sizes = one_row_per_id(stored(sized, scratch))
+        targets = stored(_targets(sizes, weights, volume, max_copies, scratch), scratch)
+        due = stored(salted_lookup(sizes, targets, "source_key", "doc_id").withColumn("rate", rate), scratch)
+        rounded_up = _round_fractions(due, targets.agg(F.max("n_docs")).first()[0], seed, fan_in, scratch)
+        plan = due.join(sort_merged(rounded_up.withColumn("is_up", F.lit(True))), "doc_id", "left")
+        plan = plan.withColumns({"copies": copies, "taken": copies * F.col("size")})
+        return stored(plan.select("doc_id", "source_key.source", "size", "source_size", "target", "copies", "taken"))
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -76,7 +72,7 @@ def _source_key() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("source_key")
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, volume: float, max_copies: int) -> DataFrame:
+def _targets(sizes: DataFrame, weights: DataFrame, volume: float, max_copies: int, folder: str) -> DataFrame:
     """Share the words out as water fills vessels: ``target = min(cap, weight * level)``.
 
     Sources reach their caps in the order of ``cap / weight``. Supposing that all before a source are
@@ -85,7 +81,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, volume: float, max_copies: in
     sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     weighed = weights.where("weight > 0").groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
     sources = sources.join(weighed, "source_key", "left").fillna({"weight": 0.0})
-    sources = stored(sources.withColumn("cap", F.col("source_size") * max_copies))
+    sources = stored(sources.withColumn("cap", F.col("source_size") * max_copies), folder)
     all_words, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     filling = with_running(
         sources.where("weight > 0"),
@@ -100,7 +96,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, volume: float, max_copies: in
     return sources.select("source_key", "source_size", "n_docs", target.alias("target"))
 
 
-def _round_fractions(due: DataFrame, most_docs: int | None, seed: int, fan_in: int) -> DataFrame:
+def _round_fractions(due: DataFrame, most_docs: int | None, seed: int, fan_in: int, folder: str) -> DataFrame:
     """Return the ``doc_id`` of the documents whose fraction of a copy is rounded up.
 
     A source is hashed into the leaves of a tree. Each node settles about ``fan_in`` documents among
@@ -125,7 +121,7 @@ def _round_fractions(due: DataFrame, most_docs: int | None, seed: int, fan_in: i
         entry = F.struct(F.col("holder.size").alias("size"), F.col("holder").alias("challenger"), luck.alias("luck"))
         nodes = open_docs.groupBy("source_key", "node").agg(F.sort_array(F.collect_list(entry), False).alias("entries"))
         outcomes = nodes.withColumn("outcome", F.aggregate("entries", start, _duel))
-        settled = stored(outcomes.select("source_key", F.expr(f"node DIV {fan_in}").alias("node"), "outcome.*"))
+        settled = stored(outcomes.selectExpr("source_key", f"node DIV {fan_in} AS node", "outcome.*"), folder)
         rounded_up.append(settled.select(F.explode("rounded_up").alias("doc_id")))
         open_docs = settled.drop("rounded_up")
     rounded_up.append(open_docs.where("2 * holder.mass >= holder.size").select("holder.doc_id"))

@@ -51,14 +51,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     are searched once, however many documents have them. Texts without words, null ones included, have the
     fingerprint 0 and so form a group. Of rows that share an id, the one with the greatest text stands for all.
     """
-    prints = stored(fingerprints(one_row_per_id(texts(docs)), shingle_words))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     with scratch_folder(docs.sparkSession, "simhash") as scratch:
-        components = stored(connected_components(close_pairs(distinct, max_distance), scratch))
-    labels = distinct.join(sort_merged(components), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return salted_lookup(prints, labels, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
+        prints = stored(fingerprints(one_row_per_id(texts(docs)), shingle_words), scratch)
+        distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), scratch)
+        components = connected_components(close_pairs(distinct, max_distance), scratch)
+        labels = distinct.join(sort_merged(components), "node", "left").select(
+            "fingerprint", F.coalesce("component", "node").alias("component_id")
+        )
+        labelled = salted_lookup(prints, labels, "fingerprint", "doc_id")
+        return stored(labelled.select("doc_id", "fingerprint", "component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
