@@ -6,6 +6,10 @@ the columns of the documents and drop any others. Rows without a ``doc_id`` go,
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from shelfcast.llm.mixing import apply_mix
 from shelfcast.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, token_checksums, training_mix
 from shelfcast.llm.simhash import near_duplicate_groups, without_near_duplicates
 from shelfcast.llm.support.corpus import DOCUMENT_COLUMNS, read_documents, read_table
-from shelfcast.storage.workspace import stored
+from shelfcast.llm.token_shards import refuse_existing_shards
+from shelfcast.session import session_builder
+from shelfcast.storage.workspace import scratch_folder, stored
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -48,9 +54,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return apply_mix(docs, training_mix(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token shards into the shared folder, and return the place and checksum of every row, copies included."""
-    return token_checksums(docs)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Write token shards into ``folder`` or the shared one. Returns the place and checksum of every row and copy."""
+    return token_checksums(docs, folder)
 
 
 STAGES = [
@@ -64,11 +70,40 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but put the token shards into ``folder``, which must hold none yet."""
+    refuse_existing_shards(spark, folder)
+    return _apply(spark, sf_dir, [*STAGES[:-1], ("token_output", partial(write_tokens, folder=folder))])
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, on the given session or a new one."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="PATH", help="folder with the documents and the benchmark")
+    parser.add_argument("--out", required=True, metavar="PATH", help="folder for the token shards")
+    options = parser.parse_args(arguments)
+    written = write_training_set(spark or session_builder("corpus-pipeline").getOrCreate(), options.data, options.out)
+    n_rows, n_tokens = written.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"Wrote {n_rows} documents with {n_tokens or 0} tokens to {options.out}")
+
+
+def _apply(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]], folder: str | None = None
+) -> DataFrame:
+    """Store the last stage's result and release its input, so that at most two copies of the corpus take up space."""
+    if not stages:
+        return read_documents(spark, sf_dir)
+    *earlier, (name, stage) = stages
+    with scratch_folder(spark, f"before-{name}") as scratch:
+        return stored(stage(spark, _apply(spark, sf_dir, earlier, scratch), sf_dir), folder)
 
 
 def _documents(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull()).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

@@ -45,8 +45,7 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     folder = qualified_path(spark, folder)
-    if path_exists(spark, f"{folder}/manifest"):
-        raise FileExistsError(f"There are token shards in {folder} already.")
+    refuse_existing_shards(spark, folder)
     tokenizer = broadcast_object(spark, BlockTokenizer(tokenizer_file))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +71,12 @@ def write_token_shards(
     return spark.read.parquet(f"{folder}/manifest")
 
 
+def refuse_existing_shards(spark: SparkSession, folder: str) -> None:
+    """Fail if ``folder`` holds a finished corpus, which a long job wants to know before it starts."""
+    if path_exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"There are token shards in {folder} already.")
+
+
 def read_token_shards(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """Decode a folder to ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``.
 

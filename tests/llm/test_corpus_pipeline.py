@@ -6,7 +6,8 @@ import pytest
 
 import corpus_pipeline
 from shelfcast.llm.support.corpus import DOCUMENT_COLUMNS
-from shelfcast.storage.workspace import stored
+from shelfcast.llm.token_shards import read_token_shards
+from shelfcast.storage.workspace import list_folder, shared_folder, stored
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -48,6 +49,18 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder):
     assert_same_rows(corpus_pipeline.run(spark, folder), results[-1])
 
 
+def test_the_command_writes_shards_and_leaves_no_copy_of_the_texts(spark, folder, tmp_path, capsys):
+    shared, arguments = shared_folder(spark), ["--data", folder, "--out", str(tmp_path)]
+    before = set(list_folder(spark, shared))
+    corpus_pipeline.main(arguments, spark)
+    written = ids(read_token_shards(spark, str(tmp_path)))
+    assert written and f"Wrote {written.total()} documents" in capsys.readouterr().out
+    left = [spark.read.parquet(f"{shared}/{name}").columns for name in set(list_folder(spark, shared)) - before]
+    assert len(left) <= len(STAGES) and not any("text" in columns for columns in left)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(["--data", "never opened", *arguments[2:]], spark)
+
+
 @pytest.mark.parametrize(
     ("name", "null_text", "repeated_row"),
     [
