@@ -34,14 +34,15 @@ _UNIT = "doc_id bigint, rank double, start int, end int, digest_high bigint, dig
 def remove_repeated_text(
     docs: DataFrame,
     unit_break: str = LINE_BREAK,
-    min_words: int = 5,
+    min_words: int = 1,
     passage_words: int | None = 50,
     rank: Column | None = None,
 ) -> DataFrame:
     """Keep only the earliest occurrence of every line, or paragraph, and of every long passage.
 
-    Units are equal if they have the same words, which are runs of letters and digits in any case. Those with
-    fewer than ``min_words`` words recur by chance and stay. A passage that was pasted into the middle of a
+    Units are equal if they have the same words, which are runs of letters and digits in any case. Every unit
+    that has a word counts, however short or rare, unless ``min_words`` is raised to spare the shorter ones.
+    Those without a word, such as blank lines, are layout and stay. A passage that was pasted into the middle of a
     line is no line of its own, so every run of ``passage_words`` words is a unit too, unless all its words
     lie in removed lines. The earliest occurrence has the lowest numeric ``rank``, null last, then the
     lowest ``doc_id`` and position; repeats within a document count as well.
