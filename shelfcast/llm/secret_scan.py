@@ -14,6 +14,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Neighbours that are rare in words and identifiers, and common in random strings. A capital after a small
+# letter starts a new word, so those two are no pair.
+_ODD_PAIR = "|".join(
+    (
+        r"(?![a-z][A-Z])(?i:(?!bb|cc|dd|ff|gg|mm|pp|zz|bj|ck|dg|mb|mp|pd|xc|xp)[bcdfgjkmpqvwxz](?=[bcdfgjkmpqvwxz]))",
+        r"(?![a-z][A-Z])(?i:q(?=[aehilnorsty])|[jvz](?=[hlnrst])|x(?=[lnrs])|[hlrst](?=[jqx]))",
+        r"(?!A[st]|By|Do|I[dfns]|No|O[fnr]|To|Up)[A-Z](?=[a-z][A-Z])",
+        r"[A-Za-z](?=[0-9+])|[0-9+](?=[a-z]|[A-Z](?![a-z]{2}))",
+    )
+)
+_UNLIKE_WORDS = f"^(?:.*?(?:{_ODD_PAIR})){{2}}"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -27,12 +39,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` looks random if ``window`` characters in a row reach ``min_bits`` of entropy."""
+    """A run of ``alphabet`` looks random if ``window`` characters in a row reach ``min_bits`` of entropy.
+
+    Where words reach that entropy too, the pattern ``required`` must be found in the run as well.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    required: str = ""
 
 
 @dataclass(frozen=True)
@@ -41,7 +57,7 @@ class AllowList:
 
     patterns: tuple[str, ...] = (
         r"^[0-9_/-]+$",
-        r"^[A-Za-z_/-]+$",
+        f"^(?!{_UNLIKE_WORDS})[A-Za-z_/-]+$",
         r"^sha(1|256|384|512)-",
         r"(?i)example|placeholder|changeme|abcdefgh|01234567|12345678",
     )
@@ -61,11 +77,15 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
-# Each threshold lies above what words and identifiers reach, and below the mean of a random window.
+# The first three thresholds lie above what most words and identifiers reach, and below the mean of a random window.
+# A short key has only one window, so the others lie below nearly all random windows, and tell words by their spelling.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=32, min_bits=3.0),
     CharacterClass("entropy_alnum", string.ascii_letters + string.digits, window=20, min_bits=3.9),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/=_-", window=32, min_bits=4.3),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.1, _UNLIKE_WORDS),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.1, _UNLIKE_WORDS),
+    CharacterClass("entropy_base64_short", string.ascii_letters + string.digits + "+/=_-", 20, 3.5, _UNLIKE_WORDS),
 )
 
 _SCAN_CHUNK = 256
@@ -88,7 +108,9 @@ def scan_secrets(
     """
     text = F.coalesce("text", F.lit(""))
     finds = [_rule_spans(text, rule, number) for number, rule in enumerate(rules)]
-    finds += [_random_spans(text, chars, allowed, number) for number, chars in enumerate(classes, len(rules))]
+    if classes:
+        spans = [_random_spans(text, chars, allowed, number) for number, chars in enumerate(classes, len(rules))]
+        finds.append(F.when(_has_long_run(text, classes), F.concat(*spans)).otherwise(F.array()))
     kinds = F.lit([detector.kind for detector in (*rules, *classes)])
 
     def named(span: Column) -> Column:
@@ -140,9 +162,15 @@ def _rule_spans(text: Column, rule: Rule, number: int) -> Column:
     return F.transform(matches, lambda match: _span(match, number, F.lit(None).cast("double")))
 
 
+def _has_long_run(text: Column, classes: Sequence[CharacterClass]) -> Column:
+    """Tell in one pass whether any class can fill a window, which spares most texts one pass per class."""
+    alphabet, window = "".join(chars.alphabet for chars in classes), min(chars.window for chars in classes)
+    return text.rlike(f"{_character_set(alphabet)}{{{window}}}")
+
+
 def _random_spans(text: Column, chars: CharacterClass, allowed: AllowList, number: int) -> Column:
     runs = _matches(text, f"{_character_set(chars.alphabet)}{{{chars.window},}}")
-    candidates = F.filter(runs, lambda match: ~allowed.allows(match["value"]))
+    candidates = F.filter(runs, lambda match: match["value"].rlike(chars.required) & ~allowed.allows(match["value"]))
     measured = F.transform(candidates, lambda match: _span(match, number, peak_entropy(match["value"], chars)))
     return F.filter(measured, lambda span: F.round(span["bits"], 9) >= chars.min_bits)
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -39,6 +40,8 @@ def expected_spans(text):
     ]
     for chars in CHARACTER_CLASSES:
         for run in re.finditer(f"[{re.escape(chars.alphabet)}]{{{chars.window},}}", text or ""):
+            if not re.search(chars.required, run[0]):
+                continue
             bits = max(entropy(run[0][at : at + chars.window]) for at in range(len(run[0]) - chars.window + 1))
             if round(bits, 9) >= chars.min_bits and not any(re.search(p, run[0]) for p in AllowList().patterns):
                 spans.append((chars.kind, *run.span(), pytest.approx(bits)))
@@ -61,7 +64,7 @@ def texts():
 def test_spans_and_entropies_match_brute_force(spark, texts):
     found = found_spans(spark, texts)
     assert found == [expected_spans(text) for text in texts]
-    assert len({span[0] for spans in found for span in spans}) == 6
+    assert len({span[0] for spans in found for span in spans}) == 9
 
 
 def test_a_window_finds_a_key_inside_a_dull_string(spark):
@@ -70,6 +73,26 @@ def test_a_window_finds_a_key_inside_a_dull_string(spark):
     assert "entropy_base64" in [span[0] for span in found_spans(spark, [padded])[0]]
 
 
+def test_short_single_case_and_letters_only_keys_are_found_whole(spark):
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = [lower + upper + digits, lower + upper + digits + "+/", lower + digits, upper + digits]
+    least_found = dict.fromkeys(alphabets, 196) | dict.fromkeys([lower + upper, lower, upper], 188)
+    chooser = random.Random(0)
+    # These keys are made up for the test.
+    keys = ["".join(chooser.choices(alphabet, k=20)) for alphabet in least_found for _ in range(200)]
+    is_found = [any(span[1:3] == (0, 20) for span in spans) for spans in found_spans(spark, keys)]
+    for number, (alphabet, least) in enumerate(least_found.items()):
+        assert sum(is_found[200 * number : 200 * (number + 1)]) >= least, alphabet
+
+
+def test_words_and_identifiers_are_no_secrets(spark):
+    names = [
+        *("internationalization", "getDefaultBackgroundColorById", "MAXIMUM_NUMBER_OF_WORKER_THREADS"),
+        *("docs/getting-started/quick-overview", "user_account_settings_v2", "news/2021/05/weather", "la" * 50_000),
+    ]
+    assert found_spans(spark, names) == [[] for _ in names]
+
+
 def test_the_allow_list_suppresses_entropy_finds_only(spark):
     allowed = AllowList(patterns=("^x",), sha256=(hashlib.sha256(RANDOM_KEY.encode()).hexdigest(),))
     listed, by_pattern, assigned, other = found_spans(
