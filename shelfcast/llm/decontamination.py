@@ -21,12 +21,20 @@ from pyspark.sql import functions as F
 from shelfcast.llm.edit_distance import best_occurrence
 from shelfcast.llm.support.broadcasting import broadcast_object
 from shelfcast.llm.support.corpus import parts_for, texts
-from shelfcast.llm.support.text import Folded, fold, text_blocks
+from shelfcast.llm.support.text import SPACE, Folded, fold, text_blocks
 from shelfcast.operators.partitioning import broadcast_if_few
 from shelfcast.storage.workspace import stored
 
 _LEAK_COLUMNS = ("doc_id", "item_id", "distance", "start", "end")
 
+# The code points at which scripts without spaces between their words start and stop, in turn.
+_UNSPACED = (
+    *(0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800),  # Thai and Lao, Burmese, Khmer
+    *(0x3005, 0x3130, 0x31F0, 0x3200, 0x3400, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000),  # Han and kana
+)
+# About so many of their characters say as much as a word.
+_UNSPACED_WORD = 3
+
 
 def find_leaks(
     docs: DataFrame,
@@ -34,13 +42,18 @@ def find_leaks(
     error_rate: float = 0.25,
     min_words: int = 5,
     chars_per_pass: int = 4_000_000,
+    inline_bytes: int = 12,
 ) -> DataFrame:
     """Return ``(doc_id, item_id, distance, start, end)`` for each item of ``benchmark`` that a document holds.
 
-    Words are runs of letters and digits, whatever their case. A document holds an item if some of its
-    words in a row are at most ``floor(error_rate * words of the item)`` word edits away from it; the best
-    such span is given, the first of equals. Items without an id or with fewer than ``min_words`` words,
-    which would match by chance, take no part. A repeated row gives its leaks again, a repeated item does not.
+    Words are runs of letters and digits, whatever their case, and single characters in scripts without spaces.
+    A document holds an item if some of its words in a row are at most ``floor(error_rate * words of the item)``
+    word edits away from it; the best such span is given, the first of equals. Every item that has an id and
+    a word is searched for. A repeated row gives its leaks again, a repeated item does not.
+
+    An item of fewer than ``min_words`` words, or three times as many unspaced characters, must match without
+    edits. If its words also take fewer than ``inline_bytes`` in UTF-8, like "the", any sentence may hold them
+    by chance, so a copy counts where it shares its line with no other word.
 
     About ``chars_per_pass`` characters of items are broadcast at a time. A larger benchmark takes several
     passes over the corpus.
@@ -53,7 +66,7 @@ def find_leaks(
     leaks = []
     for number in range(n_passes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == number).collect()
-        index = broadcast_object(docs.sparkSession, _PieceIndex(share, error_rate, min_words))
+        index = broadcast_object(docs.sparkSession, _PieceIndex(share, error_rate, min_words, inline_bytes))
         leaks.append(stored(texts(docs).mapInArrow(partial(_scan, index), schema)))
         index.destroy()
     return reduce(DataFrame.union, leaks)
@@ -82,45 +95,71 @@ def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 class _PieceIndex:
     """The words and budgets of some items, and an automaton over their pieces."""
 
-    def __init__(self, items: Sequence[tuple[int, str]], error_rate: float, min_words: int) -> None:
-        self.items: list[tuple[int, list[str], int]] = []
+    def __init__(self, items: Sequence[tuple[int, str]], error_rate: float, min_words: int, inline_bytes: int) -> None:
+        self.items: list[tuple[int, list[str], int, bool]] = []
         self.pieces = ahocorasick.Automaton()
         folded, places = fold([text for _, text in items]), defaultdict(list)
-        text = folded.as_string()
-        for (item_id, _), start, end in zip(items, folded.bounds, folded.bounds[1:]):
-            words = text[start:end].split()
-            if len(words) >= min_words:
-                budget = int(error_rate * len(words))
+        for (item_id, _), runs, words in zip(items, _word_lists(folded), _word_lists(_part_unspaced(folded))):
+            if words:
+                is_short = len(runs) < min_words and len(words) < _UNSPACED_WORD * min_words
+                budget = 0 if is_short else int(error_rate * len(words))
                 cuts = [piece * len(words) // (budget + 1) for piece in range(budget + 2)]
                 for first, stop in zip(cuts, cuts[1:]):
                     places[f" {' '.join(words[first:stop])} "].append((len(self.items), stop))
-                self.items.append((item_id, words, budget))
+                self.items.append((item_id, words, budget, is_short and len("".join(words).encode()) < inline_bytes))
         for piece, uses in places.items():
             self.pieces.add_word(piece, uses)
         self.pieces.make_automaton()
 
-    def leaks(self, folded: Folded) -> Iterator[tuple[int, int, int, int, int]]:
+    def leaks(self, originals: Sequence[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """Yield the number of the text, the item's id, the distance and the span of each leak."""
+        folded = _part_unspaced(fold(originals))
         text = folded.as_string()
         starts, ends = folded.word_spans()
         first_words = np.searchsorted(starts, folded.bounds).tolist()
+
+        def is_line_edge(row: int, word: int) -> bool:
+            if word in first_words[row : row + 2]:
+                return True
+            return "\n" in originals[row][slice(*folded.original(np.array([ends[word - 1], starts[word]])))]
+
         alignments = defaultdict(set)
         for position, uses in self.pieces.iter(text) if self.items else ():
             row, words_so_far = int(folded.text_of(position)), int(starts.searchsorted(position))
             for item, piece_stop in uses:
                 alignments[row, item].add(words_so_far - piece_stop)
         for (row, item), item_starts in alignments.items():
-            item_id, words, budget = self.items[item]
+            item_id, words, budget, needs_own_line = self.items[item]
+            if needs_own_line:
+                copies = ([start, start + len(words)] for start in item_starts)
+                stretches = [copy for copy in copies if all(is_line_edge(row, word) for word in copy)]
+            else:
+                stretches = _stretches(sorted(item_starts), len(words), budget)
             found = []
-            for first, stop in _stretches(sorted(item_starts), len(words), budget):
+            for first, stop in stretches:
                 first, stop = max(first, first_words[row]), min(stop, first_words[row + 1])
                 distance, start, end = best_occurrence(words, text[starts[first] : ends[stop - 1]].split())
                 found.append((distance, first + start, first + end))
-            distance, start, end = min(found)
+            distance, start, end = min(found, default=(budget + 1, 0, 0))
             if distance <= budget:
                 yield row, item_id, distance, *folded.original(np.array([starts[start], ends[end - 1]]))
 
 
+def _part_unspaced(folded: Folded) -> Folded:
+    """Make each character of a script without spaces a word, so that a copy is found inside a clause too."""
+    if folded.codes.max(initial=0) < _UNSPACED[0]:
+        return folded
+    is_unspaced, in_word = np.searchsorted(_UNSPACED, folded.codes, "right") % 2 == 1, folded.codes != SPACE
+    cuts = np.flatnonzero((is_unspaced[:-1] | is_unspaced[1:]) & in_word[:-1] & in_word[1:]) + 1
+    bounds = folded.bounds + cuts.searchsorted(folded.bounds)
+    return Folded(np.insert(folded.codes, cuts, SPACE), bounds, np.insert(folded.origins, cuts, folded.origins[cuts]))
+
+
+def _word_lists(folded: Folded) -> Iterator[list[str]]:
+    text = folded.as_string()
+    return (text[start:end].split() for start, end in zip(folded.bounds, folded.bounds[1:]))
+
+
 def _stretches(item_starts: list[int], n_words: int, budget: int) -> list[list[int]]:
     """Merge the ranges of words that an item can cover if, but for edits, it starts at one of the sorted places."""
     stretches: list[list[int]] = []
@@ -133,7 +172,7 @@ def _stretches(item_starts: list[int], n_words: int, budget: int) -> list[list[i
 
 def _scan(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        leaks = list(index.value.leaks(fold(block["text"].to_pylist())))
+        leaks = list(index.value.leaks(block["text"].to_pylist()))
         if leaks:
             rows, *details = np.array(leaks, np.int64).T.copy()
             yield pa.record_batch([block["doc_id"].take(rows), *details], names=_LEAK_COLUMNS)

@@ -63,6 +63,22 @@ def test_odd_items_long_texts_and_repeated_rows(spark):
     assert find_leaks(docs, benchmark(spark, [])).collect() == find_leaks(documents(spark, []), items).collect() == []
 
 
+def test_short_items_are_found_without_edits(spark):
+    items = benchmark(spark, [(1, "Who first wrote Hamlet?"), (2, "7 x 8")])
+    texts = ["Quiz: WHO first wrote Hamlet, and when", "who first read Hamlet", "a 7 x 8 room\n7 x 8?\nso", "7 x 8 m"]
+    docs = documents(spark, enumerate([*texts, "7 x 8"]))
+    leaks = find_leaks(docs, items)
+    assert sorted(map(tuple, leaks.collect())) == [(0, 1, 0, 6, 28), (2, 2, 0, 13, 18), (4, 2, 0, 0, 5)]
+    assert sorted(by_id(without_leaks(docs, leaks))) == [1, 3]
+
+
+def test_unspaced_items_are_found_inside_a_clause(spark):
+    long, short = "太阳系中体积最大的行星是哪一颗行星", "日本の首都はどこ"
+    texts = [f"请问{long}呢", f"x {long.replace('大', '小')}", f"さて{short}ですか", short.replace("首", "古"), "行星"]
+    leaks = find_leaks(documents(spark, enumerate(texts), 1), benchmark(spark, [(1, long), (2, short)]))
+    assert sorted(map(tuple, leaks.collect())) == [(0, 1, 0, 2, 19), (1, 1, 1, 2, 19), (2, 2, 0, 2, 10)]
+
+
 def test_the_query_flags_just_the_documents_with_an_item(spark, larger_sample_dir):
     listed = spark.read.parquet(f"{larger_sample_dir}/benchmark.parquet").collect()
     items = [" ".join(words(row["text"])) for row in listed]
