@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,4 +79,4 @@ def select_for_training(
     best = top_series(history.with_totals().series, n)
     chosen = checkpoint(best.where(F.col("total_sales") >= min_total_sales))
     shelves = F.broadcast(chosen) if n <= _MAX_BROADCAST_SERIES else chosen
-    return history.with_series(chosen).with_prices(prices_of(prices, shelves))
+    return replace(history, series=chosen, max_series=lambda: n).with_prices(prices_of(prices, shelves))
