@@ -41,7 +41,8 @@ def predict_ahead(days: DataFrame, models: DataFrame) -> DataFrame:
         rows = rows.sort_by("horizon")
         n_known = int(rows["horizon"].to_numpy().searchsorted(1))
         first = n_known if n_known >= WARMUP_DAYS else rows.num_rows
-        predictions = predict_day_by_day(model, _inputs(rows)[first:], rows["sales"].to_numpy()[:first])
+        ahead, known = _inputs(rows)[first:], rows["sales"].to_numpy()[:first]
+        predictions = predict_day_by_day([model], [ahead], [known])[0] if len(ahead) else np.empty(0)
         return rows[first:].select(["id", "date", "horizon"]).append_column("y_pred", [predictions])
 
     rows = days.select("id", "date", "horizon", "sales", feature_vector())

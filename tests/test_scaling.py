@@ -2,14 +2,19 @@
 
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.models import boosting
+from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
 from shelfcast.plans import features
+from shelfcast.schemas import MODEL_FEATURES
 from shelfcast.sources.tables import REQUEST_TYPES
 from shelfcast.storage import table
 from tests import small_data as data
+from tests.small_data import QUICK_TREES
 
 N_SERIES, N_DAYS, N_WEEKS, N_POSTED = 20, 300, 300, 300
 ROWS_PER_TASK = 250
@@ -55,3 +60,21 @@ def test_fold_matrices_are_sorted_in_small_tasks_and_compressed(spark, folder, t
     assert task_counts(written[-1])[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
     files = tmp_path.glob("fold_matrices/*/fold=1/split=train/*.parquet")
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
+
+
+def training_sets(*sizes: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    dice = np.random.default_rng(0)
+    inputs = [dice.integers(0, 5, (size, len(MODEL_FEATURES))).astype(float) for size in sizes]
+    return [(own, own[:, -8:].mean(axis=1) + dice.normal(size=len(own))) for own in inputs]
+
+
+def test_models_that_step_through_the_days_together_predict_as_each_does_alone():
+    sets = training_sets(60, 200, 90)
+    models = boosting.fit_ensembles(sets, QUICK_TREES)
+    ahead, known = [inputs[:n] for (inputs, _), n in zip(sets, (28, 0, 5))], [sales for _, sales in sets]
+    for model, rows, sales, found in zip(models, ahead, known, predict_day_by_day(models, ahead, known), strict=True):
+        for row, prediction in zip(rows.copy(), found, strict=True):
+            week, month = sales[-7:], sales[-28:]
+            row[-8:] = [*sales[[-1, -7, -14, -28]], week.mean(), month.mean(), week.std(ddof=1), month.std(ddof=1)]
+            sales = np.append(sales, model.predict(row[None]))
+            assert prediction == sales[-1]
