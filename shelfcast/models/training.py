@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # By default a run saves after every core has worked through a few tasks of this many series.
 _SERIES_PER_TASK = 96
 _WAVES_PER_SAVE = 4
+# Every save is planned anew and waits for its slowest task, so a long run makes them larger, not more.
+_MAX_SAVES = 10
 _IDS_IN_MESSAGE = 20
 
 
@@ -109,7 +111,8 @@ def _portions(pending: History, series_per_save: int | None) -> Iterator[History
     spark, n_series = pending.series.sparkSession, pending.series.count()
     cores = spark.sparkContext.defaultParallelism
     per_wave = cores * _SERIES_PER_TASK
-    n_portions = math.ceil(n_series / (series_per_save or _WAVES_PER_SAVE * per_wave))
+    per_save = series_per_save or max(_WAVES_PER_SAVE * per_wave, math.ceil(n_series / _MAX_SAVES))
+    n_portions = math.ceil(n_series / per_save)
     with scratch_folder(spark, "pending") as scratch:
         dealt = pending.series.withColumn("portion", F.lit(0))
         if n_portions > 1:

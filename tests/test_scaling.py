@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.models import boosting
+from shelfcast.models import boosting, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
 from shelfcast.plans import features
@@ -14,6 +14,7 @@ from shelfcast.schemas import MODEL_FEATURES
 from shelfcast.sources.tables import REQUEST_TYPES
 from shelfcast.storage import table
 from tests import small_data as data
+from tests.comparison import values
 from tests.small_data import QUICK_TREES
 
 N_SERIES, N_DAYS, N_WEEKS, N_POSTED = 20, 300, 300, 300
@@ -78,3 +79,13 @@ def test_models_that_step_through_the_days_together_predict_as_each_does_alone()
             row[-8:] = [*sales[[-1, -7, -14, -28]], week.mean(), month.mean(), week.std(ddof=1), month.std(ddof=1)]
             sales = np.append(sales, model.predict(row[None]))
             assert prediction == sales[-1]
+
+
+def test_a_long_run_makes_larger_saves_and_not_more(spark, monkeypatch):
+    monkeypatch.setattr(training, "_SERIES_PER_TASK", 1)
+    monkeypatch.setattr(training, "_WAVES_PER_SAVE", 1)
+    names = [f"item_{number}" for number in range(15 * spark.sparkContext.defaultParallelism)]
+    history = data.history_of(spark, **dict.fromkeys(names, (1, 2)))
+    portions = [values(part.series, "id", by="id") for part in training._portions(history, None)]
+    assert len(portions) == 10
+    assert sorted(name for portion in portions for name in portion) == sorted(names)
