@@ -89,3 +89,15 @@ def test_a_long_run_makes_larger_saves_and_not_more(spark, monkeypatch):
     portions = [values(part.series, "id", by="id") for part in training._portions(history, None)]
     assert len(portions) == 10
     assert sorted(name for portion in portions for name in portion) == sorted(names)
+
+
+def test_the_search_for_splits_grows_with_the_bins_and_not_with_the_rows(monkeypatch):
+    searched, search = [], boosting._best_splits
+
+    def note_size(candidates, *details):
+        searched.append(np.size(candidates[0]))
+        return search(candidates, *details)
+
+    monkeypatch.setattr(boosting, "_best_splits", note_size)
+    boosting.fit_ensembles(training_sets(5000), QUICK_TREES)
+    assert max(searched) <= 4 * 5 * len(MODEL_FEATURES)
