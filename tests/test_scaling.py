@@ -5,13 +5,15 @@ import re
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
-from shelfcast.models import boosting, training
+from shelfcast.config import FoldSettings, TreeSettings
+from shelfcast.models import boosting, pooled, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
 from shelfcast.plans import features
 from shelfcast.schemas import MODEL_FEATURES
-from shelfcast.sources.tables import REQUEST_TYPES
+from shelfcast.sources.tables import REQUEST_TYPES, Tables
 from shelfcast.storage import table
 from tests import small_data as data
 from tests.comparison import values
@@ -101,3 +103,23 @@ def test_the_search_for_splits_grows_with_the_bins_and_not_with_the_rows(monkeyp
     monkeypatch.setattr(boosting, "_best_splits", note_size)
     boosting.fit_ensembles(training_sets(5000), QUICK_TREES)
     assert max(searched) <= 4 * 5 * len(MODEL_FEATURES)
+
+
+def test_a_large_history_is_pooled_one_fold_at_a_time_from_a_compressed_table(spark, folder, monkeypatch):
+    steps, fit = [], GBTRegressor.fit
+
+    def note_fit(self, rows):
+        steps.append("start")
+        assert {path.split(".")[-2] for path in rows.inputFiles()} == {"zstd"}
+        model = fit(self, rows)
+        steps.append("end")
+        return model
+
+    monkeypatch.setattr(GBTRegressor, "fit", note_fit)
+    monkeypatch.setattr(partitioning, "_parallelism", lambda _: 8)
+    tables = Tables(spark, folder)
+    history = tables.history().with_prices(tables.weekly_prices)
+    days = pooled.backtest_pooled(history, TreeSettings(n_estimators=1, max_depth=2), FoldSettings(n_folds=2)).collect()
+    assert steps == ["start", "end"] * 2
+    assert len(days) == N_SERIES * 2 * 28
+    assert all(day.naive_pred - 60 < day.pooled_pred < day.naive_pred for day in days)
