@@ -123,3 +123,16 @@ def test_a_large_history_is_pooled_one_fold_at_a_time_from_a_compressed_table(sp
     assert steps == ["start", "end"] * 2
     assert len(days) == N_SERIES * 2 * 28
     assert all(day.naive_pred - 60 < day.pooled_pred < day.naive_pred for day in days)
+
+
+def test_deep_trees_share_one_buffer_for_their_histograms_and_leave_it_empty(monkeypatch):
+    buffers, grow = [], boosting._grow
+
+    def note_buffer(*details):
+        buffers.append(details[-2])
+        assert buffers[-1] is buffers[0] and not buffers[-1].any()
+        return grow(*details)
+
+    monkeypatch.setattr(boosting, "_grow", note_buffer)
+    boosting.fit_ensembles(training_sets(300, 1, 40), TreeSettings(n_estimators=5))
+    assert len(buffers) == 5
