@@ -11,7 +11,7 @@ from shelfcast.config import FoldSettings, TreeSettings
 from shelfcast.models import boosting, pooled, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
-from shelfcast.plans import features
+from shelfcast.plans import experiments, features
 from shelfcast.schemas import MODEL_FEATURES
 from shelfcast.sources.tables import REQUEST_TYPES, Tables
 from shelfcast.storage import table
@@ -136,3 +136,7 @@ def test_deep_trees_share_one_buffer_for_their_histograms_and_leave_it_empty(mon
     monkeypatch.setattr(boosting, "_grow", note_buffer)
     boosting.fit_ensembles(training_sets(300, 1, 40), TreeSettings(n_estimators=5))
     assert len(buffers) == 5
+
+
+def test_the_tree_backtest_takes_more_tasks_for_more_days(spark, folder):
+    assert task_counts(experiments.backtest_trees(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
