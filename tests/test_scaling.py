@@ -140,3 +140,7 @@ def test_deep_trees_share_one_buffer_for_their_histograms_and_leave_it_empty(mon
 
 def test_the_tree_backtest_takes_more_tasks_for_more_days(spark, folder):
     assert task_counts(experiments.backtest_trees(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_ablation_takes_more_tasks_for_more_days(spark, folder):
+    assert task_counts(experiments.feature_group_ablation(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
