@@ -144,3 +144,7 @@ def test_the_tree_backtest_takes_more_tasks_for_more_days(spark, folder):
 
 def test_ablation_takes_more_tasks_for_more_days(spark, folder):
     assert task_counts(experiments.feature_group_ablation(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_the_ridge_backtest_takes_more_tasks_for_more_days(spark, folder):
+    assert task_counts(experiments.backtest_ridge(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
