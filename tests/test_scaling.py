@@ -148,3 +148,7 @@ def test_ablation_takes_more_tasks_for_more_days(spark, folder):
 
 def test_the_ridge_backtest_takes_more_tasks_for_more_days(spark, folder):
     assert task_counts(experiments.backtest_ridge(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_feature_importance_takes_more_tasks_for_more_days(spark, folder):
+    assert task_counts(experiments.tree_feature_importance(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
