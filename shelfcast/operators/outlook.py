@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,22 +26,22 @@ def outlook(daily: DataFrame, series: DataFrame, prices: DataFrame, calendar: Ca
     """
     axis, shelf = calendar.dates(), F.struct(*SHELF_KEY).alias("shelf")
     places = calendar.table("date", "date_place").drop("d").distinct()
-    days = F.sort_array(F.collect_list(F.struct("date_place", "sales", "date"))).alias("days")
-    packed = daily.join(F.broadcast(places), "date").groupBy("id").agg(days)
-    described = packed.join(sort_merged(series.select("id", "state_id", shelf)), "id")
+    dates = constant_array((day.date for day in axis), "date")
+    packed = _pack_days(daily.join(F.broadcast(places), "date"), series.count() * len(axis))
     spans = price_spans(prices.dropna(subset=list(SHELF_KEY)), [day.week for day in axis]).select(shelf, "price_spans")
-    added = f"filter(sequence(last.date_place + 1, last.date_place + {horizon_days}), place -> place < {len(axis)})"
+    priced = salted_lookup(series.select("id", "state_id", shelf), spans, "shelf", "id")
+    added = f"filter(sequence(last_place + 1, last_place + {horizon_days}), place -> place < {len(axis)})"
     so_far = Window.partitionBy("id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (
-        by_series(salted_lookup(described, spans, "shelf", "id"))
-        .withColumns({"own": own_prices(), "last": F.element_at("days", -1), "n_days": F.size("days")})
-        .withColumn("places", F.expr(f"concat(days.date_place, {added})"))
+        packed.join(sort_merged(priced), "id")
+        .withColumns({"own": own_prices(), "last_place": F.element_at("known", -1), "n_days": F.size("known")})
+        .withColumn("places", F.expr(f"concat(known, {added})"))
         .withColumn("own", F.expr("transform(places, place -> get(own, place))"))
         .withColumn("skipped", F.greatest(F.col("n_days") - WARMUP_DAYS, F.lit(0)))
         .withColumn("earlier", F.expr("try_element_at(array_compact(slice(own, 1, skipped)), -1)"))
         .withColumn("opening_price", F.expr("coalesce(earlier, get(array_compact(own), 0), 0)"))
         .withColumn("row", F.explode(F.sequence("skipped", F.size("places") - 1)))
-        .withColumn("date", F.get(constant_array((day.date for day in axis), "date"), F.expr("places[row]")))
+        .withColumns({"date": F.get(dates, F.expr("places[row]")), "last_date": F.get(dates, "last_place")})
         .selectExpr(
             "id",
             "date",
@@ -46,11 +49,36 @@ def outlook(daily: DataFrame, series: DataFrame, prices: DataFrame, calendar: Ca
             "n_days",
             "opening_price",
             "own[row] AS own_price",
-            "coalesce(get(days, row).sales, 0) AS sales",
+            "coalesce(get(recent_sales, row - skipped), 0) AS sales",
             "row + 1 - n_days AS horizon",
-            "last.date AS last_date",
-            "last.sales AS last_sales",
+            "last_date",
+            "element_at(recent_sales, -1) AS last_sales",
         )
         .withColumn("sell_price", F.coalesce(F.last("own_price", ignorenulls=True).over(so_far), "opening_price"))
     )
     return add_model_features(rows.drop("opening_price", "own_price"), calendar.table_by_date())
+
+
+def _pack_days(daily: DataFrame, n_rows: int) -> DataFrame:
+    """List each series' ``known`` date places in order, and the ``recent_sales`` of a warm-up's last ones.
+
+    ``collect_list`` sorts all that a task reads once it has met a few groups. So days are first packed within
+    each Arrow batch, where they are read, and only those lists are shuffled.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_id = pa.Table.from_batches([batch]).group_by("id", use_threads=False)
+            yield from by_id.aggregate([("date_place", "list"), ("sales", "list")]).to_batches()
+
+    schema = f"id string, date_place_list array<int>, sales_list array<{dict(daily.dtypes)['sales']}>"
+    return (
+        by_series(daily.select("id", "date_place", "sales").mapInArrow(pack, schema), n_rows)
+        .groupBy("id")
+        .agg(F.expr("sort_array(flatten(collect_list(arrays_zip(date_place_list, sales_list)))) AS days"))
+        .selectExpr(
+            "id",
+            "days.date_place_list AS known",
+            f"slice(days.sales_list, -least(size(days), {WARMUP_DAYS}), {WARMUP_DAYS}) AS recent_sales",
+        )
+    )

@@ -16,14 +16,14 @@ from shelfcast.operators.feed import feed_series
 from shelfcast.operators.history import History
 from shelfcast.operators.merged import MergedHistory
 from shelfcast.operators.outlook import outlook
-from shelfcast.operators.partitioning import broadcast_if_few, sort_merged
+from shelfcast.operators.partitioning import broadcast_if_few, by_series, sort_merged
 from shelfcast.operators.registry import latest_models
 from shelfcast.plans import ingest
 from shelfcast.schemas import ID_COLUMNS, NAIVE, TREES
 from shelfcast.sources.tables import Tables
 from shelfcast.storage.model_registry import ModelRegistry
-from shelfcast.storage.table import Outputs
-from shelfcast.storage.workspace import checkpoint
+from shelfcast.storage.table import Outputs, Table
+from shelfcast.storage.workspace import checkpoint, scratch_folder
 
 
 def predict_with_saved_models(
@@ -75,9 +75,25 @@ def publish_nightly_predictions(
     prices = ingest.upsert_weekly_prices(spark, data_dir, outputs.folder)
     listed = tables.sales_wide.select(*ID_COLUMNS).distinct()
     series = checkpoint(listed.union(feed_series(tables.sales_feed, "posting_id").join(listed, "id", "left_anti")))
-    rows = checkpoint(outlook(daily, series, prices, tables.calendar, horizon_days))
-    models = _latest_models(tables, series, models_dir)
+    with scratch_folder(spark, "outlook") as scratch:
+        rows = Table(spark, scratch).replace(outlook(daily, series, prices, tables.calendar, horizon_days)).read()
+        return _publish(by_series(rows, rows.count()), _latest_models(tables, series, models_dir), outputs)
 
+
+def score_issued_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every window of the prediction log against the sales known so far, feed included."""
+    return prediction_log.score_windows(_logged_with_actuals(Tables(spark, data_dir)))
+
+
+def compare_issued_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say per series whether the trees also beat the baseline in production, on windows that both cover."""
+    tables = Tables(spark, data_dir)
+    series = tables.prediction_log.select("id").distinct()
+    return prediction_log.compare_issued_models(_logged_with_actuals(tables), series)
+
+
+def _publish(rows: DataFrame, models: DataFrame, outputs: Outputs) -> DataFrame:
+    """Predict the added days of an outlook, and store the predictions and the series that got the baseline."""
     ahead = rows.where("horizon >= 1")
     reason = f"coalesce(fault, if(n_days < {WARMUP_DAYS}, 'short_history', NULL)) AS reason"
     reasons = ahead.where("horizon = 1").join(sort_merged(models.select("id", "fault")), "id").selectExpr("id", reason)
@@ -96,18 +112,6 @@ def publish_nightly_predictions(
     return outputs.table("nightly_predictions").replace(predictions).read()
 
 
-def score_issued_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every window of the prediction log against the sales known so far, feed included."""
-    return prediction_log.score_windows(_logged_with_actuals(Tables(spark, data_dir)))
-
-
-def compare_issued_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say per series whether the trees also beat the baseline in production, on windows that both cover."""
-    tables = Tables(spark, data_dir)
-    series = tables.prediction_log.select("id").distinct()
-    return prediction_log.compare_issued_models(_logged_with_actuals(tables), series)
-
-
 def _usable_models(tables: Tables, outputs: Outputs, models_dir: str | None) -> DataFrame:
     found = _latest_models(tables, tables.sales_wide, models_dir)
     outputs.table("series_without_model").replace(found.where("fault IS NOT NULL").select("id", "fault"))

@@ -11,6 +11,7 @@ from shelfcast.config import FoldSettings, TreeSettings
 from shelfcast.models import boosting, pooled, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
+from shelfcast.operators.outlook import outlook
 from shelfcast.plans import experiments, features
 from shelfcast.schemas import MODEL_FEATURES
 from shelfcast.sources.tables import REQUEST_TYPES, Tables
@@ -152,3 +153,14 @@ def test_the_ridge_backtest_takes_more_tasks_for_more_days(spark, folder):
 
 def test_feature_importance_takes_more_tasks_for_more_days(spark, folder):
     assert task_counts(experiments.tree_feature_importance(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_an_outlook_packs_the_days_once_and_before_they_are_shuffled(spark, folder):
+    tables = Tables(spark, folder)
+    daily = data.panel_of(spark, "sales", item_0=range(100), item_1=[4, 5]).where("sales != 90")
+    rows = outlook(daily, tables.sales_wide, tables.weekly_prices, tables.calendar, 2)
+    assert plan_of(rows).count("MapInArrow") == 1
+    found = values(rows, "id", "horizon", "sales", "n_days", "last_sales", by=["id", "date"])
+    long = [("item_0", horizon, sales, 99, 99) for horizon, sales in enumerate([*range(71, 90), *range(91, 100)], -27)]
+    short = [("item_1", horizon, sales, 2, 5) for horizon, sales in enumerate([4, 5, 0, 0], -1)]
+    assert found == [*long, ("item_0", 1, 0, 99, 99), ("item_0", 2, 0, 99, 99), *short]
