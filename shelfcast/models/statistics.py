@@ -22,6 +22,9 @@ GAMMAS = (0.0, 0.02, 0.05, 0.1)
 # Sums of squared errors within this share of the least are tied.
 TIE_TOLERANCE = 1e-9
 
+# The statistics make several copies of their matrix, so it holds far fewer series than an Arrow batch.
+_SERIES_AT_A_TIME = 256
+
 
 def fit_smoothing(history: History, alphas: Sequence[float] = ALPHAS, gammas: Sequence[float] = GAMMAS) -> DataFrame:
     """Fit a smoothed level with weekday offsets, taking the weights with the least one-day-ahead error."""
@@ -76,11 +79,13 @@ def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _map_series(series: DataFrame, compute: Callable[[pa.Array, np.ndarray], dict], schema: str) -> DataFrame:
-    """Call ``compute`` with each Arrow batch's ids and its sales as a matrix of series by days."""
+    """Call ``compute`` with some series' ids at a time, and their sales as a matrix of series by days."""
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = batch["cells"].flatten().fill_null(0).to_numpy().reshape(batch.num_rows, -1)
-            yield pa.record_batch(compute(batch["id"], cells * batch["copies"].to_numpy().astype(np.float64)[:, None]))
+            for start in range(0, batch.num_rows, _SERIES_AT_A_TIME):
+                ids, cells, copies = batch.slice(start, _SERIES_AT_A_TIME).columns
+                matrix = cells.flatten().fill_null(0).to_numpy().reshape(len(ids), -1)
+                yield pa.record_batch(compute(ids, matrix * copies.to_numpy().astype(np.float64)[:, None]))
 
     return by_series(series.select("id", "cells", "copies")).mapInArrow(each_batch, schema)

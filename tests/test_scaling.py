@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from shelfcast.config import FoldSettings, TreeSettings
-from shelfcast.models import boosting, pooled, training
+from shelfcast.models import boosting, pooled, statistics, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
 from shelfcast.operators.outlook import outlook
@@ -164,3 +164,14 @@ def test_an_outlook_packs_the_days_once_and_before_they_are_shuffled(spark, fold
     long = [("item_0", horizon, sales, 99, 99) for horizon, sales in enumerate([*range(71, 90), *range(91, 100)], -27)]
     short = [("item_1", horizon, sales, 2, 5) for horizon, sales in enumerate([4, 5, 0, 0], -1)]
     assert found == [*long, ("item_0", 1, 0, 99, 99), ("item_0", 2, 0, 99, 99), *short]
+
+
+def test_statistics_hold_only_some_series_of_a_batch_at_a_time(spark):
+    def sizes(ids, sales):
+        return {"n_series": [len(ids)], "total": [sales.sum()]}
+
+    n_series = 400 * partitioning.series_task_count(spark)
+    series = spark.range(n_series).selectExpr("string(id) AS id", "array(1, NULL, 2) AS cells", "2L AS copies")
+    parts = statistics._map_series(series, sizes, "n_series bigint, total double").collect()
+    assert max(part.n_series for part in parts) <= 256
+    assert sum(part.total for part in parts) == 6 * n_series
