@@ -175,3 +175,7 @@ def test_statistics_hold_only_some_series_of_a_batch_at_a_time(spark):
     parts = statistics._map_series(series, sizes, "n_series bigint, total double").collect()
     assert max(part.n_series for part in parts) <= 256
     assert sum(part.total for part in parts) == 6 * n_series
+
+
+def test_drift_takes_more_tasks_for_more_days(spark, folder):
+    assert task_counts(features.feature_drift(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
