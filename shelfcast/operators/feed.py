@@ -15,7 +15,7 @@ from shelfcast.operators.history import History
 from shelfcast.operators.partitioning import sort_merged
 from shelfcast.schemas import ID_COLUMNS
 from shelfcast.storage.table import Table
-from shelfcast.storage.workspace import checkpoint
+from shelfcast.storage.workspace import scratch_folder
 
 DAY_KEY = ("id", "date")
 
@@ -73,11 +73,12 @@ def upsert_feed_days(table: Table, days: DataFrame) -> None:
     ``source`` and ``previous_sales`` always compare a day with the wide sales, so merging the same feed
     again leaves every column as it is.
     """
-    days = checkpoint(days)
-    stored = table.matching(days)
-    wide_sales = stored.selectExpr(*DAY_KEY, "if(source = 'wide', sales, previous_sales) AS previous_sales")
-    table.upsert(
-        days.join(sort_merged(wide_sales), list(DAY_KEY), "left").selectExpr(
-            *DAY_KEY, "sales", "if(previous_sales IS NULL, 'new', 'restated') AS source", "previous_sales"
+    with scratch_folder(table.spark, "feed") as scratch:
+        days = Table(table.spark, scratch).replace(days).read()
+        stored = table.matching(days)
+        wide_sales = stored.selectExpr(*DAY_KEY, "if(source = 'wide', sales, previous_sales) AS previous_sales")
+        table.upsert(
+            days.join(sort_merged(wide_sales), list(DAY_KEY), "left").selectExpr(
+                *DAY_KEY, "sales", "if(previous_sales IS NULL, 'new', 'restated') AS source", "previous_sales"
+            )
         )
-    )

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The keys of at most this many rows are sent to every executor.
 MAX_BROADCAST_KEYS = 300_000
 
+# A Bloom filter has this many words of 64 bits, however many keys there are.
+_FILTER_WORDS = 1 << 19
+
 # Spark splits larger files by itself, into parts of at most about this size.
 _BYTES_PER_TASK = 128 << 20
 
@@ -62,6 +65,22 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge")
 
 
+def mark_candidates(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add the column ``flag``, which is true for all rows whose key is among ``keys`` and for a few others.
+
+    The keys are broadcast as a Bloom filter, so only the flagged rows need a shuffle to be matched exactly.
+    """
+    digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns])
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (40, 46, 52, 58))
+
+    def hashed(keyed: DataFrame) -> DataFrame:
+        return keyed.withColumn("_digest", digest).withColumn("_word", F.pmod("_digest", F.lit(_FILTER_WORDS)))
+
+    words = hashed(keys).groupBy("_word").agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_candidate = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0").alias(flag)
+    return hashed(rows).join(F.broadcast(words), "_word", "left").select(*rows.columns, is_candidate)
+
+
 def salted_lookup(many: DataFrame, one: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left-join ``one``, which is unique in ``key``, to rows of which any share may have the same key.
 

@@ -6,11 +6,11 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.partitioning import MAX_BROADCAST_KEYS
+from shelfcast.operators.partitioning import MAX_BROADCAST_KEYS, mark_candidates
 from shelfcast.storage.workspace import fresh_folder, list_folder, path_exists
 
 log = logging.getLogger(__name__)
@@ -87,9 +87,8 @@ class Table:
         writes = self._current_writes()
         if not writes:
             return self.read()
-        rows = self._numbered_scan(writes)
-        keys, is_in_reach = self._overlap(rows, changes)
-        return self._latest_rows(rows.where(is_in_reach).join(keys, self.keys, "left_semi"), len(writes))
+        keys, candidates, _ = self._overlap(self._numbered_scan(writes), changes)
+        return self._latest_rows(candidates.join(keys, self.keys, "left_semi"), len(writes))
 
     def folders(self) -> list[str]:
         """List the folders of the writes that make up the table now."""
@@ -100,22 +99,27 @@ class Table:
         return self._scan(self._current_writes()[-1:])
 
     def _without_keys(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        keys, is_in_reach = self._overlap(rows, changes)
-        return rows.where(~is_in_reach).unionByName(rows.where(is_in_reach).join(keys, self.keys, "left_anti"))
+        keys, candidates, others = self._overlap(rows, changes)
+        return others.unionByName(candidates.join(keys, self.keys, "left_anti"))
 
-    def _overlap(self, rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, Column]:
-        """Return the changed keys that can occur in ``rows``, and a filter for the rows that can have them.
+    def _overlap(self, rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Return the changed keys that can occur in ``rows``, the rows that can have them, and the other rows.
 
         In a daily table most changes are new days and most rows are older than any change, so only the
         dates that both cover are joined. Few keys are broadcast, and the table is then not shuffled at
         all. They are counted to decide that, since such files compress too well to go by their size.
+        Of many keys a filter is broadcast, and only the rows that pass it are shuffled.
         """
         keys, is_daily = changes.select(self.keys), "date" in self.keys
         if is_daily:
             keys = keys.where(F.col("date") <= rows.agg(F.max("date")).first()[0])
         n_keys, since = keys.agg(F.count("*"), F.min("date") if is_daily else F.lit(None)).first()
         is_in_reach = F.col("date") >= since if since else F.lit(True)
-        return keys.hint("broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge"), is_in_reach
+        if n_keys <= MAX_BROADCAST_KEYS:
+            return keys.hint("broadcast"), rows.where(is_in_reach), rows.where(~is_in_reach)
+        marked, is_candidate = mark_candidates(rows, keys, "_passes"), is_in_reach & F.col("_passes")
+        candidates, others = (marked.where(kept).drop("_passes") for kept in (is_candidate, ~is_candidate))
+        return keys.hint("merge"), candidates, others
 
     def _numbered_scan(self, names: list[str]) -> DataFrame:
         """Scan writes with their number. It is null in a partitioned snapshot, which is the oldest anyway."""

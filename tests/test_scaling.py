@@ -179,3 +179,24 @@ def test_statistics_hold_only_some_series_of_a_batch_at_a_time(spark):
 
 def test_drift_takes_more_tasks_for_more_days(spark, folder):
     assert task_counts(features.feature_drift(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_many_changed_keys_shuffle_only_the_rows_that_can_have_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "MAX_BROADCAST_KEYS", 10)
+    day = "date_add(DATE '2020-01-01', int(id % 100)) AS date"
+    rows = spark.range(10_000).selectExpr("id div 100 AS id", day, "0 AS sales")
+    changes = spark.range(0, 10_500, 101).selectExpr("int(id div 100) AS id", day, "1 AS sales")
+    stored = table.Table(spark, str(tmp_path), ["id", "date"]).replace(rows)
+    _, shuffled, others = stored._overlap(stored.read(), changes)
+    assert 100 <= shuffled.count() == 10_000 - others.count() < 110
+    assert stored.matching(changes).count() == 100
+    merged = stored.upsert(changes.to(rows.schema)).read()
+    assert dict(merged.groupBy("sales").count().collect()) == {0: 9900, 1: 104}
+
+
+def test_a_crowded_key_filter_still_matches_exactly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(partitioning, "_FILTER_WORDS", 1)
+    stored = table.Table(spark, str(tmp_path), ["id"]).replace(spark.range(1000).selectExpr("id", "0 AS sales"))
+    stored.upsert(spark.range(970, 1010).selectExpr("id", "1 AS sales"))
+    assert values(stored.read(), "sales", by="id") == [0] * 970 + [1] * 40
