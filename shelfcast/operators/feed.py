@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import constant_array
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.history import History
-from shelfcast.operators.partitioning import sort_merged
+from shelfcast.operators.partitioning import by_series, sort_merged, task_count
 from shelfcast.schemas import ID_COLUMNS
 from shelfcast.storage.table import Table
 from shelfcast.storage.workspace import scratch_folder
@@ -42,9 +42,13 @@ def posted_sales() -> Column:
 
 
 def feed_days(feed: DataFrame, calendar: Calendar) -> DataFrame:
-    """Sum distinct postings into ``(id, date, date_place, sales)``."""
-    postings = usable_postings(feed, calendar).select("posting_id", *DAY_KEY, "date_place", "sales").distinct()
-    return postings.groupBy(*DAY_KEY, "date_place").agg(posted_sales().alias("sales"))
+    """Sum distinct postings into ``(id, date, date_place, sales)``.
+
+    Copies are dropped and days are summed after one shuffle, into a number of tasks that grows with the feed.
+    """
+    postings = usable_postings(feed, calendar).select("posting_id", *DAY_KEY, "date_place", "sales")
+    by_day = postings.repartition(task_count(feed.sparkSession, feed.count()), *DAY_KEY)
+    return by_day.distinct().groupBy(*DAY_KEY, "date_place").agg(posted_sales().alias("sales"))
 
 
 def feed_series(feed: DataFrame, order: str = "posted_at") -> DataFrame:
@@ -57,7 +61,9 @@ def feed_series(feed: DataFrame, order: str = "posted_at") -> DataFrame:
 def feed_as_long_sales(feed: DataFrame, calendar: Calendar) -> DataFrame:
     """Return the feed days in the layout of unpivoted sales: ``(id columns, d, sales)``."""
     label = F.get(constant_array((day.label for day in calendar.dates()), "string"), "date_place")
-    described = feed_days(feed, calendar).join(sort_merged(feed_series(feed)), "id")
+    n_postings = feed.count()
+    days, series = (by_series(rows, n_postings) for rows in (feed_days(feed, calendar), feed_series(feed)))
+    described = days.join(sort_merged(series), "id")
     return described.select(*ID_COLUMNS, label.alias("d"), "sales")
 
 

@@ -122,13 +122,17 @@ def project_panel(rows: DataFrame) -> DataFrame:
     return rows.select(*[name for name in PANEL_COLUMNS if name in rows.columns])
 
 
-def panel_from_long(long_sales: DataFrame, calendar: Calendar, prices: DataFrame) -> DataFrame:
+def panel_from_long(long_sales: DataFrame, calendar: Calendar, prices: DataFrame, n_rows: int = 0) -> DataFrame:
     """Build a panel with one row per series and date from rows ``(id columns, d, sales)``.
 
-    Rows are summed before they are priced, so a series' window never outgrows the calendar.
+    Rows are summed before they are priced, so a series' window never outgrows the calendar. ``n_rows``
+    is a bound on their number, by which the tasks that sort them are sized.
     """
     daily = collapse_daily(join_calendar(long_sales, calendar).drop("d"))
-    return project_panel(fill_prices(join_prices(daily, prices)))
+    # The join keeps this partitioning only if the key already has the types in which it is compared.
+    key = [F.col(name).cast(prices.schema[name].dataType) for name in PRICE_KEY]
+    by_price = daily.repartition(series_task_count(daily.sparkSession, n_rows), *key)
+    return project_panel(fill_prices(by_series(join_prices(by_price, prices), n_rows)))
 
 
 def _with_own_prices(wide: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:

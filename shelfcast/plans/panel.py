@@ -27,7 +27,7 @@ def build_feed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the priced daily panel of the posted sales, which includes series too new for the wide file."""
     tables = Tables(spark, data_dir)
     posted = feed.feed_as_long_sales(tables.sales_feed, tables.calendar)
-    return panel.panel_from_long(posted, tables.calendar, tables.weekly_prices)
+    return panel.panel_from_long(posted, tables.calendar, tables.weekly_prices, tables.sales_feed.count())
 
 
 def unpivot_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

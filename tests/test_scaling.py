@@ -12,7 +12,7 @@ from shelfcast.models import boosting, pooled, statistics, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
 from shelfcast.operators.outlook import outlook
-from shelfcast.plans import experiments, features
+from shelfcast.plans import experiments, features, panel
 from shelfcast.schemas import MODEL_FEATURES
 from shelfcast.sources.tables import REQUEST_TYPES, Tables
 from shelfcast.storage import table
@@ -200,3 +200,10 @@ def test_a_crowded_key_filter_still_matches_exactly(spark, tmp_path, monkeypatch
     stored = table.Table(spark, str(tmp_path), ["id"]).replace(spark.range(1000).selectExpr("id", "0 AS sales"))
     stored.upsert(spark.range(970, 1010).selectExpr("id", "1 AS sales"))
     assert values(stored.read(), "sales", by="id") == [0] * 970 + [1] * 40
+
+
+def test_the_feed_panel_takes_more_tasks_for_more_postings_at_every_step(spark, folder):
+    rows = panel.build_feed_panel(spark, folder)
+    by_day, by_price = task_counts(rows, r"id#\d+, date#\d+"), task_counts(rows, "store_id.*wm_yr_wk.*")
+    assert by_day and by_price
+    assert min(*by_day, *by_price, *task_counts(rows)[:3]) >= N_SERIES * N_POSTED / ROWS_PER_TASK
