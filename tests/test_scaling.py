@@ -207,3 +207,7 @@ def test_the_feed_panel_takes_more_tasks_for_more_postings_at_every_step(spark,
     by_day, by_price = task_counts(rows, r"id#\d+, date#\d+"), task_counts(rows, "store_id.*wm_yr_wk.*")
     assert by_day and by_price
     assert min(*by_day, *by_price, *task_counts(rows)[:3]) >= N_SERIES * N_POSTED / ROWS_PER_TASK
+
+
+def test_evaluation_takes_more_tasks_for_more_days(spark, folder):
+    assert task_counts(experiments.evaluate_requested_series(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
