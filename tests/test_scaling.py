@@ -12,7 +12,7 @@ from shelfcast.models import boosting, pooled, statistics, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
 from shelfcast.operators.outlook import outlook
-from shelfcast.plans import experiments, features, panel
+from shelfcast.plans import demand, experiments, features, panel
 from shelfcast.schemas import MODEL_FEATURES
 from shelfcast.sources.tables import REQUEST_TYPES, Tables
 from shelfcast.storage import table
@@ -211,3 +211,7 @@ def test_the_feed_panel_takes_more_tasks_for_more_postings_at_every_step(spark,
 
 def test_evaluation_takes_more_tasks_for_more_days(spark, folder):
     assert task_counts(experiments.evaluate_requested_series(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_the_search_for_zero_runs_takes_more_tasks_for_more_days(spark, folder):
+    assert task_counts(demand.zero_sales_runs(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
