@@ -215,3 +215,9 @@ def test_evaluation_takes_more_tasks_for_more_days(spark, folder):
 
 def test_the_search_for_zero_runs_takes_more_tasks_for_more_days(spark, folder):
     assert task_counts(demand.zero_sales_runs(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_a_selection_of_series_takes_more_tasks_for_more_days(spark, folder):
+    tables = Tables(spark, folder)
+    reported = tables.history().only(tables.sales_wide).with_prices(tables.weekly_prices)
+    assert task_counts(reported.features())[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
