@@ -35,12 +35,14 @@ class MergedHistory:
     def of(cls, history: History, feed: DataFrame) -> MergedHistory:
         """Merge with one join of packed series. Postings are summed first, so their lists fit the calendar."""
         span = F.expr("struct(date_place AS start, date_place + 1 AS end, sales AS value, date)")
-        posted = feed_days(feed, history.calendar).groupBy("id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        n_postings = feed.count()
+        days = by_series(feed_days(feed, history.calendar), n_postings)
+        posted = days.groupBy("id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
         cell_of_date = {day.date: place for place, day in enumerate(history.days[history.first_day :])}
         wide_dates = F.when(F.col("in_wide"), constant_array(cell_of_date, "date"))
         dates = F.coalesce(F.sort_array(F.array_union(wide_dates, "spans.date")), wide_dates, "spans.date")
         wide = history.series.selectExpr("id", "cells", "copies", "true AS in_wide")
-        series = by_series(wide.join(sort_merged(posted), "id", "full")).select(
+        series = by_series(wide.join(sort_merged(posted), "id", "full"), history.max_rows() + n_postings).select(
             "id",
             "cells",
             "copies",

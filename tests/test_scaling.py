@@ -11,6 +11,7 @@ from shelfcast.config import FoldSettings, TreeSettings
 from shelfcast.models import boosting, pooled, statistics, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
+from shelfcast.operators.merged import MergedHistory
 from shelfcast.operators.outlook import outlook
 from shelfcast.plans import demand, experiments, features, panel
 from shelfcast.schemas import MODEL_FEATURES
@@ -221,3 +222,9 @@ def test_a_selection_of_series_takes_more_tasks_for_more_days(spark, folder):
     tables = Tables(spark, folder)
     reported = tables.history().only(tables.sales_wide).with_prices(tables.weekly_prices)
     assert task_counts(reported.features())[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_refreshing_features_takes_more_tasks_for_more_days_and_postings(spark, folder):
+    tables = Tables(spark, folder)
+    touched = MergedHistory.of(tables.history(), tables.sales_feed).touched_features()
+    assert task_counts(touched)[0] >= N_SERIES * (N_DAYS + N_POSTED) / ROWS_PER_TASK
