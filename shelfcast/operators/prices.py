@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import place_spans, stretch_spans
 from shelfcast.functions.numbers import nan_to_null, repeatable_mean
-from shelfcast.operators.partitioning import sort_merged
+from shelfcast.operators.partitioning import sort_merged, task_count
 from shelfcast.schemas import PRICE_KEY, SHELF_KEY
 
 
 def mean_weekly_prices(prices: DataFrame) -> DataFrame:
     """Leave one row per store, item and week, so that a repeated key never multiplies sales.
 
-    A price that moved in its last bit could cross a tree's threshold, hence the repeatable mean.
+    A price that moved in its last bit could cross a tree's threshold, hence the repeatable mean. The result
+    is partitioned by store and item, into a number of tasks that grows with the price rows.
     """
-    return prices.groupBy(*PRICE_KEY).agg(repeatable_mean(nan_to_null("sell_price")).alias("sell_price"))
+    by_shelf = prices.repartition(task_count(prices.sparkSession, prices.count()), *SHELF_KEY)
+    return by_shelf.groupBy(*PRICE_KEY).agg(repeatable_mean(nan_to_null("sell_price")).alias("sell_price"))
 
 
 def prices_of(prices: DataFrame, series: DataFrame) -> DataFrame:

@@ -228,3 +228,8 @@ def test_refreshing_features_takes_more_tasks_for_more_days_and_postings(spark,
     tables = Tables(spark, folder)
     touched = MergedHistory.of(tables.history(), tables.sales_feed).touched_features()
     assert task_counts(touched)[0] >= N_SERIES * (N_DAYS + N_POSTED) / ROWS_PER_TASK
+
+
+def test_weekly_sales_take_more_tasks_for_more_prices(spark, folder):
+    rows = demand.weekly_hierarchy_sales(spark, folder)
+    assert min(task_counts(rows, "store_id.*")) >= N_SERIES * N_WEEKS / ROWS_PER_TASK
