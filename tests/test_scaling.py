@@ -233,3 +233,7 @@ def test_refreshing_features_takes_more_tasks_for_more_days_and_postings(spark,
 def test_weekly_sales_take_more_tasks_for_more_prices(spark, folder):
     rows = demand.weekly_hierarchy_sales(spark, folder)
     assert min(task_counts(rows, "store_id.*")) >= N_SERIES * N_WEEKS / ROWS_PER_TASK
+
+
+def test_building_price_features_takes_more_tasks_for_more_days(spark, folder):
+    assert task_counts(features.price_features(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
