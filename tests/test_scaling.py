@@ -237,3 +237,7 @@ def test_weekly_sales_take_more_tasks_for_more_prices(spark, folder):
 
 def test_building_price_features_takes_more_tasks_for_more_days(spark, folder):
     assert task_counts(features.price_features(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_building_lag_features_takes_more_tasks_for_more_days(spark, folder):
+    assert task_counts(features.sales_lag_features(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
