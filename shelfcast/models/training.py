@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import WARMUP_DAYS, TrainingSettings
 from shelfcast.models.per_series import backtest_and_fit, fit_models
 from shelfcast.operators.history import History
-from shelfcast.operators.partitioning import sort_merged
+from shelfcast.operators.partitioning import sort_merged, task_count
 from shelfcast.operators.running import running_position, with_running
 from shelfcast.operators.selection import select_for_training
 from shelfcast.storage.model_registry import ModelRegistry
@@ -121,7 +121,9 @@ def _portions(pending: History, series_per_save: int | None) -> Iterator[History
             dealt = Table(spark, scratch).replace(dealt, partition_by=["portion"]).read()
         for portion in range(n_portions):
             log.info("Training portion %d of %d, with %d series in all", portion + 1, n_portions, n_series)
-            n_tasks = cores * math.ceil(n_series / n_portions / per_wave)
+            # Starting a task costs as much as several small fits, so a large save makes them as large as is safe.
+            most_tasks = max(cores * _WAVES_PER_SAVE, task_count(spark, n_series * len(pending.days) // n_portions))
+            n_tasks = min(cores * math.ceil(n_series / n_portions / per_wave), most_tasks)
             yield pending.with_series(dealt.where(F.col("portion") == portion)).spread_evenly(n_tasks)
 
 

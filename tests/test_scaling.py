@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from shelfcast.config import FoldSettings, TreeSettings
-from shelfcast.models import boosting, pooled, statistics, training
+from shelfcast.models import boosting, per_series, pooled, statistics, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
 from shelfcast.operators.merged import MergedHistory
@@ -241,3 +241,39 @@ def test_building_price_features_takes_more_tasks_for_more_days(spark, folder):
 
 def test_building_lag_features_takes_more_tasks_for_more_days(spark, folder):
     assert task_counts(features.sales_lag_features(spark, folder))[0] >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+@pytest.fixture
+def series_at_a_time(monkeypatch) -> list[int]:
+    sizes, map_series = [], per_series._map_series
+
+    def note_size(packed, work, schema, *size):
+        sizes.extend(size)
+        return map_series(packed, work, schema, *size)
+
+    monkeypatch.setattr(per_series, "_map_series", note_size)
+    return sizes
+
+
+def test_training_fills_a_stack_with_small_models_and_holds_few_large_ones(spark, folder, series_at_a_time):
+    rows = features.build_features(spark, folder)
+    for trees in (QUICK_TREES, TreeSettings()):
+        per_series.backtest_and_fit(rows, trees)
+    assert series_at_a_time == [36, 12]
+
+
+def test_the_leaves_of_a_tree_take_one_pass_over_the_rows(monkeypatch):
+    passes, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *details: passes.append(len(details[0])) or count(*details))
+    boosting.fit_ensembles(training_sets(300, 40), QUICK_TREES)
+    assert passes == [340] * QUICK_TREES.n_estimators
+
+
+@pytest.mark.parametrize(("rows_per_task", "most_waves"), [(1000, 4), (10, 8)])
+def test_a_large_save_makes_larger_tasks_up_to_the_row_limit(spark, monkeypatch, rows_per_task, most_waves):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(training, "_SERIES_PER_TASK", 1)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(partitioning, "_parallelism", lambda _: cores)
+    history = data.history_of(spark, **{f"item_{number}": (1, 2) for number in range(40 * cores)})
+    assert [part.even_tasks for part in training._portions(history, 40 * cores)] == [most_waves * cores]
