@@ -277,3 +277,11 @@ def test_a_large_save_makes_larger_tasks_up_to_the_row_limit(spark, monkeypatch,
     monkeypatch.setattr(partitioning, "_parallelism", lambda _: cores)
     history = data.history_of(spark, **{f"item_{number}": (1, 2) for number in range(40 * cores)})
     assert [part.even_tasks for part in training._portions(history, 40 * cores)] == [most_waves * cores]
+
+
+def test_trees_and_baseline_are_paired_without_a_shuffle_or_a_sort(spark, folder):
+    rows = experiments.backtest_trees(spark, folder, QUICK_TREES)
+    assert not re.search("Exchange|Sort", plan_of(rows).partition("MapInArrow")[0])
+    found = values(rows.where("id = 'item_0'"), "fold", "horizon", "y_true", "naive_pred", by=["fold", "date"])
+    ends = enumerate([215, 243, 271], 1)
+    assert found == [(fold, ahead, last + ahead, last) for fold, last in ends for ahead in range(1, 29)]
