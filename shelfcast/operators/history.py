@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cache
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +20,14 @@ from shelfcast.functions.arrays import array_of, constant_array, unzip_rows
 from shelfcast.operators.calendar import Calendar, Day
 from shelfcast.operators.features import build_features
 from shelfcast.operators.folds import walk_forward_folds
-from shelfcast.operators.partitioning import by_series
+from shelfcast.operators.partitioning import by_series, key_sizes
 from shelfcast.operators.prices import filled_prices, own_prices, week_spans, with_price_spans
 from shelfcast.operators.wide import pack_cells
 from shelfcast.schemas import ID_COLUMNS, day_columns
 
+# Up to this many copies of a row may meet in one task.
+_MAX_SHUFFLED_COPIES = 1_000
+
 
 @dataclass(frozen=True)
 class History:
@@ -34,7 +36,7 @@ class History:
     ``series`` has one row per id: the id columns, the number of ``copies`` of its source row, and
     ``cells``, the source values of the ``days`` from ``first_day`` on. A day's sales are its cell
     times the copies, with a missing cell as 0. ``max_series`` gives a bound on the number of series,
-    by which tasks are sized; the source is counted once, when that is first needed.
+    by which tasks are sized.
     """
 
     series: DataFrame
@@ -48,23 +50,27 @@ class History:
     def from_wide(cls, wide: DataFrame, calendar: Calendar, last_days: int | None = None) -> History:
         """Pack a wide sales table. Undated columns, and those before the last days, are not read.
 
-        Rows that share an id must be copies. They are counted on the map side, so a heavily
-        repeated row is shuffled once per input partition.
+        Rows that share an id must be copies. Folding them takes a sort, so the ids are counted first, and
+        the sort is spread over a number of tasks that grows with the table. Only if a row is heavily repeated
+        are copies folded on the map side, so that it is shuffled once per input partition.
         """
         days = calendar.dates(day_columns(wide.columns))
         first_day = 0 if last_days is None else max(len(days) - last_days, 0)
         details = (*ID_COLUMNS[1:], "cells")
         conflict = F.raise_error(F.concat(F.lit("These sales rows share an id but differ: "), "id"))
+        packed = _pack_dates(wide, days[first_day:])
+        n_rows, most_copies = key_sizes(wide, "id")
+        if most_copies <= _MAX_SHUFFLED_COPIES:
+            packed = by_series(packed, n_rows * (len(days) - first_day))
         series = (
-            _pack_dates(wide, days[first_day:])
-            .withColumn("digest", F.xxhash64(*details))
+            packed.withColumn("digest", F.xxhash64(*details))
             .groupBy("id")
             .agg(
                 *[F.first(name).alias(name) for name in details],
                 F.when(F.min("digest") == F.max("digest"), F.count("*")).otherwise(conflict).alias("copies"),
             )
         )
-        return cls(series if days else series.limit(0), calendar, days, cache(wide.count), first_day)
+        return cls(series if days else series.limit(0), calendar, days, lambda: n_rows, first_day)
 
     def max_rows(self) -> int:
         """Return a bound on the number of daily rows."""

@@ -45,6 +45,12 @@ def by_series(rows: DataFrame, n_rows: int = 0) -> DataFrame:
     return rows.repartition(series_task_count(rows.sparkSession, n_rows), "id")
 
 
+def key_sizes(rows: DataFrame, *keys: str) -> tuple[int, int]:
+    """Count all rows, and those of the most frequent key. Only the key columns are read."""
+    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
 def spread_if_few_files(rows: DataFrame) -> DataFrame:
     """Deal rows that are dear to process over all cores, if their files are too few and small to occupy them."""
     spark, n_bytes = rows.sparkSession, int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))

@@ -11,6 +11,7 @@ from shelfcast.config import FoldSettings, TreeSettings
 from shelfcast.models import boosting, per_series, pooled, statistics, training
 from shelfcast.models.learners import predict_day_by_day
 from shelfcast.operators import partitioning
+from shelfcast.operators.history import History
 from shelfcast.operators.merged import MergedHistory
 from shelfcast.operators.outlook import outlook
 from shelfcast.plans import demand, experiments, features, panel
@@ -285,3 +286,22 @@ def test_trees_and_baseline_are_paired_without_a_shuffle_or_a_sort(spark, folder
     found = values(rows.where("id = 'item_0'"), "fold", "horizon", "y_true", "naive_pred", by=["fold", "date"])
     ends = enumerate([215, 243, 271], 1)
     assert found == [(fold, ahead, last + ahead, last) for fold, last in ends for ahead in range(1, 29)]
+
+
+def assert_series_are_sorted_in_small_tasks(rows) -> None:
+    steps = plan_of(rows).partition("Generate inline(arrays_zip")[2].partition("FileScan")[0]
+    assert "Sort" not in steps.rpartition("Exchange")[2]
+    counts = re.findall(r"Exchange hashpartitioning\(id#\d+, (\d+)\)", steps)
+    assert min(map(int, counts)) >= N_SERIES * N_DAYS / ROWS_PER_TASK
+
+
+def test_ablation_never_sorts_a_whole_input_partition(spark, folder):
+    assert_series_are_sorted_in_small_tasks(experiments.feature_group_ablation(spark, folder))
+
+
+def test_a_heavily_repeated_row_is_folded_before_it_is_shuffled(spark, folder):
+    tables = Tables(spark, folder)
+    repeated = tables.sales_wide.selectExpr("*", "explode(sequence(1, if(id = 'item_0', 1001, 1)))")
+    series = History.from_wide(repeated, tables.calendar, last_days=3).series
+    assert "partial_count" in plan_of(series).rpartition("Exchange")[2]
+    assert values(series, "copies", by="id") == [1001] + [1] * (N_SERIES - 1)
