@@ -22,6 +22,17 @@ def array_of(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(quoted, columns))})" if columns else "CAST(array() AS array<int>)")
 
 
+def merge_spans(spans: Column) -> Column:
+    """Make one of the sorted ``(start, end, value)`` spans that touch and have the same value."""
+
+    def are_apart(first: Column, second: Column) -> Column:
+        return ~(first["end"].eqNullSafe(second["start"]) & first["value"].eqNullSafe(second["value"]))
+
+    heads = F.filter(spans, lambda span, index: are_apart(F.get(spans, index - 1), span))
+    tails = F.filter(spans, lambda span, index: are_apart(span, F.get(spans, index + 1)))
+    return F.zip_with(heads, tails, lambda head, tail: head.withField("end", tail["end"]))
+
+
 def place_spans(spans: Column) -> Column:
     """Lay sorted ``(start, end, value)`` spans out by position, with null between them.
 

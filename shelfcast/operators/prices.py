@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import place_spans, stretch_spans
+from shelfcast.functions.arrays import merge_spans, place_spans, stretch_spans
 from shelfcast.functions.numbers import nan_to_null, repeatable_mean
 from shelfcast.operators.partitioning import sort_merged, task_count
 from shelfcast.schemas import PRICE_KEY, SHELF_KEY
@@ -34,7 +34,8 @@ def price_spans(prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:
     """Give each store and item its sorted ``(start, end, value)`` spans of priced positions.
 
     ``weeks`` names the week of each position of a time axis; other weeks lend no price. Repeated keys
-    are averaged first, so no list is longer than the axis, however many rows one item has.
+    are averaged first, so no list is longer than the axis, however many rows one item has. Weeks in a
+    row at one price share a span.
     """
     on_axis = (
         mean_weekly_prices(prices)
@@ -42,7 +43,8 @@ def price_spans(prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:
         .join(F.broadcast(prices.sparkSession.createDataFrame(week_spans(weeks))), "wm_yr_wk")
     )
     span = F.struct("start", "end", F.col("sell_price").alias("value"))
-    return on_axis.groupBy(*SHELF_KEY).agg(F.sort_array(F.collect_list(span)).alias("price_spans"))
+    by_week = on_axis.groupBy(*SHELF_KEY).agg(F.sort_array(F.collect_list(span)).alias("price_spans"))
+    return by_week.withColumn("price_spans", merge_spans(F.col("price_spans")))
 
 
 def with_price_spans(series: DataFrame, prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:

@@ -14,6 +14,7 @@ from shelfcast.operators import partitioning
 from shelfcast.operators.history import History
 from shelfcast.operators.merged import MergedHistory
 from shelfcast.operators.outlook import outlook
+from shelfcast.operators.prices import own_prices, price_spans
 from shelfcast.plans import demand, experiments, features, panel
 from shelfcast.schemas import MODEL_FEATURES
 from shelfcast.sources.tables import REQUEST_TYPES, Tables
@@ -305,3 +306,11 @@ def test_a_heavily_repeated_row_is_folded_before_it_is_shuffled(spark, folder):
     series = History.from_wide(repeated, tables.calendar, last_days=3).series
     assert "partial_count" in plan_of(series).rpartition("Exchange")[2]
     assert values(series, "copies", by="id") == [1001] + [1] * (N_SERIES - 1)
+
+
+def test_an_unchanged_price_travels_once_and_its_gaps_stay(spark):
+    weekly = {0: 2.0, 1: 2.0, 2: 2.0, 4: 2.0, 5: 3.0, 6: 3.0, 7: 2.0}
+    prices = spark.createDataFrame(data.price_table(*[("item_0", week, price) for week, price in weekly.items()]))
+    row = price_spans(prices, range(8)).withColumn("own", own_prices()).first()
+    assert row.price_spans == [(0, 3, 2.0), (4, 5, 2.0), (5, 7, 3.0), (7, 8, 2.0)]
+    assert row.own == [weekly.get(week) for week in range(8)]
