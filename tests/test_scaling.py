@@ -314,3 +314,8 @@ def test_an_unchanged_price_travels_once_and_its_gaps_stay(spark):
     row = price_spans(prices, range(8)).withColumn("own", own_prices()).first()
     assert row.price_spans == [(0, 3, 2.0), (4, 5, 2.0), (5, 7, 3.0), (7, 8, 2.0)]
     assert row.own == [weekly.get(week) for week in range(8)]
+
+
+def test_feature_importance_sorts_in_small_tasks_and_fits_whole_stacks(spark, folder, series_at_a_time):
+    assert_series_are_sorted_in_small_tasks(experiments.tree_feature_importance(spark, folder, QUICK_TREES))
+    assert series_at_a_time == [36]
