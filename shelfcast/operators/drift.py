@@ -8,33 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
-from shelfcast.operators.features import feature_vector
 from shelfcast.schemas import MODEL_FEATURES
 
 # A training deviation below this counts as none, and a value this close to a bound is not outside it.
 MIN_DEVIATION = 1e-6
 RANGE_TOLERANCE = 1e-9
 
+# The columns of the features that share a group. More make fewer groups, but a much wider aggregate is slow.
+_SLOTS = [f"value_{slot}" for slot in range(5)]
+
 
 def compare_features(features: DataFrame, is_recent: Column, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Compare each series' recent feature rows with its other, training rows, of which it needs two.
 
     ``shift`` is the change of the mean in training deviations; ``n_outside`` counts the recent values
     beyond the training range, where trees cannot extrapolate. The rows are read once: the training rows
-    fall into one group per series and feature, and each recent day into one of its own.
+    fall into one group per series and handful of features, and each recent day into one of its own.
     """
-    summaries = {"train_mean": F.avg, "train_std": F.stddev_samp, "lowest": F.min, "highest": F.max}
     outside = f"value < lowest - {RANGE_TOLERANCE} OR value > highest + {RANGE_TOLERANCE}"
     return (
-        features.select("id", F.when(is_recent, F.col("date")).alias("day"), feature_vector(names))
-        .selectExpr("id", "day", "posexplode_outer(features) AS (place, value)")
-        .groupBy("id", "place", "day")
-        .agg(*[summary("value").alias(name) for name, summary in summaries.items()])
-        .groupBy("id", "place")
+        features.select("id", F.when(is_recent, F.col("date")).alias("day"), _stacked(names))
+        .groupBy("id", "start", "day")
+        .agg(F.expr(f"array({', '.join(map(_summary, _SLOTS))}) AS summaries"))
+        .groupBy("id", "start")
         .agg(
-            *[F.expr(f"max(if(day IS NULL, {name}, NULL)) AS {name}") for name in summaries],
-            F.expr("sort_array(collect_list(if(day IS NULL, NULL, lowest))) AS recent"),
+            F.expr("first(if(day IS NULL, summaries, NULL), true) AS training"),
+            F.expr("collect_list(if(day IS NULL, NULL, summaries.lowest)) AS days"),
         )
+        .selectExpr("id", "start", "days", "posexplode_outer(training) AS (slot, summary)")
+        .selectExpr("id", "start + slot AS place", "summary.*", "transform(days, day -> day[slot]) AS recent")
+        .withColumn("recent", F.sort_array(F.array_compact("recent")))
         .where("train_std IS NOT NULL AND size(recent) > 0")
         .withColumn("feature", F.get(constant_array(names, "string"), "place"))
         .selectExpr("*", "aggregate(recent, 0D, (total, value) -> total + value) / size(recent) AS recent_mean")
@@ -48,3 +51,16 @@ def compare_features(features: DataFrame, is_recent: Column, names: Sequence[str
             f"bigint(size(filter(recent, value -> {outside}))) AS n_outside",
         )
     )
+
+
+def _stacked(names: Sequence[str]) -> Column:
+    """Generate rows that each fill the slots with the features from place ``start`` on."""
+    values, starts = [f"double({name})" for name in names], range(0, len(names), len(_SLOTS))
+    values += ["double(NULL)"] * len(_SLOTS)
+    rows = [", ".join([str(start), *values[start : start + len(_SLOTS)]]) for start in starts]
+    return F.expr(f"stack({len(rows)}, {', '.join(rows)})").alias("start", *_SLOTS)
+
+
+def _summary(slot: str) -> str:
+    aggregates = {"train_mean": "avg", "train_std": "stddev_samp", "lowest": "min", "highest": "max"}
+    return f"struct({', '.join(f'{aggregate}({slot}) AS {name}' for name, aggregate in aggregates.items())})"

@@ -319,3 +319,11 @@ def test_an_unchanged_price_travels_once_and_its_gaps_stay(spark):
 def test_feature_importance_sorts_in_small_tasks_and_fits_whole_stacks(spark, folder, series_at_a_time):
     assert_series_are_sorted_in_small_tasks(experiments.tree_feature_importance(spark, folder, QUICK_TREES))
     assert series_at_a_time == [36]
+
+
+def test_drift_sums_up_several_features_in_one_group_and_keeps_them_apart(spark, folder):
+    rows = features.feature_drift(spark, folder)
+    assert len(re.findall(r"partial_stddev_samp\(", plan_of(rows))) > 1
+    means = dict(values(rows.where("id = 'item_0'"), "feature", "recent_mean", by="feature"))
+    assert sorted(means) == sorted(MODEL_FEATURES)
+    assert [means[f"lag_{k}"] + k for k in (1, 7, 14, 28)] == [285.5] * 4
