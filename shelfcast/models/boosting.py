@@ -11,6 +11,7 @@ and grown side by side. They share no numbers: each model is exactly what fittin
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -119,18 +120,21 @@ def _bin_inputs(inputs: np.ndarray, max_bin: int) -> tuple[np.ndarray, np.ndarra
 
     Returns each feature's bin of every row, its number of bins, and the thresholds above all bins in turn.
     """
-    bins, widths = np.empty(inputs.T.shape, np.intp), np.empty(inputs.shape[1], np.intp)
-    thresholds = np.zeros((inputs.shape[1], max_bin))
+    columns = np.ascontiguousarray(inputs.T)
+    ordered = np.sort(columns.round(_INPUT_DECIMALS))
+    is_cut = ordered[:, 1:] != ordered[:, :-1]
     quantile_rows = np.arange(1, max_bin) * len(inputs) // max_bin
-    for feature, ordered in enumerate(np.sort(inputs.T.round(_INPUT_DECIMALS))):
-        steps = (ordered[1:] != ordered[:-1]).nonzero()[0]
-        if len(steps) >= max_bin:
-            steps = steps.take(steps.searchsorted(quantile_rows - 1), mode="clip")
-            steps = steps[np.concatenate([[True], steps[1:] != steps[:-1]])]
-        cuts = (ordered[steps] + ordered[steps + 1]) / 2
-        thresholds[feature, : len(cuts)] = cuts
-        bins[feature], widths[feature] = cuts.searchsorted(inputs[:, feature], side="right"), len(cuts) + 1
-    return bins, widths, thresholds[np.arange(max_bin) < widths[:, None]]
+    for feature in (is_cut.sum(axis=1) >= max_bin).nonzero()[0]:
+        steps = is_cut[feature].nonzero()[0]
+        is_cut[feature] = False
+        is_cut[feature, steps.take(steps.searchsorted(quantile_rows - 1), mode="clip")] = True
+    features, steps = np.unravel_index(np.flatnonzero(is_cut), is_cut.shape)
+    widths = np.diff(features.searchsorted(np.arange(len(columns) + 1))) + 1
+    # A feature has one bin more than it has cuts.
+    thresholds = np.zeros(widths.sum())
+    thresholds[np.arange(len(steps)) + features] = (ordered[features, steps] + ordered[features, steps + 1]) / 2
+    cuts = [thresholds[start : end - 1] for start, end in pairwise([0, *widths.cumsum().tolist()])]
+    return np.array([own.searchsorted(column, "right") for own, column in zip(cuts, columns)]), widths, thresholds
 
 
 def _grow(

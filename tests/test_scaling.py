@@ -1,5 +1,6 @@
 """What keeps tasks, shuffles and fits small as the tables grow."""
 
+import cProfile
 import re
 
 import numpy as np
@@ -327,3 +328,15 @@ def test_drift_sums_up_several_features_in_one_group_and_keeps_them_apart(spark,
     means = dict(values(rows.where("id = 'item_0'"), "feature", "recent_mean", by="feature"))
     assert sorted(means) == sorted(MODEL_FEATURES)
     assert [means[f"lag_{k}"] + k for k in (1, 7, 14, 28)] == [285.5] * 4
+
+
+def test_binning_takes_one_call_for_each_further_feature():
+    def n_calls(inputs: np.ndarray) -> int:
+        with cProfile.Profile() as profile:
+            bins, widths, thresholds = boosting._bin_inputs(inputs, 256)
+        assert (bins == inputs.T).all() and (widths == 5).all()
+        assert thresholds.tolist() == [0.5, 1.5, 2.5, 3.5, 0] * inputs.shape[1]
+        return sum(entry.callcount for entry in profile.getstats() if "numpy" in str(entry.code))
+
+    ((inputs, _),) = training_sets(200)
+    assert n_calls(inputs[:, :1]) + len(MODEL_FEATURES) > n_calls(inputs)
