@@ -340,3 +340,10 @@ def test_binning_takes_one_call_for_each_further_feature():
 
     ((inputs, _),) = training_sets(200)
     assert n_calls(inputs[:, :1]) + len(MODEL_FEATURES) > n_calls(inputs)
+
+
+def test_refitting_fills_a_stack_with_small_models_and_holds_few_large_ones(spark, folder, series_at_a_time):
+    rows = features.build_features(spark, folder)
+    for trees in (QUICK_TREES, TreeSettings()):
+        per_series.fit_models(rows, trees)
+    assert series_at_a_time == [36, 12]
