@@ -19,7 +19,7 @@ from shelfcast.config import LAGS, MIN_TOTAL_SALES, TOP_N_SERIES, WARMUP_DAYS, W
 from shelfcast.functions.numbers import exact_amount
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.feed import DAY_KEY, dated_postings, posted_sales, unusable_postings, usable_postings
-from shelfcast.operators.partitioning import broadcast_if_few, sort_merged
+from shelfcast.operators.partitioning import MAX_BROADCAST_KEYS, ROWS_PER_TASK, key_sizes, sort_merged, task_count
 from shelfcast.operators.prices import filled_prices, own_prices, price_spans, prices_of
 from shelfcast.operators.selection import top_series
 from shelfcast.schemas import SALES_FEATURES, SHELF_KEY, UNKNOWN, ddl
@@ -146,10 +146,8 @@ def keep_store_revenue(
     measures = ("units", "n_postings", "n_filled", "exact_revenue")
 
     def increments(batch: DataFrame, scratch: str) -> DataFrame:
-        by_item = batch.groupBy(*SHELF_KEY, "date", "week_place")
-        sold = stored(by_item.agg(posted_sales().alias("units"), F.count("*").alias("n_postings")), scratch)
         return (
-            sold.join(sort_merged(prices_of(shelf_prices, broadcast_if_few(sold))), list(SHELF_KEY), "left")
+            _priced_days(stored(batch.drop("posting_id"), scratch), shelf_prices)
             .withColumn("n_filled", F.expr("if(get(own, week_place) IS NULL, n_postings, 0)"))
             .withColumn("exact_revenue", exact_amount(F.expr("units * coalesce(get(filled, week_place), 0)")))
             .groupBy(*table.keys)
@@ -215,6 +213,23 @@ def _add_batch(
         table.upsert(totals(changes), BATCHES_PER_COMPACTION)
 
 
+def _priced_days(postings: DataFrame, shelf_prices: DataFrame) -> DataFrame:
+    """Sum stored postings per store, item and day, and add the columns of ``shelf_prices``.
+
+    One shuffle serves the sum and the join, into a number of tasks that grows with the postings. Only if
+    one item has more postings than suit a task are they summed first, with a shuffle of their own.
+    """
+    n_postings, most_of_an_item = key_sizes(postings, *SHELF_KEY)
+    n_tasks = task_count(postings.sparkSession, n_postings)
+    if n_postings <= MAX_BROADCAST_KEYS:
+        shelf_prices = prices_of(shelf_prices, F.broadcast(postings))
+    if most_of_an_item <= ROWS_PER_TASK:
+        postings = postings.repartition(n_tasks, *SHELF_KEY)
+    by_day = postings.groupBy(*SHELF_KEY, "date", "week_place")
+    sold = by_day.agg(posted_sales().alias("units"), F.count("*").alias("n_postings"))
+    return sold.repartition(n_tasks, *SHELF_KEY).join(sort_merged(shelf_prices), list(SHELF_KEY), "left")
+
+
 def _once(postings: DataFrame, *columns: str) -> DataFrame:
     """Let each posting through the first time that it is delivered, with only the columns needed.
 

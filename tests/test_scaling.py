@@ -20,6 +20,7 @@ from shelfcast.plans import demand, experiments, features, panel
 from shelfcast.schemas import MODEL_FEATURES
 from shelfcast.sources.tables import REQUEST_TYPES, Tables
 from shelfcast.storage import table
+from shelfcast.streaming import postings
 from tests import small_data as data
 from tests.comparison import values
 from tests.small_data import QUICK_TREES
@@ -347,3 +348,16 @@ def test_refitting_fills_a_stack_with_small_models_and_holds_few_large_ones(spar
     for trees in (QUICK_TREES, TreeSettings()):
         per_series.fit_models(rows, trees)
     assert series_at_a_time == [36, 12]
+
+
+@pytest.mark.parametrize(("room", "n_shuffles"), [(300, 1), (299, 2)])
+def test_a_large_batch_is_priced_after_one_shuffle_unless_an_item_dominates(spark, monkeypatch, room, n_shuffles):
+    monkeypatch.setattr(postings, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(postings, "ROWS_PER_TASK", room)
+    shelf = "id % 2 AS store_id", "id % 20 AS item_id"
+    batch = spark.range(6000).selectExpr(*shelf, "id % 3 AS date", "0 AS week_place", "2 AS sales")
+    days = postings._priced_days(batch, spark.range(19).selectExpr(*shelf, "id AS price"))
+    assert plan_of(days).partition("Range")[0].count("Exchange") == n_shuffles
+    assert min(task_counts(days, r"store_id#\w+, item_id#\w+")) >= 6000 / ROWS_PER_TASK
+    found = values(days, "units", "n_postings", "price", by=["item_id", "date"])
+    assert found == [(200, 100, price) for price in [*range(19), None] for _ in range(3)]
