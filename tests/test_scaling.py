@@ -361,3 +361,9 @@ def test_a_large_batch_is_priced_after_one_shuffle_unless_an_item_dominates(spar
     assert min(task_counts(days, r"store_id#\w+, item_id#\w+")) >= 6000 / ROWS_PER_TASK
     found = values(days, "units", "n_postings", "price", by=["item_id", "date"])
     assert found == [(200, 100, price) for price in [*range(19), None] for _ in range(3)]
+
+
+def test_the_search_for_zero_runs_shuffles_once_and_sorts_in_small_tasks(spark, folder):
+    rows = demand.zero_sales_runs(spark, folder)
+    assert_series_are_sorted_in_small_tasks(rows)
+    assert plan_of(rows).count("Exchange") == 1
