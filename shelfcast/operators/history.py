@@ -90,7 +90,8 @@ class History:
 
     def with_prices(self, prices: DataFrame) -> History:
         """Attach weekly prices, so that daily rows can have ``sell_price`` and ``own_price``."""
-        return self.with_series(with_price_spans(self.series, prices, [day.week for day in self.days]))
+        weeks = [day.week for day in self.days]
+        return self.with_series(with_price_spans(self.series, prices, weeks, self.max_series()))
 
     def only(self, ids: DataFrame) -> History:
         """Keep the series whose id is among ``ids``."""

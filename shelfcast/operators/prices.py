@@ -15,13 +15,14 @@ from shelfcast.operators.partitioning import sort_merged, task_count
 from shelfcast.schemas import PRICE_KEY, SHELF_KEY
 
 
-def mean_weekly_prices(prices: DataFrame) -> DataFrame:
+def mean_weekly_prices(prices: DataFrame, min_rows: int = 0) -> DataFrame:
     """Leave one row per store, item and week, so that a repeated key never multiplies sales.
 
     A price that moved in its last bit could cross a tree's threshold, hence the repeatable mean. The result
-    is partitioned by store and item, into a number of tasks that grows with the price rows.
+    is partitioned by store and item, into a number of tasks that grows with the price rows. It has room for
+    at least ``min_rows``.
     """
-    by_shelf = prices.repartition(task_count(prices.sparkSession, prices.count()), *SHELF_KEY)
+    by_shelf = prices.repartition(task_count(prices.sparkSession, max(prices.count(), min_rows)), *SHELF_KEY)
     return by_shelf.groupBy(*PRICE_KEY).agg(repeatable_mean(nan_to_null("sell_price")).alias("sell_price"))
 
 
@@ -30,7 +31,7 @@ def prices_of(prices: DataFrame, series: DataFrame) -> DataFrame:
     return prices.join(series.select(*SHELF_KEY), list(SHELF_KEY), "left_semi")
 
 
-def price_spans(prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:
+def price_spans(prices: DataFrame, weeks: Sequence[int | None], n_series: int = 0) -> DataFrame:
     """Give each store and item its sorted ``(start, end, value)`` spans of priced positions.
 
     ``weeks`` names the week of each position of a time axis; other weeks lend no price. Repeated keys
@@ -38,7 +39,7 @@ def price_spans(prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:
     row at one price share a span.
     """
     on_axis = (
-        mean_weekly_prices(prices)
+        mean_weekly_prices(prices, n_series * len(set(weeks)))
         .where("sell_price IS NOT NULL")
         .join(F.broadcast(prices.sparkSession.createDataFrame(week_spans(weeks))), "wm_yr_wk")
     )
@@ -47,9 +48,12 @@ def price_spans(prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:
     return by_week.withColumn("price_spans", merge_spans(F.col("price_spans")))
 
 
-def with_price_spans(series: DataFrame, prices: DataFrame, weeks: Sequence[int | None]) -> DataFrame:
-    """Add ``price_spans`` to rows that have a store and an item; null where there is no price."""
-    return series.join(sort_merged(price_spans(prices, weeks)), list(SHELF_KEY), "left")
+def with_price_spans(series: DataFrame, prices: DataFrame, weeks: Sequence[int | None], n_series: int = 0) -> DataFrame:
+    """Add ``price_spans`` to rows that have a store and an item; null where there is no price.
+
+    The series are sorted in the tasks of the prices. Given ``n_series``, those stay small even if few are priced.
+    """
+    return series.join(sort_merged(price_spans(prices, weeks, n_series)), list(SHELF_KEY), "left")
 
 
 def filled_prices(length: int) -> Column:

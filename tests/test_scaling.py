@@ -367,3 +367,11 @@ def test_the_search_for_zero_runs_shuffles_once_and_sorts_in_small_tasks(spark,
     rows = demand.zero_sales_runs(spark, folder)
     assert_series_are_sorted_in_small_tasks(rows)
     assert plan_of(rows).count("Exchange") == 1
+
+
+def test_series_meet_their_prices_in_small_tasks_even_if_few_are_priced(spark, folder, monkeypatch):
+    assert_series_are_sorted_in_small_tasks(features.price_features(spark, folder))
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    tables = Tables(spark, folder)
+    priced = tables.history().with_prices(tables.weekly_prices.where("wm_yr_wk = 1"))
+    assert min(task_counts(priced.series, "store_id.*")) >= N_SERIES * (N_DAYS // 7) / 10
