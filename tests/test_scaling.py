@@ -375,3 +375,9 @@ def test_series_meet_their_prices_in_small_tasks_even_if_few_are_priced(spark, f
     tables = Tables(spark, folder)
     priced = tables.history().with_prices(tables.weekly_prices.where("wm_yr_wk = 1"))
     assert min(task_counts(priced.series, "store_id.*")) >= N_SERIES * (N_DAYS // 7) / 10
+
+
+def test_lag_features_shuffle_once_and_sort_in_small_tasks(spark, folder):
+    rows = features.sales_lag_features(spark, folder)
+    assert_series_are_sorted_in_small_tasks(rows)
+    assert plan_of(rows).count("Exchange") == 1
