@@ -20,7 +20,7 @@ from shelfcast.functions.arrays import array_of, constant_array, unzip_rows
 from shelfcast.operators.calendar import Calendar, Day
 from shelfcast.operators.features import build_features
 from shelfcast.operators.folds import walk_forward_folds
-from shelfcast.operators.partitioning import by_series, key_sizes
+from shelfcast.operators.partitioning import by_series, first_shuffle_task_count, key_sizes
 from shelfcast.operators.prices import filled_prices, own_prices, week_spans, with_price_spans
 from shelfcast.operators.wide import pack_cells
 from shelfcast.schemas import ID_COLUMNS, day_columns
@@ -51,7 +51,7 @@ class History:
         """Pack a wide sales table. Undated columns, and those before the last days, are not read.
 
         Rows that share an id must be copies. Folding them takes a sort, so the ids are counted first, and
-        the sort is spread over a number of tasks that grows with the table. Only if a row is heavily repeated
+        the sort is spread over as many tasks as suit the table and its files. Only if a row is heavily repeated
         are copies folded on the map side, so that it is shuffled once per input partition.
         """
         days = calendar.dates(day_columns(wide.columns))
@@ -61,7 +61,7 @@ class History:
         packed = _pack_dates(wide, days[first_day:])
         n_rows, most_copies = key_sizes(wide, "id")
         if most_copies <= _MAX_SHUFFLED_COPIES:
-            packed = by_series(packed, n_rows * (len(days) - first_day))
+            packed = packed.repartition(first_shuffle_task_count(packed, n_rows, len(days) - first_day), "id")
         series = (
             packed.withColumn("digest", F.xxhash64(*details))
             .groupBy("id")

@@ -19,6 +19,9 @@ _BYTES_PER_TASK = 128 << 20
 # A task can sort this many daily rows in memory, even with all their features and once for each fold.
 ROWS_PER_TASK = 400_000
 
+# This many days of a packed series take about the memory of one such row.
+_PACKED_DAYS_PER_ROW = 80
+
 
 def series_task_count(spark: SparkSession, n_rows: int = 0) -> int:
     """Choose the number of tasks for a stage that turns packed series into ``n_rows`` daily rows.
@@ -37,6 +40,24 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return wave * max(math.ceil(n_rows / ROWS_PER_TASK / wave), 1)
 
 
+def first_shuffle_task_count(packed: DataFrame, n_series: int, n_days: int) -> int:
+    """Choose the number of tasks that receive ``n_series`` rows of ``n_days`` days each from their scan.
+
+    Spark streams a shuffle to disk only if few tasks receive it. For more, the sender first gathers its whole
+    partition in memory, and that can be the whole table, since a Parquet row group is never split. So partitions
+    too large to gather are streamed to few tasks, from which a later shuffle can spread the series further.
+    """
+    spark = packed.sparkSession
+    wanted = series_task_count(spark, n_series * n_days)
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    room = ROWS_PER_TASK * _PACKED_DAYS_PER_ROW
+    if wanted <= streamed or n_series * n_days <= room:
+        return wanted
+    _, largest = key_sizes(packed.select(F.spark_partition_id().alias("partition")), "partition")
+    makes_smaller_parts = largest * streamed > n_series
+    return streamed if largest * n_days > room and makes_smaller_parts else wanted
+
+
 def by_series(rows: DataFrame, n_rows: int = 0) -> DataFrame:
     """Partition by ``id``, after which windows, groups and joins per series need no shuffle.
 

@@ -381,3 +381,33 @@ def test_lag_features_shuffle_once_and_sort_in_small_tasks(spark, folder):
     rows = features.sales_lag_features(spark, folder)
     assert_series_are_sorted_in_small_tasks(rows)
     assert plan_of(rows).count("Exchange") == 1
+
+
+N_LARGE, MAX_STREAMED_TASKS = 200, 200
+
+
+def large_sales_table(*extra_rows: int):
+    """Series that sell their number plus one a day, but nothing in their last 10 days."""
+    numbers = [*range(N_LARGE), *extra_rows]
+    return data.sales_table(*[data.sales_row(f"item_{n}", [n + 1] * (N_DAYS - 10) + [0] * 10) for n in numbers])
+
+
+def test_a_large_row_group_is_streamed_to_few_tasks_and_unfolded_in_many(spark, tmp_path):
+    folder = data.write_tables(tmp_path, sales_wide=large_sales_table(0), day_calendar=data.calendar_table(N_DAYS))
+    rows = demand.zero_sales_runs(spark, folder)
+    counts = [int(count) for count in re.findall(r"Exchange hashpartitioning\(id#\d+, (\d+)\)", plan_of(rows))]
+    assert counts[-1] <= MAX_STREAMED_TASKS < N_LARGE * N_DAYS / ROWS_PER_TASK <= counts[0]
+    run = data.date_of(N_DAYS - 9), data.date_of(N_DAYS), 10, True
+    assert sorted(rows.collect()) == sorted((f"item_{n}", *run, n + 1 if n else 2) for n in range(N_LARGE))
+
+
+def test_a_large_table_in_small_files_is_shuffled_once(spark, tmp_path):
+    sales, files = large_sales_table(), tmp_path / "sales_wide.parquet"
+    data.write_tables(files, **{f"part_{first}": sales.slice(first, 25) for first in range(0, N_LARGE, 25)})
+    folder = data.write_tables(tmp_path, day_calendar=data.calendar_table(N_DAYS))
+    spark.conf.set("spark.sql.files.minPartitionNum", "8")
+    try:
+        (n_tasks,) = task_counts(demand.zero_sales_runs(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert n_tasks >= N_LARGE * N_DAYS / ROWS_PER_TASK
