@@ -22,7 +22,7 @@ from shelfcast.operators.features import build_features
 from shelfcast.operators.folds import walk_forward_folds
 from shelfcast.operators.partitioning import by_series, first_shuffle_task_count, key_sizes
 from shelfcast.operators.prices import filled_prices, own_prices, week_spans, with_price_spans
-from shelfcast.operators.wide import pack_cells
+from shelfcast.operators.wide import count_copies, pack_cells
 from shelfcast.schemas import ID_COLUMNS, day_columns
 
 # Up to this many copies of a row may meet in one task.
@@ -51,8 +51,8 @@ class History:
         """Pack a wide sales table. Undated columns, and those before the last days, are not read.
 
         Rows that share an id must be copies. Folding them takes a sort, so the ids are counted first, and
-        the sort is spread over as many tasks as suit the table and its files. Only if a row is heavily repeated
-        are copies folded on the map side, so that it is shuffled once per input partition.
+        the sort is spread over as many tasks as suit the table and its files. Only heavily repeated rows
+        are folded ahead of that, so that each is shuffled once per input partition.
         """
         days = calendar.dates(day_columns(wide.columns))
         first_day = 0 if last_days is None else max(len(days) - last_days, 0)
@@ -60,14 +60,16 @@ class History:
         conflict = F.raise_error(F.concat(F.lit("These sales rows share an id but differ: "), "id"))
         packed = _pack_dates(wide, days[first_day:])
         n_rows, most_copies = key_sizes(wide, "id")
-        if most_copies <= _MAX_SHUFFLED_COPIES:
-            packed = packed.repartition(first_shuffle_task_count(packed, n_rows, len(days) - first_day), "id")
+        n_tasks, copies = first_shuffle_task_count(packed, n_rows, len(days) - first_day), F.count("*")
+        if most_copies > _MAX_SHUFFLED_COPIES:
+            packed, copies = _fold_heavily_repeated(packed), F.sum("copies")
         series = (
-            packed.withColumn("digest", F.xxhash64(*details))
+            packed.repartition(n_tasks, "id")
+            .withColumn("digest", F.xxhash64(*details))
             .groupBy("id")
             .agg(
                 *[F.first(name).alias(name) for name in details],
-                F.when(F.min("digest") == F.max("digest"), F.count("*")).otherwise(conflict).alias("copies"),
+                F.when(F.min("digest") == F.max("digest"), copies).otherwise(conflict).alias("copies"),
             )
         )
         return cls(series if days else series.limit(0), calendar, days, lambda: n_rows, first_day)
@@ -199,6 +201,18 @@ def _total_sales() -> Column:
     return F.expr("copies * aggregate(cells, 0L, (total, cell) -> total + coalesce(cell, 0))")
 
 
+def _fold_heavily_repeated(packed: DataFrame) -> DataFrame:
+    """Fold the equal rows of heavily repeated ids, with their number in ``copies``; every other row counts 1.
+
+    Only those few ids are aggregated, so a task never has to hold the rest of its input partition.
+    """
+    counts = packed.groupBy(F.col("id").alias("repeated_id")).count()
+    ids = F.broadcast(counts.where(F.col("count") > _MAX_SHUFFLED_COPIES))
+    is_repeated = F.col("id").eqNullSafe(F.col("repeated_id"))
+    others = packed.join(ids, is_repeated, "left_anti").withColumn("copies", F.lit(1))
+    return others.unionByName(count_copies(packed.join(ids, is_repeated, "left_semi")))
+
+
 def _pack_dates(wide: DataFrame, days: list[Day]) -> DataFrame:
     """Pack one cell per date. Where labels share a date, it is the sum of their filled cells."""
     packed = pack_cells(wide, [label for day in days for label in day.labels], text_as="bigint")

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.regression import GBTRegressor
 
 from shelfcast.config import FoldSettings, TreeSettings
@@ -411,3 +412,29 @@ def test_a_large_table_in_small_files_is_shuffled_once(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert n_tasks >= N_LARGE * N_DAYS / ROWS_PER_TASK
+
+
+def test_a_heavily_repeated_row_does_not_make_the_other_series_sort_in_large_tasks(spark, tmp_path):
+    sales = large_sales_table(*[0] * 1001, 1)
+    folder = data.write_tables(tmp_path, sales_wide=sales, day_calendar=data.calendar_table(N_DAYS))
+    rows = features.sales_lag_features(spark, folder)
+    sorted_inputs = re.findall(r"- Sort .*?- ((?:Exchange|FileScan) [^\n]*)", plan_of(rows), re.DOTALL)
+    assert all("REPARTITION_BY_NUM" in source for source in sorted_inputs)
+    assert f", {MAX_STREAMED_TASKS})" in sorted_inputs[-1]
+    assert task_counts(rows)[0] >= N_LARGE * N_DAYS / ROWS_PER_TASK
+    found = values(rows.where(rows["date"] == data.date_of(29)), "id", "lag_28", "roll_mean_28", "roll_std_7", by="id")
+    assert found == sorted((f"item_{n}", n + 1, n + 1, 0) for n in range(N_LARGE))
+
+
+@pytest.mark.parametrize("without_id", [2, 1001])
+def test_copies_are_counted_alike_beside_a_heavily_repeated_row(spark, without_id):
+    copies = {None: without_id, "few": 3, "many": 1002, "one": 1}
+    sales = data.sales_table(*[data.sales_row(name, [1, None]) for name, n in copies.items() for _ in range(n)])
+    series = History.from_wide(spark.createDataFrame(sales), data.calendar_of(spark, 2)).series
+    assert values(series, "id", "cells", "copies", by="id") == [(name, [1, None], n) for name, n in copies.items()]
+
+
+def test_one_differing_row_among_very_many_copies_is_an_error(spark):
+    sales = data.sales_table(*[data.sales_row("many", [1, 2])] * 1001, data.sales_row("many", [1, 3]))
+    with pytest.raises(PySparkException, match="share an id but differ: many"):
+        History.from_wide(spark.createDataFrame(sales), data.calendar_of(spark, 2)).daily().collect()
